@@ -1,0 +1,140 @@
+"""Cutting each group's feature space into cells of bounded size, and finding the cells near a point.
+
+The cells are the leaves of a k-d tree grown on a sample. Every node also has the bounding box and the number
+of the points below it, which lets a search skip whole subtrees. A point's ``id`` serves as one more
+coordinate: it splits crowds of equal points, and settles ties in distance just as the search does.
+"""
+
+from collections import deque
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chainsieve.functions.numbers import uniform_draw
+from chainsieve.operators.models import Columns, Model, columns_of, fit_models, map_with_model, matrix, refit_models
+from chainsieve.schemas import DOUBLES, INT, INTS, LONGS, record
+from chainsieve.sources.scratch import Measured, store
+
+# Distances are compared at this many decimals, so that rounding noise does not break ties.
+DECIMALS = 9
+
+# A node is split while it has more sampled points than this; the whole sample is bounded too.
+SAMPLED_PER_CELL = 64
+MAX_SAMPLED = 1_000_000
+
+# A node's children are ``left`` and ``left + 1``; a leaf has left 0.
+TREE = record(axis=INTS, cut=DOUBLES, left=INTS)
+BOXES = record(left=INTS, sizes=LONGS, lows=DOUBLES, highs=DOUBLES)
+
+
+def lengths(differences: np.ndarray) -> np.ndarray:
+    """The rounded Euclidean length of each row."""
+    return np.sqrt(np.square(differences).sum(axis=1)).round(DECIMALS)
+
+
+def at_most(distance: np.ndarray, point_id: np.ndarray, radius: np.ndarray, last_id: np.ndarray) -> np.ndarray:
+    """Whether (distance, id) comes no later than (radius, last id)."""
+    return (distance < radius) | ((distance == radius) & (point_id <= last_id))
+
+
+def _with_ids(points: pa.Table) -> np.ndarray:
+    return np.column_stack([matrix(points).round(DECIMALS + 2), points["id"].to_numpy()])
+
+
+def _choose_split(points: np.ndarray) -> tuple[int, float]:
+    """The axis and cut that best separate the points, without a tiny side if that can be avoided."""
+    count, id_axis = len(points), points.shape[1] - 1
+    ordered = np.sort(points, axis=0)
+    values = ordered[:, :id_axis] - ordered[0, :id_axis]
+    if lengths(values[-1:])[0] == 0:
+        return id_axis, ordered[(count - 1) // 2, id_axis]
+    below = np.arange(1, count)[:, None]
+    sums = np.cumsum(values, axis=0)
+    separation = np.square(sums[-1] * below / count - sums[:-1]) / (below * (count - below))
+    possible = values[1:] > values[:-1]
+    balanced = possible & (np.minimum(below, count - below) >= max(SAMPLED_PER_CELL // 3, count // 200))
+    best = np.argmax(np.where(balanced if balanced.any() else possible, separation, -1))
+    row, axis = np.unravel_index(best, separation.shape)
+    return axis, min(ordered[row : row + 2, axis].mean(), np.nextafter(ordered[row + 1, axis], -np.inf))
+
+
+def _grow_tree(sample: pa.Table) -> Model:
+    nodes, waiting = [], deque([_with_ids(sample)])
+    while waiting:
+        points = waiting.popleft()
+        if len(points) <= SAMPLED_PER_CELL:
+            nodes.append((0, 0.0, 0))
+            continue
+        axis, cut = _choose_split(points)
+        nodes.append((axis, cut, len(nodes) + len(waiting) + 1))
+        waiting += [points[points[:, axis] <= cut], points[points[:, axis] > cut]]
+    return dict(zip(TREE.names, zip(*nodes)))
+
+
+def _locate(tree: Model | None, rows: pa.Table) -> Columns:
+    points, cell = _with_ids(rows), np.zeros(len(rows), int)
+    while tree and len(moving := np.flatnonzero(tree["left"][cell])):
+        node = cell[moving]
+        cell[moving] = tree["left"][node] + (points[moving, tree["axis"][node]] > tree["cut"][node])
+    return {**columns_of(rows), "cell": cell}
+
+
+def _enclose(tree: Model | None, extents: pa.Table) -> Model:
+    left = tree["left"] if tree else np.zeros(1, int)
+    cell, axis = extents["cell"].to_numpy(), extents["axis"].to_numpy()
+    shape = (len(left), axis.max() + 1)
+    sizes, lows, highs = np.zeros(len(left), int), np.full(shape, np.inf), np.full(shape, -np.inf)
+    sizes[cell], lows[cell, axis], highs[cell, axis] = (extents[name].to_numpy() for name in ("size", "low", "high"))
+    for node in np.flatnonzero(left)[::-1]:
+        children = slice(left[node], left[node] + 2)
+        sizes[node], lows[node], highs[node] = sizes[children].sum(), lows[children].min(0), highs[children].max(0)
+    return {"left": left, "sizes": sizes, "lows": lows, "highs": highs}
+
+
+def index_points(points: Measured, is_candidate: Column, by: str, cell_rows: int) -> tuple[Measured, Measured]:
+    """The points with their ``cell``, and each group's `BOXES` around the candidates among them.
+
+    A cell holds about ``cell_rows`` candidates or fewer, unless the bound on the sample demands larger cells.
+    """
+    fraction = min(SAMPLED_PER_CELL / cell_rows, MAX_SAMPLED / max(points.rows, 1))
+    sample = points.df.where(is_candidate & (uniform_draw("user_address", 0) < fraction))
+    trees = store(fit_models(sample.select(by, "id", "vector"), by, _grow_tree, TREE))
+    located = store(map_with_model(points, trees, by, _locate, record(points.df.schema, cell=INT)))
+    coordinates = located.df.where(is_candidate).selectExpr(
+        by, "cell", "posexplode(array_append(vector, double(id))) AS (axis, x)"
+    )
+    extents = coordinates.groupBy(by, "cell", "axis").agg(
+        F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high")
+    )
+    return located, store(refit_models(extents, trees.df, by, _enclose, BOXES))
+
+
+def cells_in_reach(
+    boxes: Model, points: np.ndarray, radius: np.ndarray, last_id: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a point's row number and a cell that may hold one of its ``k`` nearest candidates.
+
+    ``radius`` and ``last_id`` bound each point's k-th neighbour. They are tightened in place whenever a box
+    with at least ``k`` candidates lies wholly within them. With ``slack``, a cell is skipped unless it is nearer
+    than the given radius by that share.
+    """
+    lows, highs = (boxes[name].reshape(len(boxes["left"]), -1) for name in ("lows", "highs"))
+    row, node = np.arange(len(points)), np.zeros(len(points), int)
+    given, leaves = radius.copy(), []
+    while len(row):
+        before, beyond = lows[node, :-1] - points[row], points[row] - highs[node, :-1]
+        nearest, farthest = lengths(np.maximum(before, beyond).clip(0)), lengths(np.minimum(before, beyond))
+        inside = (boxes["sizes"][node] >= k) & at_most(farthest, highs[node, -1], radius[row], last_id[row])
+        best = np.flatnonzero(inside)[np.lexsort((highs[node[inside], -1], farthest[inside]))]
+        best = best[np.unique(row[best], return_index=True)[1]]
+        radius[row[best]], last_id[row[best]] = farthest[best], highs[node[best], -1]
+
+        in_reach = (boxes["sizes"][node] > 0) & at_most(nearest, lows[node, -1], radius[row], last_id[row])
+        row, node, nearest, left = row[in_reach], node[in_reach], nearest[in_reach], boxes["left"][node[in_reach]]
+        leaves.append((row[left == 0], node[left == 0], nearest[left == 0]))
+        row, node = np.repeat(row[left > 0], 2), (left[left > 0, None] + [0, 1]).ravel()
+    row, node, nearest = map(np.concatenate, zip(*leaves))
+    in_reach = at_most(nearest, lows[node, -1], radius[row], last_id[row]) & (nearest * (1 + slack) <= given[row])
+    return row[in_reach], node[in_reach]

@@ -1,0 +1,150 @@
+"""K-means on standardised features, for all groups at once and independent of partitioning.
+
+Starting centres come from a lightweight coreset (Bachem, Lucic and Krause, KDD 2018): a bounded, weighted
+sample that favours distant points, which dominate the cost of heavy-tailed features. Lloyd's algorithm then
+runs over all rows, shuffling only partial sums, until hardly any row changes its cluster.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chainsieve.functions.numbers import uniform_draw
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.models import Columns, Model, columns_of, fit_models, map_with_model, matrix, refit_models
+from chainsieve.schemas import BOOLEAN, DOUBLE, DOUBLES, FEATURES, INT, LONG, record
+from chainsieve.sources.scratch import Measured, store
+
+CLUSTERS = 8
+CORESET_ROWS = 4000
+RESTARTS = 10
+MAX_STEPS = 300
+
+# A group has settled when at most this share of its rows is nearer to another cluster's mean.
+SETTLED_SHARE = 0.005
+
+# Rows belong to the nearest of ``anchors``; ``means`` are the means of the clusters so formed.
+CENTRES = record(anchors=DOUBLES, means=DOUBLES, is_exact=BOOLEAN, is_settled=BOOLEAN)
+PARTIAL_SUMS = record(cluster=INT, size=LONG, moved=LONG, sums=DOUBLES, reach=DOUBLE, farthest=DOUBLES)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    offsets = (points - centre for centre in centres.reshape(-1, points.shape[1]))
+    return np.column_stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
+
+
+def _cluster_coreset(k: int, seed: int, coreset: pa.Table) -> Model:
+    """The best of several weighted runs of k-means++ and Lloyd's algorithm."""
+    coreset = coreset.sort_by("user_address")
+    points, weights = matrix(coreset), coreset["weight"].to_numpy()
+    random = np.random.default_rng(seed)
+
+    def run() -> np.ndarray:
+        picks, odds = [], weights
+        while len(picks) < k and odds.sum() > 0:
+            picks.append(random.choice(len(points), p=odds / odds.sum()))
+            to_newest = weights * _squared_distances(points, points[picks[-1]])[:, 0]
+            odds = to_newest if len(picks) == 1 else np.minimum(odds, to_newest)
+        centres, cluster = points[picks], None
+        for _ in range(MAX_STEPS):
+            nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
+            if np.array_equal(nearest, cluster):
+                break
+            cluster = nearest
+            members = (cluster == np.unique(cluster)[:, None]) * weights
+            centres = members @ points / members.sum(axis=1, keepdims=True)
+        return centres
+
+    def cost(centres: np.ndarray) -> np.float32:
+        return np.float32(weights @ _squared_distances(points, centres).min(axis=1))
+
+    best = min((run() for _ in range(RESTARTS)), key=cost)
+    return {"anchors": best, "means": best, "is_exact": False, "is_settled": False}
+
+
+def _partial_sums(by: str, centres: Model, rows: pa.Table) -> Columns | None:
+    if centres["is_settled"]:
+        return None
+    points = matrix(rows)
+    distances = _squared_distances(points, centres["means"])
+    cluster = distances.argmin(axis=1)
+    clusters = np.unique(cluster)
+    members = cluster == clusters[:, None]
+    farthest = np.where(members, distances.min(axis=1), -1).argmax(axis=1)
+    return {
+        by: rows[by].take(farthest),
+        "cluster": clusters,
+        "size": members.sum(axis=1),
+        "moved": (members & (cluster != _squared_distances(points, centres["anchors"]).argmin(axis=1))).sum(axis=1),
+        "sums": members @ points,
+        "reach": np.sqrt(distances[farthest, clusters]).round(10),
+        "farthest": points[farthest],
+    }
+
+
+def _next_centres(k: int, centres: Model, totals: pa.Table) -> Model:
+    totals = totals.sort_by("cluster")
+    cluster, size, moved, reach = (totals[name].to_numpy() for name in ("cluster", "size", "moved", "reach"))
+    means = matrix(totals, "sums") / size[:, None]
+    anchors = centres["means"].reshape(-1, means.shape[1])[cluster]
+    if len(means) < k and reach.max() > 0:
+        # A cluster is missing although rows differ: the row farthest from its centre founds one.
+        means = np.vstack([means, matrix(totals, "farthest")[reach.argmax()]])
+        return {"anchors": anchors, "means": means, "is_exact": False, "is_settled": False}
+    unmoved = np.allclose(anchors, means, rtol=0, atol=1e-12)
+    is_settled = unmoved or (centres["is_exact"] and moved.sum() <= SETTLED_SHARE * size.sum())
+    if is_settled and not unmoved:
+        return {**centres, "is_settled": True}
+    return {"anchors": anchors, "means": means, "is_exact": True, "is_settled": is_settled}
+
+
+def _assign(centres: Model, rows: pa.Table) -> Columns:
+    points = matrix(rows)
+    cluster = _squared_distances(points, centres["anchors"]).argmin(axis=1)
+    distance = np.linalg.norm(points - centres["means"].reshape(-1, points.shape[1])[cluster], axis=1)
+    return {**columns_of(rows), "cluster": cluster, "distance": distance}
+
+
+def _lloyd_step(z_scores: Measured, centres: Measured, by: str, k: int, width: int) -> Measured:
+    schema = record(z_scores.df.select(by).schema, PARTIAL_SUMS)
+    totals = (
+        map_with_model(z_scores, centres, by, partial(_partial_sums, by), schema)
+        .groupBy(by, "cluster")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(moved) AS moved"),
+            F.expr(f"array({', '.join(f'sum(sums[{position}])' for position in range(width))}) AS sums"),
+            F.expr("max(reach) AS reach"),
+            F.expr("max(struct(reach, farthest)).farthest AS farthest"),
+        )
+    )
+    advanced = refit_models(totals, centres.df, by, partial(_next_centres, k), CENTRES)
+    return store(advanced.unionByName(centres.df.where("is_settled")))
+
+
+def cluster_addresses(
+    z_scores: DataFrame, by: str = "chain", k: int = CLUSTERS, seed: int = 42, width: int = len(FEATURES)
+) -> DataFrame:
+    """Each address's ``cluster_id``, counted from 0 by falling ``cluster_size``, and ``distance`` to its mean.
+
+    ``z_scores`` is the output of `standardize`, with vectors of ``width`` elements.
+    """
+    points = store(z_scores.select(by, "user_address", "vector", "addresses"))
+    # The squared lengths of a group's z-scores add up to at most ``addresses * width``.
+    length = "aggregate(vector, 0D, (total, z) -> total + z * z)"
+    chance = F.expr(f"least(1, {CORESET_ROWS / 2} * (1 + {length} / {width}) / addresses)")
+    coresets = points.df.withColumn("weight", 1 / chance).where(uniform_draw("user_address", seed) * F.col("weight") < 1)
+    centres = store(fit_models(coresets, by, partial(_cluster_coreset, k, seed), CENTRES))
+    for _ in range(MAX_STEPS):
+        centres = _lloyd_step(points.select(by, "vector"), centres, by, k, width)
+        if centres.df.where("NOT is_settled").isEmpty():
+            break
+    schema = record(points.df.select(by, "user_address").schema, cluster=INT, distance=DOUBLE)
+    members = store(map_with_model(points, centres, by, _assign, schema)).df
+    sizes = members.groupBy(by, "cluster").agg(F.count("*").alias("cluster_size"), F.min("user_address").alias("first"))
+    largest_first = Window.partitionBy(by).orderBy(F.desc("cluster_size"), "first")
+    numbered = store(sizes.withColumn("cluster_id", F.row_number().over(largest_first) - 1))
+    return lookup(members, numbered, [by, "cluster"]).select(by, "user_address", "cluster_id", "cluster_size", "distance")

@@ -1,0 +1,58 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each pass every vertex merges into the member of its neighbourhood with the smallest hash. That removes a
+constant share of the vertices on average, whatever the graph's shape, so passes are logarithmic in its size.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.graph import Vertices
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.screening import Watchlist
+from chainsieve.sources.scratch import Measured, store
+
+
+def _merges(edges: DataFrame, seed: int) -> Measured:
+    """For each ``id`` with an edge, the vertex ``merged_into``."""
+    neighbourhoods = edges.selectExpr(
+        "stack(4, source, target, target, source, source, source, target, target) AS (id, member)"
+    )
+    return store(neighbourhoods.groupBy("id").agg(F.expr(f"min_by(member, xxhash64({seed}, member)) AS merged_into")))
+
+
+def _apply(rows: DataFrame, merges: Measured, column: str) -> DataFrame:
+    merged = lookup(rows, merges.select(F.col("id").alias(column), "merged_into"), [column], "left")
+    return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+
+
+def _simple(edges: DataFrame) -> Measured:
+    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    return store(ordered.where("source != target").distinct())
+
+
+def _representatives(edges: DataFrame) -> Measured | None:
+    """For each ``id`` with an edge to another, one member of its component, as ``merged_into``."""
+    remaining, passes = _simple(edges), []
+    while remaining.rows:
+        passes.append(_merges(remaining.df, seed=len(passes)))
+        remaining = _simple(_apply(_apply(remaining.df, passes[-1], "source"), passes[-1], "target"))
+    # Composing from the last pass backwards keeps all but the final joins small.
+    while len(passes) > 1:
+        later, earlier = passes.pop(), passes.pop().df.withColumnRenamed("merged_into", "next")
+        passes.append(store(_apply(earlier, later, "next").withColumnRenamed("next", "merged_into")))
+    return passes[0] if passes else None
+
+
+def connected_addresses(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Each address with its component's smallest address, size and number of listed members."""
+    vertices = Vertices.of(transactions, watchlist)
+    members = vertices.df.withColumn("component", F.col("id")).drop("id")
+    if representatives := _representatives(vertices.edges(transactions)):
+        members = _apply(members, representatives, "component")
+    components = members.groupBy("component").agg(
+        F.min("user_address").alias("component_address"),
+        F.count("*").alias("component_size"),
+        F.count_if("is_listed").alias("listed_members"),
+    )
+    return lookup(members.drop("is_listed"), store(components), ["component"]).drop("component")

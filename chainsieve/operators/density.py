@@ -1,0 +1,59 @@
+"""The local outlier factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.joins import lookup, number_rows
+from chainsieve.operators.neighbours import nearest_neighbours
+from chainsieve.operators.quantiles import CONTAMINATION, label_outliers, thresholds
+from chainsieve.sources.scratch import Measured, measure, store
+
+# The size of a neighbourhood, and the least mean reach, which keeps a crowd of equal points at finite density.
+NEIGHBOURHOOD = 100
+LEAST_REACH = 1e-10
+
+# Factors within rounding noise of the threshold are not outliers.
+THRESHOLD_MARGIN = 1.000001
+
+
+def _neighbourhoods(points: Measured, by: str, k: int, slack: float) -> DataFrame:
+    """Per ``id``, the ``k`` nearest other points and the distance to the last of them."""
+    # A point may be missing from its own list, pushed out by equal points with smaller ids.
+    surplus = "int(coalesce(nullif(array_position(neighbours, id), 0), size(neighbours)))"
+    with_self = nearest_neighbours(points, by, k + 1, slack=slack).withColumn("surplus", F.expr(surplus))
+    others = [
+        f"concat(slice({name}, 1, surplus - 1), slice({name}, surplus + 1, {k})) AS {name}"
+        for name in ("neighbours", "distances")
+    ]
+    return store(with_self.selectExpr("id", *others).withColumn("k_distance", F.array_max("distances"))).df
+
+
+def outlier_factors(z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHOOD, slack: float = 0.0) -> DataFrame:
+    """Each address's ``lof``: the mean density of its ``k`` nearest others over its own; 1 if it is alone.
+
+    ``slack`` above 0 trades exactness of the neighbours for speed, as in `nearest_neighbours`.
+    """
+    points = number_rows(z_scores.select(by, "user_address", "vector"), by, "user_address")
+    neighbourhoods = _neighbourhoods(points, by, k, slack)
+    pairs = neighbourhoods.selectExpr("id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
+    k_distances = measure(neighbourhoods.selectExpr("id AS neighbour", "k_distance"))
+    density = F.expr(f"1 / (avg(greatest(distance, k_distance)) + {LEAST_REACH}) AS density")
+    densities = store(lookup(pairs, k_distances, ["neighbour"]).groupBy("id").agg(density))
+    around = (
+        lookup(
+            neighbourhoods.selectExpr("id", "explode(neighbours) AS neighbour"),
+            densities.select(F.col("id").alias("neighbour"), "density"),
+            ["neighbour"],
+        )
+        .groupBy("id")
+        .agg(F.avg("density").alias("density_around"))
+    )
+    both = points.df.join(densities.joinable, "id", "left").join(around, "id", "left")
+    return both.selectExpr(by, "user_address", "coalesce(density_around / density, 1) AS lof")
+
+
+def label_by_density(factors: DataFrame, by: str = "chain", contamination: float = CONTAMINATION) -> DataFrame:
+    """Add the ``label`` that marks the share ``contamination`` of each group with the highest ``lof``."""
+    stored = store(factors)
+    limits = thresholds(stored, by, "lof", contamination)
+    return label_outliers(stored.df, limits, by, "lof", THRESHOLD_MARGIN).drop("threshold")

@@ -1,0 +1,62 @@
+"""The outlier detector: scaling, forest and threshold of every group, fitted once and usable later."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from chainsieve.operators.forest import ForestSettings, fit_forests, score_vectors
+from chainsieve.operators.quantiles import CONTAMINATION, label_outliers, thresholds
+from chainsieve.operators.scaling import SCALING
+from chainsieve.sources.scratch import Measured, store
+
+
+@dataclass(frozen=True)
+class Detector:
+    """One forest and one threshold for each value of the column ``by``."""
+
+    by: str
+    forests: Measured
+    thresholds: Measured
+
+    @property
+    def scaling(self) -> Measured:
+        """The means and deviations of the rows that the forests were grown on."""
+        return self.forests.select(self.by, *SCALING.names)
+
+    def label(self, scores: DataFrame) -> DataFrame:
+        """Add ``threshold`` and ``label`` to scored rows."""
+        return label_outliers(scores, self.thresholds, self.by, "score")
+
+    def judge(self, vectors: Measured) -> DataFrame:
+        """Add ``score``, ``threshold`` and ``label`` to unscaled feature vectors; null for unknown groups."""
+        return self.label(score_vectors(vectors, self.forests, self.by))
+
+
+@dataclass(frozen=True)
+class Detection:
+    """A freshly fitted detector, with the scores of the rows that it was fitted on."""
+
+    detector: Detector
+    scores: Measured
+
+    @property
+    def labelled(self) -> DataFrame:
+        """The fitted rows with ``addresses``, ``score``, ``threshold`` and ``label``."""
+        return self.detector.label(self.scores.df)
+
+    @property
+    def outliers(self) -> DataFrame:
+        """The labelled rows that score above their group's threshold."""
+        return self.labelled.where("score > threshold")
+
+
+def detect(
+    vectors: Measured,
+    by: str = "chain",
+    contamination: float = CONTAMINATION,
+    settings: ForestSettings = ForestSettings(),
+) -> Detection:
+    """Fit a detector that flags the most unusual share ``contamination`` of each group's vectors."""
+    forests = fit_forests(vectors.df, by, settings)
+    scores = store(score_vectors(vectors, forests, by))
+    return Detection(Detector(by, forests, thresholds(scores, by, "score", contamination)), scores)

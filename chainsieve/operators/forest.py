@@ -1,0 +1,216 @@
+"""Isolation forests (Liu, Ting and Zhou, ICDM 2008), one per group of feature vectors.
+
+A tree needs only a few hundred rows however large its group is. A hash filter therefore draws one bounded
+pool per group, from which all its trees take their samples; only the pools are shuffled. Scoring then is a
+map over all rows. Every draw depends on the seed and the addresses alone, not on order or partitioning.
+
+A forest is a row of `FOREST`: its group's scaling, and arrays with one element per node. The root of a tree is
+node 1 and node i has the children 2i and 2i + 1. A leaf has feature -1.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.functions.numbers import uniform_draw
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.models import Columns, Model, columns_of, map_with_model, matrix, refit_models
+from chainsieve.operators.scaling import SCALING, feature_name, fit_scaling
+from chainsieve.schemas import DOUBLE, DOUBLES, FEATURES, INTS, LONG, record
+from chainsieve.sources.scratch import Measured, store
+
+NODE_ARRAYS = record(tree=INTS, node=INTS, feature=INTS, cut=DOUBLES, sample_rows=INTS)
+FOREST = record(SCALING, NODE_ARRAYS)
+LEAF = -1
+
+# Sums differ in their last bits with the order of their terms. Rounding inputs to this many bits keeps
+# that noise from deciding whether two rows are equal.
+SIGNIFICANT_BITS = 44
+
+# Rows that descend all trees together; few enough for the working arrays to stay in the processor's cache.
+ROWS_PER_DESCENT = 256
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The number of trees, the rows that each is grown on, and the seed of all draws."""
+
+    trees: int = 100
+    sample_rows: int = 256
+    seed: int = 42
+
+
+def expected_path(rows: np.ndarray) -> np.ndarray:
+    """The average number of further splits that isolate one of so many rows."""
+    many = np.maximum(rows, 3)
+    return np.where(rows > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, rows - 1.0)
+
+
+def _steady(values: np.ndarray) -> np.ndarray:
+    mantissa, exponent = np.frexp(values)
+    return np.ldexp(np.round(mantissa * 2.0**SIGNIFICANT_BITS), exponent - SIGNIFICANT_BITS)
+
+
+def _z_scores(scaling: Model, rows: pa.Table) -> np.ndarray:
+    deviations = np.where(scaling["deviations"] > 0, _steady(scaling["deviations"]), np.inf)
+    return (_steady(matrix(rows)) - _steady(scaling["means"])) / deviations
+
+
+def _grow(settings: ForestSettings, scaling: Model, pool: pa.Table) -> Model:
+    """Grow all trees of a group together, one level at a time."""
+    random = np.random.default_rng(settings.seed)
+    points = _z_scores(scaling, pool.sort_by("user_address"))
+    size = min(settings.sample_rows, len(points))
+    if size < len(points):
+        members = np.concatenate([random.choice(len(points), size, replace=False) for _ in range(settings.trees)])
+    else:
+        members = np.tile(np.arange(size), settings.trees)
+    max_depth = (max(size, 2) - 1).bit_length()
+    tree, node, sizes = np.arange(settings.trees), np.ones(settings.trees, int), np.full(settings.trees, size)
+    levels = []
+    while len(node):
+        values, starts = points[members], np.cumsum(sizes) - sizes
+        lows, highs = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        feature = np.argmax((highs > lows) * (1 + random.random(lows.shape)), axis=1)
+        low, high = (extremes[np.arange(len(node)), feature] for extremes in (lows, highs))
+        cut = np.minimum(low + random.random(len(node)) * (high - low), np.nextafter(high, low))
+        splits = (high > low) & (len(levels) < max_depth)
+        levels.append((tree, node, np.where(splits, feature, LEAF), np.where(splits, cut, np.inf), sizes))
+
+        members = members[np.repeat(splits, sizes)]
+        parent = np.repeat(np.arange(splits.sum()), sizes[splits])
+        child = 2 * parent + (points[members, feature[splits][parent]] > cut[splits][parent])
+        members, sizes = members[np.argsort(child, kind="stable")], np.bincount(child)
+        tree, node = np.repeat(tree[splits], 2), (2 * node[splits, None] + [0, 1]).ravel()
+    return {**scaling, **dict(zip(NODE_ARRAYS.names, map(np.concatenate, zip(*levels))))}
+
+
+class _Trees:
+    """A forest laid out as complete binary trees. Below a leaf every row goes left, to a copy of that leaf."""
+
+    def __init__(self, forest: Model):
+        depths = np.log2(forest["node"]).astype(int)
+        self.depth = depths.max()
+        self.roots = np.arange(forest["tree"].max() + 1) << (self.depth + 1)
+        slots = len(self.roots) << (self.depth + 1)
+        at = self.roots[forest["tree"]] + forest["node"]
+        self.feature, self.cut, self.rows = np.zeros(slots, int), np.full(slots, np.inf), np.zeros(slots, int)
+        self.feature[at], self.cut[at], self.rows[at] = forest["feature"].clip(0), forest["cut"], forest["sample_rows"]
+        is_leaf = forest["feature"] == LEAF
+        bottom = self.roots[forest["tree"]] + (forest["node"] << (self.depth - depths))
+        self.path = np.zeros(slots)
+        self.path[bottom[is_leaf]] = (depths + expected_path(forest["sample_rows"]))[is_leaf]
+        self.typical_path = float(expected_path(self.rows[1]))
+
+    def descend(self, points: np.ndarray) -> list[np.ndarray]:
+        """For each depth, the slot that every point has reached in every tree."""
+        row_starts = np.arange(0, points.size, points.shape[1])[:, None]
+        trail = [np.broadcast_to(self.roots + 1, (len(points), len(self.roots)))]
+        for _ in range(self.depth):
+            slot = trail[-1]
+            goes_right = points.take(row_starts + self.feature.take(slot)) > self.cut.take(slot)
+            trail.append(2 * slot - self.roots + goes_right)
+        return trail
+
+    def scores(self, points: np.ndarray) -> np.ndarray:
+        """The anomaly score of every point."""
+        if self.depth == 0:
+            return np.full(len(points), 0.5)
+        return 2.0 ** (-self.path.take(self.descend(points)[-1]).mean(axis=1) / self.typical_path)
+
+    def shares(self, points: np.ndarray) -> np.ndarray:
+        """For every point, each feature's share of the halvings by which splits thinned out its company."""
+        bits = np.zeros(points.shape)
+        trail = self.descend(points)
+        for parent, child in zip(trail, trail[1:]):
+            point, tree = np.nonzero(self.rows[child])
+            split, kept = parent[point, tree], child[point, tree]
+            np.add.at(bits, (point, self.feature[split]), np.log2(self.rows[split] / self.rows[kept]))
+        return bits / bits.sum(axis=1, keepdims=True) if self.depth else bits + 1 / points.shape[1]
+
+
+def _in_chunks(function, points: np.ndarray) -> np.ndarray:
+    starts = range(0, len(points), ROWS_PER_DESCENT)
+    return np.concatenate([function(points[start : start + ROWS_PER_DESCENT]) for start in starts])
+
+
+def _score(forest: Model | None, rows: pa.Table) -> Columns:
+    if forest is None:
+        return {**columns_of(rows), "addresses": pa.nulls(len(rows)), "score": pa.nulls(len(rows))}
+    scores = _in_chunks(_Trees(forest).scores, _z_scores(forest, rows))
+    return {**columns_of(rows), "addresses": np.full(len(rows), forest["addresses"]), "score": scores}
+
+
+def _attribute(forest: Model | None, rows: pa.Table) -> Columns | None:
+    if forest is None:
+        return None
+    points = _z_scores(forest, rows)
+    return {**columns_of(rows), "z_scores": points, "shares": _in_chunks(_Trees(forest).shares, points)}
+
+
+def fit_forests(vectors: DataFrame, by: str = "chain", settings: ForestSettings = ForestSettings()) -> Measured:
+    """One forest per group, grown on its standardised vectors."""
+    scaling = store(fit_scaling(vectors, by))
+    # Twice what one tree needs, and more, leaves no real chance of a pool too small for a full sample.
+    pool_rows = max(settings.trees * settings.sample_rows, 2 * settings.sample_rows + 100)
+    sized = lookup(vectors, scaling.select(by, "addresses"), [by])
+    pools = sized.where(uniform_draw("user_address", settings.seed) * F.col("addresses") < pool_rows)
+    return store(refit_models(pools, scaling.df, by, partial(_grow, settings), FOREST))
+
+
+def score_vectors(vectors: Measured, forests: Measured, by: str = "chain") -> DataFrame:
+    """Add the anomaly ``score`` of each unscaled ``vector``, and the ``addresses`` that its forest was fitted on.
+
+    Scores lie between 0 and 1, and above 0.5 for rows that are easy to isolate. Without a forest both are null.
+    """
+    return map_with_model(vectors, forests, by, _score, record(vectors.df.schema, addresses=LONG, score=DOUBLE))
+
+
+def attribute_scores(scored: DataFrame, forests: Measured, by: str = "chain") -> DataFrame:
+    """One row per scored address and feature, with the feature's ``share`` of the isolation and of the score.
+
+    A split that leaves an address with a fraction f of the sampled rows earns its feature -log2(f). Shares are
+    these earnings over all trees, as parts of their total, so the ``contribution`` values add up to the score.
+    """
+    schema = record(scored.schema, z_scores=DOUBLES, shares=DOUBLES)
+    parts = "transform(shares, (s, i) -> struct(-s AS rank_key, i, vector[i] AS value, z_scores[i] AS z, s AS share))"
+    ranked = map_with_model(scored, forests, by, _attribute, schema).selectExpr(
+        by, "user_address", "score", f"posexplode(sort_array({parts})) AS (position, part)"
+    )
+    return ranked.select(
+        by,
+        "user_address",
+        "score",
+        (F.col("position") + 1).alias("feature_rank"),
+        feature_name("part.i").alias("feature"),
+        F.col("part.value").alias("feature_value"),
+        F.col("part.z").alias("z_score"),
+        "part.share",
+        (F.col("score") * F.col("part.share")).alias("contribution"),
+    )
+
+
+def forest_nodes(forests: DataFrame, by: str = "chain") -> DataFrame:
+    """The forests as one row per node, with features by name; a leaf has no feature and no cut."""
+    nodes = forests.select(by, F.inline(F.arrays_zip(*NODE_ARRAYS.names)))
+    return nodes.select(
+        by,
+        "tree",
+        "node",
+        (F.length(F.bin("node")) - 1).alias("depth"),
+        feature_name("feature").alias("feature"),
+        F.when(F.col("feature") != LEAF, F.col("cut")).alias("cut"),
+        "sample_rows",
+    )
+
+
+def forests_from_nodes(nodes: DataFrame, scaling: DataFrame, by: str = "chain") -> DataFrame:
+    """The inverse of `forest_nodes`. A forest has fewer than two nodes per sampled row."""
+    feature = f"int(coalesce(array_position(array{FEATURES}, feature) - 1, {LEAF})) AS feature"
+    node = f"struct(tree, node, {feature}, coalesce(cut, double('inf')) AS cut, sample_rows)"
+    gathered = nodes.groupBy(by).agg(F.expr(f"collect_list({node}) AS nodes"))
+    return scaling.join(gathered, by).select(by, *SCALING.names, *(f"nodes.{name}" for name in NODE_ARRAYS.names))

@@ -1,0 +1,62 @@
+"""The payment graph of every chain, and the joins that graph algorithms repeat."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.functions.addresses import is_account
+from chainsieve.operators.joins import SALT, HotKeys, lookup, number_rows
+from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.transactions import PARTIES, address_universe
+from chainsieve.sources.scratch import Measured
+
+
+@dataclass(frozen=True)
+class Vertices:
+    """Stored rows of ``chain``, ``user_address``, ``is_listed`` and ``id``.
+
+    Iterations shuffle these integer ids instead of addresses. Ids are unique over all chains, and within a chain
+    they rise with the address in byte order.
+    """
+
+    table: Measured
+
+    @classmethod
+    def of(cls, transactions: DataFrame, watchlist: Watchlist) -> "Vertices":
+        """All senders and receivers that are accounts."""
+        accounts = address_universe(transactions, "chain").where(is_account(F.col("user_address")))
+        return cls(number_rows(watchlist.mark(accounts, {"is_listed": "user_address"}), "chain", "user_address"))
+
+    @property
+    def df(self) -> DataFrame:
+        """The rows."""
+        return self.table.df
+
+    def edges(self, transactions: DataFrame, *columns: str) -> DataFrame:
+        """``source`` and ``target`` ids, and the given columns, of the transactions between two vertices."""
+        rows = transactions.select("chain", *PARTIES, *columns)
+        for party, end in zip(PARTIES, ("source", "target")):
+            ids = self.table.select("chain", F.col("user_address").alias(party), F.col("id").alias(end))
+            rows = lookup(rows, ids, ["chain", party])
+        return rows.select("source", "target", *columns)
+
+    def name(self, rows: DataFrame, id_column: str, address_column: str) -> DataFrame:
+        """Add the address of the vertex in ``id_column``."""
+        names = self.table.select(F.col("id").alias(id_column), F.col("user_address").alias(address_column))
+        return lookup(rows, names, [id_column])
+
+
+class OutEdges:
+    """Edges prepared for repeated joins on ``source``: broadcast if small, else with mass senders split."""
+
+    def __init__(self, edges: Measured):
+        self._edges = edges
+        self._hot = None if edges.is_small else HotKeys(edges, ["source"])
+
+    def follow(self, vertices: DataFrame) -> DataFrame:
+        """Pair each row, of which there is one per ``id``, with the edges that leave its vertex."""
+        sources = vertices.withColumnRenamed("id", "source")
+        if not self._hot:
+            return sources.join(self._edges.joinable, "source")
+        return self._hot.replicate(sources).join(self._hot.spread(self._edges.df), ["source", SALT])

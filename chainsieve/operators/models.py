@@ -1,0 +1,154 @@
+"""Fitting one small model per group, and bringing each row together with its group's model.
+
+A model is one table row: the group's key and some arrays. NumPy code sees it as a dict, sees rows as an
+Arrow table, and answers with a dict of columns. Fitting takes bounded input only; applying takes any amount.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chainsieve.operators.joins import SALT, HotKeys
+from chainsieve.schemas import record
+from chainsieve.sources.scratch import Measured
+
+Model = Mapping[str, Any]
+Columns = Mapping[str, Any]
+
+
+def flat(table: pa.Table, column: str) -> np.ndarray:
+    """The elements of an array column, row after row."""
+    return table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def matrix(table: pa.Table, column: str = "vector") -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix."""
+    return flat(table, column).reshape(len(table), -1)
+
+
+def ragged(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """An array column from its elements and the number of them in each row."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def columns_of(table: pa.Table) -> dict[str, pa.ChunkedArray]:
+    """A table's columns by name, for passing them through."""
+    return dict(zip(table.column_names, table.columns))
+
+
+def to_table(columns: Columns | None, schema: pa.Schema) -> pa.Table:
+    """The columns that ``schema`` names, where a matrix becomes an array column; None gives no rows."""
+    if columns is None:
+        return schema.empty_table()
+
+    def column(values):
+        if isinstance(values, np.ndarray) and values.ndim == 2:
+            return ragged(values.ravel(), np.full(len(values), values.shape[1]))
+        return values
+
+    return pa.table({name: column(columns[name]) for name in schema.names}).cast(schema)
+
+
+def _model_at(table: pa.Table, row: int) -> Model:
+    cells = {name: column[row] for name, column in columns_of(table).items()}
+    return {
+        name: cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+        for name, cell in cells.items()
+    }
+
+
+def _sole_model(table: pa.Table) -> Model | None:
+    return _model_at(table, 0) if len(table) else None
+
+
+def _model_row(model: Model, key: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
+    cells = {name: np.reshape(value, (1, -1) if np.ndim(value) else 1) for name, value in model.items()}
+    return to_table({**cells, schema.names[0]: key[:1]}, schema)
+
+
+def _detached(df: DataFrame) -> DataFrame:
+    """The same rows under new column identities, as a cogroup needs if both its sides come from one table."""
+    return df.toDF(*df.columns)
+
+
+def fit_models(rows: DataFrame, by: str, fit: Callable[[pa.Table], Model], fields: StructType) -> DataFrame:
+    """One model with the given fields per group. The caller must have bounded the rows of a group."""
+    schema = record(rows.select(by).schema, fields)
+    arrow_schema = to_arrow_schema(schema)
+    return rows.groupBy(by).applyInArrow(lambda group: _model_row(fit(group), group[by], arrow_schema), schema)
+
+
+def refit_models(
+    rows: DataFrame, models: DataFrame, by: str, refit: Callable[[Model | None, pa.Table], Model], fields: StructType
+) -> DataFrame:
+    """Like `fit_models`, but each fit also sees the group's earlier model, if it has one."""
+    schema = record(rows.select(by).schema, fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def refit_group(group: pa.Table, earlier: pa.Table) -> pa.Table:
+        if not len(group):
+            return arrow_schema.empty_table()
+        return _model_row(refit(_sole_model(earlier), group), group[by], arrow_schema)
+
+    return rows.groupBy(by).cogroup(_detached(models).groupBy(by)).applyInArrow(refit_group, schema)
+
+
+def map_with_partners(
+    rows: DataFrame | Measured,
+    partners: DataFrame,
+    keys: Sequence[str],
+    apply: Callable[[pa.Table, pa.Table], Columns | None],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``apply(partners, rows)`` with the few partners of a key and a bounded slice of its many rows."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply_to_slice(some_rows: pa.Table, their_partners: pa.Table) -> pa.Table:
+        return to_table(apply(their_partners, some_rows) if len(some_rows) else None, arrow_schema)
+
+    hot = HotKeys(rows, keys)
+    slices = hot.spread(rows.df if isinstance(rows, Measured) else rows).groupBy(*keys, SALT)
+    copies = hot.replicate(_detached(partners)).groupBy(*keys, SALT)
+    return slices.cogroup(copies).applyInArrow(apply_to_slice, schema)
+
+
+def split_groups(batch: pa.RecordBatch, by: str) -> Iterator[tuple[Any, pa.Table]]:
+    """The key and the rows of each group in a batch."""
+    keys = batch[by].dictionary_encode()
+    codes = keys.indices.to_numpy()
+    grouped = pa.table(batch).take(np.argsort(codes, kind="stable"))
+    sizes = np.bincount(codes)
+    for key, end, size in zip(keys.dictionary.to_pylist(), np.cumsum(sizes), sizes):
+        yield key, grouped.slice(end - size, size)
+
+
+def map_with_model(
+    rows: DataFrame | Measured,
+    models: Measured,
+    by: str,
+    apply: Callable[[Model | None, pa.Table], Columns | None],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``apply(model, rows)`` on batches of each group's rows; a group without a model gets None.
+
+    Models of small measured size are broadcast and the rows stay in place. Otherwise each model is shuffled
+    to the slices of its group.
+    """
+    if not models.is_small:
+        return map_with_partners(rows, models.df, [by], lambda model, some: apply(_sole_model(model), some), schema)
+    collected = models.df.toArrow()
+    by_key = {key: _model_at(collected, row) for row, key in enumerate(collected[by].to_pylist())}
+    shared = models.df.sparkSession.sparkContext.broadcast(by_key)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, group in split_groups(batch, by):
+                yield from to_table(apply(shared.value.get(key), group), arrow_schema).to_batches()
+
+    return (rows.df if isinstance(rows, Measured) else rows).mapInArrow(apply_to_batches, schema)

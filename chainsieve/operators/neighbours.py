@@ -1,0 +1,142 @@
+"""Exact nearest neighbours within each group, without comparing all pairs.
+
+1. The feature space is cut into cells of bounded size.
+2. Each point's own cell gives an upper bound on the distance to its k-th neighbour.
+3. The point visits only the cells that reach within that bound, typically three or four.
+4. The best candidates of its visits are merged.
+
+Neighbours are ordered by rounded Euclidean distance, then by ``id``.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from chainsieve.operators.cells import DECIMALS, at_most, cells_in_reach, index_points, lengths
+from chainsieve.operators.models import (
+    Columns,
+    Model,
+    columns_of,
+    flat,
+    map_with_model,
+    map_with_partners,
+    matrix,
+    ragged,
+    to_table,
+)
+from chainsieve.schemas import DOUBLE, DOUBLES, LONG, LONGS, record
+from chainsieve.sources.scratch import Measured, store
+
+NEIGHBOURS = record(id=LONG, neighbours=LONGS, distances=DOUBLES)
+CELL_ROWS = 1500
+
+# Distances worked out at once in a task.
+BLOCK_SIZE = 250_000
+
+# Two distances that round alike differ by less than this.
+ROUNDING = 2 * 10.0**-DECIMALS
+
+
+def _estimates(points: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For blocks of the points: fast estimates of squared distances, and each point's greatest error in them."""
+    centre = np.median(candidates, axis=0)
+    points, candidates = points - centre, candidates - centre
+    own, theirs = np.square(points).sum(axis=1), np.square(candidates).sum(axis=1)
+    left = np.column_stack([-2 * points, own, np.ones(len(points))])
+    right = np.vstack([candidates.T, np.ones(len(candidates)), theirs])
+    step = max(1, BLOCK_SIZE // len(candidates))
+    for start in range(0, len(points), step):
+        block = slice(start, start + step)
+        yield block, left[block] @ right, 2e-14 * (own[block] + theirs.max())
+
+
+def _kth_at_most(estimates: np.ndarray, errors: np.ndarray, k: int) -> np.ndarray:
+    """An upper bound on each point's rounded distance to its k-th candidate."""
+    if estimates.shape[1] < k:
+        return np.full(len(estimates), np.inf)
+    return np.sqrt(np.partition(estimates, k - 1, axis=1)[:, k - 1].clip(0) + errors) + ROUNDING
+
+
+def _best(row: np.ndarray, distance: np.ndarray, neighbour: np.ndarray, ids: np.ndarray, k: int) -> Columns:
+    """The first ``k`` pairs of each row number, as `NEIGHBOURS` of the points with the given ids."""
+    order = np.lexsort((neighbour, distance, row))
+    counts = np.bincount(row, minlength=len(ids))
+    kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    counts = counts.clip(max=k)
+    return {"id": ids, "neighbours": ragged(neighbour[kept], counts), "distances": ragged(distance[kept], counts)}
+
+
+def _bound_at_home(k: int, cell: pa.Table, points: pa.Table) -> Columns:
+    radius = np.full(len(points), np.inf)
+    if len(cell) >= k:
+        for block, estimates, errors in _estimates(matrix(points), matrix(cell)):
+            radius[block] = _kth_at_most(estimates, errors, k)
+    return {**columns_of(points), "radius": radius}
+
+
+def _plan_visits(k: int, slack: float, boxes: Model | None, points: pa.Table) -> Columns | None:
+    if boxes is None:
+        return None
+    radius, last_id = points["radius"].to_numpy().copy(), np.full(len(points), np.inf)
+    row, cell = cells_in_reach(boxes, matrix(points), radius, last_id, k, slack)
+    return {**columns_of(points.take(row)), "cell": cell, "radius": radius[row], "last_id": last_id[row]}
+
+
+def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
+    """Estimates rule out most candidates; exact distances decide among the rest."""
+    points, candidates, candidate_ids = matrix(visitors), matrix(cell), cell["id"].to_numpy()
+    ids, radius, last_id = (visitors[name].to_numpy() for name in ("id", "radius", "last_id"))
+    found = []
+    for block, estimates, errors in _estimates(points, candidates):
+        reach = np.minimum(radius[block], _kth_at_most(estimates, errors, k)) + ROUNDING
+        row, column = np.nonzero(estimates <= (np.square(reach) + errors)[:, None])
+        distance, neighbour = lengths(points[block][row] - candidates[column]), candidate_ids[column]
+        near = at_most(distance, neighbour, radius[block][row], last_id[block][row])
+        found.append(pa.table(_best(row[near], distance[near], neighbour[near], ids[block], k)))
+    return columns_of(pa.concat_tables(found))
+
+
+def _merge_visits(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge lists that arrive sorted by ``id``, holding back the last one, which the next batch may continue."""
+    schema = to_arrow_schema(NEIGHBOURS)
+    held = schema.empty_table()
+    for batch in batches:
+        lists = pa.concat_tables([held, pa.table(batch).cast(schema)])
+        ids, owner = np.unique(lists["id"].to_numpy(), return_inverse=True)
+        row = np.repeat(owner, pc.list_value_length(lists["neighbours"]).to_numpy())
+        merged = to_table(_best(row, flat(lists, "distances"), flat(lists, "neighbours"), ids, k), schema)
+        yield from merged[:-1].to_batches()
+        held = merged[-1:]
+    yield from held.to_batches()
+
+
+def nearest_neighbours(
+    points: Measured,
+    by: str,
+    k: int,
+    is_query: Column | None = None,
+    is_candidate: Column | None = None,
+    slack: float = 0.0,
+    cell_rows: int = CELL_ROWS,
+) -> DataFrame:
+    """`NEIGHBOURS`: for each query point, the ids of and distances to its group's ``k`` nearest candidates.
+
+    ``points`` has ``by``, ``user_address``, a unique ``id`` and a ``vector``. By default every point is both query
+    and candidate, and so its own neighbour. With ``slack`` above 0 fewer cells are visited, and a neighbour may be
+    farther than the true one by that share.
+    """
+    is_query, is_candidate = (F.lit(True) if test is None else test for test in (is_query, is_candidate))
+    located, boxes = index_points(points, is_candidate, by, cell_rows)
+    queries, cells = (located.where(test).select(by, "cell", "id", "vector") for test in (is_query, is_candidate))
+    bounded_schema = record(queries.df.schema, radius=DOUBLE)
+    bounded = map_with_partners(queries, cells.df, [by, "cell"], partial(_bound_at_home, k), bounded_schema)
+    visits = map_with_model(bounded, boxes, by, partial(_plan_visits, k, slack), record(bounded_schema, last_id=DOUBLE))
+    found = map_with_partners(store(visits), cells.df, [by, "cell"], partial(_search_cell, k), NEIGHBOURS)
+    by_point = found.where(F.size("neighbours") > 0).repartition("id").sortWithinPartitions("id")
+    return by_point.mapInArrow(partial(_merge_visits, k), NEIGHBOURS)

@@ -1,0 +1,111 @@
+"""Correlations and principal components of standardised features, for all groups in one pass.
+
+Both come from each group's matrix of mean products. Tasks sum it over their batches, so only those small
+matrices are shuffled.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.models import Model, fit_models, matrix, split_groups, to_table
+from chainsieve.operators.scaling import feature_name, fit_scaling, standardize
+from chainsieve.schemas import DOUBLE, DOUBLES, INT, LONG, record
+from chainsieve.sources.scratch import store
+
+COMPONENTS = 2
+
+# Variance below this share of the total is rounding noise, and loadings this close in size are tied.
+NO_VARIANCE = 1e-13
+TIED_LOADINGS = 1e-9
+
+
+def mean_products(z_scores: DataFrame, by: str) -> DataFrame:
+    """Per group and pair of positions ``first <= second``, the mean ``product`` of the two z-scores."""
+    schema = record(z_scores.select(by).schema, first=INT, second=INT, total=DOUBLE, rows=LONG)
+    arrow_schema = to_arrow_schema(schema)
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, group in split_groups(batch, by):
+                points = matrix(group)
+                first, second = np.triu_indices(points.shape[1])
+                columns = {
+                    by: pa.repeat(key, len(first)),
+                    "first": first,
+                    "second": second,
+                    "total": (points.T @ points)[first, second],
+                    "rows": np.full(len(first), len(points)),
+                }
+                yield from to_table(columns, arrow_schema).to_batches()
+
+    sums = z_scores.select(by, "vector").mapInArrow(sum_products, schema)
+    return sums.groupBy(by, "first", "second").agg(F.expr("sum(total) / sum(rows) AS product"))
+
+
+def correlations(vectors: DataFrame, by: str = "chain") -> DataFrame:
+    """Pearson's coefficient for each pair of different features; null if either is constant in the group."""
+    scaling = store(fit_scaling(vectors, by))
+    pairs = mean_products(standardize(vectors, by, scaling), by).where("first < second")
+    return pairs.join(scaling.joinable, by).select(
+        by,
+        feature_name("first").alias("feature_a"),
+        feature_name("second").alias("feature_b"),
+        F.when(
+            F.expr("deviations[first] > 0 AND deviations[second] > 0"), F.expr("greatest(-1, least(1, product))")
+        ).alias("correlation"),
+    )
+
+
+def _leading_components(products: pa.Table) -> Model:
+    first, second, product = (products[name].to_numpy() for name in ("first", "second", "product"))
+    covariance = np.zeros((first.max() + 1,) * 2)
+    covariance[first, second] = covariance[second, first] = product
+    variances, directions = np.linalg.eigh(covariance)
+    ratios = variances[::-1][:COMPONENTS] / (np.trace(covariance) or 1.0)
+    loadings = directions.T[::-1][:COMPONENTS]
+    largest = np.argmax(np.abs(loadings) >= np.abs(loadings).max(axis=1, keepdims=True) - TIED_LOADINGS, axis=1)
+    signs = np.sign(loadings[np.arange(COMPONENTS), largest])
+    varies = ratios > NO_VARIANCE
+    return {
+        "loadings": np.where(varies[:, None], loadings * signs[:, None], 0.0),
+        "variance_ratios": np.where(varies, ratios, 0.0),
+    }
+
+
+def principal_components(z_scores: DataFrame, by: str = "chain") -> DataFrame:
+    """Per group, the ``loadings`` of the two leading components, one after the other, and their ``variance_ratios``.
+
+    A component's largest loading is positive, and one without variance is all zeros.
+    """
+    fields = record(loadings=DOUBLES, variance_ratios=DOUBLES)
+    return fit_models(mean_products(z_scores, by), by, _leading_components, fields)
+
+
+def component_loadings(components: DataFrame, by: str = "chain") -> DataFrame:
+    """`principal_components` as one row per component, counted from 1, and feature."""
+    width = f"(size(loadings) div {COMPONENTS})"
+    return components.select("*", F.posexplode("loadings").alias("position", "loading")).select(
+        by,
+        F.expr(f"int(position div {width}) + 1 AS component"),
+        feature_name(f"int(position % {width})").alias("feature"),
+        "loading",
+        F.expr(f"variance_ratios[position div {width}] AS variance_ratio"),
+    )
+
+
+def pca_project(z_scores: DataFrame, by: str = "chain") -> DataFrame:
+    """Add ``pc1`` and ``pc2``, each row's coordinates on its group's two leading components."""
+    coordinates = {
+        f"pc{component + 1}": F.expr(
+            f"aggregate(transform(vector, (z, i) -> z * loadings[{component} * size(vector) + i]), 0D, (a, b) -> a + b)"
+        )
+        for component in range(COMPONENTS)
+    }
+    components = store(principal_components(z_scores, by)).select(by, "loadings")
+    return lookup(z_scores, components, [by]).withColumns(coordinates).drop("loadings")

@@ -1,0 +1,92 @@
+"""Exact quantiles of groups of any size, and the outlier labels that rest on them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chainsieve.operators.joins import lookup
+from chainsieve.session import task_rows
+from chainsieve.sources.scratch import Measured, store
+
+# The share of each group that is taken to be outliers, and the two labels.
+CONTAMINATION = 0.01
+OUTLIER = -1
+INLIER = 1
+
+HISTOGRAM_BINS = 16384
+
+
+def _narrow(values: DataFrame, searches: Measured, by: str) -> Measured:
+    """Shrink each search's range ``[low, high]`` to the histogram bin that holds the value of its ``rank``."""
+    search = [by, "fraction", "weight", "is_upper", "rank"]
+    within = lookup(values, searches, [by]).where("value BETWEEN low AND high")
+    position = F.expr(f"floor(try_divide(value - low, high - low) * {HISTOGRAM_BINS}) AS bin")
+    bins = within.groupBy(*search, position).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    below = F.sum("size").over(Window.partitionBy(search).orderBy("bin")) - F.col("size")
+    ranked = bins.withColumn("rank", F.col("rank") - below)
+    return store(ranked.where("rank >= 0 AND rank < size").drop("bin", "size"))
+
+
+def exact_quantiles(table: Measured, by: str, column: str, fractions: Sequence[float]) -> DataFrame:
+    """``by``, ``fraction`` and the linearly interpolated ``quantile`` of a column of finite numbers.
+
+    Spark's own percentile holds a whole group in one task, so it is used only while the table is that small.
+    Beyond that, the two values around each quantile are found by repeated histograms, of which only the
+    bins are shuffled. Three passes separate billions of scores.
+    """
+    values = table.df.select(by, F.col(column).alias("value")).where("value IS NOT NULL")
+    asked = F.lit([float(fraction) for fraction in fractions])
+    if table.rows <= task_rows(values.sparkSession):
+        found = values.groupBy(by).agg(asked.alias("fraction"), F.percentile("value", asked).alias("quantile"))
+        return found.select(by, F.inline(F.arrays_zip("fraction", "quantile")))
+    extents = values.groupBy(by).agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    places = extents.withColumn("fraction", F.explode(asked)).withColumn("place", F.expr("(size - 1) * fraction"))
+    searches = store(
+        places.selectExpr(
+            by,
+            "fraction",
+            "place - floor(place) AS weight",
+            "stack(2, false, floor(place), true, ceil(place)) AS (is_upper, rank)",
+            "low",
+            "high",
+        )
+    )
+    while not searches.df.where("low < high").isEmpty():
+        searches = _narrow(values, searches, by)
+    interpolated = F.expr("min(low) + weight * (max(low) - min(low)) AS quantile")
+    return searches.df.groupBy(by, "fraction", "weight").agg(interpolated).drop("weight")
+
+
+def inlier_fraction(contamination: float) -> float:
+    """The quantile above which a share ``contamination`` of a group lies."""
+    if not 0 < contamination <= 0.5:
+        raise ValueError(f"contamination must be above 0 and at most 0.5, not {contamination}")
+    return round(1 - contamination, 12)
+
+
+def thresholds(scores: Measured, by: str, column: str, contamination: float = CONTAMINATION) -> Measured:
+    """Each group's ``threshold``: the score that the share ``contamination`` of its rows exceed."""
+    quantiles = exact_quantiles(scores, by, column, [inlier_fraction(contamination)])
+    return store(quantiles.select(by, F.col("quantile").alias("threshold")))
+
+
+def label(score: Column, threshold: Column) -> Column:
+    """`OUTLIER` strictly above the threshold, `INLIER` otherwise, and null if either is unknown."""
+    return F.when(score > threshold, OUTLIER).when(score <= threshold, INLIER)
+
+
+def label_outliers(scores: DataFrame, limits: Measured, by: str, column: str, margin: float = 1.0) -> DataFrame:
+    """Add each group's ``threshold`` and the ``label``; an outlier must exceed ``margin`` times the threshold."""
+    return lookup(scores, limits, [by], "left").withColumn("label", label(F.col(column), F.col("threshold") * margin))
+
+
+def count_labels(labelled: DataFrame, by: str) -> DataFrame:
+    """The number of addresses, inliers and outliers of each group."""
+    return labelled.groupBy(by).agg(
+        F.count("*").alias("addresses"),
+        F.count_if(F.col("label") == INLIER).alias("inliers"),
+        F.count_if(F.col("label") == OUTLIER).alias("outliers"),
+    )

@@ -1,0 +1,133 @@
+"""How near, and how soon, listed addresses are to others along payments, at any distance.
+
+Both questions ask for the smallest label that any path from a listed vertex can bring to each vertex. `_settle`
+pushes improved labels along the edges until none improves. Between passes it drops the edges that can no longer
+matter and lets edges skip over relays, so that a relay of n hops takes about log n passes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.graph import OutEdges, Vertices
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.transactions import amount, succeeded
+from chainsieve.sources.scratch import Measured, store
+
+HOPS_PER_PASS = 4
+
+
+@dataclass(frozen=True)
+class _Paths:
+    """What a path means, as SQL over a vertex's ``label``, an edge's columns and the ``feeder`` edge before it."""
+
+    columns: Sequence[str]
+    # Whether a label can use an edge, and the label that then arrives.
+    can_follow: str
+    arrival: str
+    # Whether an edge can still improve its target's label, once all paths of {hops} edges have been tried.
+    can_improve: str
+    # Whether an edge can be used after its feeder, and the columns of the edge that stands for both.
+    can_join: str
+    joined: Sequence[str]
+
+
+_FEWEST_HOPS = _Paths(
+    columns=["length"],
+    can_follow="true",
+    arrival="struct(label.hops + length AS hops, label.origin AS origin)",
+    can_improve="label.hops > {hops}",
+    can_join="true",
+    joined=["feeder.length + length"],
+)
+
+_EARLIEST_ARRIVAL = _Paths(
+    columns=["leaves_at", "arrives_at"],
+    can_follow="label <= leaves_at",
+    arrival="arrives_at",
+    can_improve="arrives_at < label",
+    can_join="feeder.arrives_at <= leaves_at",
+    joined=["feeder.leaves_at", "arrives_at"],
+)
+
+
+def _push(labels: DataFrame, edges: Measured, paths: _Paths) -> DataFrame:
+    """The labels after the fresh ones have travelled a few hops; those that improved are fresh now."""
+    out_edges = OutEdges(edges)
+    wave, offers = labels.where("is_fresh"), [labels.selectExpr("id", "label", "false AS is_fresh")]
+    for _ in range(HOPS_PER_PASS):
+        arrivals = out_edges.follow(wave).where(paths.can_follow).selectExpr("target AS id", f"{paths.arrival} AS label")
+        wave = arrivals.dropna().groupBy("id").agg(F.min("label").alias("label"))
+        offers.append(wave.withColumn("is_fresh", F.lit(True)))
+    best = reduce(DataFrame.union, offers).groupBy("id").agg(F.expr("min(struct(label, is_fresh)) AS best"))
+    return best.select("id", "best.*")
+
+
+def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> DataFrame:
+    """The edges that may still carry an improvement, with those behind a relay moved one step upstream.
+
+    A vertex that is not fresh has passed on its label, so it matters only for what its own feeders may bring:
+    without feeders its edges are spent, and with exactly one they can start where that feeder starts.
+    """
+    targets = labels.select(F.col("id").alias("target"), "label")
+    useful = lookup(edges.df, targets, ["target"], "left").where(f"label IS NULL OR {paths.can_improve.format(hops=hops)}")
+    edge = ["source", *paths.columns]
+    feeds = useful.selectExpr("target AS id", "1 AS feeders", *edge).unionByName(
+        labels.df.where("is_fresh").selectExpr("id", "2 AS feeders"), allowMissingColumns=True
+    )
+    sole_feeder = F.when(F.sum("feeders") == 1, F.struct(*(F.max(name).alias(name) for name in edge)))
+    fed = store(feeds.groupBy("id").agg(sole_feeder.alias("feeder")).withColumnRenamed("id", "source"))
+    live = lookup(useful, fed, ["source"]).where(f"feeder IS NULL OR {paths.can_join}")
+    moved = [
+        f"if(feeder IS NULL, {name}, {joined}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])
+    ]
+    return live.selectExpr("target", *moved).where("source != target")
+
+
+def _settle(seeds: DataFrame, edges: DataFrame, paths: _Paths) -> DataFrame:
+    """The ``id`` and smallest ``label`` of every vertex that the labelled seeds reach."""
+    live = store(edges.where("source != target").distinct())
+    labels = store(_push(seeds.withColumn("is_fresh", F.lit(True)), live, paths))
+    hops = HOPS_PER_PASS
+    while not labels.df.where("is_fresh").isEmpty():
+        live = store(_shorten(live, labels, paths, hops))
+        if not live.rows:
+            break
+        labels = store(_push(labels.df, live, paths))
+        hops += HOPS_PER_PASS
+    return labels.df.drop("is_fresh")
+
+
+def hops_from_listed(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """For each address downstream of a listed one, the fewest ``hops`` and the smallest listed address that near."""
+    vertices = Vertices.of(transactions, watchlist)
+    seeds = vertices.df.where("is_listed").selectExpr("id", "struct(0 AS hops, id AS origin) AS label")
+    labels = _settle(seeds, vertices.edges(transactions).withColumn("length", F.lit(1)), _FEWEST_HOPS)
+    named = vertices.name(labels.select("id", "label.*"), "origin", "source_address")
+    return named.join(vertices.table.joinable, "id").select("chain", "user_address", "hops", "source_address")
+
+
+def earliest_flagged_funds(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """For each unlisted address, when a trail of payments in time order first reached it from a listed one.
+
+    A payment is a successful, timed transaction of a positive amount. ``direct`` says whether a listed address
+    ever paid it itself.
+    """
+    payments = transactions.where(succeeded() & F.col("block_timestamp").isNotNull() & (amount() > 0))
+    vertices = Vertices.of(payments, watchlist)
+    marked = watchlist.mark(payments, {"from_listed": "from_address", "to_listed": "to_address"})
+    edges = store(vertices.edges(marked.where("NOT to_listed"), "block_timestamp", "from_listed")).df
+    seeds = edges.where("from_listed").groupBy(F.col("target").alias("id")).agg(F.min("block_timestamp").alias("label"))
+    onward = edges.where("NOT from_listed").selectExpr(
+        "source", "target", "block_timestamp AS leaves_at", "block_timestamp AS arrives_at"
+    )
+    labels = _settle(seeds, onward, _EARLIEST_ARRIVAL)
+    return (
+        labels.join(seeds.selectExpr("id", "true AS direct"), "id", "left")
+        .join(vertices.table.joinable, "id")
+        .selectExpr("chain", "user_address", "label AS reached_at", "direct IS NOT NULL AS direct")
+    )

@@ -1,0 +1,58 @@
+"""Graded risk: PageRank with restarts at the listed addresses.
+
+Risk that returns to the listed addresses is parked in one extra vertex per chain, the pool, whose edges are the
+average of theirs. A step then is one join and one sum, with no total to be computed and sent around.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.graph import OutEdges, Vertices
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.screening import Watchlist
+from chainsieve.sources.scratch import store
+
+STEPS = 20
+PASSED_ON = 0.85
+STEPS_PER_STORE = 5
+
+
+def _transitions(edges: DataFrame, members: DataFrame, passed_on: float) -> DataFrame:
+    """The ``share`` of its risk that each ``source``, vertex or pool, gives to each ``target`` in a step."""
+    weights = store(edges.groupBy("source", "target").agg(F.count_distinct("_id").alias("weight"))).df
+    totals = weights.groupBy("source").agg(F.sum("weight").alias("total"))
+    senders = store(members.selectExpr("id AS source", "pool", "restart").join(totals, "source", "left"))
+    along = lookup(weights, senders, ["source"]).withColumn("share", passed_on * F.col("weight") / F.col("total"))
+    back = senders.df.withColumns(
+        {"target": F.col("pool"), "share": F.when(F.col("total").isNull(), 1.0).otherwise(1 - passed_on)}
+    )
+    own = along.drop("weight").unionByName(back)
+    pooled = own.where("restart > 0").groupBy("pool", "target").agg(F.expr("sum(restart * share)"))
+    return own.select("source", "target", "share").union(pooled)
+
+
+def propagate_risk(
+    transactions: DataFrame, watchlist: Watchlist, steps: int = STEPS, passed_on: float = PASSED_ON
+) -> DataFrame:
+    """The ``risk`` of every address after the given number of steps; it sums to 1 on a chain with listed ones.
+
+    Risk starts split equally over the listed addresses. In each step an address passes the share ``passed_on`` to
+    those it pays, by number of transactions; the rest, or all if it pays nobody, returns to the listed ones.
+    """
+    vertices = Vertices.of(transactions, watchlist)
+    listed = vertices.df.where("is_listed").groupBy("chain")
+    pools = store(listed.agg(F.expr("-1 - min(id) AS pool"), F.expr("count(*) AS listed")))
+    restart = F.expr("if(is_listed, 1 / listed, 0)")
+    members = lookup(vertices.df, pools, ["chain"]).withColumn("restart", restart)
+    transitions = OutEdges(store(_transitions(vertices.edges(transactions, "_id"), members, passed_on)))
+
+    held = pools.df.selectExpr("pool AS id", "1D AS risk")
+    for done in range(1, steps + 1):
+        held = transitions.follow(held).groupBy(F.col("target").alias("id")).agg(F.expr("sum(risk * share) AS risk"))
+        if done % STEPS_PER_STORE == 0 or done == steps:
+            held = store(held).df
+
+    parked = store(pools.df.join(held.where("id < 0").selectExpr("id AS pool", "risk AS parked"), "pool"))
+    final = lookup(vertices.df.join(held, "id", "left"), parked, ["chain"], "left")
+    risk = F.coalesce("risk", F.lit(0.0)) + F.coalesce(F.col("parked") * restart, F.lit(0.0))
+    return final.select("chain", "user_address", risk.alias("risk"))

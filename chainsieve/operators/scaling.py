@@ -1,0 +1,59 @@
+"""Feature vectors, and putting their elements on one scale within each group.
+
+MLlib's scaler fits one group at a time and divides by the sample deviation; this divides by the population
+deviation, for any number of groups at once.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.joins import lookup
+from chainsieve.schemas import DOUBLES, FEATURES, LONG, record
+from chainsieve.sources.scratch import Measured, store
+
+SCALING = record(addresses=LONG, means=DOUBLES, deviations=DOUBLES)
+
+# A deviation this small relative to the mean is rounding noise: the feature is constant.
+CONSTANT_BELOW = 1e-14
+
+
+def feature_name(position: str) -> Column:
+    """The name of the feature whose position in a vector, from 0, is in the given column; null if there is none."""
+    return F.expr(f"get(array{FEATURES}, {position})")
+
+
+def feature_vectors(features: DataFrame, by: str = "chain", columns: Sequence[str] = FEATURES) -> DataFrame:
+    """``by``, ``user_address`` and the features as one ``vector``, for every non-null address."""
+    vector = f"CAST(array({', '.join(columns)}) AS array<double>) AS vector"
+    return features.where("user_address IS NOT NULL").selectExpr(by, "user_address", vector)
+
+
+def fit_scaling(vectors: DataFrame, by: str = "chain") -> DataFrame:
+    """Each group's number of rows and its means and deviations; a constant feature has deviation 0."""
+    values = vectors.select(by, F.posexplode("vector").alias("position", "x"))
+
+    def without_overflow(statistic: str) -> str:
+        shrunk = f"{statistic}(x * pow(2, -600)) * pow(2, 600)"
+        return f"if(abs({statistic}(x)) < double('inf'), {statistic}(x), {shrunk})"
+
+    moments = values.groupBy(by, "position").agg(
+        F.expr("count(*) AS addresses"),
+        F.expr(f"{without_overflow('avg')} AS mean"),
+        F.expr(f"if(min(x) = max(x), 0, {without_overflow('stddev_pop')}) AS deviation"),
+    )
+    deviation = f"if(deviation > abs(mean) * {CONSTANT_BELOW}, deviation, 0) AS deviation"
+    gathered = moments.groupBy(by).agg(
+        F.expr("max(addresses) AS addresses"),
+        F.expr(f"sort_array(collect_list(struct(position, mean, {deviation}))) AS moments"),
+    )
+    return gathered.selectExpr(by, "addresses", "moments.mean AS means", "moments.deviation AS deviations")
+
+
+def standardize(vectors: DataFrame, by: str = "chain", scaling: Measured | None = None) -> DataFrame:
+    """Replace ``vector`` by its z-scores, keeping it as ``unscaled``, and add the group's size, ``addresses``."""
+    scaling = scaling or store(fit_scaling(vectors, by))
+    z_scores = "transform(vector, (x, i) -> if(deviations[i] > 0, (x - means[i]) / deviations[i], 0))"
+    scaled = lookup(vectors, scaling, [by]).withColumns({"unscaled": F.col("vector"), "vector": F.expr(z_scores)})
+    return scaled.drop("means", "deviations")

@@ -1,0 +1,240 @@
+"""Checking requests, transactions, transfers and lending events against the watchlists."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chainsieve.chains import MAIN_CHAIN
+from chainsieve.functions import messages
+from chainsieve.functions.addresses import fold_address
+from chainsieve.functions.messages import DEFAULT_WORDING, Wording
+from chainsieve.functions.numbers import safe_ratio, sum_or_zero
+from chainsieve.functions.times import DAY, HOUR, floor_to, iso_text, utc_date
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.transactions import PARTIES, amount, legs
+from chainsieve.sources.scratch import Measured, measure, store
+
+
+def list_entries(watchlist: DataFrame, *extra_keys: str) -> DataFrame:
+    """The distinct ``chain`` and ``user_address`` pairs of raw list rows, without null and empty addresses."""
+    return watchlist.where(F.col("user_address") != "").select("chain", "user_address", *extra_keys).distinct()
+
+
+def first_by_id(documents: DataFrame, *keys: str) -> DataFrame:
+    """Of the documents that share the non-null keys, the one with the smallest ``_id``."""
+    ranked = documents.dropna(subset=keys).withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_id")))
+    return ranked.where("rank = 1").drop("rank")
+
+
+def chain_names() -> Column:
+    """Aggregate: the distinct chains of a group, sorted and joined by commas."""
+    return F.array_join(F.sort_array(F.collect_set("chain")), ",").alias("listed_chains")
+
+
+class Watchlist:
+    """The lists of all chains, fixed and measured once for any number of exact, case-sensitive lookups."""
+
+    def __init__(self, rows: DataFrame):
+        self.entries: Measured = store(list_entries(rows))
+
+    def keep(self, df: DataFrame, address: str) -> DataFrame:
+        """The rows whose ``address`` column is on the list of their ``chain``."""
+        entries = self.entries.select("chain", F.col("user_address").alias(address))
+        return lookup(df, entries, ["chain", address], "left_semi")
+
+    def mark(self, df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+        """Add, for each flag name and address column, whether the address is on the list of the row's ``chain``."""
+        for flag, address in flags.items():
+            entries = self.entries.select("chain", F.col("user_address").alias(address), F.lit(True).alias(flag))
+            df = lookup(df, entries, ["chain", address], "left").withColumn(flag, F.col(flag).isNotNull())
+        return df
+
+
+def route_requests(requests: DataFrame) -> DataFrame:
+    """Add ``error`` and, for requests without one, ``chain`` and ``direction``."""
+    is_valid = F.col("error").isNull()
+    return requests.withColumn("error", messages.request_error()).withColumns(
+        {
+            "chain": F.when(is_valid, messages.route_chain(F.col("space"))),
+            "direction": F.when(is_valid, messages.request_direction(F.col("transaction"))),
+        }
+    )
+
+
+def judge_requests(requests: DataFrame, watchlist: Watchlist, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+    """`route_requests` with ``is_risky`` and, on a hit, a ``message`` that repeats the caller's own ``space``."""
+    marked = watchlist.mark(route_requests(requests), {"is_risky": "with_user"})
+    warning = messages.warning_message(F.col("direction"), F.col("with_user"), F.col("space"), wording)
+    return marked.withColumn("message", F.when(F.col("is_risky"), warning))
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """What the caller of each judged request is told."""
+    return judged.select("request_id", "user_address", "chain", "direction", "is_risky", "message", "error")
+
+
+def request_warnings(judged: DataFrame) -> DataFrame:
+    """The outbox rows for the risky requests that name someone to warn."""
+    warned = judged.where(F.col("is_risky") & F.col("user_address").isNotNull())
+    return warned.select("request_id", F.col("user_address").alias("recipient"), "received_at", "message")
+
+
+def request_replies(requests: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+    """The JSON reply to each request, with the two parties as sender and receiver. No list is consulted."""
+    sender, receiver = messages.orient_parties(F.col("direction"), F.col("user_address"), F.col("with_user"))
+    shown = {"from_address": sender, "to_address": receiver, "item_timestamp": iso_text(F.col("received_at"))}
+    oriented = route_requests(requests).withColumns(
+        {name: F.when(F.col("error").isNull(), value) for name, value in shown.items()}
+    )
+    transaction = F.struct(*PARTIES, F.col("received_at").alias("block_timestamp"), "item_timestamp")
+    return oriented.select("request_id", *shown, messages.response_json(F.col("error"), transaction, wording).alias("reply"))
+
+
+def _warned_parties(rows: DataFrame, watchlist: Watchlist, *columns: Column | str) -> DataFrame:
+    """One row for each non-null party, ``recipient``, whose counterparty, ``flagged_address``, is listed."""
+    sides = legs(rows, "chain", *columns).where(F.col("user_address").isNotNull())
+    return watchlist.keep(sides, "counterparty").withColumnsRenamed(
+        {"user_address": "recipient", "counterparty": "flagged_address"}
+    )
+
+
+def transaction_alerts(transactions: DataFrame, watchlist: Watchlist, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+    """Up to two alerts per transaction of a batch or stream. Copies are removed among the few hits only."""
+    hits = _warned_parties(transactions, watchlist, "_id", "block_timestamp").distinct()
+    direction, address = F.col("direction"), F.col("flagged_address")
+    return hits.select(
+        "chain",
+        "_id",
+        "direction",
+        "recipient",
+        "flagged_address",
+        "block_timestamp",
+        messages.warning_message(direction, address, F.col("chain"), wording).alias("message"),
+        messages.warning_message_short(direction, address, wording).alias("short_message"),
+    )
+
+
+def transfer_alerts(transfers: DataFrame, tokens: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Up to two alerts per token transfer, with the token's symbol and the dollar value where those are known."""
+    on_chain = transfers.withColumn("chain", F.lit(MAIN_CHAIN))
+    hits = _warned_parties(on_chain, watchlist, "transaction_hash", "log_index", "contract_address", "value").distinct()
+    markets = first_by_id(tokens, "address").selectExpr("address AS contract_address", "symbol", "decimals", "price")
+    return lookup(hits, store(markets), ["contract_address"], "left").select(
+        "transaction_hash",
+        "log_index",
+        "direction",
+        "recipient",
+        "flagged_address",
+        "contract_address",
+        "symbol",
+        (safe_ratio(amount(), F.pow(F.lit(10.0), "decimals")) * F.col("price")).alias("amount_usd"),
+    )
+
+
+def listed_lending_events(events: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The lending events sent by a listed wallet or made on behalf of a listed user, once each."""
+    copied = ["_id", "block_timestamp", "contract_address", "event_type", "reserve", "amount", "wallet", "user_address"]
+    flags = {"wallet_listed": "wallet", "user_listed": "user_address"}
+    marked = watchlist.mark(events.select(*copied, F.lit(MAIN_CHAIN).alias("chain")), flags)
+    return marked.where("wallet_listed OR user_listed").select(*copied, *flags).distinct()
+
+
+def hourly_alert_counts(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Per chain and hour of a batch or stream, the transactions, and those that touch a listed address."""
+    timed = transactions.where(F.col("block_timestamp").isNotNull())
+    marked = watchlist.mark(timed, {"sender_listed": "from_address", "receiver_listed": "to_address"})
+    is_flagged = F.col("sender_listed") | F.col("receiver_listed")
+    once = marked.select(
+        "chain",
+        "_id",
+        floor_to(F.col("block_timestamp"), HOUR).alias("hour_start"),
+        is_flagged.alias("is_flagged"),
+        F.when(is_flagged, amount()).alias("amount"),
+    ).dropDuplicates(["chain", "_id"])
+    return once.groupBy("chain", "hour_start").agg(
+        F.count("*").alias("tx_count"),
+        F.count_if("is_flagged").alias("flagged_count"),
+        sum_or_zero(F.col("amount")).alias("flagged_amount"),
+    )
+
+
+def ignored_warnings(requests: DataFrame, transactions: DataFrame, watchlist: Watchlist, within: int = HOUR) -> DataFrame:
+    """Pairs of a warning against paying an address and such a payment up to ``within`` seconds later.
+
+    Either side may be a stream. Only rows that name a listed address reach the join, and its key includes the
+    period, so a warning meets just the payments of two periods rather than all between the same parties.
+    """
+    outgoing = watchlist.keep(route_requests(requests).where("direction = 'out'"), "with_user")
+    period = floor_to(F.col("received_at"), within)
+    warnings = (
+        outgoing.select("request_id", "chain", "user_address", "with_user", "received_at")
+        .dropDuplicates(["request_id"])
+        .withColumn("period", F.explode(F.array(period, F.try_add(period, F.lit(within)))))
+    )
+    payments = (
+        watchlist.keep(transactions, "to_address")
+        .selectExpr("_id", "chain", "from_address AS user_address", "to_address AS with_user", "block_timestamp")
+        .dropDuplicates(["chain", "_id"])
+        .withColumn("period", floor_to(F.col("block_timestamp"), within))
+    )
+    delay = (F.col("block_timestamp") - F.col("received_at")).alias("delay_seconds")
+    pairs = warnings.join(payments, ["chain", "user_address", "with_user", "period"]).where(delay.between(0, within))
+    return pairs.select("request_id", "_id", "chain", "user_address", "with_user", delay)
+
+
+def daily_report(judged: DataFrame) -> DataFrame:
+    """Requests, fallbacks to the main chain's list and hits per UTC day and chain; errors have a null chain."""
+    is_hit = F.col("is_risky")
+    return judged.groupBy(utc_date(F.col("received_at")).alias("request_date"), "chain").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("space") != F.col("chain")).alias("fallbacks"),
+        F.count_if(is_hit).alias("hits"),
+        F.count_distinct(F.when(is_hit, F.col("user_address"))).alias("warned_users"),
+        F.count_distinct(F.when(is_hit, F.col("with_user"))).alias("flagged_addresses"),
+    )
+
+
+def near_misses(judged: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The requests without a hit whose address is listed in another spelling or on another chain."""
+    spellings = watchlist.entries.df.groupBy(fold_address(F.col("user_address")).alias("folded"))
+    listings = store(spellings.agg(F.collect_set("chain").alias("chains"), chain_names()))
+    misses = judged.where("error IS NULL AND NOT is_risky").withColumn("folded", fold_address(F.col("with_user")))
+    reason = F.when(F.array_contains("chains", F.col("chain")), "spelling").otherwise("other_chain")
+    found = lookup(misses, listings, ["folded"])
+    return found.select("request_id", "chain", "with_user", reason.alias("reason"), "listed_chains").distinct()
+
+
+def _editions_by_day(requests: DataFrame, editions: DataFrame) -> DataFrame:
+    """The spans ``[since, until)`` of one ``edition_at``, cut at the start of every day that has requests."""
+    marks = editions.selectExpr("chain", "published_at AS since", "published_at").union(
+        requests.selectExpr("chain", "day AS since", "bigint(NULL) AS published_at")
+    )
+    in_order = Window.partitionBy("chain").orderBy("since")
+    return (
+        marks.groupBy("chain", "since")
+        .agg(F.max("published_at").alias("published_at"))
+        .select(
+            "chain",
+            floor_to(F.col("since"), DAY).alias("day"),
+            "since",
+            F.lead("since").over(in_order).alias("until"),
+            F.max("published_at").over(in_order).alias("edition_at"),
+        )
+    )
+
+
+def judge_requests_as_of(requests: DataFrame, editions: DataFrame) -> DataFrame:
+    """For each valid request, the edition of its chain's list in force on arrival, and whether it was a hit.
+
+    The as-of join is an equi-join on the day, so a request meets only the editions of that day.
+    """
+    valid = route_requests(requests).where("error IS NULL").select("request_id", "chain", "with_user", "received_at")
+    dated = valid.withColumn("day", floor_to(F.col("received_at"), DAY))
+    spans = lookup(dated.distinct(), store(_editions_by_day(dated, editions)), ["chain", "day"])
+    in_force = spans.where("received_at >= since AND (until IS NULL OR received_at < until)")
+    members = list_entries(editions, "published_at").selectExpr(
+        "chain", "published_at AS edition_at", "user_address AS with_user", "true AS is_member"
+    )
+    judged = lookup(in_force, measure(members), ["chain", "edition_at", "with_user"], "left")
+    return judged.select("request_id", "chain", "edition_at", F.col("is_member").isNotNull().alias("is_risky"))

@@ -1,0 +1,48 @@
+"""What different contamination settings would make of one set of scores."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.joins import lookup
+from chainsieve.operators.quantiles import exact_quantiles, inlier_fraction
+from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.transactions import legs
+from chainsieve.sources.scratch import Measured, store
+
+
+def sweep_contamination(
+    scores: Measured, transactions: DataFrame, watchlist: Watchlist, per_milles: Sequence[int]
+) -> DataFrame:
+    """Per chain and setting: the threshold, the addresses above it, the listed among them, and their transactions.
+
+    A transaction is touched when the higher score of its parties exceeds the threshold, so one join with the
+    addresses flagged by the loosest setting serves all settings.
+    """
+    fractions = [inlier_fraction(per_mille / 1000) for per_mille in sorted(set(per_milles))]
+    quantiles = exact_quantiles(scores, "chain", "score", fractions)
+    settings = store(quantiles.selectExpr("chain", "int(round(1000 * (1 - fraction))) AS per_mille", "quantile AS threshold"))
+    scored = scores.df.select("chain", "user_address", "score")
+    loosest = settings.where(F.col("per_mille") == max(per_milles))
+    ever_flagged = store(lookup(scored, loosest, ["chain"]).where("score > threshold").select(scored.columns))
+    touched = (
+        lookup(legs(transactions, "chain", "_id"), ever_flagged, ["chain", "user_address"])
+        .groupBy("chain", "_id")
+        .agg(F.max("score").alias("score"))
+    )
+    addresses = watchlist.mark(scored, {"is_listed": "user_address"})
+    items = addresses.selectExpr("chain", "score", "true AS is_address", "is_listed").union(
+        touched.selectExpr("chain", "score", "false AS is_address", "false AS is_listed")
+    )
+    return (
+        lookup(items, settings, ["chain"])
+        .groupBy("chain", "per_mille")
+        .agg(
+            F.expr("count_if(is_address) AS addresses"),
+            F.expr("max(threshold) AS threshold"),
+            F.expr("count_if(is_address AND score > threshold) AS flagged"),
+            F.expr("count_if(is_listed AND score > threshold) AS also_listed"),
+            F.expr("count_if(NOT is_address AND score > threshold) AS touched_transactions"),
+        )
+    )

@@ -1,0 +1,147 @@
+"""What is known about listed addresses, who is close to them, and how the lists change."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chainsieve.chains import CHAIN_IDS
+from chainsieve.functions.numbers import sum_or_zero
+from chainsieve.operators.joins import lookup, number_rows
+from chainsieve.operators.neighbours import nearest_neighbours
+from chainsieve.operators.scaling import feature_name
+from chainsieve.operators.screening import Watchlist, chain_names, first_by_id, list_entries
+from chainsieve.operators.transactions import PARTIES, amount, is_first_leg, legs, succeeded, without_copies
+from chainsieve.sources.scratch import measure, store
+
+
+def direct_exposure(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The successful dealings of each unlisted address with listed ones, and their share of all its dealings."""
+    counted = without_copies(transactions.where(succeeded()), *PARTIES, amount())
+    sides = legs(counted, "chain", "amount").where(F.col("user_address").isNotNull() & is_first_leg())
+    marked = watchlist.mark(sides, {"is_listed": "user_address", "is_exposed": "counterparty"})
+    is_exposed = F.col("is_exposed")
+    dealings = []
+    for direction in ("in", "out"):
+        counts = is_exposed & (F.col("direction") == direction)
+        dealings += [
+            F.count_if(counts).alias(f"{direction}_count"),
+            sum_or_zero(F.when(counts, F.col("amount"))).alias(f"{direction}_amount"),
+        ]
+    exposure = (
+        marked.where("NOT is_listed")
+        .groupBy("chain", "user_address")
+        .agg(
+            F.count_distinct(F.when(is_exposed, F.col("counterparty"))).alias("listed_counterparties"),
+            *dealings,
+            (F.count_if(is_exposed) / F.count("*")).alias("exposed_share"),
+        )
+    )
+    return exposure.where("listed_counterparties > 0")
+
+
+def cross_chain_gaps(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The addresses that transact on a chain where they are not listed, although another chain lists them."""
+    listings = store(watchlist.entries.df.groupBy("user_address").agg(F.collect_set("chain").alias("chains"), chain_names()))
+    sides = legs(transactions, "chain", "_id", "block_timestamp")
+    unwarned = lookup(sides, listings, ["user_address"]).where(~F.array_contains("chains", F.col("chain")))
+    return unwarned.groupBy("chain", "user_address", "listed_chains").agg(
+        F.count_distinct("_id").alias("tx_count"), F.max("block_timestamp").alias("last_seen")
+    )
+
+
+def listed_profiles(
+    watchlist: DataFrame, wallets: DataFrame, multichain_wallets: DataFrame, contracts: DataFrame
+) -> DataFrame:
+    """Each list entry with its wallet's balances and its contract's name, where documents have them."""
+    chain_ids = F.create_map(*(F.lit(text) for pair in CHAIN_IDS.items() for text in pair))
+    entries = store(
+        list_entries(watchlist).select("chain", F.col("user_address").alias("address"), chain_ids[F.col("chain")].alias("chain_id"))
+    )
+
+    def details(documents: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+        of_listed = lookup(documents.selectExpr("_id", *keys, *columns), entries.select(*keys), keys, "left_semi")
+        return first_by_id(of_listed, *keys).drop("_id")
+
+    on_chain, anywhere = ["chain_id", "address"], ["address"]
+    balances = ["balance_in_usd", "deposit_in_usd", "borrow_in_usd"]
+    return (
+        entries.df.join(details(wallets, on_chain, *balances), on_chain, "left")
+        .join(details(contracts, on_chain, "true AS is_contract", "name AS contract_name"), on_chain, "left")
+        .join(details(multichain_wallets, anywhere, "balance_in_usd AS multichain_balance_in_usd"), anywhere, "left")
+        .selectExpr(
+            "chain",
+            "address AS user_address",
+            *balances,
+            "multichain_balance_in_usd",
+            "is_contract IS NOT NULL AS is_contract",
+            "contract_name",
+        )
+    )
+
+
+def extreme_features(z_scores: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` features of each address by the size of their z-score at six decimals, then in column order."""
+    parts = "transform(vector, (z, i) -> struct(-round(abs(z), 6) AS rank_key, i, unscaled[i] AS value, z))"
+    ranked = z_scores.selectExpr(
+        "chain", "user_address", f"posexplode(slice(sort_array({parts}), 1, {top})) AS (position, part)"
+    )
+    return ranked.select(
+        "chain",
+        "user_address",
+        (F.col("position") + 1).alias("feature_rank"),
+        feature_name("part.i").alias("feature"),
+        F.col("part.value").alias("feature_value"),
+        F.col("part.z").alias("z_score"),
+    )
+
+
+def lookalikes(z_scores: DataFrame, watchlist: Watchlist, k: int = 10) -> DataFrame:
+    """The ``k`` unlisted addresses of its chain that are nearest to each listed one, found exactly."""
+    marked = watchlist.mark(z_scores.select("chain", "user_address", "vector"), {"is_listed": "user_address"})
+    points = number_rows(marked, "chain", "user_address")
+    nearest = nearest_neighbours(points, "chain", k, is_query=F.col("is_listed"), is_candidate=~F.col("is_listed"))
+    ranked = store(nearest).df.selectExpr("id", "distances", "posexplode(neighbours) AS (position, neighbour)")
+    names = measure(points.df.select("id", "user_address"))
+    neighbour_names = names.select(F.col("id").alias("neighbour"), F.col("user_address").alias("lookalike_address"))
+    pairs = ranked.selectExpr("id", "neighbour", "position + 1 AS neighbour_rank", "distances[position] AS distance")
+    named = lookup(pairs, neighbour_names, ["neighbour"]).join(points.df.where("is_listed"), "id")
+    return named.select("chain", "user_address", "neighbour_rank", "lookalike_address", "distance")
+
+
+def list_changes(old: DataFrame, new: DataFrame, rescored_chains: DataFrame) -> DataFrame:
+    """Every entry of either list with its ``outcome``; a chain that was not rescored keeps its old list."""
+    entries = list_entries(old).withColumn("is_old", F.lit(True)).union(list_entries(new).withColumn("is_old", F.lit(False)))
+    either = entries.groupBy("chain", "user_address").agg(
+        F.bool_or("is_old").alias("was_listed"), F.bool_or(~F.col("is_old")).alias("is_detected")
+    )
+    rescored = measure(rescored_chains.select("chain", F.lit(True).alias("is_rescored")))
+    outcome = "CASE WHEN NOT was_listed THEN 'added' WHEN is_rescored AND NOT is_detected THEN 'removed' ELSE 'kept' END"
+    return lookup(either, rescored, ["chain"], "left").selectExpr("chain", "user_address", "was_listed", f"{outcome} AS outcome")
+
+
+def extend_periods(open_periods: DataFrame, editions: DataFrame) -> DataFrame:
+    """The listing periods that new editions start, prolong or end.
+
+    ``open_periods`` are those that reach their chain's latest edition so far, and ``editions`` must all be later.
+    The open periods act as the members of an edition 0; within a run of consecutive editions, the number of an
+    edition minus the address's own count of editions stays the same.
+    """
+    in_order = Window.partitionBy("chain").orderBy("published_at")
+    dates = editions.selectExpr("chain", "explode(array(NULL, published_at)) AS published_at").distinct()
+    calendar = store(
+        dates.withColumns({"number": F.row_number().over(in_order) - 1, "next_at": F.lead("published_at").over(in_order)})
+    )
+    carried = lookup(open_periods, calendar.where("number = 0"), ["chain"])
+    listed = lookup(list_entries(editions, "published_at"), calendar, ["chain", "published_at"])
+    columns = ["chain", "user_address", "number", "next_at"]
+    members = carried.select(*columns, "listed_from", "editions").union(listed.select(*columns, "published_at", F.lit(1)))
+    run = F.col("number") - F.row_number().over(Window.partitionBy("chain", "user_address").orderBy("number"))
+    return (
+        members.withColumn("run", run)
+        .groupBy("chain", "user_address", "run")
+        .agg(
+            F.min("listed_from").alias("listed_from"),
+            F.max_by("next_at", "number").alias("listed_until"),
+            F.sum("editions").cast("int").alias("editions"),
+        )
+        .drop("run")
+    )
