@@ -148,3 +148,21 @@ def detector_agreement(spark: SparkSession, data_dir: str, contamination: float
 def address_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 42) -> DataFrame:
     """Group each chain's addresses into ``k`` types of behaviour, so that tiny or distant groups stand out."""
     return cluster_addresses(standardize(chain_vectors(spark, data_dir).df), k=k, seed=seed)
+
+
+JOBS = [
+    detect_outliers_in_csv,
+    detect_outliers,
+    isolation_forest_scores,
+    outlier_counts,
+    outlier_score_attribution,
+    token_transfer_outliers,
+    contamination_sweep,
+    standardize_features,
+    feature_correlations,
+    pca_components,
+    outlier_projection,
+    local_outlier_factor,
+    detector_agreement,
+    address_clusters,
+]

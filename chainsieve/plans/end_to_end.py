@@ -76,3 +76,6 @@ def extract_detect_and_screen(
             with output.publish(stage.__name__) as draft:
                 stage(draft)
     return spark.read.parquet(output / "screening/verdicts")
+
+
+JOBS = [extract_detect_and_screen]

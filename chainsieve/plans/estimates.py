@@ -52,3 +52,13 @@ def approx_local_outlier_factor(
     """Compute the local outlier factor from neighbours that are at most ``1 + slack`` times as far as the true ones."""
     factors = outlier_factors(standardize(chain_vectors(spark, data_dir).df), slack=slack)
     return label_by_density(factors, contamination=contamination)
+
+
+JOBS = [
+    approx_unique_degrees,
+    approx_active_addresses,
+    approx_busiest_addresses,
+    approx_feature_quantiles,
+    approx_outlier_labels,
+    approx_local_outlier_factor,
+]

@@ -90,3 +90,20 @@ def token_exact_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def lending_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each wallet's deposits, loans and other lending events per asset."""
     return flows.lending_activity(read_table(spark, data_dir, "lending_events"))
+
+
+JOBS = [
+    address_features,
+    address_features_from_csv,
+    clean_address_features,
+    weekly_address_features,
+    token_transfer_features,
+    address_direction_totals,
+    transaction_gaps,
+    typed_transactions,
+    transaction_quality_report,
+    counterparty_edges,
+    address_net_flow,
+    token_exact_balances,
+    lending_wallet_activity,
+]

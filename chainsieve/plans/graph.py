@@ -33,3 +33,6 @@ def risk_propagation(
     """Spread risk from the listed addresses along payments, giving every address a graded score."""
     transactions = read_table(spark, data_dir, "block_transactions")
     return propagate_risk(transactions, current_watchlist(spark, data_dir, lists_dir), steps, passed_on)
+
+
+JOBS = [watchlist_hops, trace_flagged_funds, address_components, risk_propagation]

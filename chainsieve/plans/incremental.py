@@ -221,3 +221,6 @@ def merge_watchlist_editions(spark: SparkSession, data_dir: str, output_dir: str
     history = WatchlistHistory(spark, output_dir)
     history.merge(read_table(spark, data_dir, "watchlist_editions"), name)
     return history.read()
+
+
+JOBS = [merge_transactions, merge_features, merge_wallet_dumps, merge_watchlist_editions]

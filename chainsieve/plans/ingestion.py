@@ -54,3 +54,6 @@ def extract_wallet_documents(
 def wallet_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that raw wallet documents really have, and which of them the export loses."""
     return wallets.document_fields(read_table(spark, data_dir, "wallet_documents"))
+
+
+JOBS = [ingest_transaction_lines, infer_csv_column_types, extract_wallet_documents, wallet_document_fields]

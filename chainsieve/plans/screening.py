@@ -80,3 +80,15 @@ def screening_near_misses(spark: SparkSession, data_dir: str, lists_dir: str | N
     watchlist = current_watchlist(spark, data_dir, lists_dir)
     judged = screening.judge_requests(read_table(spark, data_dir, "screening_requests"), watchlist)
     return screening.near_misses(judged, watchlist)
+
+
+JOBS = [
+    screen_requests,
+    screening_replies,
+    screen_requests_as_of,
+    screen_transactions,
+    screen_token_transfers,
+    screen_lending_events,
+    screening_daily_report,
+    screening_near_misses,
+]

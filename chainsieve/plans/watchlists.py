@@ -88,3 +88,14 @@ def watchlist_lookalikes(spark: SparkSession, data_dir: str, lists_dir: str | No
     """Find the unlisted addresses that behave most like each listed one."""
     z_scores = standardize(chain_vectors(spark, data_dir).df)
     return watchlists.lookalikes(z_scores, current_watchlist(spark, data_dir, lists_dir), k)
+
+
+JOBS = [
+    publish_watchlists,
+    refresh_watchlist,
+    watchlist_exposure,
+    cross_chain_watchlist_gaps,
+    watchlist_profiles,
+    watchlist_explanations,
+    watchlist_lookalikes,
+]

@@ -8,14 +8,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chainsieve.schemas import STRING, record
 from chainsieve.sources.files import Folder
+from chainsieve.sources.tables import empty_table
+
+LINES = record(chain=STRING, source_file=STRING, line=STRING)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``chain``, ``source_file`` and ``line`` for every line, from a batch or a stream reader.
+    """`LINES`: every line with its chain and file, from a batch or a stream reader.
 
     Large files are split between tasks, since no line depends on another.
     """
     lines = reader.schema(record(value=STRING, chain=STRING)).text(path)
+    if not lines.isStreaming and not lines.inputFiles():
+        return empty_table(lines.sparkSession, LINES)
     return lines.select("chain", F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 

@@ -55,3 +55,6 @@ def stream_sender_bursts(spark: SparkSession, transactions_dir: str, output_dir:
 
     sends = pace.read(spark, transactions_dir, "block_transactions").select(SENDS.names)
     return RunningJob(pace.start(into_journal(sends, journal, revise), output_dir), current_bursts)
+
+
+JOBS = [stream_address_features, stream_outlier_scores, stream_sender_bursts]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.operators import ingest
-from chainsieve.schemas import CHAIN, STRING, TRANSACTION_EXPORT, record
+from chainsieve.schemas import CHAIN, TRANSACTION_EXPORT, record
 from chainsieve.sources.journal import Journal, Table, Writer
-from chainsieve.sources.lines import scan_lines
+from chainsieve.sources.lines import LINES, scan_lines
 from chainsieve.streaming.runner import Pace, RunningJob, into_journal, settle
 
 
@@ -14,7 +14,7 @@ def ingested_tables(spark: SparkSession, output_dir: str) -> Journal:
     """The tables ``transactions`` and ``malformed_lines`` that `stream_ingest_transaction_files` fills."""
     tables = {
         "transactions": Table(record(CHAIN, TRANSACTION_EXPORT)),
-        "malformed_lines": Table(record(CHAIN, source_file=STRING, line=STRING)),
+        "malformed_lines": Table(LINES),
     }
     return Journal(spark, f"{output_dir}/tables", tables)
 
@@ -43,3 +43,6 @@ def stream_ingest_transaction_files(spark: SparkSession, csv_dir: str, output_di
 
     query = pace.start(into_journal(first_sightings, journal, sort_out), output_dir)
     return RunningJob(query, lambda: journal.read("transactions"))
+
+
+JOBS = [stream_ingest_transaction_files]

@@ -88,3 +88,12 @@ def stream_ignored_warnings(
         Watchlist(load_watchlists(spark, lists_dir)),
     )
     return keep_table(matches, output_dir, "matches", pace)
+
+
+JOBS = [
+    stream_screen_requests,
+    stream_alert_outbox,
+    stream_screen_transactions,
+    stream_hourly_alerts,
+    stream_ignored_warnings,
+]
