@@ -24,6 +24,9 @@ DECIMALS = 9
 SAMPLED_PER_CELL = 64
 MAX_SAMPLED = 1_000_000
 
+# The cells nearest to a point, which even a search with slack visits. Most points need no others.
+SURE_VISITS = 4
+
 # A node's children are ``left`` and ``left + 1``; a leaf has left 0.
 TREE = record(axis=INTS, cut=DOUBLES, left=INTS)
 BOXES = record(left=INTS, sizes=LONGS, lows=DOUBLES, highs=DOUBLES)
@@ -31,7 +34,7 @@ BOXES = record(left=INTS, sizes=LONGS, lows=DOUBLES, highs=DOUBLES)
 
 def lengths(differences: np.ndarray) -> np.ndarray:
     """The rounded Euclidean length of each row."""
-    return np.sqrt(np.square(differences).sum(axis=1)).round(DECIMALS)
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences)).round(DECIMALS)
 
 
 def at_most(distance: np.ndarray, point_id: np.ndarray, radius: np.ndarray, last_id: np.ndarray) -> np.ndarray:
@@ -117,8 +120,8 @@ def cells_in_reach(
     """The pairs of a point's row number and a cell that may hold one of its ``k`` nearest candidates.
 
     ``radius`` and ``last_id`` bound each point's k-th neighbour. They are tightened in place whenever a box
-    with at least ``k`` candidates lies wholly within them. With ``slack``, a cell is skipped unless it is nearer
-    than the given radius by that share.
+    with at least ``k`` candidates lies wholly within them. With ``slack``, a cell beyond the nearest few is
+    skipped unless it is nearer than the given radius by that share.
     """
     lows, highs = (boxes[name].reshape(len(boxes["left"]), -1) for name in ("lows", "highs"))
     row, node = np.arange(len(points)), np.zeros(len(points), int)
@@ -136,5 +139,9 @@ def cells_in_reach(
         leaves.append((row[left == 0], node[left == 0], nearest[left == 0]))
         row, node = np.repeat(row[left > 0], 2), (left[left > 0, None] + [0, 1]).ravel()
     row, node, nearest = map(np.concatenate, zip(*leaves))
-    in_reach = at_most(nearest, lows[node, -1], radius[row], last_id[row]) & (nearest * (1 + slack) <= given[row])
-    return row[in_reach], node[in_reach]
+    in_reach = np.flatnonzero(at_most(nearest, lows[node, -1], radius[row], last_id[row]))
+    order = in_reach[np.lexsort((lows[node[in_reach], -1], nearest[in_reach], row[in_reach]))]
+    row, node, nearest = row[order], node[order], nearest[order]
+    is_sure = np.arange(len(row)) - np.searchsorted(row, row) < SURE_VISITS
+    visited = is_sure | (nearest * (1 + slack) <= given[row])
+    return row[visited], node[visited]

@@ -1,9 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (after Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every vertex merges into the member of its neighbourhood with the smallest hash. That removes a
-constant share of the vertices on average, whatever the graph's shape, so passes are logarithmic in its size.
+In each pass every vertex picks its neighbour with the smallest hash, and merges into that one or into that one's
+pick. This removes at least a quarter of the vertices on average, whatever the graph's shape, and a hub with all
+its spokes at once. Passes are therefore logarithmic in the size of the graph.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +18,16 @@ from chainsieve.sources.scratch import Measured, store
 
 def _merges(edges: DataFrame, seed: int) -> Measured:
     """For each ``id`` with an edge, the vertex ``merged_into``."""
-    neighbourhoods = edges.selectExpr(
-        "stack(4, source, target, target, source, source, source, target, target) AS (id, member)"
-    )
-    return store(neighbourhoods.groupBy("id").agg(F.expr(f"min_by(member, xxhash64({seed}, member)) AS merged_into")))
+    neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (id, neighbour)")
+    picks = store(neighbours.groupBy("id").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS pick")))
+    onward = picks.select(F.col("id").alias("pick"), F.col("pick").alias("next"))
+    smaller = f"if(xxhash64({seed}, pick) < xxhash64({seed}, next), pick, next) AS merged_into"
+    return store(lookup(picks.df, onward, ["pick"]).selectExpr("id", smaller))
 
 
 def _apply(rows: DataFrame, merges: Measured, column: str) -> DataFrame:
-    merged = lookup(rows, merges.select(F.col("id").alias(column), "merged_into"), [column], "left")
-    return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    merged = lookup(rows, merges.select(F.col("id").alias(column), F.col("merged_into").alias("new")), [column], "left")
+    return merged.withColumn(column, F.coalesce("new", column)).drop("new")
 
 
 def _simple(edges: DataFrame) -> Measured:
@@ -38,10 +42,10 @@ def _representatives(edges: DataFrame) -> Measured | None:
         passes.append(_merges(remaining.df, seed=len(passes)))
         remaining = _simple(_apply(_apply(remaining.df, passes[-1], "source"), passes[-1], "target"))
     # Composing from the last pass backwards keeps all but the final joins small.
-    while len(passes) > 1:
-        later, earlier = passes.pop(), passes.pop().df.withColumnRenamed("merged_into", "next")
-        passes.append(store(_apply(earlier, later, "next").withColumnRenamed("next", "merged_into")))
-    return passes[0] if passes else None
+    composed = passes.pop() if passes else None
+    for earlier in reversed(passes):
+        composed = replace(earlier, df=_apply(earlier.df, composed, "merged_into"))
+    return composed
 
 
 def connected_addresses(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:

@@ -12,14 +12,17 @@ from chainsieve.sources.scratch import Measured, measure, store
 NEIGHBOURHOOD = 100
 LEAST_REACH = 1e-10
 
+# The slack of the approximate factor, which leaves about 99% of the factors within 10% of their exact value.
+APPROXIMATE_SLACK = 0.5
+
 # Factors within rounding noise of the threshold are not outliers.
 THRESHOLD_MARGIN = 1.000001
 
 
 def _neighbourhoods(points: Measured, by: str, k: int, slack: float) -> DataFrame:
     """Per ``id``, the ``k`` nearest other points and the distance to the last of them."""
-    # A point may be missing from its own list, pushed out by equal points with smaller ids.
-    surplus = "int(coalesce(nullif(array_position(neighbours, id), 0), size(neighbours)))"
+    # A point may be missing from its own list, pushed out by equal points with smaller ids; then the last goes.
+    surplus = "int(array_position(neighbours, least(id, array_max(neighbours))))"
     with_self = nearest_neighbours(points, by, k + 1, slack=slack).withColumn("surplus", F.expr(surplus))
     others = [
         f"concat(slice({name}, 1, surplus - 1), slice({name}, surplus + 1, {k})) AS {name}"

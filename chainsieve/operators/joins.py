@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from chainsieve.session import task_rows
 from chainsieve.sources.scratch import Measured, store
@@ -15,7 +15,8 @@ SLICES = "slices"
 # A task's worth of rows shows as this many rows in the sample that finds hot keys.
 SAMPLED_ROWS_PER_TASK = 100
 
-# A key outside this many of the busiest holds too small a share of the rows to be worth splitting.
+# A key outside this many of the busiest holds too small a share of the rows to be worth splitting. Keys are
+# listed by their hash, so this also bounds the list, which is broadcast, to a few megabytes.
 MAX_HOT_KEYS = 100_000
 
 
@@ -27,35 +28,34 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame | Measured, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._table = None
         df = rows.df if isinstance(rows, Measured) else rows
         limit = task_rows(df.sparkSession)
+        self._busiest = None
         if isinstance(rows, Measured) and rows.rows <= limit:
             return
+        self._key_hash = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
         fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-        sampled = df.select([F.col(key).alias(f"hot_{key}") for key in keys]).sample(fraction, seed=0)
-        counted = sampled.groupBy(sampled.columns).agg(F.ceil(F.count("*") / (fraction * limit)).alias(SLICES))
-        busiest = store(counted.where(F.col(SLICES) > 1).orderBy(F.desc(SLICES)).limit(MAX_HOT_KEYS))
-        self._table = busiest if busiest.rows else None
+        sampled = df.select(*keys).sample(fraction, seed=0).groupBy(self._key_hash.alias("key_hash"))
+        counted = sampled.agg(F.ceil(F.count("*") / (fraction * limit)).alias(SLICES))
+        self._busiest = store(counted.where(F.col(SLICES) > 1).orderBy(F.desc(SLICES)).limit(MAX_HOT_KEYS))
 
     def __bool__(self) -> bool:
-        return self._table is not None
+        return self._busiest is not None and self._busiest.rows > 0
 
     def with_slices(self, df: DataFrame) -> DataFrame:
         """Add ``slices``, which is 1 for all but the hot keys."""
         if not self:
             return df.withColumn(SLICES, F.lit(1))
-        same_key = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
-        joined = df.join(self._table.joinable, same_key, "left")
+        joined = df.join(F.broadcast(self._busiest.df), self._key_hash == F.col("key_hash"), "left")
         return joined.select(*df.columns, F.coalesce(SLICES, F.lit(1)).alias(SLICES))
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Add a ``salt`` that deals the rows of each hot key over its slices.
 
-        The partition id separates copies of a row, and unlike a random number it is the same on a retry.
+        The salt must be the same when a lost task is run again. So it is a hash of the partition id, which separates
+        copies of a row, and of the exact columns; floating-point results may differ in their last bits.
         """
-        values = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
+        values = [field.name for field in df.schema if isinstance(field.dataType, (IntegralType, StringType))]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), SLICES) if self else F.lit(0)
         return self.with_slices(df).withColumn(SALT, salt).drop(SLICES)
 

@@ -5,7 +5,7 @@
 3. The point visits only the cells that reach within that bound, typically three or four.
 4. The best candidates of its visits are merged.
 
-Neighbours are ordered by rounded Euclidean distance, then by ``id``.
+Nearness is rounded Euclidean distance, with ties going to the smaller ``id``.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ NEIGHBOURS = record(id=LONG, neighbours=LONGS, distances=DOUBLES)
 CELL_ROWS = 1500
 
 # Distances worked out at once in a task.
-BLOCK_SIZE = 250_000
+BLOCK_SIZE = 100_000
 
 # Two distances that round alike differ by less than this.
 ROUNDING = 2 * 10.0**-DECIMALS
@@ -64,14 +64,32 @@ def _kth_at_most(estimates: np.ndarray, errors: np.ndarray, k: int) -> np.ndarra
 
 
 def _best(row: np.ndarray, distance: np.ndarray, neighbour: np.ndarray, ids: np.ndarray, k: int) -> Columns:
-    """The first ``k`` pairs of each row number, as `NEIGHBOURS` of the points with the given ids."""
-    order = np.lexsort((neighbour, distance, row))
+    """The first ``k`` of each point's pairs, which come grouped by its ``row`` number in ``ids``, as `NEIGHBOURS`."""
+    # One number per pair, which sorts quickly, settles all but ties and near ties.
     counts = np.bincount(row, minlength=len(ids))
-    kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    rough = row * (distance.max(initial=0) + 1) + distance
+    last_place = np.cumsum(counts) - counts + counts.clip(max=k) - 1
+    kept = np.flatnonzero(rough <= np.sort(rough)[last_place[row]])
+
+    counts = np.bincount(row[kept], minlength=len(ids))
+    crowded = counts[row[kept]] > k
+    tied = kept[crowded]
+    kept[crowded] = tied[np.lexsort((neighbour[tied], distance[tied], row[tied]))]
+    kept = kept[np.arange(len(kept)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
     counts = counts.clip(max=k)
     return {"id": ids, "neighbours": ragged(neighbour[kept], counts), "distances": ragged(distance[kept], counts)}
 
 
+def _contenders(cell: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and ids of a cell's candidates, without those that ``k`` equal ones with smaller ids precede."""
+    vectors, ids = matrix(cell), cell["id"].to_numpy()
+    order = np.lexsort((ids, *vectors.T))
+    vectors, ids = vectors[order], ids[order]
+    contends = np.ones(len(ids), bool)
+    contends[k:] = (vectors[k:] != vectors[:-k]).any(axis=1)
+    return vectors[contends], ids[contends]
+
+
 def _bound_at_home(k: int, cell: pa.Table, points: pa.Table) -> Columns:
     radius = np.full(len(points), np.inf)
     if len(cell) >= k:
@@ -90,13 +108,15 @@ def _plan_visits(k: int, slack: float, boxes: Model | None, points: pa.Table) ->
 
 def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
     """Estimates rule out most candidates; exact distances decide among the rest."""
-    points, candidates, candidate_ids = matrix(visitors), matrix(cell), cell["id"].to_numpy()
+    points, (candidates, candidate_ids) = matrix(visitors), _contenders(cell, k)
     ids, radius, last_id = (visitors[name].to_numpy() for name in ("id", "radius", "last_id"))
     found = []
     for block, estimates, errors in _estimates(points, candidates):
         reach = np.minimum(radius[block], _kth_at_most(estimates, errors, k)) + ROUNDING
-        row, column = np.nonzero(estimates <= (np.square(reach) + errors)[:, None])
-        distance, neighbour = lengths(points[block][row] - candidates[column]), candidate_ids[column]
+        row, column = np.divmod(np.flatnonzero(estimates <= (np.square(reach) + errors)[:, None]), len(candidates))
+        differences = points[block].take(row, axis=0)
+        differences -= candidates.take(column, axis=0)
+        distance, neighbour = lengths(differences), candidate_ids[column]
         near = at_most(distance, neighbour, radius[block][row], last_id[block][row])
         found.append(pa.table(_best(row[near], distance[near], neighbour[near], ids[block], k)))
     return columns_of(pa.concat_tables(found))
@@ -125,7 +145,7 @@ def nearest_neighbours(
     slack: float = 0.0,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """`NEIGHBOURS`: for each query point, the ids of and distances to its group's ``k`` nearest candidates.
+    """`NEIGHBOURS`: for each query point, the ids of and distances to its group's ``k`` nearest candidates, unsorted.
 
     ``points`` has ``by``, ``user_address``, a unique ``id`` and a ``vector``. By default every point is both query
     and candidate, and so its own neighbour. With ``slack`` above 0 fewer cells are visited, and a neighbour may be

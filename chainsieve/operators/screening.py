@@ -11,10 +11,13 @@ from chainsieve.functions.addresses import fold_address
 from chainsieve.functions.messages import DEFAULT_WORDING, Wording
 from chainsieve.functions.numbers import safe_ratio, sum_or_zero
 from chainsieve.functions.times import DAY, HOUR, floor_to, iso_text, utc_date
+from chainsieve.operators.copies import drop_copies
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.transactions import PARTIES, amount, legs
 from chainsieve.sources.scratch import Measured, measure, store
 
+ALERT_KEY = ["chain", "_id", "direction"]
+
 
 def list_entries(watchlist: DataFrame, *extra_keys: str) -> DataFrame:
     """The distinct ``chain`` and ``user_address`` pairs of raw list rows, without null and empty addresses."""
@@ -101,7 +104,7 @@ def _warned_parties(rows: DataFrame, watchlist: Watchlist, *columns: Column | st
 
 def transaction_alerts(transactions: DataFrame, watchlist: Watchlist, wording: Wording = DEFAULT_WORDING) -> DataFrame:
     """Up to two alerts per transaction of a batch or stream. Copies are removed among the few hits only."""
-    hits = _warned_parties(transactions, watchlist, "_id", "block_timestamp").distinct()
+    hits = drop_copies(_warned_parties(transactions, watchlist, "_id", "block_timestamp"), ALERT_KEY)
     direction, address = F.col("direction"), F.col("flagged_address")
     return hits.select(
         "chain",
@@ -145,14 +148,14 @@ def hourly_alert_counts(transactions: DataFrame, watchlist: Watchlist) -> DataFr
     timed = transactions.where(F.col("block_timestamp").isNotNull())
     marked = watchlist.mark(timed, {"sender_listed": "from_address", "receiver_listed": "to_address"})
     is_flagged = F.col("sender_listed") | F.col("receiver_listed")
-    once = marked.select(
+    rows = marked.select(
         "chain",
         "_id",
         floor_to(F.col("block_timestamp"), HOUR).alias("hour_start"),
         is_flagged.alias("is_flagged"),
         F.when(is_flagged, amount()).alias("amount"),
-    ).dropDuplicates(["chain", "_id"])
-    return once.groupBy("chain", "hour_start").agg(
+    )
+    return drop_copies(rows, ["chain", "_id"]).groupBy("chain", "hour_start").agg(
         F.count("*").alias("tx_count"),
         F.count_if("is_flagged").alias("flagged_count"),
         sum_or_zero(F.col("amount")).alias("flagged_amount"),
@@ -165,22 +168,21 @@ def ignored_warnings(requests: DataFrame, transactions: DataFrame, watchlist: Wa
     Either side may be a stream. Only rows that name a listed address reach the join, and its key includes the
     period, so a warning meets just the payments of two periods rather than all between the same parties.
     """
+    parties = ["chain", "user_address", "with_user"]
     outgoing = watchlist.keep(route_requests(requests).where("direction = 'out'"), "with_user")
+    warned = drop_copies(outgoing.select("request_id", *parties, "received_at"), ["request_id"])
     period = floor_to(F.col("received_at"), within)
-    warnings = (
-        outgoing.select("request_id", "chain", "user_address", "with_user", "received_at")
-        .dropDuplicates(["request_id"])
-        .withColumn("period", F.explode(F.array(period, F.try_add(period, F.lit(within)))))
-    )
-    payments = (
-        watchlist.keep(transactions, "to_address")
-        .selectExpr("_id", "chain", "from_address AS user_address", "to_address AS with_user", "block_timestamp")
-        .dropDuplicates(["chain", "_id"])
-        .withColumn("period", floor_to(F.col("block_timestamp"), within))
+    warnings = warned.withColumn("period", F.explode(F.array(period, F.try_add(period, F.lit(within)))))
+
+    to_listed = watchlist.keep(transactions, "to_address").selectExpr(
+        "_id", "chain", "from_address AS user_address", "to_address AS with_user", "block_timestamp"
     )
+    paid = drop_copies(to_listed, ["chain", "_id"])
+    payments = paid.withColumn("period", floor_to(F.col("block_timestamp"), within))
+
     delay = (F.col("block_timestamp") - F.col("received_at")).alias("delay_seconds")
-    pairs = warnings.join(payments, ["chain", "user_address", "with_user", "period"]).where(delay.between(0, within))
-    return pairs.select("request_id", "_id", "chain", "user_address", "with_user", delay)
+    pairs = warnings.join(payments, [*parties, "period"]).where(delay.between(0, within))
+    return pairs.select("request_id", "_id", *parties, delay)
 
 
 def daily_report(judged: DataFrame) -> DataFrame:

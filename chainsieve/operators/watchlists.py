@@ -99,10 +99,12 @@ def lookalikes(z_scores: DataFrame, watchlist: Watchlist, k: int = 10) -> DataFr
     marked = watchlist.mark(z_scores.select("chain", "user_address", "vector"), {"is_listed": "user_address"})
     points = number_rows(marked, "chain", "user_address")
     nearest = nearest_neighbours(points, "chain", k, is_query=F.col("is_listed"), is_candidate=~F.col("is_listed"))
-    ranked = store(nearest).df.selectExpr("id", "distances", "posexplode(neighbours) AS (position, neighbour)")
+    ranked = nearest.selectExpr("id", "posexplode(sort_array(arrays_zip(distances, neighbours))) AS (position, pair)")
+    pairs = store(
+        ranked.selectExpr("id", "pair.neighbours AS neighbour", "position + 1 AS neighbour_rank", "pair.distances AS distance")
+    ).df
     names = measure(points.df.select("id", "user_address"))
     neighbour_names = names.select(F.col("id").alias("neighbour"), F.col("user_address").alias("lookalike_address"))
-    pairs = ranked.selectExpr("id", "neighbour", "position + 1 AS neighbour_rank", "distances[position] AS distance")
     named = lookup(pairs, neighbour_names, ["neighbour"]).join(points.df.where("is_listed"), "id")
     return named.select("chain", "user_address", "neighbour_rank", "lookalike_address", "distance")
 

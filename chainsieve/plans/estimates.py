@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import sketches
-from chainsieve.operators.density import label_by_density, outlier_factors
+from chainsieve.operators.density import APPROXIMATE_SLACK, label_by_density, outlier_factors
 from chainsieve.operators.features import address_features
 from chainsieve.operators.forest import fit_forests, score_vectors
 from chainsieve.operators.quantiles import CONTAMINATION, label_outliers
@@ -47,7 +47,7 @@ def approx_outlier_labels(spark: SparkSession, data_dir: str, contamination: flo
 
 
 def approx_local_outlier_factor(
-    spark: SparkSession, data_dir: str, slack: float = 1.0, contamination: float = CONTAMINATION
+    spark: SparkSession, data_dir: str, slack: float = APPROXIMATE_SLACK, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Compute the local outlier factor from neighbours that are at most ``1 + slack`` times as far as the true ones."""
     factors = outlier_factors(standardize(chain_vectors(spark, data_dir).df), slack=slack)

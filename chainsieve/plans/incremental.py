@@ -98,18 +98,19 @@ class FeatureTable:
         """Take in transactions, of which every row counts, and upsert the rows of their addresses."""
         if name in self._journal:
             return
-        keys = ["user_address", "chain"]
-        minutes, pairs = self._journal.read("minutes"), self._journal.read("pairs")
-        touched = store(address_universe(transactions, "chain"))
-        delivered_pairs = store(features.distinct_pairs(transactions))
-        # The delivery picks from the history first, so that the history is scanned but not shuffled.
-        known_pairs = lookup(pairs, delivered_pairs, ["chain", *PARTIES], "left_semi")
+        address, pair = ["user_address", "chain"], ["chain", *PARTIES]
         with self._journal.run(name) as write:
+            minutes, pairs = self._journal.read("minutes"), self._journal.read("pairs")
+            touched = store(address_universe(transactions, "chain"))
+            delivered_pairs = store(features.distinct_pairs(transactions))
+            # A small delivery picks from the history first, so that the history is scanned but not shuffled.
+            known_pairs = pairs.join(delivered_pairs.joinable, pair, "left_semi")
+            new_pairs = write("pairs", delivered_pairs.df.join(known_pairs, pair, "left_anti")).df
             new_minutes = write("minutes", features.minute_summaries(transactions)).df
-            new_pairs = write("pairs", delivered_pairs.df.join(known_pairs, ["chain", *PARTIES], "left_anti")).df
-            summaries = lookup(minutes, touched, keys, "left_semi").unionByName(new_minutes)
+
+            summaries = minutes.join(touched.joinable, address, "left_semi").unionByName(new_minutes)
             totals = features.direction_totals(features.overlay_minutes(summaries))
-            pair_legs = lookup(legs(pairs.union(new_pairs), "chain"), touched, keys, "left_semi")
+            pair_legs = lookup(legs(pairs.union(new_pairs), "chain"), touched, address, "left_semi")
             write("addresses", self._derive(features.assemble_features(totals, features.unique_degrees(pair_legs))))
 
 

@@ -53,7 +53,7 @@ def screen_transactions(
     """Warn the other party of every transaction with a listed address, and post new alerts to ``outbox``."""
     transactions = read_table(spark, data_dir, "block_transactions")
     alerts = store(screening.transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))).df
-    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, ["chain", "_id", "direction"])
+    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, screening.ALERT_KEY)
     return alerts
 
 

@@ -23,7 +23,7 @@ WRITE_OPTIONS = {
     # A file whose fields may hold line breaks is read by a single task, so files are kept short.
     "maxRecordsPerFile": 500_000,
 }
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
 # Spark reads a quoted empty field as null unless some other text stands for null. This one is never written.
 UNUSED_NULL_TEXT = "\0null\0"

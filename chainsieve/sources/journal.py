@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from chainsieve.schemas import INT, record
 from chainsieve.sources.files import Folder
-from chainsieve.sources.scratch import Measured, write_measured
+from chainsieve.sources.scratch import Measured, short_lived_tables, write_measured
 from chainsieve.sources.tables import empty_table
 
 RUN_NUMBER = "run_number"
@@ -92,11 +92,12 @@ class Journal:
     def run(self, name: str) -> Iterator[Writer]:
         """Record a run if the block succeeds.
 
-        The block gets a function ``write(table, changed_rows)``, whose result it may read until it ends.
+        The block gets a function ``write(table, changed_rows)``, whose result it may read until it ends. The
+        same holds for any intermediate tables that it stores.
         """
         if len(self._live()) > self.compact_after:
             self.compact()
-        with self._entry(f"-{quote(name, safe='')}") as write:
+        with short_lived_tables(self.spark), self._entry(f"-{quote(name, safe='')}") as write:
             yield write
 
     def compact(self) -> None:

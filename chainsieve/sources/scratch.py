@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from weakref import WeakKeyDictionary
 
@@ -14,7 +17,8 @@ from pyspark.sql import types as T
 from chainsieve.session import broadcast_bytes
 from chainsieve.sources.files import Folder
 
-_intermediate_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -83,21 +87,37 @@ def measure(df: DataFrame) -> Measured:
     return Measured(df, *df.agg(*_size_aggregates(df)).first())
 
 
+def _intermediate_folder(spark: SparkSession) -> str:
+    if scoped := _scoped_folder.get():
+        return scoped
+    if spark.sparkContext not in _application_folders:
+        _application_folders[spark.sparkContext] = Folder(spark, shared_root(spark)).draft_until_exit()
+    return _application_folders[spark.sparkContext]
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `store` makes within the block when it ends, so that a long job leaves no pile."""
+    with Folder(spark, _intermediate_folder(spark)).draft() as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
 def store(df: DataFrame) -> Measured:
     """Write a table to the shared folder, measuring it on the way, and read it from there.
 
     This cuts the lineage, survives the loss of any executor and gives the optimizer true sizes. The files
-    last until the application ends.
+    last until the application ends, or the enclosing `short_lived_tables` block does.
     """
-    spark = df.sparkSession
-    if spark.sparkContext not in _intermediate_folders:
-        _intermediate_folders[spark.sparkContext] = Folder(spark, shared_root(spark)).draft_until_exit()
-    path = f"{_intermediate_folders[spark.sparkContext]}/{uuid.uuid4().hex}"
-    return write_measured(df, path)
+    return write_measured(df, f"{_intermediate_folder(df.sparkSession)}/{uuid.uuid4().hex}")
 
 
 def write_measured(df: DataFrame, path: str) -> Measured:
     """Write a new Parquet table, measuring it on the way, and read it from there."""
     observation = Observation()
-    df.observe(observation, *_size_aggregates(df)).write.parquet(path)
+    writer = df.observe(observation, *_size_aggregates(df)).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return Measured(df.sparkSession.read.schema(df.schema).parquet(path), **observation.get)

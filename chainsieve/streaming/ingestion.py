@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.operators import ingest
+from chainsieve.operators.copies import drop_copies
 from chainsieve.schemas import CHAIN, TRANSACTION_EXPORT, record
 from chainsieve.sources.journal import Journal, Table, Writer
 from chainsieve.sources.lines import LINES, scan_lines
@@ -30,10 +31,11 @@ def stream_ingest_transaction_files(spark: SparkSession, csv_dir: str, output_di
     identity = F.when(F.col("status") == "ok", F.to_json(F.struct("chain", *ingest.FIELDS))).otherwise(
         F.to_json(F.struct("source_file", "line"))
     )
-    first_sightings = (
-        parsed.where(F.col("status").isin("ok", "malformed"))
-        .withColumn("digest", F.unhex(F.sha2(identity, 256)))
-        .dropDuplicates(["digest"])
+    digested = parsed.where(F.col("status").isin("ok", "malformed")).withColumns(
+        {
+            "digest": F.unhex(F.sha2(identity, 256)),
+            **{raw: F.when(F.col("status") == "malformed", F.col(raw)) for raw in ("source_file", "line")},
+        }
     )
 
     def sort_out(batch: DataFrame, write: Writer) -> None:
@@ -41,7 +43,7 @@ def stream_ingest_transaction_files(spark: SparkSession, csv_dir: str, output_di
         write("transactions", ingest.accepted_rows(lines))
         write("malformed_lines", ingest.malformed_lines(lines))
 
-    query = pace.start(into_journal(first_sightings, journal, sort_out), output_dir)
+    query = pace.start(into_journal(drop_copies(digested, ["digest"]), journal, sort_out), output_dir)
     return RunningJob(query, lambda: journal.read("transactions"))
 
 

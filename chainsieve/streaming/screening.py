@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import screening
+from chainsieve.operators.copies import drop_copies
 from chainsieve.operators.screening import Watchlist
 from chainsieve.schemas import BOOLEAN, LONG, STRING, record
 from chainsieve.sources.journal import Journal, Table, Writer
@@ -28,7 +29,7 @@ def stream_screen_requests(
         watchlist = Watchlist(load_watchlists(spark, lists_dir))
         write("verdicts", screening.verdicts(screening.judge_requests(settle(requests), watchlist)))
 
-    first_copies = pace.read(spark, requests_dir, "screening_requests").dropDuplicates(["request_id"])
+    first_copies = drop_copies(pace.read(spark, requests_dir, "screening_requests"), ["request_id"])
     return RunningJob(pace.start(into_journal(first_copies, journal, judge), output_dir), lambda: journal.read("verdicts"))
 
 
@@ -56,7 +57,7 @@ def stream_alert_outbox(
 
     requests = pace.read(spark, requests_dir, "screening_requests")
     judged = screening.judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir)))
-    writer = screening.request_warnings(judged).dropDuplicates(["request_id"]).writeStream.foreachBatch(post)
+    writer = drop_copies(screening.request_warnings(judged), ["request_id"]).writeStream.foreachBatch(post)
     return RunningJob(pace.start(writer, output_dir), lambda: outbox.read(WARNINGS))
 
 

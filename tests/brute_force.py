@@ -14,9 +14,11 @@ def average_path(rows: int) -> float:
     return rows - 1.0 if rows <= 2 else 2 * (math.log(rows - 1) + 0.5772156649015329) - 2 * (rows - 1) / rows
 
 
-def forest_scores(points: np.ndarray, trees: int) -> np.ndarray:
+def forest_scores(points: np.ndarray, trees: int, training: np.ndarray | None = None, sample_rows: int = 256):
+    """The scores of the points in a forest grown on them, or on other ``training`` points."""
     random = np.random.default_rng(1)
-    size = min(256, len(points))
+    training = points if training is None else training
+    size = min(sample_rows, len(training))
     paths = np.zeros(len(points))
 
     def grow(sample: np.ndarray, members: np.ndarray, depth: int) -> None:
@@ -31,7 +33,7 @@ def forest_scores(points: np.ndarray, trees: int) -> np.ndarray:
         grow(sample[sample[:, column] > cut], members[points[members, column] > cut], depth + 1)
 
     for _ in range(trees):
-        grow(points[random.permutation(len(points))[:size]], np.arange(len(points)), 0)
+        grow(training[random.permutation(len(training))[:size]], np.arange(len(points)), 0)
     return 2 ** (-paths / trees / average_path(size)) if size > 1 else np.array([0.5])
 
 

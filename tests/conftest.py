@@ -1,11 +1,24 @@
 import os
 
+import hypothesis
 import pytest
 
 from chainsieve.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
+# Every example runs Spark jobs, so examples are few but each holds many rows.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

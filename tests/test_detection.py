@@ -9,7 +9,7 @@ import pytest
 
 from chainsieve.plans import detection, estimates, saved_detectors, watchlists
 from chainsieve.plans.detection_sql import LOCAL_OUTLIER_FACTORS, POINTS
-from chainsieve.plans.features_sql import TOKEN_TRANSFER_FEATURES
+from chainsieve.plans.features_sql import TOKEN_TRANSFER_FEATURES, known_features_of
 from chainsieve.schemas import FEATURES
 from chainsieve.sources.watchlists import load_watchlists
 from tests import brute_force
@@ -186,7 +186,14 @@ def test_saved_model_judges_a_later_period(spark, tmp_path):
     new = {(row.chain, row.user_address): row for row in judged.where("NOT seen_in_training").collect()}
     assert len(new) == 52
     assert new["polygon", "a1"][3:] == (None, None, None)
-    assert new["ethereum", "whale"].label == -1
+    early, late = (
+        run_sql(known_features_of(f"(FROM block_transactions WHERE block_timestamp {side} {START + 4000})"), data_dir)
+        .to_pandas()
+        .set_index(KEYS)
+        for side in ("<", ">=")
+    )
+    (expected,) = brute_force.forest_scores(late.loc[[("ethereum", "whale")]].to_numpy(), 500, early.to_numpy())
+    assert new["ethereum", "whale"].score == pytest.approx(expected, abs=0.05)
     assert new["ethereum", "whale"].threshold == pytest.approx(np.quantile(training.toPandas().score, 0.99))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators import clusters, pca
 from chainsieve.operators.cells import index_points
-from chainsieve.operators.density import outlier_factors
+from chainsieve.operators.density import APPROXIMATE_SLACK, outlier_factors
 from chainsieve.operators.detector import detect
 from chainsieve.operators.forest import ForestSettings, attribute_scores, expected_path, forest_nodes
 from chainsieve.operators.neighbours import nearest_neighbours
@@ -49,14 +49,20 @@ def test_equal_rows_and_lone_rows_are_never_outliers(spark):
     assert_same_rows(labelled.select("score", "label").distinct(), [(0.5, 1)])
 
 
-def test_a_forest_grown_on_a_pool_finds_a_planted_outlier_and_blames_its_feature(spark):
-    points = np.random.default_rng(0).normal(size=(4000, 3))
-    points[-1] = [0, 40, 0]
-    detection = detect(store(vectors(spark, a=points)), contamination=0.1, settings=ForestSettings(40, 32))
+def test_a_forest_grown_on_a_pool_scores_like_one_grown_on_the_whole_group(spark):
+    points = heavy_tailed(8000)
+    detection = detect(store(vectors(spark, a=points)), settings=ForestSettings(trees=100, sample_rows=32))
     roots = forest_nodes(detection.detector.forests.df).where("node = 1")
-    assert_same_rows(roots.select("tree", "sample_rows"), [(tree, 32) for tree in range(40)])
-    blamed = attribute_scores(detection.outliers.where("id = 3999"), detection.detector.forests).where("feature_rank = 1")
-    assert [row.feature for row in blamed.collect()] == [FEATURES[1]]
+    assert_same_rows(roots.select("tree", "sample_rows"), [(tree, 32) for tree in range(100)])
+    errors = np.abs(column(detection.scores.df, "score") - brute_force.forest_scores(points, 1000, sample_rows=32))
+    assert errors.mean() < 0.02 and errors.max() < 0.1
+
+
+def test_a_planted_outlier_is_found_and_blamed_on_its_feature(spark):
+    points = np.vstack([np.random.default_rng(0).normal(size=(200, 3)), [0, 40, 0]])
+    detection = detect(store(vectors(spark, a=points)))
+    parts = attribute_scores(detection.outliers.where("id = 200"), detection.detector.forests)
+    assert [row.feature for row in parts.where("share > 0.5").collect()] == [FEATURES[1]]
 
 
 @pytest.mark.parametrize("strategy", ["spark", "large_scale"])
@@ -113,7 +119,8 @@ def test_neighbours_across_many_cells_equal_brute_force(spark, request, unusual_
     request.getfixturevalue(strategy)
     points = crowded_points()
     found = nearest_neighbours(store(vectors(spark, a=points)), "chain", k, cell_rows=100).orderBy("id").collect()
-    assert [row.neighbours for row in found] == brute_force.nearest(points, k)
+    nearest_first = [[neighbour for _, neighbour in sorted(zip(row.distances, row.neighbours))] for row in found]
+    assert nearest_first == brute_force.nearest(points, k)
 
 
 def test_a_crowd_of_equal_points_is_split_over_cells(spark):
@@ -121,9 +128,9 @@ def test_a_crowd_of_equal_points_is_split_over_cells(spark):
     assert located.df.groupBy("cell").count().agg(F.max("count")).first()[0] < 200
 
 
-def test_slack_keeps_most_outlier_factors_close(spark):
+def test_the_default_slack_keeps_most_outlier_factors_close(spark):
     z_scores = standardize(vectors(spark, a=heavy_tailed(12000, width=8)))
-    exact, loose = (column(outlier_factors(z_scores, slack=slack), "lof") for slack in (0, 1))
+    exact, loose = (column(outlier_factors(z_scores, slack=slack), "lof") for slack in (0, APPROXIMATE_SLACK))
     assert 0.95 < np.mean(np.abs(loose / exact - 1) < 0.1) and not np.array_equal(exact, loose)
     assert np.mean(loose[exact > np.quantile(exact, 0.99)] > np.quantile(loose, 0.99)) > 0.8
 
