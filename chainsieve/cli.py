@@ -49,6 +49,9 @@ JOB_MODULES = (
 )
 JOBS: dict[str, Callable] = {job.__name__: job for module in JOB_MODULES for job in module.JOBS}
 
+# Without these a job would write to temporary folders, which are gone when the command ends.
+LASTING_FOLDERS = ("output_dir", "model_dir")
+
 
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
@@ -59,7 +62,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if isinstance(kind, UnionType):
         (kind,) = set(typing.get_args(kind)) - {NoneType}
     flag = f"--{parameter.name.replace('_', '-')}"
-    if parameter.default is inspect.Parameter.empty:
+    if parameter.default is inspect.Parameter.empty or parameter.name in LASTING_FOLDERS:
         common = {"required": True}
     else:
         common = {"default": parameter.default, "help": "default: %(default)s"}
@@ -82,7 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
         command.add_argument("--result", help="save the job's rows to this .csv file or new Parquet folder")

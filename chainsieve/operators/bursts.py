@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import floor_to
+from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources.scratch import store
@@ -75,5 +76,4 @@ def revise_bursts(new_sends: DataFrame, earlier_sends: DataFrame, earlier_bursts
     history = lookup(earlier_sends, scope, SENDER).where("block_timestamp BETWEEN since AND until")
     fresh = near_new_sends(find_bursts(store(history.select(SENDS.names).union(new_sends).distinct()).df))
     both = fresh.withColumn("is_superseded", F.lit(False)).union(outdated.withColumn("is_superseded", F.lit(True)))
-    fresh_first = Window.partitionBy(*SENDER, "started_at").orderBy("is_superseded")
-    return both.withColumn("rank", F.row_number().over(fresh_first)).where("rank = 1").drop("rank")
+    return first_per_key(both, [*SENDER, "started_at"], "is_superseded")

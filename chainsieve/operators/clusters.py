@@ -26,7 +26,8 @@ MAX_STEPS = 300
 # A group has settled when at most this share of its rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 
-# Rows belong to the nearest of ``anchors``; ``means`` are the means of the clusters so formed.
+# Rows belong to the nearest of ``anchors``; ``means`` are the next centres to try, and if ``is_exact`` they
+# are the means of the clusters so formed.
 CENTRES = record(anchors=DOUBLES, means=DOUBLES, is_exact=BOOLEAN, is_settled=BOOLEAN)
 PARTIAL_SUMS = record(cluster=INT, size=LONG, moved=LONG, sums=DOUBLES, reach=DOUBLE, farthest=DOUBLES)
 
@@ -125,6 +126,22 @@ def _lloyd_step(z_scores: Measured, centres: Measured, by: str, k: int, width: i
     return store(advanced.unionByName(centres.df.where("is_settled")))
 
 
+def _coresets(z_scores: DataFrame, seed: int, width: int) -> DataFrame:
+    """About `CORESET_ROWS` weighted rows per group, as squared lengths add up to at most ``addresses * width``."""
+    squared_length = "aggregate(vector, 0D, (total, z) -> total + z * z)"
+    chance = F.expr(f"least(1, {CORESET_ROWS / 2} * (1 + {squared_length} / {width}) / addresses)")
+    return z_scores.where(uniform_draw("user_address", seed) < chance).withColumn("weight", 1 / chance)
+
+
+def _number_clusters(members: DataFrame, by: str) -> DataFrame:
+    sizes = members.groupBy(by, "cluster").agg(
+        F.count("*").alias("cluster_size"), F.min("user_address").alias("first_member")
+    )
+    largest_first = Window.partitionBy(by).orderBy(F.desc("cluster_size"), "first_member")
+    numbered = store(sizes.withColumn("cluster_id", F.row_number().over(largest_first) - 1))
+    return lookup(members, numbered, [by, "cluster"])
+
+
 def cluster_addresses(
     z_scores: DataFrame, by: str = "chain", k: int = CLUSTERS, seed: int = 42, width: int = len(FEATURES)
 ) -> DataFrame:
@@ -133,18 +150,11 @@ def cluster_addresses(
     ``z_scores`` is the output of `standardize`, with vectors of ``width`` elements.
     """
     points = store(z_scores.select(by, "user_address", "vector", "addresses"))
-    # The squared lengths of a group's z-scores add up to at most ``addresses * width``.
-    length = "aggregate(vector, 0D, (total, z) -> total + z * z)"
-    chance = F.expr(f"least(1, {CORESET_ROWS / 2} * (1 + {length} / {width}) / addresses)")
-    coresets = points.df.withColumn("weight", 1 / chance).where(uniform_draw("user_address", seed) * F.col("weight") < 1)
-    centres = store(fit_models(coresets, by, partial(_cluster_coreset, k, seed), CENTRES))
+    centres = store(fit_models(_coresets(points.df, seed, width), by, partial(_cluster_coreset, k, seed), CENTRES))
     for _ in range(MAX_STEPS):
         centres = _lloyd_step(points.select(by, "vector"), centres, by, k, width)
         if centres.df.where("NOT is_settled").isEmpty():
             break
     schema = record(points.df.select(by, "user_address").schema, cluster=INT, distance=DOUBLE)
     members = store(map_with_model(points, centres, by, _assign, schema)).df
-    sizes = members.groupBy(by, "cluster").agg(F.count("*").alias("cluster_size"), F.min("user_address").alias("first"))
-    largest_first = Window.partitionBy(by).orderBy(F.desc("cluster_size"), "first")
-    numbered = store(sizes.withColumn("cluster_id", F.row_number().over(largest_first) - 1))
-    return lookup(members, numbered, [by, "cluster"]).select(by, "user_address", "cluster_id", "cluster_size", "distance")
+    return _number_clusters(members, by).select(by, "user_address", "cluster_id", "cluster_size", "distance")

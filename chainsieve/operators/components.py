@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.graph import Vertices
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.sources.scratch import Measured, store
 
 

@@ -1,10 +1,20 @@
-"""Removing the copies of rows that were delivered more than once."""
+"""Reducing the copies or versions of a row to one."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row in the given order for each value of ``keys``.
+
+    Spark applies the rank limit in every map task, so a key with many rows shuffles only one per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,0 +1,28 @@
+"""How far the features of one period have moved from those of another."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chainsieve.operators.scaling import feature_name
+
+
+def compare_periods(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per chain and feature, the ``drift`` between two tables of feature vectors; null if either has no address.
+
+    Features span dozens of orders of magnitude, so values are binned by sign and power of two, with zero apart.
+    The drift is the total variation distance of the two histograms: the share of addresses, from 0 to 1, that would
+    have to change bins to make them alike.
+    """
+    periods = earlier.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
+    values = periods.select("chain", "is_later", F.posexplode("vector").alias("position", "value"))
+    bins = values.groupBy("chain", "position", F.signum("value"), F.rint(F.log2(F.abs("value")))).agg(
+        F.count_if(~F.col("is_later")).alias("earlier"), F.count_if("is_later").alias("later")
+    )
+    feature = Window.partitionBy("chain", "position")
+    sizes = {f"{period}_addresses": F.sum(period).over(feature) for period in ("earlier", "later")}
+    moved = F.abs(F.try_divide("earlier", "earlier_addresses") - F.try_divide("later", "later_addresses"))
+    return (
+        bins.withColumns(sizes)
+        .groupBy("chain", feature_name("position").alias("feature"), *sizes)
+        .agg((F.sum(moved) / 2).alias("drift"))
+    )

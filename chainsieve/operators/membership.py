@@ -1,0 +1,40 @@
+"""Looking addresses up in the watchlists."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chainsieve.operators.joins import lookup
+from chainsieve.sources.scratch import Measured, store
+
+
+def list_entries(watchlist: DataFrame, *extra_keys: str) -> DataFrame:
+    """The distinct ``chain`` and ``user_address`` pairs of raw list rows, without null and empty addresses."""
+    return watchlist.where(F.col("user_address") != "").select("chain", "user_address", *extra_keys).distinct()
+
+
+class Watchlist:
+    """A snapshot of the lists of all chains, for any number of exact, case-sensitive lookups.
+
+    The entries are stored when the snapshot is taken, so lists that are replaced later do not affect it.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._entries = store(list_entries(rows))
+
+    def keep(self, df: DataFrame, address: str) -> DataFrame:
+        """The rows whose ``address`` column is on the list of their ``chain``."""
+        entries = self._entries.select("chain", F.col("user_address").alias(address))
+        return lookup(df, entries, ["chain", address], "left_semi")
+
+    def mark(self, df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+        """Add, for each flag name and address column, whether the address is on the list of the row's ``chain``."""
+        for flag, address in flags.items():
+            entries = self._entries.select("chain", F.col("user_address").alias(address), F.lit(True).alias(flag))
+            df = lookup(df, entries, ["chain", address], "left").withColumn(flag, F.col(flag).isNotNull())
+        return df
+
+    def chains_by(self, key: Column | str) -> Measured:
+        """For each value of an expression over ``user_address``, the sorted ``chains`` that list it."""
+        return store(self._entries.df.groupBy(key).agg(F.sort_array(F.collect_set("chain")).alias("chains")))

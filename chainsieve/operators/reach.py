@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.graph import OutEdges, Vertices
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.transactions import amount, succeeded
 from chainsieve.sources.scratch import Measured, store
 
@@ -60,7 +60,8 @@ def _push(labels: DataFrame, edges: Measured, paths: _Paths) -> DataFrame:
     out_edges = OutEdges(edges)
     wave, offers = labels.where("is_fresh"), [labels.selectExpr("id", "label", "false AS is_fresh")]
     for _ in range(HOPS_PER_PASS):
-        arrivals = out_edges.follow(wave).where(paths.can_follow).selectExpr("target AS id", f"{paths.arrival} AS label")
+        steps = out_edges.follow(wave).where(paths.can_follow)
+        arrivals = steps.selectExpr("target AS id", f"{paths.arrival} AS label")
         wave = arrivals.dropna().groupBy("id").agg(F.min("label").alias("label"))
         offers.append(wave.withColumn("is_fresh", F.lit(True)))
     best = reduce(DataFrame.union, offers).groupBy("id").agg(F.expr("min(struct(label, is_fresh)) AS best"))
@@ -74,13 +75,17 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
     without feeders its edges are spent, and with exactly one they can start where that feeder starts.
     """
     targets = labels.select(F.col("id").alias("target"), "label")
-    useful = lookup(edges.df, targets, ["target"], "left").where(f"label IS NULL OR {paths.can_improve.format(hops=hops)}")
+    can_improve = f"label IS NULL OR {paths.can_improve.format(hops=hops)}"
+    useful = lookup(edges.df, targets, ["target"], "left").where(can_improve)
+
+    # A fresh vertex is counted as having several feeders, so that its edges stay as they are.
     edge = ["source", *paths.columns]
     feeds = useful.selectExpr("target AS id", "1 AS feeders", *edge).unionByName(
         labels.df.where("is_fresh").selectExpr("id", "2 AS feeders"), allowMissingColumns=True
     )
     sole_feeder = F.when(F.sum("feeders") == 1, F.struct(*(F.max(name).alias(name) for name in edge)))
     fed = store(feeds.groupBy("id").agg(sole_feeder.alias("feeder")).withColumnRenamed("id", "source"))
+
     live = lookup(useful, fed, ["source"]).where(f"feeder IS NULL OR {paths.can_join}")
     moved = [
         f"if(feeder IS NULL, {name}, {joined}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])

@@ -1,7 +1,5 @@
 """Checking requests, transactions, transfers and lending events against the watchlists."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,49 +9,15 @@ from chainsieve.functions.addresses import fold_address
 from chainsieve.functions.messages import DEFAULT_WORDING, Wording
 from chainsieve.functions.numbers import safe_ratio, sum_or_zero
 from chainsieve.functions.times import DAY, HOUR, floor_to, iso_text, utc_date
-from chainsieve.operators.copies import drop_copies
+from chainsieve.operators.copies import drop_copies, first_per_key
 from chainsieve.operators.joins import lookup
+from chainsieve.operators.membership import Watchlist, list_entries
 from chainsieve.operators.transactions import PARTIES, amount, legs
-from chainsieve.sources.scratch import Measured, measure, store
+from chainsieve.sources.scratch import measure, store
 
 ALERT_KEY = ["chain", "_id", "direction"]
 
 
-def list_entries(watchlist: DataFrame, *extra_keys: str) -> DataFrame:
-    """The distinct ``chain`` and ``user_address`` pairs of raw list rows, without null and empty addresses."""
-    return watchlist.where(F.col("user_address") != "").select("chain", "user_address", *extra_keys).distinct()
-
-
-def first_by_id(documents: DataFrame, *keys: str) -> DataFrame:
-    """Of the documents that share the non-null keys, the one with the smallest ``_id``."""
-    ranked = documents.dropna(subset=keys).withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_id")))
-    return ranked.where("rank = 1").drop("rank")
-
-
-def chain_names() -> Column:
-    """Aggregate: the distinct chains of a group, sorted and joined by commas."""
-    return F.array_join(F.sort_array(F.collect_set("chain")), ",").alias("listed_chains")
-
-
-class Watchlist:
-    """The lists of all chains, fixed and measured once for any number of exact, case-sensitive lookups."""
-
-    def __init__(self, rows: DataFrame):
-        self.entries: Measured = store(list_entries(rows))
-
-    def keep(self, df: DataFrame, address: str) -> DataFrame:
-        """The rows whose ``address`` column is on the list of their ``chain``."""
-        entries = self.entries.select("chain", F.col("user_address").alias(address))
-        return lookup(df, entries, ["chain", address], "left_semi")
-
-    def mark(self, df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-        """Add, for each flag name and address column, whether the address is on the list of the row's ``chain``."""
-        for flag, address in flags.items():
-            entries = self.entries.select("chain", F.col("user_address").alias(address), F.lit(True).alias(flag))
-            df = lookup(df, entries, ["chain", address], "left").withColumn(flag, F.col(flag).isNotNull())
-        return df
-
-
 def route_requests(requests: DataFrame) -> DataFrame:
     """Add ``error`` and, for requests without one, ``chain`` and ``direction``."""
     is_valid = F.col("error").isNull()
@@ -91,7 +55,8 @@ def request_replies(requests: DataFrame, wording: Wording = DEFAULT_WORDING) ->
         {name: F.when(F.col("error").isNull(), value) for name, value in shown.items()}
     )
     transaction = F.struct(*PARTIES, F.col("received_at").alias("block_timestamp"), "item_timestamp")
-    return oriented.select("request_id", *shown, messages.response_json(F.col("error"), transaction, wording).alias("reply"))
+    reply = messages.response_json(F.col("error"), transaction, wording)
+    return oriented.select("request_id", *shown, reply.alias("reply"))
 
 
 def _warned_parties(rows: DataFrame, watchlist: Watchlist, *columns: Column | str) -> DataFrame:
@@ -118,11 +83,29 @@ def transaction_alerts(transactions: DataFrame, watchlist: Watchlist, wording: W
     )
 
 
+def daily_digests(alerts: DataFrame) -> DataFrame:
+    """One row per chain, recipient and UTC day of some alerts, naming the flagged address behind most of them."""
+    keys = ["chain", "recipient", "alert_date"]
+    dated = alerts.withColumn("alert_date", utc_date(F.col("block_timestamp")))
+    per_address = dated.groupBy(*keys, "flagged_address").agg(
+        F.count_if(F.col("direction") == "in").alias("incoming"),
+        F.count_if(F.col("direction") == "out").alias("outgoing"),
+    )
+    most_alerts_first = F.struct(-(F.col("incoming") + F.col("outgoing")), "flagged_address")
+    return per_address.groupBy(keys).agg(
+        F.sum("incoming").alias("incoming_alerts"),
+        F.sum("outgoing").alias("outgoing_alerts"),
+        F.count("*").alias("flagged_addresses"),
+        F.min_by("flagged_address", most_alerts_first).alias("main_flagged_address"),
+    )
+
+
 def transfer_alerts(transfers: DataFrame, tokens: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Up to two alerts per token transfer, with the token's symbol and the dollar value where those are known."""
     on_chain = transfers.withColumn("chain", F.lit(MAIN_CHAIN))
     hits = _warned_parties(on_chain, watchlist, "transaction_hash", "log_index", "contract_address", "value").distinct()
-    markets = first_by_id(tokens, "address").selectExpr("address AS contract_address", "symbol", "decimals", "price")
+    one_per_address = first_per_key(tokens, ["address"], "_id")
+    markets = one_per_address.selectExpr("address AS contract_address", "symbol", "decimals", "price")
     return lookup(hits, store(markets), ["contract_address"], "left").select(
         "transaction_hash",
         "log_index",
@@ -199,11 +182,10 @@ def daily_report(judged: DataFrame) -> DataFrame:
 
 def near_misses(judged: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The requests without a hit whose address is listed in another spelling or on another chain."""
-    spellings = watchlist.entries.df.groupBy(fold_address(F.col("user_address")).alias("folded"))
-    listings = store(spellings.agg(F.collect_set("chain").alias("chains"), chain_names()))
+    listings = watchlist.chains_by(fold_address(F.col("user_address")).alias("folded"))
     misses = judged.where("error IS NULL AND NOT is_risky").withColumn("folded", fold_address(F.col("with_user")))
     reason = F.when(F.array_contains("chains", F.col("chain")), "spelling").otherwise("other_chain")
-    found = lookup(misses, listings, ["folded"])
+    found = lookup(misses, listings, ["folded"]).withColumn("listed_chains", F.array_join("chains", ","))
     return found.select("request_id", "chain", "with_user", reason.alias("reason"), "listed_chains").distinct()
 
 

@@ -42,7 +42,8 @@ def estimate_unique_degrees(transactions: DataFrame) -> DataFrame:
         for direction in ("in", "out")
     ]
     sides = legs(transactions, "chain").where(F.col("user_address").isNotNull())
-    return sides.groupBy("user_address", "chain").agg(*estimates).select("chain", "user_address", "unique_in", "unique_out")
+    degrees = sides.groupBy("user_address", "chain").agg(*estimates)
+    return degrees.select("chain", "user_address", "unique_in", "unique_out")
 
 
 def daily_address_sketches(transactions: DataFrame) -> DataFrame:

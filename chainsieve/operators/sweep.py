@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.quantiles import exact_quantiles, inlier_fraction
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.transactions import legs
 from chainsieve.sources.scratch import Measured, store
 
@@ -22,7 +22,9 @@ def sweep_contamination(
     """
     fractions = [inlier_fraction(per_mille / 1000) for per_mille in sorted(set(per_milles))]
     quantiles = exact_quantiles(scores, "chain", "score", fractions)
-    settings = store(quantiles.selectExpr("chain", "int(round(1000 * (1 - fraction))) AS per_mille", "quantile AS threshold"))
+    setting = "int(round(1000 * (1 - fraction))) AS per_mille"
+    settings = store(quantiles.selectExpr("chain", setting, "quantile AS threshold"))
+
     scored = scores.df.select("chain", "user_address", "score")
     loosest = settings.where(F.col("per_mille") == max(per_milles))
     ever_flagged = store(lookup(scored, loosest, ["chain"]).where("score > threshold").select(scored.columns))
@@ -31,6 +33,7 @@ def sweep_contamination(
         .groupBy("chain", "_id")
         .agg(F.max("score").alias("score"))
     )
+
     addresses = watchlist.mark(scored, {"is_listed": "user_address"})
     items = addresses.selectExpr("chain", "score", "true AS is_address", "is_listed").union(
         touched.selectExpr("chain", "score", "false AS is_address", "false AS is_listed")

@@ -2,27 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from chainsieve.chains import EXTRACT_CHAIN_IDS
 from chainsieve.functions.json_values import json_type, object_members, typed_value
+from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.extracts import WALLET_HISTORIES, filter_chains
-from chainsieve.schemas import WALLET_DOCUMENTS, WALLETS
+from chainsieve.schemas import WALLET_DOCUMENTS, WALLETS, source_key
 from chainsieve.sources.scratch import store
 
 
-def document_key(column: str) -> str:
-    """The key under which documents hold a wallet column: ``balance_in_usd`` is ``balanceInUSD``."""
-    if column == "_id":
-        return column
-    first, *others = column.split("_")
-    return first + "".join("USD" if word == "usd" else word.capitalize() for word in others)
-
-
 def _wallet_column(name: str) -> Column:
-    return typed_value(F.col("members")[document_key(name)], WALLETS[name].dataType)
+    return typed_value(F.col("members")[source_key("wallets", name)], WALLETS[name].dataType)
 
 
 def _with_members(dumps: DataFrame) -> DataFrame:
@@ -38,7 +31,7 @@ def select_wallet_documents(dumps: DataFrame, chain_ids: Sequence[str] = EXTRACT
     """Typed rows of the documents of the given chains that have both history keys, even if those hold null."""
     parsed = _with_members(dumps)
     for history in WALLET_HISTORIES:
-        parsed = parsed.where(F.map_contains_key("members", document_key(history)))
+        parsed = parsed.where(F.map_contains_key("members", source_key("wallets", history)))
     return filter_chains(_typed(parsed), chain_ids)
 
 
@@ -58,12 +51,8 @@ def unidentified_dumps(dumps: DataFrame) -> DataFrame:
 
 
 def newest_versions(documents: DataFrame) -> DataFrame:
-    """The version of each ``_id`` with the greatest ``dumped_at``, then ``dump_id``.
-
-    Spark applies the rank limit in every map task, so a much-dumped wallet shuffles one row per task.
-    """
-    newest_first = Window.partitionBy("_id").orderBy(F.desc("dumped_at"), F.desc("dump_id"))
-    return documents.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    """The version of each ``_id`` with the greatest ``dumped_at``, then ``dump_id``."""
+    return first_per_key(documents, ["_id"], F.desc("dumped_at"), F.desc("dump_id"))
 
 
 def document_fields(dumps: DataFrame) -> DataFrame:

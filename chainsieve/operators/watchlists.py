@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from chainsieve.chains import CHAIN_IDS
 from chainsieve.functions.numbers import sum_or_zero
+from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup, number_rows
+from chainsieve.operators.membership import Watchlist, list_entries
 from chainsieve.operators.neighbours import nearest_neighbours
 from chainsieve.operators.scaling import feature_name
-from chainsieve.operators.screening import Watchlist, chain_names, first_by_id, list_entries
 from chainsieve.operators.transactions import PARTIES, amount, is_first_leg, legs, succeeded, without_copies
 from chainsieve.sources.scratch import measure, store
 
@@ -40,10 +41,10 @@ def direct_exposure(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def cross_chain_gaps(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The addresses that transact on a chain where they are not listed, although another chain lists them."""
-    listings = store(watchlist.entries.df.groupBy("user_address").agg(F.collect_set("chain").alias("chains"), chain_names()))
+    listings = watchlist.chains_by("user_address")
     sides = legs(transactions, "chain", "_id", "block_timestamp")
     unwarned = lookup(sides, listings, ["user_address"]).where(~F.array_contains("chains", F.col("chain")))
-    return unwarned.groupBy("chain", "user_address", "listed_chains").agg(
+    return unwarned.groupBy("chain", "user_address", F.array_join("chains", ",").alias("listed_chains")).agg(
         F.count_distinct("_id").alias("tx_count"), F.max("block_timestamp").alias("last_seen")
     )
 
@@ -53,13 +54,12 @@ def listed_profiles(
 ) -> DataFrame:
     """Each list entry with its wallet's balances and its contract's name, where documents have them."""
     chain_ids = F.create_map(*(F.lit(text) for pair in CHAIN_IDS.items() for text in pair))
-    entries = store(
-        list_entries(watchlist).select("chain", F.col("user_address").alias("address"), chain_ids[F.col("chain")].alias("chain_id"))
-    )
+    addresses = list_entries(watchlist).withColumnRenamed("user_address", "address")
+    entries = store(addresses.withColumn("chain_id", chain_ids[F.col("chain")]))
 
     def details(documents: DataFrame, keys: list[str], *columns: str) -> DataFrame:
         of_listed = lookup(documents.selectExpr("_id", *keys, *columns), entries.select(*keys), keys, "left_semi")
-        return first_by_id(of_listed, *keys).drop("_id")
+        return first_per_key(of_listed, keys, "_id").drop("_id")
 
     on_chain, anywhere = ["chain_id", "address"], ["address"]
     balances = ["balance_in_usd", "deposit_in_usd", "borrow_in_usd"]
@@ -99,25 +99,28 @@ def lookalikes(z_scores: DataFrame, watchlist: Watchlist, k: int = 10) -> DataFr
     marked = watchlist.mark(z_scores.select("chain", "user_address", "vector"), {"is_listed": "user_address"})
     points = number_rows(marked, "chain", "user_address")
     nearest = nearest_neighbours(points, "chain", k, is_query=F.col("is_listed"), is_candidate=~F.col("is_listed"))
-    ranked = nearest.selectExpr("id", "posexplode(sort_array(arrays_zip(distances, neighbours))) AS (position, pair)")
-    pairs = store(
-        ranked.selectExpr("id", "pair.neighbours AS neighbour", "position + 1 AS neighbour_rank", "pair.distances AS distance")
-    ).df
-    names = measure(points.df.select("id", "user_address"))
-    neighbour_names = names.select(F.col("id").alias("neighbour"), F.col("user_address").alias("lookalike_address"))
-    named = lookup(pairs, neighbour_names, ["neighbour"]).join(points.df.where("is_listed"), "id")
+    nearest_first = F.sort_array(F.arrays_zip("distances", "neighbours"))
+    ranked = store(nearest).df.select("id", F.posexplode(nearest_first).alias("position", "pair"))
+    pairs = ranked.selectExpr(
+        "id", "pair.neighbours AS neighbour", "position + 1 AS neighbour_rank", "pair.distances AS distance"
+    )
+    names = measure(points.df.selectExpr("id AS neighbour", "user_address AS lookalike_address"))
+    named = lookup(pairs, names, ["neighbour"]).join(points.df.where("is_listed"), "id")
     return named.select("chain", "user_address", "neighbour_rank", "lookalike_address", "distance")
 
 
 def list_changes(old: DataFrame, new: DataFrame, rescored_chains: DataFrame) -> DataFrame:
     """Every entry of either list with its ``outcome``; a chain that was not rescored keeps its old list."""
-    entries = list_entries(old).withColumn("is_old", F.lit(True)).union(list_entries(new).withColumn("is_old", F.lit(False)))
-    either = entries.groupBy("chain", "user_address").agg(
-        F.bool_or("is_old").alias("was_listed"), F.bool_or(~F.col("is_old")).alias("is_detected")
-    )
+    listed = list_entries(old).withColumn("was_listed", F.lit(True))
+    detected = list_entries(new).withColumn("is_detected", F.lit(True))
     rescored = measure(rescored_chains.select("chain", F.lit(True).alias("is_rescored")))
-    outcome = "CASE WHEN NOT was_listed THEN 'added' WHEN is_rescored AND NOT is_detected THEN 'removed' ELSE 'kept' END"
-    return lookup(either, rescored, ["chain"], "left").selectExpr("chain", "user_address", "was_listed", f"{outcome} AS outcome")
+    entries = lookup(listed.join(detected, ["chain", "user_address"], "full"), rescored, ["chain"], "left")
+    outcome = (
+        F.when(~F.col("was_listed"), "added")
+        .when(F.col("is_rescored") & ~F.col("is_detected"), "removed")
+        .otherwise("kept")
+    )
+    return entries.fillna(False).select("chain", "user_address", "was_listed", outcome.alias("outcome"))
 
 
 def extend_periods(open_periods: DataFrame, editions: DataFrame) -> DataFrame:
@@ -129,13 +132,12 @@ def extend_periods(open_periods: DataFrame, editions: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("chain").orderBy("published_at")
     dates = editions.selectExpr("chain", "explode(array(NULL, published_at)) AS published_at").distinct()
-    calendar = store(
-        dates.withColumns({"number": F.row_number().over(in_order) - 1, "next_at": F.lead("published_at").over(in_order)})
-    )
-    carried = lookup(open_periods, calendar.where("number = 0"), ["chain"])
+    places = {"number": F.row_number().over(in_order) - 1, "next_at": F.lead("published_at").over(in_order)}
+    calendar = store(dates.withColumns(places))
+
+    carried = lookup(open_periods, calendar.where("number = 0"), ["chain"]).drop("listed_until")
     listed = lookup(list_entries(editions, "published_at"), calendar, ["chain", "published_at"])
-    columns = ["chain", "user_address", "number", "next_at"]
-    members = carried.select(*columns, "listed_from", "editions").union(listed.select(*columns, "published_at", F.lit(1)))
+    members = carried.unionByName(listed.withColumns({"listed_from": F.col("published_at"), "editions": F.lit(1)}))
     run = F.col("number") - F.row_number().over(Window.partitionBy("chain", "user_address").orderBy("number"))
     return (
         members.withColumn("run", run)

@@ -1,6 +1,6 @@
 """Batch jobs: each reads its inputs, applies operators, writes its outputs and returns its result.
 
 ``data_dir`` is a folder with one ``<table>.parquet`` file or folder per source table. A job that is given
-no ``output_dir`` writes to a new folder under ``spark.checkpoint.dir``. Each ``*_sql`` module restates the
-results of its neighbour in plain DuckDB SQL, which the tests compare with the jobs.
+no ``output_dir`` writes to a temporary folder under ``spark.checkpoint.dir``. Each ``*_sql`` module restates
+the results of its neighbour in plain DuckDB SQL, which the tests compare with the jobs.
 """

@@ -9,13 +9,14 @@ from chainsieve.operators import pca
 from chainsieve.operators.clusters import CLUSTERS, cluster_addresses
 from chainsieve.operators.density import NEIGHBOURHOOD, label_by_density, outlier_factors
 from chainsieve.operators.detector import Detection, detect
+from chainsieve.operators.drift import compare_periods
 from chainsieve.operators.features import address_features, token_features
 from chainsieve.operators.forest import ForestSettings, attribute_scores
 from chainsieve.operators.quantiles import CONTAMINATION, OUTLIER, count_labels
 from chainsieve.operators.scaling import feature_vectors, standardize
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.sweep import sweep_contamination
-from chainsieve.plans.saved_detectors import address_vectors
+from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_overwrite
 from chainsieve.sources.scratch import Measured, output_folder, store
@@ -150,6 +151,14 @@ def address_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed
     return cluster_addresses(standardize(chain_vectors(spark, data_dir).df), k=k, seed=seed)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, split_at: int = TRAINING_UNTIL) -> DataFrame:
+    """Measure how far each feature has moved since ``split_at``, to tell when a stored detector needs retraining."""
+    transactions = read_table(spark, data_dir, "block_transactions")
+    is_later = F.col("block_timestamp") >= split_at
+    earlier, later = (feature_vectors(address_features(transactions.where(part))) for part in (~is_later, is_later))
+    return compare_periods(earlier, later)
+
+
 JOBS = [
     detect_outliers_in_csv,
     detect_outliers,
@@ -165,4 +174,5 @@ JOBS = [
     local_outlier_factor,
     detector_agreement,
     address_clusters,
+    feature_drift,
 ]

@@ -41,3 +41,22 @@ around AS (
 SELECT chain, user_address, coalesce(density_around / density, 1) AS lof,
        if(lof > 1.000001 * quantile_cont(lof, 0.99) OVER (PARTITION BY chain), -1, 1) AS label
 FROM points LEFT JOIN densities USING (chain, user_address) LEFT JOIN around USING (chain, user_address)"""
+
+_PERIODS = known_features_of(
+    "(SELECT *, block_timestamp >= 1698019200 AS is_later FROM block_transactions WHERE is_later IS NOT NULL)",
+    "chain, is_later",
+)
+
+FEATURE_DRIFT = f"""
+WITH periods AS MATERIALIZED ({_PERIODS}),
+sizes AS (
+    SELECT chain, count(*) FILTER (NOT is_later) AS earlier_addresses, count(*) FILTER (is_later) AS later_addresses
+    FROM periods GROUP BY chain),
+bins AS (
+    SELECT chain, feature, count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later
+    FROM (SELECT chain, is_later, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS x
+          FROM periods)
+    GROUP BY chain, feature, sign(x), round(log2(abs(nullif(x, 0)))))
+SELECT chain, feature, earlier_addresses, later_addresses,
+       sum(abs(earlier / nullif(earlier_addresses, 0) - later / nullif(later_addresses, 0))) / 2 AS drift
+FROM bins JOIN sizes USING (chain) GROUP BY ALL"""

@@ -10,7 +10,8 @@ from chainsieve.operators.features import address_features
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.quantiles import CONTAMINATION
 from chainsieve.operators.scaling import feature_vectors
-from chainsieve.operators.screening import Watchlist, judge_requests, request_warnings
+from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening import judge_requests, request_warnings
 from chainsieve.plans.detection import publish_outliers
 from chainsieve.plans.screening import distinct_requests
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, DOUBLE, STRING, TRANSACTION_EXPORT, record

@@ -21,9 +21,10 @@ def approx_unique_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one small sketch per chain and day in ``daily_sketches``, and estimate daily and weekly active addresses."""
+    """Estimate daily and weekly active addresses from one small sketch per chain and day, in ``daily_sketches``."""
     daily = sketches.daily_address_sketches(read_table(spark, data_dir, "block_transactions"))
-    return sketches.estimate_active_addresses(replace_table(daily, f"{output_folder(spark, output_dir)}/daily_sketches"))
+    stored = replace_table(daily, f"{output_folder(spark, output_dir)}/daily_sketches")
+    return sketches.estimate_active_addresses(stored)
 
 
 def approx_busiest_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

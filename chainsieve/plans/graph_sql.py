@@ -23,7 +23,8 @@ SELECT * FROM found"""
 
 EARLIEST_FLAGGED_FUNDS = f"""
 WITH RECURSIVE {_GRAPH},
-payments AS MATERIALIZED (SELECT * FROM links WHERE receipt_status = 1 AND block_timestamp IS NOT NULL AND {AMOUNT} > 0),
+payments AS MATERIALIZED (
+    SELECT * FROM links WHERE receipt_status = 1 AND block_timestamp IS NOT NULL AND {AMOUNT} > 0),
 trails(chain, user_address, ends_at, direct) AS (
     SELECT chain, to_address, block_timestamp, true FROM payments p WHERE {is_listed("p.chain", "p.from_address")}
     UNION

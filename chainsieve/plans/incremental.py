@@ -60,7 +60,8 @@ class TransactionExtract:
         receipt = f"delivery={quote(name, safe='')}"
         if receipt in self._done:
             return
-        rows = select_transactions(transactions, self.since).withColumn("block_date", utc_date(F.col("block_timestamp")))
+        recent = select_transactions(transactions, self.since)
+        rows = recent.withColumn("block_date", utc_date(F.col("block_timestamp")))
         first, last = rows.agg(F.min("block_date"), F.max("block_date")).first()
         known = self.read().where(F.col("block_date").between(first, last) | F.col("block_date").isNull())
         unseen = rows.distinct().join(known, ["chain", "_id"], "left_anti").hint("rebalance", "chain", "block_date")
@@ -141,9 +142,10 @@ class WalletTable:
     def load(self, full_table: DataFrame) -> None:
         """Start from a full wallet table, unless the table has been started already."""
         if self._journal.is_empty():
-            unknown = F.lit(None).cast(LONG)
+            no_dump = F.lit(None).cast(LONG)
+            origin = {"dumped_at": no_dump, "dump_id": no_dump, "was_loaded": F.lit(True)}
             with self._journal.run("full-load") as write:
-                write("wallets", full_table.withColumns({"dumped_at": unknown, "dump_id": unknown, "was_loaded": F.lit(True)}))
+                write("wallets", full_table.withColumns(origin))
 
     def merge(self, dumps: DataFrame, name: str) -> None:
         """Upsert each wallet's newest document, unless the stored version is newer still."""
@@ -153,7 +155,8 @@ class WalletTable:
         ids = measure(newest.df.select("_id"))
         stored = self._journal.read("wallets", lambda rows: lookup(rows, ids, ["_id"], "left_semi"))
         versions = stored.selectExpr("_id", "was_loaded", "struct(dumped_at, dump_id) AS version")
-        changed = newest.df.join(versions, "_id", "left").where("version IS NULL OR struct(dumped_at, dump_id) > version")
+        is_newer = "version IS NULL OR struct(dumped_at, dump_id) > version"
+        changed = newest.df.join(versions, "_id", "left").where(is_newer)
         with self._journal.run(name) as write:
             write("wallets", changed.fillna({"was_loaded": False}))
             write("quarantine", wallets.unidentified_dumps(dumps))

@@ -1,6 +1,6 @@
-"""Take in raw CSV lines and raw JSON dumps, setting aside what cannot be read."""
+"""Take in document collections, raw CSV lines and raw JSON dumps, setting aside what cannot be read."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,36 @@ from pyspark.sql import functions as F
 from chainsieve.chains import EXTRACT_CHAIN_IDS
 from chainsieve.functions.json_values import member_count
 from chainsieve.operators import ingest, wallets
+from chainsieve.operators.extracts import project_fields
+from chainsieve.schemas import TABLES, record, source_key
+from chainsieve.sources.csv_files import parse_text_columns, scan_csv
+from chainsieve.sources.files import Folder
 from chainsieve.sources.scratch import output_folder
-from chainsieve.sources.tables import read_table, replace_table
+from chainsieve.sources.tables import read_table, replace_table, scan_documents
+
+
+def import_table(
+    spark: SparkSession,
+    table: str,
+    output_dir: str,
+    path: str | None = None,
+    source_format: str = "json",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add a source table to the data folder ``output_dir``, from documents that have their original field names.
+
+    The source may be JSON Lines, a CSV export with nested values as JSON, or any connector that Spark has been given.
+    Absent fields become null and unknown ones are left out.
+    """
+    columns = TABLES[table]
+    as_in_source = record(**{source_key(table, field.name): field.dataType for field in columns})
+    if source_format == "csv":
+        documents = parse_text_columns(scan_csv(spark, path), as_in_source)
+    else:
+        documents = scan_documents(spark, path, as_in_source, source_format, **(options or {}))
+    with Folder(spark, output_dir).publish(f"{table}.parquet") as draft:
+        project_fields(documents, as_in_source).toDF(*columns.names).write.parquet(draft, mode="append")
+    return read_table(spark, output_dir, table)
 
 
 def ingest_transaction_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,4 +84,4 @@ def wallet_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.document_fields(read_table(spark, data_dir, "wallet_documents"))
 
 
-JOBS = [ingest_transaction_lines, infer_csv_column_types, extract_wallet_documents, wallet_document_fields]
+JOBS = [import_table, ingest_transaction_lines, infer_csv_column_types, extract_wallet_documents, wallet_document_fields]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import screening
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.sources.outbox import Outbox
 from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.tables import read_table
@@ -57,6 +57,13 @@ def screen_transactions(
     return alerts
 
 
+def daily_alert_digests(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
+    """Fold each recipient's transaction alerts into one digest per day, so that busy users are not flooded."""
+    transactions = read_table(spark, data_dir, "block_transactions")
+    alerts = screening.transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return screening.daily_digests(alerts)
+
+
 def screen_token_transfers(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Warn about token transfers with listed addresses, giving the symbol and the dollar value at stake."""
     transfers, tokens = read_table(spark, data_dir, "token_transfers"), read_table(spark, data_dir, "tokens")
@@ -87,6 +94,7 @@ JOBS = [
     screening_replies,
     screen_requests_as_of,
     screen_transactions,
+    daily_alert_digests,
     screen_token_transfers,
     screen_lending_events,
     screening_daily_report,

@@ -60,6 +60,15 @@ SELECT chain, _id, direction, user_address AS recipient, other AS flagged_addres
 FROM ({both_sides(DISTINCT_TRANSACTIONS)}) t
 WHERE user_address IS NOT NULL AND {is_listed("t.chain", "t.other")}"""
 
+DAILY_DIGESTS = f"""
+SELECT chain, recipient, alert_date, count(*) FILTER (direction = 'in') AS incoming_alerts,
+       count(*) FILTER (direction = 'out') AS outgoing_alerts, count(DISTINCT flagged_address) AS flagged_addresses,
+       first(flagged_address ORDER BY alerts DESC, flagged_address) AS main_flagged_address
+FROM (SELECT *, {moment("block_timestamp")}::DATE AS alert_date,
+             count(*) OVER (PARTITION BY chain, recipient, alert_date, flagged_address) AS alerts
+      FROM ({TRANSACTION_ALERTS}))
+GROUP BY ALL"""
+
 TRANSFER_ALERTS = f"""
 SELECT transaction_hash, log_index, direction, user_address AS recipient, other AS flagged_address, contract_address,
        symbol, {AMOUNT} / pow(10, decimals) * price AS amount_usd

@@ -6,7 +6,7 @@ from chainsieve.operators import watchlists
 from chainsieve.operators.detector import detect
 from chainsieve.operators.quantiles import CONTAMINATION
 from chainsieve.operators.scaling import standardize
-from chainsieve.operators.screening import list_entries
+from chainsieve.operators.membership import list_entries
 from chainsieve.plans.detection import chain_vectors
 from chainsieve.plans.screening import current_watchlist
 from chainsieve.schemas import BOOLEAN, STRING, record
@@ -18,9 +18,9 @@ from chainsieve.sources.watchlists import load_watchlists, replace_watchlists
 LIST_CHANGES = record(chain=STRING, user_address=STRING, was_listed=BOOLEAN, outcome=STRING)
 
 
-def publish_watchlists(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
+def publish_watchlists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each chain's list as ``watchlist_<chain>.csv`` and return the entries as loaded from those files."""
-    lists_dir = output_folder(spark, lists_dir)
+    lists_dir = output_folder(spark, output_dir)
     replace_watchlists(read_table(spark, data_dir, "watchlist"), lists_dir)
     return list_entries(load_watchlists(spark, lists_dir))
 
@@ -81,7 +81,8 @@ def watchlist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_explanations(spark: SparkSession, data_dir: str, lists_dir: str | None = None, top: int = 3) -> DataFrame:
     """Show the features in which each listed address differs most from the rest of its chain."""
     z_scores = standardize(chain_vectors(spark, data_dir).df)
-    return watchlists.extreme_features(current_watchlist(spark, data_dir, lists_dir).keep(z_scores, "user_address"), top)
+    listed = current_watchlist(spark, data_dir, lists_dir).keep(z_scores, "user_address")
+    return watchlists.extreme_features(listed, top)
 
 
 def watchlist_lookalikes(spark: SparkSession, data_dir: str, lists_dir: str | None = None, k: int = 10) -> DataFrame:

@@ -224,3 +224,17 @@ ADDRESS_FEATURES = record(
 )
 
 FEATURES = tuple(ADDRESS_FEATURES.names[1:])
+
+# The collections whose documents have camel-case keys, and the words that they write in capitals.
+CAMEL_CASE_TABLES = ("wallets", "multichain_wallets", "smart_contracts")
+ACRONYMS = ("usd", "abi")
+
+
+def source_key(table: str, column: str) -> str:
+    """The key under which the original documents hold a column: ``balanceInUSD`` for ``balance_in_usd``."""
+    if (table, column) == ("lending_events", "user_address"):
+        return "user"
+    if table not in CAMEL_CASE_TABLES or column == "_id":
+        return column
+    first, *others = column.split("_")
+    return first + "".join(word.upper() if word in ACRONYMS else word.capitalize() for word in others)

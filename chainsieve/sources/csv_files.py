@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,16 @@ def serialize_nested(df: DataFrame) -> DataFrame:
     return df.withColumns({field.name: F.to_json(field.name) for field in _nested_fields(df.schema)})
 
 
+def parse_text_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give the text columns that ``schema`` names their types, with null for text that does not fit."""
+
+    def parsed(field: T.StructField) -> Column:
+        is_nested = isinstance(field.dataType, NESTED_TYPES)
+        return F.from_json(field.name, field.dataType) if is_nested else F.col(field.name).try_cast(field.dataType)
+
+    return df.withColumns({field.name: parsed(field) for field in schema if field.name in df.columns})
+
+
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or dataset, with the header's names and every column as text."""
     return spark.read.options(**READ_OPTIONS).csv(current_version(spark, path))
@@ -61,8 +71,8 @@ def scan_csv_typed(
     path = current_version(spark, path)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    parsed = {field.name: F.from_json(field.name, field.dataType) for field in _nested_fields(schema)}
-    return reader.csv(path, schema=flat_schema(schema)).withColumns(parsed).select(schema.names)
+    flat = reader.csv(path, schema=flat_schema(schema))
+    return parse_text_columns(flat, T.StructType(_nested_fields(schema))).select(schema.names)
 
 
 def sink_csv_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

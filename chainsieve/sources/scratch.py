@@ -60,11 +60,6 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return str(output_dir) if output_dir else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
-
-
 def _bytes_sql(column: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return " + ".join(_bytes_sql(f"{column}.`{field.name}`", field.dataType) for field in kind)
@@ -95,6 +90,11 @@ def _intermediate_folder(spark: SparkSession) -> str:
     return _application_folders[spark.sparkContext]
 
 
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """The caller's output folder, or else a new one in the shared folder that lasts as long as the application."""
+    return str(output_dir) if output_dir else f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `store` makes within the block when it ends, so that a long job leaves no pile."""
@@ -112,7 +112,7 @@ def store(df: DataFrame) -> Measured:
     This cuts the lineage, survives the loss of any executor and gives the optimizer true sizes. The files
     last until the application ends, or the enclosing `short_lived_tables` block does.
     """
-    return write_measured(df, f"{_intermediate_folder(df.sparkSession)}/{uuid.uuid4().hex}")
+    return write_measured(df, output_folder(df.sparkSession))
 
 
 def write_measured(df: DataFrame, path: str) -> Measured:

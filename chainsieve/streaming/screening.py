@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import screening
 from chainsieve.operators.copies import drop_copies
-from chainsieve.operators.screening import Watchlist
+from chainsieve.operators.membership import Watchlist
 from chainsieve.schemas import BOOLEAN, LONG, STRING, record
 from chainsieve.sources.journal import Journal, Table, Writer
 from chainsieve.sources.outbox import Outbox
@@ -30,7 +30,8 @@ def stream_screen_requests(
         write("verdicts", screening.verdicts(screening.judge_requests(settle(requests), watchlist)))
 
     first_copies = drop_copies(pace.read(spark, requests_dir, "screening_requests"), ["request_id"])
-    return RunningJob(pace.start(into_journal(first_copies, journal, judge), output_dir), lambda: journal.read("verdicts"))
+    query = pace.start(into_journal(first_copies, journal, judge), output_dir)
+    return RunningJob(query, lambda: journal.read("verdicts"))
 
 
 def stream_alert_outbox(

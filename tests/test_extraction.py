@@ -108,3 +108,18 @@ def test_documents_are_stored_typed_and_other_bodies_quarantined(spark, awkward_
     assert typed.drop("dump_id", "dumped_at").schema == TABLES["wallets"]
     assert typed.where(F.size("lendings") > 0).count() > 0
     assert_same_rows(stored(spark, tmp_path / "unreadable_dumps").select("body"), [(body,) for body in BROKEN_BODIES])
+
+
+@pytest.mark.parametrize(
+    "source_format, text",
+    [
+        ("json", '{"keyABI": "erc20", "_id": "a", "extra": 1, "priceChangeLogs": {"7": 2}}\n{"_id": "b", "price": "?"}'),
+        ("csv", 'keyABI,_id,extra,priceChangeLogs,price\r\nerc20,a,1,"{""7"": 2}",\r\n,b,,,?\r\n'),
+    ],
+)
+def test_documents_are_imported_by_their_original_field_names(spark, tmp_path, source_format, text):
+    (tmp_path / "dump").write_bytes(text.encode())
+    table = ingestion.import_table(spark, "smart_contracts", str(tmp_path), str(tmp_path / "dump"), source_format)
+    assert table.schema == TABLES["smart_contracts"]
+    found = table.select("_id", "key_abi", "price_change_logs", "price", "tags")
+    assert_same_rows(found, [("a", "erc20", {"7": 2.0}, None, None), ("b", None, None, None, None)])
