@@ -42,7 +42,9 @@ def exact_quantiles(table: Measured, by: str, column: str, fractions: Sequence[f
     if table.rows <= task_rows(values.sparkSession):
         found = values.groupBy(by).agg(asked.alias("fraction"), F.percentile("value", asked).alias("quantile"))
         return found.select(by, F.inline(F.arrays_zip("fraction", "quantile")))
-    extents = values.groupBy(by).agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    extents = values.groupBy(by).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
     places = extents.withColumn("fraction", F.explode(asked)).withColumn("place", F.expr("(size - 1) * fraction"))
     searches = store(
         places.selectExpr(

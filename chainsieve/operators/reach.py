@@ -88,7 +88,8 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
 
     live = lookup(useful, fed, ["source"]).where(f"feeder IS NULL OR {paths.can_join}")
     moved = [
-        f"if(feeder IS NULL, {name}, {joined}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])
+        f"if(feeder IS NULL, {name}, {joined}) AS {name}"
+        for name, joined in zip(edge, ["feeder.source", *paths.joined])
     ]
     return live.selectExpr("target", *moved).where("source != target")
 

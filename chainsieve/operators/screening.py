@@ -145,7 +145,9 @@ def hourly_alert_counts(transactions: DataFrame, watchlist: Watchlist) -> DataFr
     )
 
 
-def ignored_warnings(requests: DataFrame, transactions: DataFrame, watchlist: Watchlist, within: int = HOUR) -> DataFrame:
+def ignored_warnings(
+    requests: DataFrame, transactions: DataFrame, watchlist: Watchlist, within: int = HOUR
+) -> DataFrame:
     """Pairs of a warning against paying an address and such a payment up to ``within`` seconds later.
 
     Either side may be a stream. Only rows that name a listed address reach the join, and its key includes the

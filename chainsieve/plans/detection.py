@@ -12,9 +12,9 @@ from chainsieve.operators.detector import Detection, detect
 from chainsieve.operators.drift import compare_periods
 from chainsieve.operators.features import address_features, token_features
 from chainsieve.operators.forest import ForestSettings, attribute_scores
+from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.quantiles import CONTAMINATION, OUTLIER, count_labels
 from chainsieve.operators.scaling import feature_vectors, standardize
-from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.sweep import sweep_contamination
 from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record
@@ -94,7 +94,9 @@ def token_transfer_outliers(spark: SparkSession, data_dir: str, contamination: f
     return detect(vectors, by, contamination).labelled.select(by, "user_address", "addresses", "score", "label")
 
 
-def contamination_sweep(spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (1, 5, 10, 20, 50)) -> DataFrame:
+def contamination_sweep(
+    spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (1, 5, 10, 20, 50)
+) -> DataFrame:
     """Show how list size, overlap with the watchlist and alert volume depend on the contamination setting."""
     return sweep_contamination(
         detect(chain_vectors(spark, data_dir)).scores,

@@ -62,7 +62,9 @@ WEEKLY_ADDRESS_FEATURES = known_features_of(
     "chain, week_start",
 )
 
-TOKEN_TRANSFER_FEATURES = known_features_of("(SELECT *, transaction_hash AS _id FROM token_transfers)", "contract_address")
+TOKEN_TRANSFER_FEATURES = known_features_of(
+    "(SELECT *, transaction_hash AS _id FROM token_transfers)", "contract_address"
+)
 
 DIRECTION_TOTALS = f"""
 SELECT chain, user_address, direction, count(*) AS tx_count, count(DISTINCT block_timestamp) AS distinct_timestamps,

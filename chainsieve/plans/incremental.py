@@ -137,7 +137,9 @@ class WalletTable:
         """A short row per wallet that says whether dumps ``updated`` or ``inserted`` it, or it was ``kept``."""
         outcome = F.expr("CASE WHEN dump_id IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END")
         changes = member_count(F.col("balance_change_logs")).alias("balance_changes")
-        return self.read().select("_id", "chain_id", "address", "balance_in_usd", changes, outcome.alias("outcome"), "dump_id")
+        return self.read().select(
+            "_id", "chain_id", "address", "balance_in_usd", changes, outcome.alias("outcome"), "dump_id"
+        )
 
     def load(self, full_table: DataFrame) -> None:
         """Start from a full wallet table, unless the table has been started already."""

@@ -84,4 +84,10 @@ def wallet_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.document_fields(read_table(spark, data_dir, "wallet_documents"))
 
 
-JOBS = [import_table, ingest_transaction_lines, infer_csv_column_types, extract_wallet_documents, wallet_document_fields]
+JOBS = [
+    import_table,
+    ingest_transaction_lines,
+    infer_csv_column_types,
+    extract_wallet_documents,
+    wallet_document_fields,
+]

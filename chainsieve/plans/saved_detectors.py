@@ -85,7 +85,9 @@ def score_with_saved_model(
     model_dir = output_folder(spark, model_dir)
     seen = train_detector(spark, data_dir, model_dir, split_at).withColumn("seen", F.lit(True))
     judged = score_addresses(spark, data_dir, model_dir, split_at).join(seen, ["chain", "user_address"], "left")
-    return judged.selectExpr("chain", "user_address", "seen IS NOT NULL AS seen_in_training", "score", "threshold", "label")
+    return judged.selectExpr(
+        "chain", "user_address", "seen IS NOT NULL AS seen_in_training", "score", "threshold", "label"
+    )
 
 
 JOBS = [train_detector, isolation_forest_fit, score_addresses, score_with_saved_model]

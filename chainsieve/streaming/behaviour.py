@@ -14,14 +14,18 @@ from chainsieve.streaming.runner import Pace, RunningJob, batch_name, into_journ
 ADDRESS_VERDICTS = record(CHAIN, user_address=STRING, in_degree=LONG, out_degree=LONG, score=DOUBLE, label=INT)
 
 
-def _maintain(spark: SparkSession, table: FeatureTable, transactions_dir: str, output_dir: str, pace: Pace) -> RunningJob:
+def _maintain(
+    spark: SparkSession, table: FeatureTable, transactions_dir: str, output_dir: str, pace: Pace
+) -> RunningJob:
     transactions = pace.read(spark, transactions_dir, "block_transactions")
     needed = transactions.select("chain", "_id", "from_address", "to_address", "value", "block_timestamp")
     writer = needed.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_name(batch_id)))
     return RunningJob(pace.start(writer, output_dir), lambda: table.read().where("user_address IS NOT NULL"))
 
 
-def stream_address_features(spark: SparkSession, transactions_dir: str, output_dir: str, pace: Pace = Pace()) -> RunningJob:
+def stream_address_features(
+    spark: SparkSession, transactions_dir: str, output_dir: str, pace: Pace = Pace()
+) -> RunningJob:
     """Keep the 17 features of every address current, in whatever order its transactions arrive."""
     return _maintain(spark, FeatureTable(spark, f"{output_dir}/tables"), transactions_dir, output_dir, pace)
 
@@ -41,7 +45,9 @@ def stream_outlier_scores(
     return _maintain(spark, table, transactions_dir, output_dir, pace)
 
 
-def stream_sender_bursts(spark: SparkSession, transactions_dir: str, output_dir: str, pace: Pace = Pace()) -> RunningJob:
+def stream_sender_bursts(
+    spark: SparkSession, transactions_dir: str, output_dir: str, pace: Pace = Pace()
+) -> RunningJob:
     """Keep a table of bursts of sending. A late transaction may prolong a burst or join two into one."""
     tables = {"sends": Table(SENDS), "bursts": Table(record(BURSTS, is_superseded=BOOLEAN), [*SENDER, "started_at"])}
     journal = Journal(spark, f"{output_dir}/tables", tables)

@@ -20,7 +20,9 @@ def ingested_tables(spark: SparkSession, output_dir: str) -> Journal:
     return Journal(spark, f"{output_dir}/tables", tables)
 
 
-def stream_ingest_transaction_files(spark: SparkSession, csv_dir: str, output_dir: str, pace: Pace = Pace()) -> RunningJob:
+def stream_ingest_transaction_files(
+    spark: SparkSession, csv_dir: str, output_dir: str, pace: Pace = Pace()
+) -> RunningJob:
     """Watch the ``chain=<name>`` folders of ``csv_dir`` and keep a typed table of their rows, free of repeats.
 
     Rows repeat if all their fields are equal, however they were quoted. The stream remembers a digest of each row

@@ -60,7 +60,9 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def into_journal(stream: DataFrame, journal: Journal, record: Callable[[DataFrame, Writer], object]) -> DataStreamWriter:
+def into_journal(
+    stream: DataFrame, journal: Journal, record: Callable[[DataFrame, Writer], object]
+) -> DataStreamWriter:
     """A writer that calls ``record(batch, write)`` as one run of the journal, exactly once per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -24,7 +24,9 @@ STORED_TIMES = [
     "2023-10-15T19:58:40Z\n",
     "2023-1-5T1:5:4Z",
 ]
-BROKEN_BODIES = [None, "", "null", "[]", "7", '"text"', '[{"_id": "w1"}]', '{"_id": "w1"', '{"_id": "w1"} {}', "{}]", "{},{}"]
+BROKEN_BODIES = [
+    None, "", "null", "[]", "7", '"text"', '[{"_id": "w1"}]', '{"_id": "w1"', '{"_id": "w1"} {}', "{}]", "{},{}"
+]
 
 
 def awkward_tables() -> dict[str, list]:
@@ -58,7 +60,9 @@ def awkward_tables() -> dict[str, list]:
         fields += [parties[1], value() or "", pick(["1", "0", number])]
         plain, quoted = ",".join(fields), ",".join('"' + field.replace('"', '""') + '"' for field in fields)
         header = ",".join(TRANSACTION_EXPORT.names)
-        return pick([plain, quoted] * 6 + [None, "", "  ", "\t", header, quoted[:-1], f" {quoted}", f"{plain},", "," * 9])
+        return pick(
+            [plain, quoted] * 6 + [None, "", "  ", "\t", header, quoted[:-1], f" {quoted}", f"{plain},", "," * 9]
+        )
 
     def body() -> str | None:
         members = {
@@ -154,7 +158,9 @@ def awkward_tables() -> dict[str, list]:
         "screening_requests": with_copies([question(number) for number in range(300)]),
         "watchlist": entries(30) + [{"chain": "ethereum", "user_address": HUB}] * 2,
         "watchlist_editions": [
-            {**entry, "published_at": START + seconds} for seconds in (0, 100, 5000, 86400, 10**6) for entry in entries(60)
+            {**entry, "published_at": START + seconds}
+            for seconds in (0, 100, 5000, 86400, 10**6)
+            for entry in entries(60)
         ]
         + [{"chain": "polygon", "user_address": None, "published_at": START + 6000}],
         "wallets": [wallet(number) for number in range(40)],

@@ -89,14 +89,18 @@ def _ordered(rows: DataFrame | Iterable) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
+def _same(left, right, tolerance: float) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
+    return left == right
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """Both hold the same rows the same number of times, with floats equal within the tolerance."""
     actual, expected = _ordered(actual), _ordered(expected)
     for found, wanted in zip(actual, expected):
         for left, right in zip(found, wanted, strict=True):
-            are_floats = isinstance(left, float) and isinstance(right, float)
-            same = math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000) if are_floats else left == right
-            assert same, f"{left!r} is not {right!r} in\n{found}\n{wanted}"
+            assert _same(left, right, tolerance), f"{left!r} is not {right!r} in\n{found}\n{wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

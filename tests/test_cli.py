@@ -32,7 +32,11 @@ def test_a_batch_job_takes_typed_options_and_saves_its_result(spark, tmp_path):
     result = tmp_path / "preview.csv"
     main(["extract_transactions_capped", "--data-dir", data_dir, "--row-caps", "1", "2", "--result", str(result)])
     with open(result, newline="") as file:
-        assert sorted((row["row_cap"], row["_id"]) for row in csv.DictReader(file)) == [("1", "a"), ("2", "a"), ("2", "b")]
+        assert sorted((row["row_cap"], row["_id"]) for row in csv.DictReader(file)) == [
+            ("1", "a"),
+            ("2", "a"),
+            ("2", "b"),
+        ]
 
 
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, tmp_path, capsys):

@@ -144,7 +144,9 @@ def test_clusters_are_settled_ordered_and_tight(spark, sample_dir, points):
 
 def test_agreement_lists_the_outliers_of_either_detector(spark, sample_dir, scored):
     both = scored.merge(run_sql(LOCAL_OUTLIER_FACTORS, sample_dir).to_pandas(), on=KEYS, suffixes=("", "_lof"))
-    rows = [(row.chain, row.user_address, row.score, row.lof, row.label < 0, row.label_lof < 0) for row in both.itertuples()]
+    rows = [
+        (row.chain, row.user_address, row.score, row.lof, row.label < 0, row.label_lof < 0) for row in both.itertuples()
+    ]
     assert_same_rows(detection.detector_agreement(spark, sample_dir), [row for row in rows if any(row[-2:])])
 
 
@@ -200,8 +202,13 @@ def test_saved_model_judges_a_later_period(spark, tmp_path):
 def test_refresh_logs_changes_and_replaces_the_lists(spark, tmp_path):
     rows = [transaction(f"t{n}", f"a{n}", "hub", "5") for n in range(30)]
     old = [("a1", "ethereum"), ("a1", "ethereum"), ("", "ethereum"), (None, "ethereum"), ("idle", "fantom")]
-    data_dir, output_dir = write_tables(tmp_path / "data", block_transactions=rows, watchlist=old), str(tmp_path / "out")
-    changes = [("ethereum", "a1", True, "removed"), ("ethereum", "hub", False, "added"), ("fantom", "idle", True, "kept")]
+    data_dir = write_tables(tmp_path / "data", block_transactions=rows, watchlist=old)
+    output_dir = str(tmp_path / "out")
+    changes = [
+        ("ethereum", "a1", True, "removed"),
+        ("ethereum", "hub", False, "added"),
+        ("fantom", "idle", True, "kept"),
+    ]
     for _ in range(2):
         assert_same_rows(watchlists.refresh_watchlist(spark, data_dir, output_dir), changes)
         assert_same_rows(load_watchlists(spark, f"{output_dir}/lists"), [("ethereum", "hub"), ("fantom", "idle")])

@@ -32,7 +32,8 @@ def active_addresses(sides) -> dict:
     """The exact daily and weekly counts from rows of chain, day and address."""
     days = {key: set(rows.user_address.dropna()) for key, rows in sides.groupby(["chain", "day"])}
     weeks = {
-        (chain, day): set().union(*(days.get((chain, day - timedelta(age)), ()) for age in range(7))) for chain, day in days
+        (chain, day): set().union(*(days.get((chain, day - timedelta(age)), ()) for age in range(7)))
+        for chain, day in days
     }
     return {key: (len(days[key]), len(weeks[key])) for key in days}
 
@@ -56,9 +57,12 @@ def test_a_huge_degree_is_close_and_ignores_repeats_and_order(busy):
 
 def test_few_active_addresses_are_counted_exactly(spark, awkward_dir):
     sides = f"""
-        SELECT chain, {moment("block_timestamp")}::DATE AS day, user_address FROM ({both_sides("block_transactions")})"""
+        SELECT chain, {moment("block_timestamp")}::DATE AS day, user_address
+        FROM ({both_sides("block_transactions")})"""
     expected = active_addresses(run_sql(sides, awkward_dir).to_pandas())
-    assert_same_rows(estimates.approx_active_addresses(spark, awkward_dir), [(*key, *expected[key]) for key in expected])
+    assert_same_rows(
+        estimates.approx_active_addresses(spark, awkward_dir), [(*key, *expected[key]) for key in expected]
+    )
 
 
 def test_many_active_addresses_are_close_and_ignore_repeats(busy):
@@ -69,7 +73,9 @@ def test_many_active_addresses_are_close_and_ignore_repeats(busy):
         for rows in (busy, busy.union(busy).repartition(5))
     )
     assert_same_rows(once, twice)
-    assert {row[:2]: row[2:] for row in once} == {key: pytest.approx(counts, rel=0.05) for key, counts in expected.items()}
+    assert {row[:2]: row[2:] for row in once} == {
+        key: pytest.approx(counts, rel=0.05) for key, counts in expected.items()
+    }
 
 
 def test_busiest_addresses_respect_their_bounds(busy):
@@ -88,6 +94,9 @@ def test_feature_quantiles_are_close_in_rank(spark, sample_dir):
     assert len(found) == len({row[:3] for row in found}) == len(chains) * len(FEATURES) * 6
     for row in found:
         values = np.sort(chains[row.chain][row.feature])
-        ranks = [math.floor((row.per_mille - 1) * len(values) / 1000), math.ceil((row.per_mille + 1) * len(values) / 1000)]
+        ranks = [
+            math.floor((row.per_mille - 1) * len(values) / 1000),
+            math.ceil((row.per_mille + 1) * len(values) / 1000),
+        ]
         low, high = values[np.clip(ranks, 1, len(values)) - 1]
         assert row.addresses == len(values) and low * (1 - 1e-9) <= row.estimate <= high * (1 + 1e-9)

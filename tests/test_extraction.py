@@ -49,7 +49,10 @@ def test_nested_exports_parse_back_to_their_source(spark, request, tables, job,
 
 
 def test_exports_append_except_for_transfers_which_are_replaced(spark, tiny_dir, tmp_path):
-    for job, table, factor in [(extraction.extract_tokens, "tokens", 2), (extraction.extract_token_transfers, "token_transfers", 1)]:
+    for job, table, factor in [
+        (extraction.extract_tokens, "tokens", 2),
+        (extraction.extract_token_transfers, "token_transfers", 1),
+    ]:
         job(spark, tiny_dir, str(tmp_path))
         assert job(spark, tiny_dir, str(tmp_path)).count() == factor * read_table(spark, tiny_dir, table).count()
 
@@ -71,7 +74,9 @@ def test_a_restart_writes_only_the_missing_exports(spark, tiny_dir, tmp_path, mo
         patch.setattr(extraction, "sink_csv_append", stop_after_writing_events)
         extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 6
-    assert_matches_sql(extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path)), extraction_sql.EXPORT_SIZES, tiny_dir)
+    assert_matches_sql(
+        extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path)), extraction_sql.EXPORT_SIZES, tiny_dir
+    )
 
 
 def test_absent_fields_are_projected_as_typed_nulls(spark):
@@ -97,7 +102,9 @@ def test_good_lines_are_stored_and_broken_ones_quarantined(spark, awkward_dir, t
     parsed = ingestion.ingest_transaction_lines(spark, awkward_dir, str(tmp_path))
     good = parsed.where("status = 'ok'").drop("line_id", "status")
     assert_same_rows(stored(spark, tmp_path / "transactions").select(good.columns), good)
-    broken = read_table(spark, awkward_dir, "transaction_lines").join(parsed.where("status = 'malformed'"), "line_id", "semi")
+    broken = read_table(spark, awkward_dir, "transaction_lines").join(
+        parsed.where("status = 'malformed'"), "line_id", "semi"
+    )
     assert broken.count() > 10
     assert_same_rows(stored(spark, tmp_path / "malformed_lines"), broken)
 
@@ -113,7 +120,10 @@ def test_documents_are_stored_typed_and_other_bodies_quarantined(spark, awkward_
 @pytest.mark.parametrize(
     "source_format, text",
     [
-        ("json", '{"keyABI": "erc20", "_id": "a", "extra": 1, "priceChangeLogs": {"7": 2}}\n{"_id": "b", "price": "?"}'),
+        (
+            "json",
+            '{"keyABI": "erc20", "_id": "a", "extra": 1, "priceChangeLogs": {"7": 2}}\n{"_id": "b", "price": "?"}',
+        ),
         ("csv", 'keyABI,_id,extra,priceChangeLogs,price\r\nerc20,a,1,"{""7"": 2}",\r\n,b,,,?\r\n'),
     ],
 )

@@ -29,7 +29,9 @@ GENERATED_TRANSACTIONS = st.lists(
 
 
 def features_of(spark, rows) -> dict:
-    return {row.user_address: row for row in address_features(frame(spark, rows, "block_transactions"), by=()).collect()}
+    return {
+        row.user_address: row for row in address_features(frame(spark, rows, "block_transactions"), by=()).collect()
+    }
 
 
 def test_features_by_hand(spark):
@@ -67,7 +69,8 @@ def test_a_small_spread_of_huge_amounts_is_kept(spark):
 
 
 def test_overflowing_features_are_zero(spark):
-    sender = features_of(spark, [transaction("t", "a", "b", "1.7e308", 0), transaction("u", "a", "b", "1e308", 90)])["a"]
+    rows = [transaction("t", "a", "b", "1.7e308", 0), transaction("u", "a", "b", "1e308", 90)]
+    sender = features_of(spark, rows)["a"]
     assert (sender.user_out_degree, sender.user_mean_out, sender.user_stddev_out, sender.out_velocity) == (2, 0, 0, 0)
 
 

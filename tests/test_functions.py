@@ -34,7 +34,9 @@ def either_mode(spark, request):
 
 def test_only_finite_decimal_text_is_a_number(spark, either_mode):
     good = {"0": 0.0, " -1.5e+3 ": -1500.0, "+.5": 0.5, "7.": 7.0, str(2**256 - 1): float(2**256)}
-    bad = [None, "", " ", ".", "e5", "0x10", "0x1p3", "1,000", "1d", "1f", "NaN", "Infinity", "1e999", "\t1", "1\n", "١"]
+    bad = [
+        None, "", " ", ".", "e5", "0x10", "0x1p3", "1,000", "1d", "1f", "NaN", "Infinity", "1e999", "\t1", "1\n", "١"
+    ]
     check(spark, numbers.finite_number, good | dict.fromkeys(bad))
 
 
@@ -56,7 +58,9 @@ def test_folding_touches_only_spaces_and_ascii_letters(spark):
     check(spark, fold_address, {" 0XAb ": "0xab", "ÉA": "Éa", "\tA": "\ta", "  ": None, None: None})
 
 
-@given(st.lists(st.tuples(*[st.text('a,"\\ \né')] * 3), min_size=1), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    st.lists(st.tuples(*[st.text('a,"\\ \né')] * 3), min_size=1), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+)
 def test_lines_split_as_they_were_written(spark, records, quoting):
     def written(fields) -> str:
         line = io.StringIO()
@@ -72,12 +76,16 @@ def test_lines_split_as_they_were_written(spark, records, quoting):
 
 def test_line_status(spark):
     malformed = dict.fromkeys(["1", "1,2,3", '"1,2', 'a"b,2', '"a"b,2', ' "a",2', "\t"], "malformed")
-    others = {None: "blank", "  ": "blank", "x,y": "header", '"x",y': "ok", ",": "ok", '"' + 'a""' * 50_000 + '",': "ok"}
+    others = {
+        None: "blank", "  ": "blank", "x,y": "header", '"x",y': "ok", ",": "ok", '"' + 'a""' * 50_000 + '",': "ok"
+    }
     check(spark, lambda line: csv_lines.line_status(line, "xy"), malformed | others)
 
 
 def test_only_one_whole_json_object_has_members(spark, either_mode):
-    others = [None, "", "null", "[]", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "{'a':1}", '{"a":NaN}']
+    others = [
+        None, "", "null", "[]", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "{'a':1}", '{"a":NaN}'
+    ]
     objects = {"{}": [], ' {"a": null, "b": {"c": 1}}\n': ["a", "b"]}
     check(spark, lambda text: F.map_keys(json_values.object_members(text)), objects | dict.fromkeys(others))
 
@@ -101,7 +109,9 @@ def test_mistyped_json_values_become_null(spark, either_mode, kind, cases):
 @given(st.lists(st.tuples(st.sampled_from([1, -1]), st.integers(0, 10**78 - 1) | st.just(10**78 - 1)), min_size=1))
 def test_wide_sums_are_exact(spark, terms):
     rows = frame(spark, [(sign, str(size)) for sign, size in terms], "sign int, digits string")
-    total = join_limbs([F.sum(F.when(F.col("sign") > 0, limb).otherwise(-limb)) for limb in split_limbs(F.col("digits"))])
+    total = join_limbs(
+        [F.sum(F.when(F.col("sign") > 0, limb).otherwise(-limb)) for limb in split_limbs(F.col("digits"))]
+    )
     assert rows.agg(total).first()[0] == str(sum(sign * size for sign, size in terms))
 
 

@@ -22,7 +22,11 @@ def tangle_dir(tmp_path_factory):
     """Relays of many lengths, mostly forward in time, that branch, merge and loop between a few junctions."""
     draw, rows = random.Random(3), []
     for relay in range(70):
-        stops = [f"j{draw.randrange(40)}", *(f"r{relay}.{n}" for n in range(draw.randrange(25))), f"j{draw.randrange(45)}"]
+        stops = [
+            f"j{draw.randrange(40)}",
+            *(f"r{relay}.{n}" for n in range(draw.randrange(25))),
+            f"j{draw.randrange(45)}",
+        ]
         offset = relay * 60
         for sender, receiver in zip(stops, stops[1:]):
             offset += draw.choice([0, 1, 5] * 25 + [-3])

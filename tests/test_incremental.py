@@ -42,7 +42,9 @@ def test_merged_features_equal_those_of_the_whole_table(spark, awkward_dir, tmp_
 
 def test_a_late_row_shortens_the_longest_gap_even_after_a_stopped_run(spark, tmp_path, monkeypatch):
     def delivery(*offsets):
-        return frame(spark, [transaction(f"t{offset}", "a", "b", "600", offset) for offset in offsets], "block_transactions")
+        return frame(
+            spark, [transaction(f"t{offset}", "a", "b", "600", offset) for offset in offsets], "block_transactions"
+        )
 
     def stop(*_):
         raise InterruptedError
@@ -108,7 +110,11 @@ def test_feature_files_are_rebuilt_from_raw_csv_files(spark, tmp_path):
     lines = [header, "t,1,100,a,,,,b,10,1", '"t,1', "", header, ",1,104,a,,,,,30,1"]
     (folder / "export.csv").write_bytes("\r\n".join(lines).encode())
     rows = [transaction("t", "a", "b", "10", 100, "polygon"), transaction(None, "a", None, "30", 104, "polygon")]
-    expected = features.address_features(read_table(spark, write_tables(tmp_path, block_transactions=rows), "block_transactions"))
+    expected = features.address_features(
+        read_table(spark, write_tables(tmp_path, block_transactions=rows), "block_transactions")
+    )
     for _ in range(2):
-        assert_same_rows(feature_jobs.address_features_from_csv(spark, str(folder.parent), str(tmp_path / "out")), expected)
+        assert_same_rows(
+            feature_jobs.address_features_from_csv(spark, str(folder.parent), str(tmp_path / "out")), expected
+        )
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["features_polygon.csv", "malformed_lines"]

@@ -41,7 +41,9 @@ def test_standardize_uses_the_population_deviation_per_group(spark):
 
 
 def test_expected_path_lengths():
-    np.testing.assert_allclose(expected_path(np.array([1, 2, 3, 10, 256])), [0, 1, 1.207392, 3.748880, 10.244771], atol=1e-6)
+    np.testing.assert_allclose(
+        expected_path(np.array([1, 2, 3, 10, 256])), [0, 1, 1.207392, 3.748880, 10.244771], atol=1e-6
+    )
 
 
 def test_equal_rows_and_lone_rows_are_never_outliers(spark):
@@ -144,5 +146,7 @@ def test_clusters_recover_from_a_poor_coreset(spark, monkeypatch):
     assert_same_rows(found.groupBy("chain").agg(F.count_distinct("cluster_id")), [("a", 4), ("few", 2), ("rare", 4)])
     z, cluster = brute_force.z_scores(points), column(found.where("chain = 'a'"), "cluster_id")
     distances = np.linalg.norm(z[:, None] - [z[cluster == number].mean(axis=0) for number in range(4)], axis=2)
-    np.testing.assert_allclose(column(found.where("chain = 'a'"), "distance"), distances[np.arange(len(z)), cluster], atol=1e-9)
+    np.testing.assert_allclose(
+        column(found.where("chain = 'a'"), "distance"), distances[np.arange(len(z)), cluster], atol=1e-9
+    )
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.99

@@ -54,7 +54,9 @@ def expected_verdicts(spark, sample_dir, tmp_path_factory):
     extract = """
         SELECT * REPLACE (nullif(from_address, '') AS from_address, nullif(to_address, '') AS to_address)
         FROM block_transactions WHERE block_timestamp >= 1696896000"""
-    extract_dir = write_tables(tmp_path_factory.mktemp("extract"), block_transactions=run_sql(extract, sample_dir).to_pylist())
+    extract_dir = write_tables(
+        tmp_path_factory.mktemp("extract"), block_transactions=run_sql(extract, sample_dir).to_pylist()
+    )
     scores = detection.isolation_forest_scores(spark, extract_dir).toPandas().set_index(["chain", "user_address"]).score
     limits = {chain: float(np.quantile(values, 0.99)) for chain, values in scores.groupby("chain")}
     valid = run_sql(f"SELECT request_id, chain, with_user FROM {judged_requests()} WHERE error IS NULL", sample_dir)
@@ -80,5 +82,6 @@ def test_the_whole_run_resumes_after_a_stop_in_any_stage(spark, sample_dir, tmp_
     assert_same_rows(end_to_end.extract_detect_and_screen(spark, sample_dir, str(tmp_path)), expected_verdicts)
 
     warned = [row.request_id for row in spark.read.parquet(str(tmp_path / "screening" / "outbox")).collect()]
-    named = run_sql("SELECT request_id FROM screening_requests WHERE user_address IS NOT NULL", sample_dir)[0].to_pylist()
-    assert warned and sorted(warned) == sorted({verdict[0] for verdict in expected_verdicts if verdict[-1]} & set(named))
+    named = run_sql("SELECT request_id FROM screening_requests WHERE user_address IS NOT NULL", sample_dir)
+    risky = {request_id for request_id, *_, is_risky in expected_verdicts if is_risky}
+    assert warned and sorted(warned) == sorted(risky & set(named["request_id"].to_pylist()))

@@ -69,7 +69,10 @@ def test_each_chain_has_one_list_file_even_when_it_empties(spark, tmp_path):
     replace_watchlists(frame(spark, [("a", "ethereum"), ("b", "fantom")], "watchlist"), str(tmp_path))
     replace_watchlists(frame(spark, [("c", "ethereum"), ("d", "ethereum")], "watchlist").repartition(2), str(tmp_path))
     lists = {file.name: sorted(csv.reader(file.read_text().splitlines())) for file in tmp_path.iterdir()}
-    assert lists == {"watchlist_ethereum.csv": [["c"], ["d"], ["user_address"]], "watchlist_fantom.csv": [["user_address"]]}
+    assert lists == {
+        "watchlist_ethereum.csv": [["c"], ["d"], ["user_address"]],
+        "watchlist_fantom.csv": [["user_address"]],
+    }
     assert_same_rows(load_watchlists(spark, str(tmp_path)), [("ethereum", "c"), ("ethereum", "d")])
 
 

@@ -81,7 +81,9 @@ def test_the_outbox_survives_a_crash_and_later_copies(spark, site):
     arguments, announced = (spark, site.requests, site.lists, site.output), []
     hit, anonymous = request(1, "send", "bsc", "bad"), request(2, "send", "bsc", "bad", user=None)
     site.set_list("bad")
-    site.land("screening_requests", [hit, hit, anonymous, request(3, "send", "bsc", "good"), request(4, None, "bsc", "bad")])
+    site.land(
+        "screening_requests", [hit, hit, anonymous, request(3, "send", "bsc", "good"), request(4, None, "bsc", "bad")]
+    )
     with pytest.raises(StreamingQueryException):
         screening.stream_alert_outbox(*arguments, notify=crash).result()
     site.land("screening_requests", [hit, request(5, "recive", "bsc", "bad", offset=-(10**8))])
@@ -93,7 +95,9 @@ def test_the_outbox_survives_a_crash_and_later_copies(spark, site):
 def test_streamed_alerts_equal_the_batch_alerts(spark, site, awkward_dir):
     replace_watchlists(read_table(spark, awkward_dir, "watchlist"), site.lists)
     alerts = site.feed(screening.stream_screen_transactions, thirds(awkward_tables()["block_transactions"]), site.lists)
-    assert_matches_sql(alerts, f"SELECT * EXCLUDE (short_message) FROM ({screening_sql.TRANSACTION_ALERTS})", awkward_dir)
+    assert_matches_sql(
+        alerts, f"SELECT * EXCLUDE (short_message) FROM ({screening_sql.TRANSACTION_ALERTS})", awkward_dir
+    )
 
 
 def test_late_rows_correct_their_hour(site, large_scale):
@@ -110,7 +114,10 @@ def test_late_rows_correct_their_hour(site, large_scale):
 
 def test_warnings_meet_payments_whichever_comes_first(spark, site):
     payments = [transaction(f"t{delay}", "user", "bad", offset=3000 + delay) for delay in (-1, 0, 3600, 3601)]
-    others = [transaction("x", "other", "bad", offset=3000), transaction("y", "user", "bad", offset=3000, chain="polygon")]
+    others = [
+        transaction("x", "other", "bad", offset=3000),
+        transaction("y", "user", "bad", offset=3000, chain="polygon"),
+    ]
     warning, incoming = request(1, "send", "bsc", "bad", offset=3000), request(2, "recive", "bsc", "bad", offset=3000)
     site.set_list("bad")
     for requests, transactions in [
@@ -120,9 +127,13 @@ def test_warnings_meet_payments_whichever_comes_first(spark, site):
     ]:
         site.land("screening_requests", requests)
         site.land("block_transactions", transactions)
-        matches = screening.stream_ignored_warnings(spark, site.requests, site.transactions, site.lists, site.output).result()
+        matches = screening.stream_ignored_warnings(
+            spark, site.requests, site.transactions, site.lists, site.output
+        ).result()
         site.forget_last_commit()
-    assert_same_rows(matches.select("request_id", "_id", "delay_seconds"), [(1, "t0", 0), (1, "t3600", 3600), (3, "t3601", 0)])
+    assert_same_rows(
+        matches.select("request_id", "_id", "delay_seconds"), [(1, "t0", 0), (1, "t3600", 3600), (3, "t3601", 0)]
+    )
 
 
 def test_streamed_features_equal_the_batch_features(site, awkward_dir):
@@ -151,14 +162,18 @@ def test_late_sends_complete_prolong_and_join_bursts(site):
     ]
     bursts = site.feed(behaviour.stream_sender_bursts, deliveries)
     expected = [("joined", 0, 608, 11, 2), ("completed", 0, 1200, 5, 1), ("moved", -290, 18, 6, 1)]
-    relative = bursts.selectExpr("from_address", f"started_at - {START}", f"ended_at - {START}", "tx_count", "receivers")
+    relative = bursts.selectExpr(
+        "from_address", f"started_at - {START}", f"ended_at - {START}", "tx_count", "receivers"
+    )
     assert_same_rows(relative, expected)
 
 
 def test_streamed_bursts_equal_the_batch_bursts(spark, site, awkward_dir):
     expected = find_bursts(timed_sends(read_table(spark, awkward_dir, "block_transactions"))).collect()
     assert expected
-    assert_same_rows(site.feed(behaviour.stream_sender_bursts, thirds(awkward_tables()["block_transactions"])), expected)
+    assert_same_rows(
+        site.feed(behaviour.stream_sender_bursts, thirds(awkward_tables()["block_transactions"])), expected
+    )
 
 
 def test_csv_files_are_ingested_without_repeats(spark, site, tmp_path):
@@ -170,7 +185,9 @@ def test_csv_files_are_ingested_without_repeats(spark, site, tmp_path):
     ]
     (tmp_path / "raw").mkdir()
     for number, (chain, lines) in enumerate(files):
-        job = ingestion.stream_ingest_transaction_files(spark, str(tmp_path / "raw"), site.output, Pace(interval="0 seconds"))
+        job = ingestion.stream_ingest_transaction_files(
+            spark, str(tmp_path / "raw"), site.output, Pace(interval="0 seconds")
+        )
         try:
             (tmp_path / "unfinished").write_text("\n".join(lines))
             (tmp_path / "raw" / f"chain={chain}").mkdir(exist_ok=True)
