@@ -7,7 +7,7 @@ from chainsieve.functions.times import floor_to
 from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.schemas import LONG, STRING, record
-from chainsieve.sources.scratch import store
+from chainsieve.sources.scratch import Measured, store
 
 # The longest pause within a burst, in seconds, and its least number of transactions.
 MAX_PAUSE = 300
@@ -52,28 +52,33 @@ def find_bursts(sends: DataFrame) -> DataFrame:
     )
 
 
-def revise_bursts(new_sends: DataFrame, earlier_sends: DataFrame, earlier_bursts: DataFrame) -> DataFrame:
-    """The bursts near new sends, worked out afresh, and with ``is_superseded`` those that no longer exist.
+def affected_spans(new_sends: DataFrame) -> Measured:
+    """Per sender, the time from ``since`` to ``until`` that a burst must overlap to be changed by the new sends."""
+    since, until = F.min("block_timestamp") - MAX_PAUSE, F.max("block_timestamp") + MAX_PAUSE
+    return store(new_sends.groupBy(SENDER).agg(since.alias("since"), until.alias("until")))
 
-    Only the affected stretch of each sender's history is used: the span of its new sends, the known bursts that
-    touch it, and as much beyond as a run too short to be a burst can reach.
+
+def revise_bursts(spans: Measured, all_sends: DataFrame, earlier_bursts: DataFrame) -> DataFrame:
+    """The bursts in the affected spans, worked out afresh, and with ``is_superseded`` those that no longer exist.
+
+    Only one stretch of each sender's history is used: its span, the earlier bursts that overlap the span, and as
+    much beyond the span as a run too short to be a burst can reach.
     """
-    spans = store(
-        new_sends.groupBy(SENDER).agg(
-            (F.min("block_timestamp") - MAX_PAUSE).alias("since"), (F.max("block_timestamp") + MAX_PAUSE).alias("until")
-        )
-    )
 
-    def near_new_sends(bursts: DataFrame) -> DataFrame:
+    def affected(bursts: DataFrame) -> DataFrame:
         return lookup(bursts, spans, SENDER).where("ended_at >= since AND started_at <= until").select(BURSTS.names)
 
-    outdated = near_new_sends(earlier_bursts)
+    outdated = affected(earlier_bursts)
     short_run = (MIN_TRANSACTIONS - 2) * MAX_PAUSE
     stretches = spans.df.selectExpr(*SENDER, f"since - {short_run} AS since", f"until + {short_run} AS until").union(
         outdated.select(*SENDER, "started_at", "ended_at")
     )
     scope = store(stretches.groupBy(SENDER).agg(F.min("since").alias("since"), F.max("until").alias("until")))
-    history = lookup(earlier_sends, scope, SENDER).where("block_timestamp BETWEEN since AND until")
-    fresh = near_new_sends(find_bursts(store(history.select(SENDS.names).union(new_sends).distinct()).df))
+
+    # The filter lets Parquet skip older sends.
+    recent = all_sends.where(F.col("block_timestamp") >= scope.df.agg(F.min("since")).first()[0])
+    history = lookup(recent, scope, SENDER).where("block_timestamp BETWEEN since AND until")
+    fresh = affected(find_bursts(store(history.select(SENDS.names).distinct()).df))
+
     both = fresh.withColumn("is_superseded", F.lit(False)).union(outdated.withColumn("is_superseded", F.lit(True)))
     return first_per_key(both, [*SENDER, "started_at"], "is_superseded")

@@ -27,7 +27,7 @@ class Detector:
         """Add ``threshold`` and ``label`` to scored rows."""
         return label_outliers(scores, self.thresholds, self.by, "score")
 
-    def judge(self, vectors: Measured) -> DataFrame:
+    def judge(self, vectors: DataFrame | Measured) -> DataFrame:
         """Add ``score``, ``threshold`` and ``label`` to unscaled feature vectors; null for unknown groups."""
         return self.label(score_vectors(vectors, self.forests, self.by))
 

@@ -4,11 +4,11 @@ One address may take part in a third of all transactions, so its rows are never
 
 1. `minute_summaries` reduces them to one fixed-size row per address, direction and minute, mostly before
    the shuffle. A bit mask records which seconds of the minute were active.
-2. `direction_totals` walks through an address's minutes in order. Their number is bounded by the calendar,
+2. `join_spans` walks through an address's minutes in order. Their number is bounded by the calendar,
    whatever the traffic.
 3. `unique_degrees` counts the distinct sender-receiver pairs, which are spread by both parties.
 
-Summaries and pairs of separate deliveries can be combined, which is what incremental updates rely on.
+Summaries, spans and pairs of separate deliveries can be combined, which is what incremental updates rely on.
 """
 
 from collections.abc import Sequence
@@ -21,11 +21,11 @@ from chainsieve.functions.numbers import safe_ratio
 from chainsieve.operators.transactions import PARTIES, amount, legs
 from chainsieve.schemas import ADDRESS_FEATURES, DOUBLE, FEATURES, LONG, STRING, record
 
-MINUTE_SUMMARY = record(
+# About some transactions of one address in one direction: how many have an id and how many an amount, the sum of
+# the amounts and of those without a receiver, and the amounts' mean and squared deviations from it.
+_TALLY = record(
     user_address=STRING,
     direction=STRING,
-    minute=LONG,
-    active_seconds=LONG,
     degree=LONG,
     amounts=LONG,
     total=DOUBLE,
@@ -33,8 +33,12 @@ MINUTE_SUMMARY = record(
     mean=DOUBLE,
     squared_deviations=DOUBLE,
 )
+MINUTE_SUMMARY = record(_TALLY, minute=LONG, active_seconds=LONG)
+SPAN = record(_TALLY, timestamps=LONG, first_seen=LONG, last_seen=LONG, longest_gap=LONG)
 
-# For each feature that exists in both directions, the total that it shows.
+UNIQUE_DEGREES = ["user_unique_in_degree", "user_unique_out_degree"]
+
+# For each other feature that exists in both directions, the total that it shows.
 DIRECTED_FEATURES = {
     "user_{}_degree": "tx_count",
     "user_mean_{}": "mean_amount",
@@ -75,58 +79,77 @@ def minute_summaries(transactions: DataFrame, by: Sequence[str] = ("chain",)) ->
     )
 
 
-def overlay_minutes(summaries: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+def overlay_minutes(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Where several deliveries summarise the same minute, give all its active seconds to one of those rows."""
-    same_minute = Window.partitionBy("user_address", *by, "direction", "minute").orderBy("minute")
+    same_minute = Window.partitionBy(*keys, "minute").orderBy("minute")
     is_first = F.row_number().over(same_minute) == 1
-    seconds = F.when(is_first, F.bit_or("active_seconds").over(same_minute))
-    return summaries.repartition("user_address", *by).withColumn("active_seconds", seconds)
+    return summaries.withColumn("active_seconds", F.when(is_first, F.bit_or("active_seconds").over(same_minute)))
+
+
+def minute_spans(summaries: DataFrame) -> DataFrame:
+    """Minute summaries as rows of `SPAN`, with the timing read off their bit masks."""
+    idle_runs = "split(trim(TRAILING '0' FROM bin(active_seconds)), '1')"
+    timing = _named(
+        timestamps="bit_count(active_seconds)",
+        first_seen="minute + bit_count((active_seconds & -active_seconds) - 1)",
+        last_seen="minute + length(bin(active_seconds)) - 1",
+        longest_gap=f"""CASE WHEN bit_count(active_seconds) > 1 THEN length(array_max({idle_runs})) + 1
+                             WHEN minute IS NOT NULL AND degree > 1 THEN 0 END""",
+    )
+    return summaries.select("*", *timing).drop("minute", "active_seconds")
+
+
+def join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One `SPAN` for each value of ``keys``, from spans that do not overlap in time."""
+    in_order = Window.partitionBy(*keys).orderBy("first_seen")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = spans.withColumns(
+        {"previous": F.max("last_seen").over(earlier), "origin": F.first("mean", ignorenulls=True).over(so_far)}
+    )
+    # Means are measured from the first one, as squaring huge amounts would lose their differences.
+    shift = "sum(amounts * (mean - origin))"
+    between_spans = f"sum(amounts * (mean - origin) * (mean - origin)) - try_divide({shift} * {shift}, sum(amounts))"
+    return walked.groupBy(*keys).agg(
+        *_named(
+            degree="sum(degree)",
+            amounts="sum(amounts)",
+            total="sum(total)",
+            unreceived="sum(unreceived)",
+            mean=f"max(origin) + try_divide({shift}, sum(amounts))",
+            squared_deviations=f"sum(squared_deviations) + abs({between_spans})",
+            timestamps="coalesce(sum(timestamps), 0)",
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+            longest_gap="max(greatest(longest_gap, try_subtract(first_seen, previous)))",
+        )
+    )
 
 
-def direction_totals(summaries: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
     """Counts, amounts and timing per address and direction, with null where they are undefined.
 
     ``rate`` is transactions per distinct timestamp, ``velocity`` the total amount over the longest gap, and
     ``acceleration`` the velocity over that gap again.
     """
     keys = ["user_address", *by, "direction"]
-    spans = summaries.select(
-        "*",
+    velocity = safe_ratio("total", "longest_gap")
+    return join_spans(spans, keys).select(
+        *keys,
         *_named(
-            first_seen="minute + bit_count((active_seconds & -active_seconds) - 1)",
-            last_seen="minute + length(bin(active_seconds)) - 1",
-            # The longest run of idle seconds between two active ones, plus one.
-            inner_gap="""CASE WHEN bit_count(active_seconds) > 1
-                THEN length(array_max(split(trim(TRAILING '0' FROM bin(active_seconds)), '1'))) + 1 END""",
+            tx_count="degree",
+            distinct_timestamps="timestamps",
+            total_amount="total",
+            unreceived_amount="unreceived",
+            mean_amount="try_divide(total, amounts)",
+            stddev_amount="sqrt(try_divide(squared_deviations, amounts - 1))",
+            max_gap_seconds="longest_gap",
         ),
-    )
-    in_order = Window.partitionBy(keys).orderBy("minute")
-    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    # Means are measured from the address's first one, as squaring huge amounts would lose their differences.
-    walked = spans.withColumns(
-        {
-            "gap": F.greatest("inner_gap", F.try_subtract("first_seen", F.max("last_seen").over(earlier))),
-            "shift": F.col("mean") - F.first("mean", ignorenulls=True).over(so_far),
-        }
-    )
-    between_minutes = "sum(amounts * shift * shift) - try_divide(pow(sum(amounts * shift), 2), sum(amounts))"
-    totals = walked.groupBy(keys).agg(
-        *_named(
-            tx_count="sum(degree)",
-            distinct_timestamps="coalesce(sum(bit_count(active_seconds)), 0)",
-            total_amount="sum(total)",
-            unreceived_amount="sum(unreceived)",
-            mean_amount="try_divide(sum(total), sum(amounts))",
-            stddev_amount=f"sqrt(try_divide(sum(squared_deviations) + abs({between_minutes}), sum(amounts) - 1))",
-            first_seen="min(first_seen)",
-            last_seen="max(last_seen)",
-            max_gap_seconds="coalesce(max(gap), if(sum(if(minute IS NULL, 0, degree)) > 1, 0, NULL))",
-        )
-    )
-    return (
-        totals.withColumn("rate", safe_ratio("tx_count", "distinct_timestamps"))
-        .withColumn("velocity", safe_ratio("total_amount", "max_gap_seconds"))
-        .withColumn("acceleration", safe_ratio("velocity", "max_gap_seconds"))
+        "first_seen",
+        "last_seen",
+        safe_ratio("degree", "timestamps").alias("rate"),
+        velocity.alias("velocity"),
+        safe_ratio(velocity, "longest_gap").alias("acceleration"),
     )
 
 
@@ -136,13 +159,12 @@ def distinct_pairs(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> D
     return transactions.where(both_known).select(*by, *PARTIES).distinct()
 
 
-def unique_degrees(pair_legs: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """The exact number of counterparties of each address in each direction, from the legs of distinct pairs."""
-    return pair_legs.groupBy("user_address", *by).agg(
-        *_named(
-            user_unique_in_degree="count_if(direction = 'in')", user_unique_out_degree="count_if(direction = 'out')"
-        )
+def unique_degrees(pairs: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """The exact number of counterparties of each address in each direction, from distinct pairs."""
+    counts = _named(
+        user_unique_in_degree="count_if(direction = 'in')", user_unique_out_degree="count_if(direction = 'out')"
     )
+    return legs(pairs, *by).groupBy("user_address", *by).agg(*counts)
 
 
 def fill_features(features: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
@@ -177,9 +199,9 @@ def address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) ->
     Every row counts, also failed and repeated ones, and addresses are compared as exact text. ``balance`` is
     the amount sent to no receiver, not a net flow.
     """
-    summaries = minute_summaries(transactions, by).repartition("user_address", *by)
-    degrees = unique_degrees(legs(distinct_pairs(transactions, by), *by), by)
-    return assemble_features(direction_totals(summaries, by), degrees, by)
+    # One partitioning by address serves the walk in each direction, the pivot and the final join.
+    spans = minute_spans(minute_summaries(transactions, by).repartition("user_address", *by))
+    return assemble_features(direction_totals(spans, by), unique_degrees(distinct_pairs(transactions, by), by), by)
 
 
 def known_address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:

@@ -21,7 +21,7 @@ from chainsieve.operators.joins import lookup
 from chainsieve.operators.models import Columns, Model, columns_of, map_with_model, matrix, refit_models
 from chainsieve.operators.scaling import SCALING, feature_name, fit_scaling
 from chainsieve.schemas import DOUBLE, DOUBLES, FEATURES, INTS, LONG, record
-from chainsieve.sources.scratch import Measured, store
+from chainsieve.sources.scratch import Measured, rows_of, store
 
 NODE_ARRAYS = record(tree=INTS, node=INTS, feature=INTS, cut=DOUBLES, sample_rows=INTS)
 FOREST = record(SCALING, NODE_ARRAYS)
@@ -162,12 +162,12 @@ def fit_forests(vectors: DataFrame, by: str = "chain", settings: ForestSettings
     return store(refit_models(pools, scaling.df, by, partial(_grow, settings), FOREST))
 
 
-def score_vectors(vectors: Measured, forests: Measured, by: str = "chain") -> DataFrame:
+def score_vectors(vectors: DataFrame | Measured, forests: Measured, by: str = "chain") -> DataFrame:
     """Add the anomaly ``score`` of each unscaled ``vector``, and the ``addresses`` that its forest was fitted on.
 
     Scores lie between 0 and 1, and above 0.5 for rows that are easy to isolate. Without a forest both are null.
     """
-    return map_with_model(vectors, forests, by, _score, record(vectors.df.schema, addresses=LONG, score=DOUBLE))
+    return map_with_model(vectors, forests, by, _score, record(rows_of(vectors).schema, addresses=LONG, score=DOUBLE))
 
 
 def attribute_scores(scored: DataFrame, forests: Measured, by: str = "chain") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from chainsieve.session import task_rows
-from chainsieve.sources.scratch import Measured, store
+from chainsieve.sources.scratch import Measured, rows_of, store
 
 SALT = "salt"
 SLICES = "slices"
@@ -28,7 +28,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame | Measured, keys: Sequence[str]):
-        df = rows.df if isinstance(rows, Measured) else rows
+        df = rows_of(rows)
         limit = task_rows(df.sparkSession)
         self._busiest = None
         if isinstance(rows, Measured) and rows.rows <= limit:

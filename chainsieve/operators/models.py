@@ -9,17 +9,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainsieve.operators.joins import SALT, HotKeys
 from chainsieve.schemas import record
-from chainsieve.sources.scratch import Measured
+from chainsieve.sources.scratch import Measured, rows_of
 
 Model = Mapping[str, Any]
 Columns = Mapping[str, Any]
 
+# Once the models are this many times larger than their rows, shuffling both beats broadcasting the models.
+MODELS_OVER_ROWS = 4
+
 
 def flat(table: pa.Table, column: str) -> np.ndarray:
     """The elements of an array column, row after row."""
@@ -71,16 +74,21 @@ def _model_row(model: Model, key: pa.ChunkedArray, schema: pa.Schema) -> pa.Tabl
     return to_table({**cells, schema.names[0]: key[:1]}, schema)
 
 
-def _detached(df: DataFrame) -> DataFrame:
-    """The same rows under new column identities, as a cogroup needs if both its sides come from one table."""
-    return df.toDF(*df.columns)
+def _grouped(df: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for Python code.
+
+    The number of partitions is fixed, because Spark would merge small ones however much computing they stand for.
+    The columns get new identities, which a cogroup needs if both its sides come from one table.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.toDF(*df.columns).repartition(partitions, *keys).groupBy(*keys)
 
 
 def fit_models(rows: DataFrame, by: str, fit: Callable[[pa.Table], Model], fields: StructType) -> DataFrame:
     """One model with the given fields per group. The caller must have bounded the rows of a group."""
     schema = record(rows.select(by).schema, fields)
     arrow_schema = to_arrow_schema(schema)
-    return rows.groupBy(by).applyInArrow(lambda group: _model_row(fit(group), group[by], arrow_schema), schema)
+    return _grouped(rows, by).applyInArrow(lambda group: _model_row(fit(group), group[by], arrow_schema), schema)
 
 
 def refit_models(
@@ -95,7 +103,7 @@ def refit_models(
             return arrow_schema.empty_table()
         return _model_row(refit(_sole_model(earlier), group), group[by], arrow_schema)
 
-    return rows.groupBy(by).cogroup(_detached(models).groupBy(by)).applyInArrow(refit_group, schema)
+    return _grouped(rows, by).cogroup(_grouped(models, by)).applyInArrow(refit_group, schema)
 
 
 def map_with_partners(
@@ -112,8 +120,8 @@ def map_with_partners(
         return to_table(apply(their_partners, some_rows) if len(some_rows) else None, arrow_schema)
 
     hot = HotKeys(rows, keys)
-    slices = hot.spread(rows.df if isinstance(rows, Measured) else rows).groupBy(*keys, SALT)
-    copies = hot.replicate(_detached(partners)).groupBy(*keys, SALT)
+    slices = _grouped(hot.spread(rows_of(rows)), *keys, SALT)
+    copies = _grouped(hot.replicate(partners), *keys, SALT)
     return slices.cogroup(copies).applyInArrow(apply_to_slice, schema)
 
 
@@ -139,7 +147,8 @@ def map_with_model(
     Models of small measured size are broadcast and the rows stay in place. Otherwise each model is shuffled
     to the slices of its group.
     """
-    if not models.is_small:
+    outweigh_rows = isinstance(rows, Measured) and models.size > MODELS_OVER_ROWS * rows.size
+    if outweigh_rows or not models.is_small:
         return map_with_partners(rows, models.df, [by], lambda model, some: apply(_sole_model(model), some), schema)
     collected = models.df.toArrow()
     by_key = {key: _model_at(collected, row) for row, key in enumerate(collected[by].to_pylist())}
@@ -151,4 +160,4 @@ def map_with_model(
             for key, group in split_groups(batch, by):
                 yield from to_table(apply(shared.value.get(key), group), arrow_schema).to_batches()
 
-    return (rows.df if isinstance(rows, Measured) else rows).mapInArrow(apply_to_batches, schema)
+    return rows_of(rows).mapInArrow(apply_to_batches, schema)

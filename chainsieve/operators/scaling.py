@@ -24,10 +24,16 @@ def feature_name(position: str) -> Column:
     return F.expr(f"get(array{FEATURES}, {position})")
 
 
+def feature_vector(columns: Sequence[str] = FEATURES) -> Column:
+    """Feature columns as one array."""
+    return F.expr(f"CAST(array({', '.join(columns)}) AS array<double>)")
+
+
 def feature_vectors(features: DataFrame, by: str = "chain", columns: Sequence[str] = FEATURES) -> DataFrame:
     """``by``, ``user_address`` and the features as one ``vector``, for every non-null address."""
-    vector = f"CAST(array({', '.join(columns)}) AS array<double>) AS vector"
-    return features.where("user_address IS NOT NULL").selectExpr(by, "user_address", vector)
+    return features.where("user_address IS NOT NULL").select(
+        by, "user_address", feature_vector(columns).alias("vector")
+    )
 
 
 def fit_scaling(vectors: DataFrame, by: str = "chain") -> DataFrame:

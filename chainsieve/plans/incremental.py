@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from chainsieve.chains import EXTRACT_SINCE
 from chainsieve.functions.json_values import member_count
-from chainsieve.functions.times import utc_date
+from chainsieve.functions.times import DAY, floor_to, utc_date
 from chainsieve.operators import features, wallets
 from chainsieve.operators.extracts import select_transactions
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.transactions import PARTIES, address_universe, legs
+from chainsieve.operators.transactions import PARTIES
 from chainsieve.operators.watchlists import extend_periods
 from chainsieve.schemas import (
     ADDRESS_FEATURES,
@@ -33,8 +33,8 @@ from chainsieve.schemas import (
     record,
 )
 from chainsieve.sources.files import Folder
-from chainsieve.sources.journal import Journal, Table
-from chainsieve.sources.scratch import measure, store
+from chainsieve.sources.journal import Journal, Run, Table
+from chainsieve.sources.scratch import Measured, measure, store
 from chainsieve.sources.tables import empty_table, read_partitioned, read_table
 
 
@@ -70,26 +70,37 @@ class TransactionExtract:
 
 
 class FeatureTable:
-    """The features of every address, or something derived from them, updated for the addresses a delivery touches.
+    """The features of every address, updated for the addresses that a delivery touches.
 
-    The state is the minute summaries and the distinct pairs of all deliveries. These are what exact gaps and
-    distinct counts need when rows come late; the transactions themselves are not kept.
+    A late row can split any gap and repeat any counterparty, so exact features need more state than running totals.
+    It is kept in layers, of which a delivery recomputes only its own part: the minute summaries of the days on which
+    it has rows for an address, that address's one span per day, and the pairs not seen before.
+
+    ``extend`` may add the columns ``extra`` to the changed rows before they are stored.
     """
 
+    ADDRESS = ["user_address", "chain"]
+    ADDRESS_DAY = [*ADDRESS, "direction", "day"]
+    PAIR = ["chain", *PARTIES]
+
+    # The day under which rows without a timestamp are filed.
+    NO_DAY = -(2**63)
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-        schema: StructType = record(CHAIN, ADDRESS_FEATURES),
+        extend: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+        extra: StructType | None = None,
     ):
         tables = {
-            "minutes": Table(record(CHAIN, features.MINUTE_SUMMARY)),
+            "minutes": Table(record(CHAIN, features.MINUTE_SUMMARY, day=LONG)),
+            "days": Table(record(CHAIN, features.SPAN, day=LONG), keys=self.ADDRESS_DAY),
             "pairs": Table(record(CHAIN, from_address=STRING, to_address=STRING)),
-            "addresses": Table(schema, keys=["chain", "user_address"]),
+            "addresses": Table(record(CHAIN, ADDRESS_FEATURES, extra or record()), keys=self.ADDRESS),
         }
         self._journal = Journal(spark, path, tables)
-        self._derive = derive
+        self._extend = extend
 
     def read(self) -> DataFrame:
         """One row per address, the null address included."""
@@ -99,20 +110,42 @@ class FeatureTable:
         """Take in transactions, of which every row counts, and upsert the rows of their addresses."""
         if name in self._journal:
             return
-        address, pair = ["user_address", "chain"], ["chain", *PARTIES]
-        with self._journal.run(name) as write:
-            minutes, pairs = self._journal.read("minutes"), self._journal.read("pairs")
-            touched = store(address_universe(transactions, "chain"))
-            delivered_pairs = store(features.distinct_pairs(transactions))
-            # A small delivery picks from the history first, so that the history is scanned but not shuffled.
-            known_pairs = pairs.join(delivered_pairs.joinable, pair, "left_semi")
-            new_pairs = write("pairs", delivered_pairs.df.join(known_pairs, pair, "left_anti")).df
-            new_minutes = write("minutes", features.minute_summaries(transactions)).df
-
-            summaries = minutes.join(touched.joinable, address, "left_semi").unionByName(new_minutes)
-            totals = features.direction_totals(features.overlay_minutes(summaries))
-            pair_legs = lookup(legs(pairs.union(new_pairs), "chain"), touched, address, "left_semi")
-            write("addresses", self._derive(features.assemble_features(totals, features.unique_degrees(pair_legs))))
+        with self._journal.run(name) as run:
+            touched = self._update_days(run, transactions).select(*self.ADDRESS)
+
+            def of_touched(rows: DataFrame) -> DataFrame:
+                return rows.join(touched.joinable, self.ADDRESS, "left_semi").repartition(*self.ADDRESS)
+
+            known_degrees = run.read("addresses", of_touched).select(*self.ADDRESS, *features.UNIQUE_DEGREES)
+            degrees = (
+                known_degrees.unionByName(features.unique_degrees(self._add_pairs(run, transactions)))
+                .groupBy(self.ADDRESS)
+                .agg(*(F.sum(column).alias(column) for column in features.UNIQUE_DEGREES))
+            )
+            totals = features.direction_totals(run.read("days", of_touched))
+            changed = features.assemble_features(totals, degrees)
+            nobody = touched.df.where("user_address IS NULL").distinct()
+            run.write("addresses", self._extend(changed.unionByName(nobody, allowMissingColumns=True).fillna(0)))
+
+    def _update_days(self, run: Run, transactions: DataFrame) -> Measured:
+        """Add the delivery's minutes, rebuild the spans of their days, and return the keys of those spans."""
+        day = F.coalesce(floor_to(F.col("minute"), DAY), F.lit(self.NO_DAY))
+        summaries = features.minute_summaries(transactions).withColumn("day", day)
+        touched = store(run.write("minutes", summaries.sortWithinPartitions("day")).select(self.ADDRESS_DAY).distinct())
+
+        # The filter lets Parquet skip the stored minutes of earlier days.
+        first_day = touched.df.where(F.col("day") != self.NO_DAY).agg(F.min("day")).first()[0]
+        recent = run.read("minutes").where((F.col("day") >= first_day) | (F.col("day") == self.NO_DAY))
+        minutes = recent.join(touched.joinable, self.ADDRESS_DAY, "left_semi").repartition(*self.ADDRESS_DAY)
+        spans = features.minute_spans(features.overlay_minutes(minutes, self.ADDRESS_DAY))
+        run.write("days", features.join_spans(spans, self.ADDRESS_DAY))
+        return touched
+
+    def _add_pairs(self, run: Run, transactions: DataFrame) -> DataFrame:
+        """Add and return the pairs not seen before. For a small delivery, stored pairs are scanned but not shuffled."""
+        delivered = store(features.distinct_pairs(transactions))
+        known = run.read("pairs").join(delivered.joinable, self.PAIR, "left_semi")
+        return run.write("pairs", delivered.df.join(known, self.PAIR, "left_anti"))
 
 
 class WalletTable:
@@ -146,22 +179,21 @@ class WalletTable:
         if self._journal.is_empty():
             no_dump = F.lit(None).cast(LONG)
             origin = {"dumped_at": no_dump, "dump_id": no_dump, "was_loaded": F.lit(True)}
-            with self._journal.run("full-load") as write:
-                write("wallets", full_table.withColumns(origin))
+            with self._journal.run("full-load") as run:
+                run.write("wallets", full_table.withColumns(origin))
 
     def merge(self, dumps: DataFrame, name: str) -> None:
         """Upsert each wallet's newest document, unless the stored version is newer still."""
         if name in self._journal:
             return
-        newest = store(wallets.newest_versions(wallets.identified_documents(dumps)))
-        ids = measure(newest.df.select("_id"))
-        stored = self._journal.read("wallets", lambda rows: lookup(rows, ids, ["_id"], "left_semi"))
-        versions = stored.selectExpr("_id", "was_loaded", "struct(dumped_at, dump_id) AS version")
-        is_newer = "version IS NULL OR struct(dumped_at, dump_id) > version"
-        changed = newest.df.join(versions, "_id", "left").where(is_newer)
-        with self._journal.run(name) as write:
-            write("wallets", changed.fillna({"was_loaded": False}))
-            write("quarantine", wallets.unidentified_dumps(dumps))
+        with self._journal.run(name) as run:
+            newest = store(wallets.newest_versions(wallets.identified_documents(dumps))).df
+            ids = measure(newest.select("_id"))
+            stored = run.read("wallets", lambda rows: rows.join(ids.joinable, "_id", "left_semi"))
+            versions = stored.selectExpr("_id", "was_loaded", "struct(dumped_at, dump_id) AS version")
+            changed = newest.join(versions, "_id", "left").where("version IS NULL OR (dumped_at, dump_id) > version")
+            run.write("wallets", changed.fillna({"was_loaded": False}))
+            run.write("quarantine", wallets.unidentified_dumps(dumps))
 
 
 class WatchlistHistory:
@@ -190,9 +222,9 @@ class WatchlistHistory:
         if late := unseen.df.where("published_at < latest").first():
             raise ValueError(f"edition {late.published_at} of {late.chain} is older than the merged {late.latest}")
         open_periods = self.read().where("listed_until IS NULL")
-        with self._journal.run(name) as write:
-            write("periods", extend_periods(open_periods, lookup(editions, unseen, keys, "left_semi")))
-            write("editions", unseen.df)
+        with self._journal.run(name) as run:
+            run.write("periods", extend_periods(open_periods, lookup(editions, unseen, keys, "left_semi")))
+            run.write("editions", unseen.df)
 
 
 def merge_transactions(

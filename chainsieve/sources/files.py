@@ -7,7 +7,7 @@ the only folders that this module removes.
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +21,9 @@ class Folder:
         self._path_class = self._hadoop("fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         system = self._path_class(self.path).getFileSystem(self._settings)
+        self._is_local = system.getUri().getScheme() == "file"
         # Checksum side files of the local file system cannot be renamed in one step with their data.
-        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        self._system = system.getRawFileSystem() if self._is_local else system
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -43,6 +44,10 @@ class Folder:
         """Whether the folder has been created."""
         return self._system.exists(self._path_class(self.path))
 
+    def create(self) -> None:
+        """Create the folder and any missing parents."""
+        self._system.mkdirs(self._path_class(self.path))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob, without those that Spark treats as hidden."""
         if not self.exists():
@@ -79,15 +84,20 @@ class Folder:
             yield path
             if name in self:
                 raise FileExistsError(f"{self / name} has already been published")
-            if not self._system.rename(self._path_class(path), self._path_class(self / name)):
-                raise OSError(f"could not publish {self / name}")
+            self._rename(path, name)
+
+    def _rename(self, source: str, name: str) -> None:
+        if not self._system.rename(self._path_class(source), self._path_class(self / name)):
+            raise OSError(f"could not publish {self / name}")
 
     def replace_file(self, name: str, finished_file: str) -> None:
         """Move a finished file to ``name`` in one step, in place of any earlier file of that name."""
         source, target = self._path_class(finished_file), self._path_class(self / name)
         if self._system.isDirectory(target):
             raise IsADirectoryError(self / name)
-        if not self._system.rename(source, target):
+        if self._is_local:
+            self._rename(finished_file, name)
+        else:
             options = self._hadoop("fs.Options$Rename")
             context = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._settings)
             context.rename(source, target, self._java_array(options, [options.OVERWRITE]))
@@ -99,28 +109,18 @@ class Folder:
         """
         header_file, target = self._path_class(self / "_header"), self._path_class(self / "_joined")
         parts = [header_file, *(self._path_class(self / name) for name in self.names())]
-        with self._create(header_file) as stream:
+        with closing(self._system.create(header_file, False)) as stream:
             stream.write(header)
-        can_splice = self._system.hasPathCapability(target, "fs.capability.paths.concat")
-        with self._create(target) as stream:
-            for part in [] if can_splice else parts:
-                reader = self._system.open(part)
-                try:
-                    reader.transferTo(stream)
-                finally:
-                    reader.close()
-        if can_splice:
+        if self._system.hasPathCapability(target, "fs.capability.paths.concat"):
+            self._system.create(target, False).close()
             self._system.concat(target, self._java_array(self._path_class, parts))
+        else:
+            with closing(self._system.create(target, False)) as stream:
+                for part in parts:
+                    with closing(self._system.open(part)) as reader:
+                        reader.transferTo(stream)
         return self / "_joined"
 
-    @contextmanager
-    def _create(self, location) -> Iterator:
-        stream = self._system.create(location, False)
-        try:
-            yield stream
-        finally:
-            stream.close()
-
 
 def split_path(spark: SparkSession, path: str) -> tuple[Folder, str]:
     """The folder that holds ``path``, and its name there."""

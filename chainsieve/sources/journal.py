@@ -6,8 +6,8 @@ nothing behind, and a repeated one is recognised. One job writes to a journal at
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from chainsieve.schemas import INT, record
 from chainsieve.sources.files import Folder
-from chainsieve.sources.scratch import Measured, short_lived_tables, write_measured
+from chainsieve.sources.scratch import short_lived_tables
 from chainsieve.sources.tables import empty_table
 
 RUN_NUMBER = "run_number"
+NUMBER_DIGITS = 9
 SNAPSHOT_SUFFIX = "@snapshot"
 
-Writer = Callable[[str, DataFrame], Measured]
+# Picks rows by key. It is applied before versions are compared, so that only the picked rows are shuffled.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,42 @@ class Table:
     schema: StructType
     keys: Sequence[str] = ()
 
+    def read(self, spark: SparkSession, paths: Sequence[str], narrow: Narrowing | None) -> DataFrame:
+        """The table that the changes in the given folders amount to."""
+        if not paths:
+            return empty_table(spark, self.schema)
+        rows = spark.read.schema(record(self.schema, **{RUN_NUMBER: INT})).parquet(*paths)
+        if narrow:
+            rows = narrow(rows)
+        if self.keys and len(paths) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(RUN_NUMBER))
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return rows.select(self.schema.names)
+
+
+@dataclass
+class Run:
+    """A run in progress. What it reads, writes or stores is valid until its block ends."""
+
+    spark: SparkSession
+    tables: Mapping[str, Table]
+    number: int
+    earlier_folders: Sequence[str]
+    draft: str
+    written: set[str] = field(default_factory=set)
+
+    def read(self, table: str, narrow: Narrowing | None = None) -> DataFrame:
+        """The table with this run's changes so far."""
+        folders = [*self.earlier_folders, self.draft] if table in self.written else self.earlier_folders
+        return self.tables[table].read(self.spark, [f"{folder}/{table}" for folder in folders], narrow)
+
+    def write(self, table: str, changes: DataFrame) -> DataFrame:
+        """Record all changes of this run to a table, and return them as written."""
+        path, spec = f"{self.draft}/{table}", self.tables[table]
+        changes.select(*spec.schema.names, F.lit(self.number).alias(RUN_NUMBER)).write.parquet(path)
+        self.written.add(table)
+        return spec.read(self.spark, [path], None)
+
 
 class Journal:
     """The tables of one job. After ``compact_after`` runs they are folded into a snapshot, to keep reads short."""
@@ -42,66 +80,41 @@ class Journal:
         self.tables = tables
         self.compact_after = compact_after
 
-    def __contains__(self, run: str) -> bool:
-        return bool(self.folder.names(f"{'[0-9]' * 9}-{quote(run, safe='')}"))
-
-    def is_empty(self) -> bool:
-        """Whether no run has finished yet."""
-        return not self._live()
+    def __contains__(self, name: str) -> bool:
+        return bool(self.folder.names(f"{'[0-9]' * NUMBER_DIGITS}-{quote(name, safe='')}"))
 
     def _live(self) -> list[str]:
+        """The names of the last snapshot and the runs after it."""
         names = self.folder.names("[0-9]*")
         snapshots = [position for position, name in enumerate(names) if name.endswith(SNAPSHOT_SUFFIX)]
         return names[max(snapshots, default=0) :]
 
-    def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the last finished run.
-
-        ``narrow`` picks rows by key. It is applied before versions are compared, so that only the picked
-        rows are shuffled.
-        """
-        spec = self.tables[table]
-        paths = [self.folder / f"{name}/{table}" for name in self._live()]
-        if not paths:
-            return empty_table(self.spark, spec.schema)
-        rows = self.spark.read.schema(record(spec.schema, **{RUN_NUMBER: INT})).parquet(*paths)
-        if narrow:
-            rows = narrow(rows)
-        if spec.keys and len(paths) > 1:
-            newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(RUN_NUMBER))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.select(spec.schema.names)
-
-    @contextmanager
-    def _entry(self, suffix: str) -> Iterator[Writer]:
-        number = max((int(name[:9]) for name in self._live()), default=0) + 1
-        unwritten = set(self.tables)
-        with self.folder.publish(f"{number:09d}{suffix}") as draft:
-
-            def write(table: str, rows: DataFrame) -> Measured:
-                unwritten.remove(table)
-                columns = self.tables[table].schema.names
-                numbered = rows.select(*columns, F.lit(number).alias(RUN_NUMBER))
-                return write_measured(numbered, f"{draft}/{table}").select(*columns)
+    def is_empty(self) -> bool:
+        """Whether no run has finished yet."""
+        return not self._live()
 
-            yield write
-            for table in sorted(unwritten):
-                write(table, empty_table(self.spark, self.tables[table].schema))
+    def read(self, table: str) -> DataFrame:
+        """The table as of the last finished run."""
+        return self.tables[table].read(self.spark, [self.folder / f"{name}/{table}" for name in self._live()], None)
 
     @contextmanager
-    def run(self, name: str) -> Iterator[Writer]:
-        """Record a run if the block succeeds.
-
-        The block gets a function ``write(table, changed_rows)``, whose result it may read until it ends. The
-        same holds for any intermediate tables that it stores.
-        """
+    def _next_run(self, suffix: str) -> Iterator[Run]:
+        live = self._live()
+        number = int(live[-1][:NUMBER_DIGITS]) + 1 if live else 1
+        with self.folder.publish(f"{number:0{NUMBER_DIGITS}d}{suffix}") as draft, short_lived_tables(self.spark):
+            run = Run(self.spark, self.tables, number, [self.folder / name for name in live], draft)
+            yield run
+            for table in self.tables.keys() - run.written:
+                Folder(self.spark, f"{draft}/{table}").create()
+
+    def run(self, name: str) -> AbstractContextManager[Run]:
+        """A run that is recorded under the given name if its block succeeds."""
         if len(self._live()) > self.compact_after:
             self.compact()
-        with short_lived_tables(self.spark), self._entry(f"-{quote(name, safe='')}") as write:
-            yield write
+        return self._next_run(f"-{quote(name, safe='')}")
 
     def compact(self) -> None:
         """Write every table in full. The tables inside older folders are never read again after that."""
-        with self._entry(SNAPSHOT_SUFFIX) as write:
+        with self._next_run(SNAPSHOT_SUFFIX) as run:
             for table in self.tables:
-                write(table, self.read(table))
+                run.write(table, run.read(table))

@@ -48,6 +48,11 @@ class Measured:
         return replace(self, df=self.df.where(condition))
 
 
+def rows_of(table: DataFrame | Measured) -> DataFrame:
+    """The rows of a table, measured or not."""
+    return table.df if isinstance(table, Measured) else table
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without configuring one."""
     context = spark.sparkContext
@@ -112,11 +117,7 @@ def store(df: DataFrame) -> Measured:
     This cuts the lineage, survives the loss of any executor and gives the optimizer true sizes. The files
     last until the application ends, or the enclosing `short_lived_tables` block does.
     """
-    return write_measured(df, output_folder(df.sparkSession))
-
-
-def write_measured(df: DataFrame, path: str) -> Measured:
-    """Write a new Parquet table, measuring it on the way, and read it from there."""
+    path = output_folder(df.sparkSession)
     observation = Observation()
     writer = df.observe(observation, *_size_aggregates(df)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)

@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.operators.bursts import BURSTS, SENDER, SENDS, revise_bursts, timed_sends
-from chainsieve.operators.scaling import feature_vectors
+from chainsieve.operators.bursts import BURSTS, SENDER, SENDS, affected_spans, revise_bursts, timed_sends
+from chainsieve.operators.scaling import feature_vector
 from chainsieve.plans.incremental import FeatureTable
 from chainsieve.plans.saved_detectors import load_detector
-from chainsieve.schemas import BOOLEAN, CHAIN, DOUBLE, FEATURES, INT, LONG, STRING, record
-from chainsieve.sources.journal import Journal, Table, Writer
-from chainsieve.sources.scratch import store
+from chainsieve.schemas import BOOLEAN, DOUBLE, INT, record
+from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.streaming.runner import Pace, RunningJob, batch_name, into_journal
 
-ADDRESS_VERDICTS = record(CHAIN, user_address=STRING, in_degree=LONG, out_degree=LONG, score=DOUBLE, label=INT)
-
 
 def _maintain(
     spark: SparkSession, table: FeatureTable, transactions_dir: str, output_dir: str, pace: Pace
@@ -35,14 +32,15 @@ def stream_outlier_scores(
 ) -> RunningJob:
     """Judge an address again with a stored detector whenever a transaction changes its features."""
     detector = load_detector(spark, model_dir)
-    degrees = [f"bigint(vector[{FEATURES.index(f'user_{name}')}]) AS {name}" for name in ("in_degree", "out_degree")]
 
     def judge(changed: DataFrame) -> DataFrame:
-        judged = detector.judge(store(feature_vectors(changed)))
-        return judged.selectExpr("chain", "user_address", *degrees, "score", "label")
+        known = changed.where("user_address IS NOT NULL")
+        return detector.judge(known.withColumn("vector", feature_vector()))
 
-    table = FeatureTable(spark, f"{output_dir}/tables", judge, ADDRESS_VERDICTS)
-    return _maintain(spark, table, transactions_dir, output_dir, pace)
+    table = FeatureTable(spark, f"{output_dir}/tables", judge, record(score=DOUBLE, label=INT))
+    job = _maintain(spark, table, transactions_dir, output_dir, pace)
+    shown = ["chain", "user_address", "user_in_degree AS in_degree", "user_out_degree AS out_degree", "score", "label"]
+    return RunningJob(job.query, lambda: job.read().selectExpr(shown))
 
 
 def stream_sender_bursts(
@@ -52,15 +50,17 @@ def stream_sender_bursts(
     tables = {"sends": Table(SENDS), "bursts": Table(record(BURSTS, is_superseded=BOOLEAN), [*SENDER, "started_at"])}
     journal = Journal(spark, f"{output_dir}/tables", tables)
 
-    def current_bursts() -> DataFrame:
-        return journal.read("bursts").where("NOT is_superseded").drop("is_superseded")
+    def standing(bursts: DataFrame) -> DataFrame:
+        return bursts.where("NOT is_superseded").drop("is_superseded")
 
-    def revise(batch: DataFrame, write: Writer) -> None:
-        new_sends = write("sends", timed_sends(batch)).df
-        write("bursts", revise_bursts(new_sends, journal.read("sends"), current_bursts()))
+    def revise(batch: DataFrame, run: Run) -> None:
+        spans = affected_spans(run.write("sends", timed_sends(batch)))
+        of_senders = run.read("bursts", lambda bursts: bursts.join(spans.joinable, SENDER, "left_semi"))
+        run.write("bursts", revise_bursts(spans, run.read("sends"), standing(of_senders)))
 
     sends = pace.read(spark, transactions_dir, "block_transactions").select(SENDS.names)
-    return RunningJob(pace.start(into_journal(sends, journal, revise), output_dir), current_bursts)
+    query = pace.start(into_journal(sends, journal, revise), output_dir)
+    return RunningJob(query, lambda: standing(journal.read("bursts")))
 
 
 JOBS = [stream_address_features, stream_outlier_scores, stream_sender_bursts]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainsieve.operators import ingest
 from chainsieve.operators.copies import drop_copies
 from chainsieve.schemas import CHAIN, TRANSACTION_EXPORT, record
-from chainsieve.sources.journal import Journal, Table, Writer
+from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.sources.lines import LINES, scan_lines
 from chainsieve.streaming.runner import Pace, RunningJob, into_journal, settle
 
@@ -40,10 +40,10 @@ def stream_ingest_transaction_files(
         }
     )
 
-    def sort_out(batch: DataFrame, write: Writer) -> None:
+    def sort_out(batch: DataFrame, run: Run) -> None:
         lines = settle(batch)
-        write("transactions", ingest.accepted_rows(lines))
-        write("malformed_lines", ingest.malformed_lines(lines))
+        run.write("transactions", ingest.accepted_rows(lines))
+        run.write("malformed_lines", ingest.malformed_lines(lines))
 
     query = pace.start(into_journal(drop_copies(digested, ["digest"]), journal, sort_out), output_dir)
     return RunningJob(query, lambda: journal.read("transactions"))

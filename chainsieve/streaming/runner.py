@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from chainsieve.schemas import TABLES
-from chainsieve.sources.journal import Journal, Table, Writer
+from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.sources.scratch import store
 
 
@@ -60,17 +60,15 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def into_journal(
-    stream: DataFrame, journal: Journal, record: Callable[[DataFrame, Writer], object]
-) -> DataStreamWriter:
-    """A writer that calls ``record(batch, write)`` as one run of the journal, exactly once per batch."""
+def into_journal(stream: DataFrame, journal: Journal, record: Callable[[DataFrame, Run], object]) -> DataStreamWriter:
+    """A writer that calls ``record(batch, run)`` as one run of the journal, exactly once per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_name(batch_id) in journal:
             discard(batch)
             return
-        with journal.run(batch_name(batch_id)) as write:
-            record(batch, write)
+        with journal.run(batch_name(batch_id)) as run:
+            record(batch, run)
 
     return stream.writeStream.foreachBatch(handle)
 
@@ -78,6 +76,6 @@ def into_journal(
 def keep_table(stream: DataFrame, output_dir: str, name: str, pace: Pace, keys: tuple[str, ...] = ()) -> RunningJob:
     """Store a stream's rows in one table: appended, or with ``keys`` upserted as the stream updates them."""
     journal = Journal(stream.sparkSession, f"{output_dir}/tables", {name: Table(stream.schema, keys)})
-    writer = into_journal(stream, journal, lambda batch, write: write(name, batch))
+    writer = into_journal(stream, journal, lambda batch, run: run.write(name, batch))
     query = pace.start(writer.outputMode("update" if keys else "append"), output_dir)
     return RunningJob(query, lambda: journal.read(name))

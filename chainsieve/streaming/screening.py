@@ -8,7 +8,7 @@ from chainsieve.operators import screening
 from chainsieve.operators.copies import drop_copies
 from chainsieve.operators.membership import Watchlist
 from chainsieve.schemas import BOOLEAN, LONG, STRING, record
-from chainsieve.sources.journal import Journal, Table, Writer
+from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.sources.outbox import Outbox
 from chainsieve.sources.watchlists import load_watchlists
 from chainsieve.streaming.runner import Pace, RunningJob, discard, into_journal, keep_table, settle
@@ -25,9 +25,9 @@ def stream_screen_requests(
     """Give each request one verdict, against the list files as they stand when its batch runs."""
     journal = Journal(spark, f"{output_dir}/tables", {"verdicts": Table(VERDICTS)})
 
-    def judge(requests: DataFrame, write: Writer) -> None:
+    def judge(requests: DataFrame, run: Run) -> None:
         watchlist = Watchlist(load_watchlists(spark, lists_dir))
-        write("verdicts", screening.verdicts(screening.judge_requests(settle(requests), watchlist)))
+        run.write("verdicts", screening.verdicts(screening.judge_requests(settle(requests), watchlist)))
 
     first_copies = drop_copies(pace.read(spark, requests_dir, "screening_requests"), ["request_id"])
     query = pace.start(into_journal(first_copies, journal, judge), output_dir)

@@ -44,7 +44,9 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, request):
     table = measure(spark.range(100).selectExpr("id AS key"))
     assert "BroadcastHashJoin" in operators(lookup(skewed, table, ["key"]))
     request.getfixturevalue("large_scale")
-    assert "BroadcastHashJoin" not in operators(lookup(skewed, table, ["key"]))
+    shuffled = lookup(skewed, table, ["key"])
+    assert "SortMergeJoin" in operators(shuffled)
+    assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan_of(shuffled))) == {"key_hash"}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources import csv_files
@@ -76,6 +77,14 @@ def test_each_chain_has_one_list_file_even_when_it_empties(spark, tmp_path):
     assert_same_rows(load_watchlists(spark, str(tmp_path)), [("ethereum", "c"), ("ethereum", "d")])
 
 
+def test_lists_are_replaced_on_a_file_system_that_cannot_splice(spark, tmp_path):
+    mount = f"mount{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    for address in ("old", "new"):
+        replace_watchlists(frame(spark, [(address, "ethereum")], "watchlist"), f"viewfs://{mount}/data/lists")
+    assert_same_rows(load_watchlists(spark, f"viewfs://{mount}/data/lists"), [("ethereum", "new")])
+
+
 def test_a_list_is_the_first_column_whatever_its_header_and_line_endings(spark, tmp_path):
     (tmp_path / "wide.csv").write_bytes(b"account,score\r\n0xaa,0.9\r\n0xbb,0.8\r\n")
     (tmp_path / "narrow.csv").write_bytes(b"account\r\n0xcc\r\n")
@@ -88,12 +97,24 @@ def test_a_missing_list_folder_is_an_error_rather_than_an_all_clear(spark, tmp_p
         load_watchlists(spark, str(tmp_path / "mistyped"))
 
 
-@pytest.mark.parametrize("numbers", [[], [None], [5, 5], [None, -3, 0, 1, 2, 7, 7, 2**62]])
-def test_a_database_table_is_read_whole_over_any_number_of_connections(spark, numbers):
+def load_database(spark, rows) -> str:
+    """The URL of an embedded, in-memory database whose table ``pairs`` holds the rows."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    rows = [(key, number) for number in numbers for key in (None, "", "9" * 78)]
     frame(spark, rows, PAIRS).write.jdbc(url, "pairs")
+    return url
+
+
+def test_connections_share_bunched_rows_evenly(spark):
+    url = load_database(spark, [("a", number**3) for number in range(400)])
+    sizes = scan_jdbc(spark, url, "pairs", "number", 4).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in sizes.collect()] == pytest.approx([100] * 4, abs=5)
+
+
+@pytest.mark.parametrize("numbers", [[], [None], [5, 5], [None, -3, 0, 1, 2, 7, 7], [-(2**63), 1, 2, 2**63 - 1]])
+def test_a_database_table_is_read_whole_over_any_number_of_connections(spark, numbers):
+    rows = [(key, number) for number in numbers for key in (None, "", "9" * 78)]
+    url = load_database(spark, rows)
     for connections in (1, 3):
         found = scan_jdbc(spark, url, "pairs", "number", connections)
         assert found.dtypes == [("key", "string"), ("number", "bigint")]
@@ -114,9 +135,9 @@ def test_a_journal_upserts_appends_and_compacts(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), tables, compact_after=2)
     rows = [("a", 0), ("b", 1), ("a", 2), ("c", 3), ("b", 4)]
     for row in rows:
-        with journal.run(f"run */{row[1]}") as write:
-            write("latest", frame(spark, [row], PAIRS))
-            write("all", frame(spark, [row], PAIRS))
+        with journal.run(f"run */{row[1]}") as run:
+            run.write("latest", frame(spark, [row], PAIRS))
+            run.write("all", frame(spark, [row], PAIRS))
     assert_same_rows(journal.read("latest"), rows[2:])
     assert_same_rows(journal.read("all"), rows)
     assert journal.read("unused").isEmpty()
@@ -126,8 +147,8 @@ def test_a_journal_upserts_appends_and_compacts(spark, tmp_path):
 
 def test_a_stopped_run_leaves_no_trace_in_a_journal(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), {"all": Table(PAIRS)})
-    with pytest.raises(InterruptedError), journal.run("first") as write:
-        write("all", frame(spark, [("a", 1)], PAIRS))
+    with pytest.raises(InterruptedError), journal.run("first") as run:
+        run.write("all", frame(spark, [("a", 1)], PAIRS))
         raise InterruptedError
     assert "first" not in journal and journal.read("all").isEmpty()
 
