@@ -2,13 +2,12 @@
 
 One address may take part in a third of all transactions, so its rows are never gathered in one task:
 
-1. `minute_summaries` reduces them to one fixed-size row per address, direction and minute, mostly before
-   the shuffle. A bit mask records which seconds of the minute were active.
-2. `join_spans` walks through an address's minutes in order. Their number is bounded by the calendar,
-   whatever the traffic.
+1. `minute_spans` reduces them to one fixed-size row per address, direction and minute, mostly before the shuffle.
+2. `direction_totals` walks through an address's spans in order. Their number is bounded by the calendar, whatever
+   the traffic.
 3. `unique_degrees` counts the distinct sender-receiver pairs, which are spread by both parties.
 
-Summaries, spans and pairs of separate deliveries can be combined, which is what incremental updates rely on.
+Incremental updates store `day_spans` instead, which are fewer and can absorb late rows.
 """
 
 from collections.abc import Sequence
@@ -18,23 +17,31 @@ from pyspark.sql import functions as F
 
 from chainsieve.functions.addresses import lacks_receiver
 from chainsieve.functions.numbers import safe_ratio
+from chainsieve.functions.times import DAY, MINUTE, floor_to
 from chainsieve.operators.transactions import PARTIES, amount, legs
-from chainsieve.schemas import ADDRESS_FEATURES, DOUBLE, FEATURES, LONG, STRING, record
+from chainsieve.schemas import ADDRESS_FEATURES, DOUBLE, FEATURES, INT, INTS, LONG, STRING, record
 
-# About some transactions of one address in one direction: how many have an id and how many an amount, the sum of
-# the amounts and of those without a receiver, and the amounts' mean and squared deviations from it.
-_TALLY = record(
+# The transactions of one address in one direction during one period: how many have an id and how many an amount;
+# the sum of all amounts and of those without a receiver; their mean and squared deviations from it; and timing.
+SPAN = record(
     user_address=STRING,
     direction=STRING,
+    period=LONG,
     degree=LONG,
     amounts=LONG,
     total=DOUBLE,
     unreceived=DOUBLE,
     mean=DOUBLE,
     squared_deviations=DOUBLE,
+    timestamps=INT,
+    first_seen=LONG,
+    last_seen=LONG,
+    longest_gap=LONG,
 )
-MINUTE_SUMMARY = record(_TALLY, minute=LONG, active_seconds=LONG)
-SPAN = record(_TALLY, timestamps=LONG, first_seen=LONG, last_seen=LONG, longest_gap=LONG)
+DAY_SPAN = record(SPAN, seconds=INTS)
+
+# A period is named by its first second, and by this for rows without a timestamp.
+UNTIMED = -(2**63) + 1
 
 UNIQUE_DEGREES = ["user_unique_in_degree", "user_unique_out_degree"]
 
@@ -54,76 +61,69 @@ def _named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def minute_summaries(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """``by`` and `MINUTE_SUMMARY` per address, direction and minute; untimed rows share a null minute."""
+def _tally(transactions: DataFrame, by: Sequence[str], length: int, seconds: str) -> DataFrame:
+    """Aggregate per address, direction and period of the given length; ``seconds`` aggregates each row's ``second``."""
+    timestamp = F.col("block_timestamp")
     sides = legs(
         transactions,
         *by,
         amount(),
-        "block_timestamp",
+        F.coalesce(floor_to(timestamp, length), F.lit(UNTIMED)).alias("period"),
+        F.pmod(timestamp, F.lit(length)).cast("int").alias("second"),
         F.col("_id").isNotNull().alias("has_id"),
         lacks_receiver(F.col("to_address")).alias("lacks_receiver"),
     )
-    minute = F.expr("try_subtract(block_timestamp, pmod(block_timestamp, 60)) AS minute")
     # Equal amounts are singled out so that rounding cannot give them a spread.
-    return sides.groupBy(*by, "user_address", "direction", minute).agg(
+    return sides.groupBy(*by, "user_address", "direction", "period").agg(
         *_named(
-            active_seconds="bit_or(shiftleft(1L, int(pmod(block_timestamp, 60))))",
             degree="count_if(has_id)",
             amounts="count(amount)",
             total="sum(amount)",
             unreceived="sum(if(lacks_receiver, amount, NULL))",
             mean="if(min(amount) = max(amount), min(amount), try_divide(sum(amount), count(amount)))",
             squared_deviations="if(min(amount) = max(amount), 0, var_pop(amount) * count(amount))",
+            seconds=seconds,
         )
     )
 
 
-def overlay_minutes(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where several deliveries summarise the same minute, give all its active seconds to one of those rows."""
-    same_minute = Window.partitionBy(*keys, "minute").orderBy("minute")
-    is_first = F.row_number().over(same_minute) == 1
-    return summaries.withColumn("active_seconds", F.when(is_first, F.bit_or("active_seconds").over(same_minute)))
-
-
-def minute_spans(summaries: DataFrame) -> DataFrame:
-    """Minute summaries as rows of `SPAN`, with the timing read off their bit masks."""
-    idle_runs = "split(trim(TRAILING '0' FROM bin(active_seconds)), '1')"
+def minute_spans(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """``by`` and one `SPAN` per minute. A bit mask of the active seconds keeps the aggregate's state fixed in size."""
+    idle_runs = "split(trim(TRAILING '0' FROM bin(seconds)), '1')"
     timing = _named(
-        timestamps="bit_count(active_seconds)",
-        first_seen="minute + bit_count((active_seconds & -active_seconds) - 1)",
-        last_seen="minute + length(bin(active_seconds)) - 1",
-        longest_gap=f"""CASE WHEN bit_count(active_seconds) > 1 THEN length(array_max({idle_runs})) + 1
-                             WHEN minute IS NOT NULL AND degree > 1 THEN 0 END""",
+        timestamps="bit_count(seconds)",
+        first_seen="period + bit_count((seconds & -seconds) - 1)",
+        last_seen="period + length(bin(seconds)) - 1",
+        longest_gap=f"CASE WHEN bit_count(seconds) > 1 THEN length(array_max({idle_runs})) + 1L END",
     )
-    return summaries.select("*", *timing).drop("minute", "active_seconds")
+    return _tally(transactions, by, MINUTE, "bit_or(shiftleft(1L, second))").select("*", *timing).drop("seconds")
 
 
-def join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One `SPAN` for each value of ``keys``, from spans that do not overlap in time."""
-    in_order = Window.partitionBy(*keys).orderBy("first_seen")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = spans.withColumns(
-        {"previous": F.max("last_seen").over(earlier), "origin": F.first("mean", ignorenulls=True).over(so_far)}
+def day_spans(transactions: DataFrame, stored: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """``by`` and one `DAY_SPAN` per day of the transactions, merged with the ``stored`` span of that day, if any."""
+    keys = [*by, "user_address", "direction", "period"]
+    both = _tally(transactions, by, DAY, "collect_set(second)").alias("new").join(stored.alias("old"), keys, "left")
+
+    def merged(name: str, of_both: str | None = None) -> str:
+        return f"coalesce({of_both or f'new.{name} + old.{name}'}, new.{name}, old.{name}) AS {name}"
+
+    # Means and deviations are combined as in Chan, Golub and LeVeque (1979).
+    step = "(new.mean - old.mean) * try_divide(new.amounts, new.amounts + old.amounts)"
+    between = f"{step} * (new.mean - old.mean) * old.amounts"
+    days = both.selectExpr(
+        *keys,
+        *map(merged, ["degree", "amounts", "total", "unreceived"]),
+        merged("mean", f"old.mean + {step}"),
+        merged("squared_deviations", f"new.squared_deviations + old.squared_deviations + {between}"),
+        "sort_array(array_union(new.seconds, coalesce(old.seconds, array()))) AS seconds",
     )
-    # Means are measured from the first one, as squaring huge amounts would lose their differences.
-    shift = "sum(amounts * (mean - origin))"
-    between_spans = f"sum(amounts * (mean - origin) * (mean - origin)) - try_divide({shift} * {shift}, sum(amounts))"
-    return walked.groupBy(*keys).agg(
-        *_named(
-            degree="sum(degree)",
-            amounts="sum(amounts)",
-            total="sum(total)",
-            unreceived="sum(unreceived)",
-            mean=f"max(origin) + try_divide({shift}, sum(amounts))",
-            squared_deviations=f"sum(squared_deviations) + abs({between_spans})",
-            timestamps="coalesce(sum(timestamps), 0)",
-            first_seen="min(first_seen)",
-            last_seen="max(last_seen)",
-            longest_gap="max(greatest(longest_gap, try_subtract(first_seen, previous)))",
-        )
+    timing = _named(
+        timestamps="size(seconds)",
+        first_seen="period + array_min(seconds)",
+        last_seen="period + array_max(seconds)",
+        longest_gap="bigint(array_max(transform(seconds, (second, i) -> second - get(seconds, i - 1))))",
     )
+    return days.select("*", *timing)
 
 
 def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
@@ -133,23 +133,37 @@ def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",)) -> DataFr
     ``acceleration`` the velocity over that gap again.
     """
     keys = ["user_address", *by, "direction"]
-    velocity = safe_ratio("total", "longest_gap")
-    return join_spans(spans, keys).select(
-        *keys,
+    in_order = Window.partitionBy(keys).orderBy("period")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Means are measured from the address's first one, as squaring huge amounts would lose their differences.
+    walked = spans.withColumns(
+        {
+            "pause": F.try_subtract("first_seen", F.lag("last_seen").over(in_order)),
+            "shift": F.col("mean") - F.first("mean", ignorenulls=True).over(so_far),
+        }
+    )
+    between_spans = "sum(amounts * shift * shift) - try_divide(pow(sum(amounts * shift), 2), sum(amounts))"
+    zero_if_all_tie = "if(sum(if(timestamps > 0, degree, 0)) > 1, 0, NULL)"
+    totals = walked.groupBy(keys).agg(
         *_named(
-            tx_count="degree",
-            distinct_timestamps="timestamps",
-            total_amount="total",
-            unreceived_amount="unreceived",
-            mean_amount="try_divide(total, amounts)",
-            stddev_amount="sqrt(try_divide(squared_deviations, amounts - 1))",
-            max_gap_seconds="longest_gap",
-        ),
-        "first_seen",
-        "last_seen",
-        safe_ratio("degree", "timestamps").alias("rate"),
-        velocity.alias("velocity"),
-        safe_ratio(velocity, "longest_gap").alias("acceleration"),
+            tx_count="sum(degree)",
+            distinct_timestamps="coalesce(sum(timestamps), 0)",
+            total_amount="sum(total)",
+            unreceived_amount="sum(unreceived)",
+            mean_amount="try_divide(sum(total), sum(amounts))",
+            stddev_amount=f"sqrt(try_divide(sum(squared_deviations) + abs({between_spans}), sum(amounts) - 1))",
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+            max_gap_seconds=f"coalesce(max(greatest(longest_gap, pause)), {zero_if_all_tie})",
+        )
+    )
+    velocity = safe_ratio("total_amount", "max_gap_seconds")
+    return totals.withColumns(
+        {
+            "rate": safe_ratio("tx_count", "distinct_timestamps"),
+            "velocity": velocity,
+            "acceleration": safe_ratio(velocity, "max_gap_seconds"),
+        }
     )
 
 
@@ -200,7 +214,7 @@ def address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) ->
     the amount sent to no receiver, not a net flow.
     """
     # One partitioning by address serves the walk in each direction, the pivot and the final join.
-    spans = minute_spans(minute_summaries(transactions, by).repartition("user_address", *by))
+    spans = minute_spans(transactions, by).repartition("user_address", *by)
     return assemble_features(direction_totals(spans, by), unique_degrees(distinct_pairs(transactions, by), by), by)
 
 

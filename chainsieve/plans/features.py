@@ -52,8 +52,7 @@ def token_transfer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_direction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the totals, time span and longest gap behind the rate and velocity features, with nulls unfilled."""
-    summaries = features.minute_summaries(read_table(spark, data_dir, "block_transactions"))
-    totals = features.direction_totals(features.minute_spans(summaries))
+    totals = features.direction_totals(features.minute_spans(read_table(spark, data_dir, "block_transactions")))
     shown = ["tx_count", "distinct_timestamps", "total_amount", "first_seen", "last_seen", "max_gap_seconds"]
     return totals.where(F.col("user_address").isNotNull()).select("chain", "user_address", "direction", *shown)
 

@@ -7,7 +7,7 @@ run that stops midway can simply be repeated.
 from collections.abc import Callable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from chainsieve.functions.times import DAY, floor_to, utc_date
 from chainsieve.operators import features, wallets
 from chainsieve.operators.extracts import select_transactions
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.transactions import PARTIES
+from chainsieve.operators.transactions import PARTIES, address_universe
 from chainsieve.operators.watchlists import extend_periods
 from chainsieve.schemas import (
     ADDRESS_FEATURES,
@@ -72,19 +72,14 @@ class TransactionExtract:
 class FeatureTable:
     """The features of every address, updated for the addresses that a delivery touches.
 
-    A late row can split any gap and repeat any counterparty, so exact features need more state than running totals.
-    It is kept in layers, of which a delivery recomputes only its own part: the minute summaries of the days on which
-    it has rows for an address, that address's one span per day, and the pairs not seen before.
+    A late row can split any gap and repeat any counterparty, so exact features need more state than running totals:
+    one span per address, direction and active day, and the distinct pairs. A delivery rewrites only the days on which
+    it has rows and adds only unseen pairs; transactions are not kept.
 
     ``extend`` may add the columns ``extra`` to the changed rows before they are stored.
     """
 
     ADDRESS = ["user_address", "chain"]
-    ADDRESS_DAY = [*ADDRESS, "direction", "day"]
-    PAIR = ["chain", *PARTIES]
-
-    # The day under which rows without a timestamp are filed.
-    NO_DAY = -(2**63)
 
     def __init__(
         self,
@@ -94,8 +89,7 @@ class FeatureTable:
         extra: StructType | None = None,
     ):
         tables = {
-            "minutes": Table(record(CHAIN, features.MINUTE_SUMMARY, day=LONG)),
-            "days": Table(record(CHAIN, features.SPAN, day=LONG), keys=self.ADDRESS_DAY),
+            "days": Table(record(CHAIN, features.DAY_SPAN), keys=[*self.ADDRESS, "direction", "period"]),
             "pairs": Table(record(CHAIN, from_address=STRING, to_address=STRING)),
             "addresses": Table(record(CHAIN, ADDRESS_FEATURES, extra or record()), keys=self.ADDRESS),
         }
@@ -111,41 +105,38 @@ class FeatureTable:
         if name in self._journal:
             return
         with self._journal.run(name) as run:
-            touched = self._update_days(run, transactions).select(*self.ADDRESS)
+            touched = store(address_universe(transactions, "chain"))
 
             def of_touched(rows: DataFrame) -> DataFrame:
-                return rows.join(touched.joinable, self.ADDRESS, "left_semi").repartition(*self.ADDRESS)
+                return rows.join(touched.joinable, self.ADDRESS, "left_semi")
+
+            same_days = run.read("days", of_touched).where(self._covers_days_of(transactions))
+            run.write("days", features.day_spans(transactions, same_days))
+            all_days = run.read("days", lambda days: of_touched(days).repartition(*self.ADDRESS))
 
-            known_degrees = run.read("addresses", of_touched).select(*self.ADDRESS, *features.UNIQUE_DEGREES)
             degrees = (
-                known_degrees.unionByName(features.unique_degrees(self._add_pairs(run, transactions)))
+                features.unique_degrees(self._add_pairs(run, transactions, touched))
+                .unionByName(run.read("addresses", of_touched).select(*self.ADDRESS, *features.UNIQUE_DEGREES))
                 .groupBy(self.ADDRESS)
                 .agg(*(F.sum(column).alias(column) for column in features.UNIQUE_DEGREES))
             )
-            totals = features.direction_totals(run.read("days", of_touched))
-            changed = features.assemble_features(totals, degrees)
-            nobody = touched.df.where("user_address IS NULL").distinct()
-            run.write("addresses", self._extend(changed.unionByName(nobody, allowMissingColumns=True).fillna(0)))
-
-    def _update_days(self, run: Run, transactions: DataFrame) -> Measured:
-        """Add the delivery's minutes, rebuild the spans of their days, and return the keys of those spans."""
-        day = F.coalesce(floor_to(F.col("minute"), DAY), F.lit(self.NO_DAY))
-        summaries = features.minute_summaries(transactions).withColumn("day", day)
-        touched = store(run.write("minutes", summaries.sortWithinPartitions("day")).select(self.ADDRESS_DAY).distinct())
-
-        # The filter lets Parquet skip the stored minutes of earlier days.
-        first_day = touched.df.where(F.col("day") != self.NO_DAY).agg(F.min("day")).first()[0]
-        recent = run.read("minutes").where((F.col("day") >= first_day) | (F.col("day") == self.NO_DAY))
-        minutes = recent.join(touched.joinable, self.ADDRESS_DAY, "left_semi").repartition(*self.ADDRESS_DAY)
-        spans = features.minute_spans(features.overlay_minutes(minutes, self.ADDRESS_DAY))
-        run.write("days", features.join_spans(spans, self.ADDRESS_DAY))
-        return touched
-
-    def _add_pairs(self, run: Run, transactions: DataFrame) -> DataFrame:
-        """Add and return the pairs not seen before. For a small delivery, stored pairs are scanned but not shuffled."""
-        delivered = store(features.distinct_pairs(transactions))
-        known = run.read("pairs").join(delivered.joinable, self.PAIR, "left_semi")
-        return run.write("pairs", delivered.df.join(known, self.PAIR, "left_anti"))
+            changed = features.assemble_features(features.direction_totals(all_days), degrees)
+            null_address = touched.df.where("user_address IS NULL")
+            run.write("addresses", self._extend(changed.unionByName(null_address, allowMissingColumns=True).fillna(0)))
+
+    @staticmethod
+    def _covers_days_of(transactions: DataFrame) -> Column:
+        first_day = transactions.agg(floor_to(F.min("block_timestamp"), DAY)).first()[0]
+        return (F.col("period") >= first_day) | (F.col("period") == features.UNTIMED)
+
+    @staticmethod
+    def _add_pairs(run: Run, transactions: DataFrame, touched: Measured) -> DataFrame:
+        """Add and return the unseen pairs. A small delivery shuffles only the stored pairs among its addresses."""
+        known = run.read("pairs")
+        if touched.is_small:
+            for party in PARTIES:
+                known = known.join(touched.joinable.toDF("chain", party), ["chain", party], "left_semi")
+        return run.write("pairs", features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti"))
 
 
 class WalletTable:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chainsieve.operators.features import address_features, minute_summaries
+from chainsieve.operators.features import address_features, minute_spans
 from chainsieve.operators.gaps import transaction_gaps
 from chainsieve.plans import features_sql
 from chainsieve.sources.tables import read_table
@@ -76,7 +76,7 @@ def test_overflowing_features_are_zero(spark):
 
 def test_a_busy_address_is_reduced_to_one_row_per_minute(spark):
     rows = [transaction(f"t{n}", f"sender{n}", "hub", offset=n % 180) for n in range(3000)]
-    assert minute_summaries(frame(spark, rows, "block_transactions")).where("user_address = 'hub'").count() == 3
+    assert minute_spans(frame(spark, rows, "block_transactions")).where("user_address = 'hub'").count() == 3
 
 
 @given(GENERATED_TRANSACTIONS)
