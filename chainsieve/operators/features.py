@@ -204,7 +204,7 @@ def assemble_features(totals: DataFrame, degrees: DataFrame, by: Sequence[str] =
         for direction in ("in", "out")
     }
     sides = totals.groupBy("user_address", *by).agg(*_named(**columns, balance=total("unreceived_amount", "out")))
-    return fill_features(sides.join(degrees, ["user_address", *by], "left"), by)
+    return fill_features(sides.join(degrees.hint("merge"), ["user_address", *by], "left"), by)
 
 
 def address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:

@@ -120,7 +120,8 @@ class _Trees:
         """The anomaly score of every point."""
         if self.depth == 0:
             return np.full(len(points), 0.5)
-        return 2.0 ** (-self.path.take(self.descend(points)[-1]).mean(axis=1) / self.typical_path)
+        mean_path = _steady(self.path.take(self.descend(points)[-1]).mean(axis=1))
+        return 2.0 ** (-mean_path / self.typical_path)
 
     def shares(self, points: np.ndarray) -> np.ndarray:
         """For every point, each feature's share of the halvings by which splits thinned out its company."""

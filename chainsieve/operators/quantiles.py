@@ -16,6 +16,9 @@ INLIER = 1
 
 HISTOGRAM_BINS = 16384
 
+# A task can take this many bare numbers in place of one row.
+NUMBERS_PER_ROW = 5
+
 
 def _narrow(values: DataFrame, searches: Measured, by: str) -> Measured:
     """Shrink each search's range ``[low, high]`` to the histogram bin that holds the value of its ``rank``."""
@@ -39,7 +42,7 @@ def exact_quantiles(table: Measured, by: str, column: str, fractions: Sequence[f
     """
     values = table.df.select(by, F.col(column).alias("value")).where("value IS NOT NULL")
     asked = F.lit([float(fraction) for fraction in fractions])
-    if table.rows <= task_rows(values.sparkSession):
+    if table.rows <= NUMBERS_PER_ROW * task_rows(values.sparkSession):
         found = values.groupBy(by).agg(asked.alias("fraction"), F.percentile("value", asked).alias("quantile"))
         return found.select(by, F.inline(F.arrays_zip("fraction", "quantile")))
     extents = values.groupBy(by).agg(

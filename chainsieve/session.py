@@ -32,4 +32,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows of one key that one task may take; larger groups are split."""
-    return int(spark.conf.get(TASK_ROWS, "250000"))
+    return int(spark.conf.get(TASK_ROWS, "50000"))
