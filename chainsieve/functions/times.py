@@ -19,6 +19,11 @@ def floor_to(epoch: Column, seconds: int) -> Column:
     return F.try_subtract(epoch, F.pmod(epoch, F.lit(seconds)))
 
 
+def shifted(epoch: Column, seconds: int) -> Column:
+    """So many seconds later or earlier; a time at the very end of the integer range stays where it is."""
+    return F.coalesce(F.try_add(epoch, F.lit(seconds)), epoch)
+
+
 def utc_date(epoch: Column) -> Column:
     """The UTC date of epoch seconds."""
     return F.when(epoch.between(FIRST_SECOND, LAST_SECOND), F.date_from_unix_date(F.floor(epoch / DAY).cast("int")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsieve.functions.times import floor_to
+from chainsieve.functions.times import floor_to, shifted
 from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.schemas import LONG, STRING, record
@@ -54,7 +54,7 @@ def find_bursts(sends: DataFrame) -> DataFrame:
 
 def affected_spans(new_sends: DataFrame) -> Measured:
     """Per sender, the time from ``since`` to ``until`` that a burst must overlap to be changed by the new sends."""
-    since, until = F.min("block_timestamp") - MAX_PAUSE, F.max("block_timestamp") + MAX_PAUSE
+    since, until = shifted(F.min("block_timestamp"), -MAX_PAUSE), shifted(F.max("block_timestamp"), MAX_PAUSE)
     return store(new_sends.groupBy(SENDER).agg(since.alias("since"), until.alias("until")))
 
 
@@ -70,9 +70,8 @@ def revise_bursts(spans: Measured, all_sends: DataFrame, earlier_bursts: DataFra
 
     outdated = affected(earlier_bursts)
     short_run = (MIN_TRANSACTIONS - 2) * MAX_PAUSE
-    stretches = spans.df.selectExpr(*SENDER, f"since - {short_run} AS since", f"until + {short_run} AS until").union(
-        outdated.select(*SENDER, "started_at", "ended_at")
-    )
+    widened = {"since": shifted(F.col("since"), -short_run), "until": shifted(F.col("until"), short_run)}
+    stretches = spans.df.withColumns(widened).union(outdated.select(*SENDER, "started_at", "ended_at"))
     scope = store(stretches.groupBy(SENDER).agg(F.min("since").alias("since"), F.max("until").alias("until")))
 
     # The filter lets Parquet skip older sends.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainsieve.functions.times import HOUR, floor_to
 from chainsieve.operators.joins import SALT, SLICES, HotKeys
 from chainsieve.operators.transactions import legs
+from chainsieve.session import shuffle_partitions
 
 KEYS = ["user_address", "chain", "direction"]
 
@@ -19,7 +20,8 @@ def _settle(rows: DataFrame, *within: Column | str) -> tuple[DataFrame, DataFram
     """
     part = Window.partitionBy(*KEYS, *within).orderBy("block_timestamp", "_id")
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = rows.select(
+    # Copies compress so well that Spark, which goes by bytes, would merge their parts into one task again.
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *KEYS, *within).select(
         *KEYS,
         "_id",
         "block_timestamp",
@@ -30,6 +32,11 @@ def _settle(rows: DataFrame, *within: Column | str) -> tuple[DataFrame, DataFram
     return ordered.where(~F.col("is_first")), ordered.where("is_first").drop("gap_seconds", "is_first")
 
 
+def _deal_out(busy: DataFrame) -> DataFrame:
+    """Give rows their ``salt`` in turn, which parts even adjacent copies. Storing it keeps retries from changing it."""
+    return store(busy.withColumn(SALT, F.monotonically_increasing_id() % F.col(SLICES))).df
+
+
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """One row per transaction and non-null party, with the seconds since its previous one in that direction.
 
@@ -41,11 +48,12 @@ def transaction_gaps(transactions: DataFrame) -> DataFrame:
     rows = rows.select(*KEYS, "_id", "block_timestamp", F.col("block_timestamp").alias("until"))
     settled = []
     if hot := HotKeys(rows, KEYS):
-        sliced = hot.with_slices(rows)
-        busy, quiet = (sliced.where(test).drop(SLICES) for test in (F.col(SLICES) > 1, F.col(SLICES) == 1))
-        tied, first_of_second = _settle(hot.spread(busy), "block_timestamp", SALT)
+        sliced, is_hot = hot.with_slices(rows), F.col(SLICES) > 1
+        tied, first_of_second = _settle(_deal_out(sliced.where(is_hot)), "block_timestamp", SALT)
         within_hour, first_of_hour = _settle(first_of_second, floor_to(F.col("block_timestamp"), HOUR))
-        settled, rows = [tied, within_hour], quiet.unionByName(first_of_hour)
+        settled = [tied, within_hour]
+        rows = sliced.where(~is_hot).drop(SLICES).unionByName(first_of_hour)
+
     in_order = Window.partitionBy(KEYS).orderBy("block_timestamp", "_id")
     settled.append(rows.withColumn("gap_seconds", F.try_subtract("block_timestamp", F.lag("until").over(in_order))))
     columns = ["chain", "user_address", "direction", "_id", "block_timestamp", "gap_seconds"]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from chainsieve.operators.joins import SALT, HotKeys
 from chainsieve.schemas import record
+from chainsieve.session import shuffle_partitions
 from chainsieve.sources.scratch import Measured, rows_of
 
 Model = Mapping[str, Any]
@@ -80,8 +81,7 @@ def _grouped(df: DataFrame, *keys: str) -> GroupedData:
     The number of partitions is fixed, because Spark would merge small ones however much computing they stand for.
     The columns get new identities, which a cogroup needs if both its sides come from one table.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.toDF(*df.columns).repartition(partitions, *keys).groupBy(*keys)
+    return df.toDF(*df.columns).repartition(shuffle_partitions(df.sparkSession), *keys).groupBy(*keys)
 
 
 def fit_models(rows: DataFrame, by: str, fit: Callable[[pa.Table], Model], fields: StructType) -> DataFrame:

@@ -10,12 +10,13 @@ from chainsieve.operators.clusters import CLUSTERS, cluster_addresses
 from chainsieve.operators.density import NEIGHBOURHOOD, label_by_density, outlier_factors
 from chainsieve.operators.detector import Detection, detect
 from chainsieve.operators.drift import compare_periods
-from chainsieve.operators.features import address_features, token_features
+from chainsieve.operators.features import address_features, fill_features, token_features
 from chainsieve.operators.forest import ForestSettings, attribute_scores
 from chainsieve.operators.membership import Watchlist
 from chainsieve.operators.quantiles import CONTAMINATION, OUTLIER, count_labels
 from chainsieve.operators.scaling import feature_vectors, standardize
 from chainsieve.operators.sweep import sweep_contamination
+from chainsieve.plans.features import feature_files
 from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_overwrite
@@ -48,12 +49,17 @@ def detect_outliers_in_csv(
     contamination: float = CONTAMINATION,
     seed: int = ForestSettings.seed,
 ) -> DataFrame:
-    """Flag the most unusual addresses in a feature CSV whose first column is the chain.
+    """Flag the most unusual addresses in ``features_<chain>.csv`` files, or in a feature CSV with a chain column.
 
     Each chain's outliers and their unscaled features go to ``watchlist_<chain>.csv``, ready for screening.
     """
-    features = scan_csv_typed(spark, features_path, record(CHAIN, ADDRESS_FEATURES), keep_empty=True)
-    detection = detect(store(feature_vectors(features)), "chain", contamination, ForestSettings(seed=seed))
+    files = feature_files(spark, features_path)
+    if files.paths():
+        features = files.read(ADDRESS_FEATURES)
+    else:
+        features = scan_csv_typed(spark, features_path, record(CHAIN, ADDRESS_FEATURES), keep_empty=True)
+    vectors = store(feature_vectors(fill_features(features)))
+    detection = detect(vectors, "chain", contamination, ForestSettings(seed=seed))
     return publish_outliers(detection, output_folder(spark, output_dir))
 
 

@@ -12,6 +12,11 @@ from chainsieve.sources.scratch import output_folder
 from chainsieve.sources.tables import read_table, replace_table
 
 
+def feature_files(spark: SparkSession, path: str) -> ChainFiles:
+    """The ``features_<chain>.csv`` files of a folder."""
+    return ChainFiles(spark, path, "features")
+
+
 def address_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 17 features of every address on every chain, replacing the stored table ``address_features``."""
     table = features.address_features(read_table(spark, data_dir, "block_transactions"))
@@ -26,7 +31,7 @@ def address_features_from_csv(spark: SparkSession, csv_dir: str, output_dir: str
     output_dir = output_folder(spark, output_dir)
     parsed = ingest.parse_transaction_lines(scan_lines(spark.read, csv_dir))
     replace_table(ingest.malformed_lines(parsed), f"{output_dir}/malformed_lines")
-    files = ChainFiles(spark, output_dir, "features")
+    files = feature_files(spark, output_dir)
     files.publish(features.address_features(ingest.accepted_rows(parsed)), chains=line_chains(spark, csv_dir))
     return files.read(ADDRESS_FEATURES)
 

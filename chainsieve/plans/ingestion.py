@@ -27,7 +27,7 @@ def import_table(
     """Add a source table to the data folder ``output_dir``, from documents that have their original field names.
 
     The source may be JSON Lines, a CSV export with nested values as JSON, or any connector that Spark has been given.
-    Absent fields become null and unknown ones are left out.
+    Absent and unreadable fields become null, and unknown ones are left out; ``options`` go to Spark's reader.
     """
     columns = TABLES[table]
     as_in_source = record(**{source_key(table, field.name): field.dataType for field in columns})

@@ -33,3 +33,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The number of rows of one key that one task may take; larger groups are split."""
     return int(spark.conf.get(TASK_ROWS, "50000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Asking for it outright keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,16 +61,19 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False, strict: bool = True
 ) -> DataFrame:
     """Read a CSV file or dataset with declared types, nested ones included, or else with inferred types.
 
-    Empty text becomes null, unless ``keep_empty`` asks to tell ``""`` from a field with nothing in it.
+    Empty text becomes null, unless ``keep_empty`` asks to tell ``""`` from a field with nothing in it. A header or a
+    row that does not fit the schema is an error; without ``strict`` the schema just describes the leading columns.
     """
     reader = spark.read.options(**READ_OPTIONS, nullValue=UNUSED_NULL_TEXT if keep_empty else "")
     path = current_version(spark, path)
     if schema is None:
         return reader.csv(path, inferSchema=True)
+    if strict:
+        reader = reader.options(enforceSchema=False, mode="FAILFAST")
     flat = reader.csv(path, schema=flat_schema(schema))
     return parse_text_columns(flat, T.StructType(_nested_fields(schema))).select(schema.names)
 
@@ -132,14 +135,14 @@ class ChainFiles:
                 self.folder.replace_file(f"{self.prefix}{quote(chain, safe='')}.csv", parts.concatenate(header))
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """The leading columns of every file, as declared, after a ``chain`` column taken from its name."""
+        """The rows of every file, after a ``chain`` column taken from its name."""
         return scan_chain_files(self.spark, self.paths(), schema)
 
 
-def scan_chain_files(spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType) -> DataFrame:
+def scan_chain_files(spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType, strict: bool = True) -> DataFrame:
     """Read one CSV file per chain into one table, keeping empty text and null apart."""
     tables = [
-        scan_csv_typed(spark, path, schema, keep_empty=True).select(F.lit(chain).alias("chain"), "*")
+        scan_csv_typed(spark, path, schema, keep_empty=True, strict=strict).select(F.lit(chain).alias("chain"), "*")
         for chain, path in paths_by_chain.items()
     ]
     return reduce(DataFrame.union, tables) if tables else empty_table(spark, record(CHAIN, schema))

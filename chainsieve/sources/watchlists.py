@@ -21,7 +21,7 @@ def replace_watchlists(watchlist: DataFrame, lists_dir: str) -> None:
 
 def scan_watchlist(spark: SparkSession, paths_by_chain: dict[str, str]) -> DataFrame:
     """``chain`` and ``user_address`` from the first column of each chain's file, below its header."""
-    return scan_chain_files(spark, paths_by_chain, record(user_address=STRING))
+    return scan_chain_files(spark, paths_by_chain, record(user_address=STRING), strict=False)
 
 
 def load_watchlists(spark: SparkSession, lists_dir: str) -> DataFrame:

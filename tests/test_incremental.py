@@ -6,7 +6,7 @@ import pytest
 
 from chainsieve.operators import features
 from chainsieve.plans import features as feature_jobs
-from chainsieve.plans import features_sql, incremental
+from chainsieve.plans import detection, features_sql, incremental
 from chainsieve.sources.files import Folder
 from chainsieve.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
@@ -118,3 +118,5 @@ def test_feature_files_are_rebuilt_from_raw_csv_files(spark, tmp_path):
             feature_jobs.address_features_from_csv(spark, str(folder.parent), str(tmp_path / "out")), expected
         )
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["features_polygon.csv", "malformed_lines"]
+    assert detection.detect_outliers_in_csv(spark, str(tmp_path / "out"), str(tmp_path / "lists")).isEmpty()
+    assert [path.name for path in (tmp_path / "lists").iterdir()] == ["watchlist_polygon.csv"]

@@ -54,6 +54,13 @@ def test_appending_adds_files_with_one_header_each(spark, tmp_path):
     assert_same_rows(csv_files.scan_csv_typed(spark, str(tmp_path)), [("a", 1), ("a", 2)])
 
 
+@pytest.mark.parametrize("text", ["number,key\n1,2\n", "key,number\na,many\n"])
+def test_a_csv_that_does_not_fit_its_schema_is_an_error(spark, tmp_path, text):
+    (tmp_path / "pairs.csv").write_text(text)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.scan_csv_typed(spark, str(tmp_path / "pairs.csv"), PAIRS).collect()
+
+
 @pytest.mark.parametrize("sink", [csv_files.sink_csv_overwrite, csv_files.sink_single_csv])
 def test_replacing_is_all_or_nothing_and_spares_other_files(spark, tmp_path, sink):
     target, bystander = str(tmp_path / "result.csv"), tmp_path / "notes.txt"

@@ -158,7 +158,7 @@ def test_late_sends_complete_prolong_and_join_bursts(site):
     deliveries = [
         sends("joined", 0, 1, 2, 3, 4, 604, 605, 606, 607, 608, 909) + sends("completed", 0, 300, 600, 900),
         sends("joined", 304, 0) + sends("completed", 1200) + sends("moved", 10, 12, 14, 16, 18),
-        sends("moved", -290) + sends("short", 1, 2, 3, 4) * 2 + sends("joined", 5000),
+        sends("moved", -290) + sends("short", 1, 2, 3, 4) * 2 + sends("joined", 5000, 2**63 - 1 - START),
     ]
     bursts = site.feed(behaviour.stream_sender_bursts, deliveries)
     expected = [("joined", 0, 608, 11, 2), ("completed", 0, 1200, 5, 1), ("moved", -290, 18, 6, 1)]
