@@ -13,7 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainsieve.functions.numbers import uniform_draw
-from chainsieve.operators.models import Columns, Model, columns_of, fit_models, map_with_model, matrix, refit_models
+from chainsieve.operators.detection.models import (
+    Columns,
+    Model,
+    columns_of,
+    fit_models,
+    map_with_model,
+    matrix,
+    refit_models,
+)
 from chainsieve.schemas import DOUBLES, INT, INTS, LONGS, record
 from chainsieve.sources.scratch import Measured, store
 

@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsieve.functions.numbers import uniform_draw
+from chainsieve.operators.detection.models import (
+    Columns,
+    Model,
+    columns_of,
+    fit_models,
+    map_with_model,
+    matrix,
+    refit_models,
+)
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.models import Columns, Model, columns_of, fit_models, map_with_model, matrix, refit_models
 from chainsieve.schemas import BOOLEAN, DOUBLE, DOUBLES, FEATURES, INT, LONG, record
 from chainsieve.sources.scratch import Measured, store
 

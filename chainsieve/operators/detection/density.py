@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsieve.operators.detection.neighbours import nearest_neighbours
+from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers, thresholds
 from chainsieve.operators.joins import lookup, number_rows
-from chainsieve.operators.neighbours import nearest_neighbours
-from chainsieve.operators.quantiles import CONTAMINATION, label_outliers, thresholds
 from chainsieve.sources.scratch import Measured, measure, store
 
 # The size of a neighbourhood, and the least mean reach, which keeps a crowd of equal points at finite density.

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chainsieve.operators.forest import ForestSettings, fit_forests, score_vectors
-from chainsieve.operators.quantiles import CONTAMINATION, label_outliers, thresholds
-from chainsieve.operators.scaling import SCALING
+from chainsieve.operators.detection.forest import ForestSettings, fit_forests, score_vectors
+from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers, thresholds
+from chainsieve.operators.detection.scaling import SCALING
 from chainsieve.sources.scratch import Measured, store
 
 

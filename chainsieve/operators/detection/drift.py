@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsieve.operators.scaling import feature_name
+from chainsieve.operators.detection.scaling import feature_name
 
 
 def compare_periods(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.numbers import uniform_draw
+from chainsieve.operators.detection.models import Columns, Model, columns_of, map_with_model, matrix, refit_models
+from chainsieve.operators.detection.scaling import SCALING, feature_name, fit_scaling
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.models import Columns, Model, columns_of, map_with_model, matrix, refit_models
-from chainsieve.operators.scaling import SCALING, feature_name, fit_scaling
 from chainsieve.schemas import DOUBLE, DOUBLES, FEATURES, INTS, LONG, record
 from chainsieve.sources.scratch import Measured, rows_of, store
 

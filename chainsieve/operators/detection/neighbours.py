@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chainsieve.operators.cells import DECIMALS, at_most, cells_in_reach, index_points, lengths
-from chainsieve.operators.models import (
+from chainsieve.operators.detection.cells import DECIMALS, at_most, cells_in_reach, index_points, lengths
+from chainsieve.operators.detection.models import (
     Columns,
     Model,
     columns_of,

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chainsieve.operators.detection.models import Model, fit_models, matrix, split_groups, to_table
+from chainsieve.operators.detection.scaling import feature_name, fit_scaling, standardize
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.models import Model, fit_models, matrix, split_groups, to_table
-from chainsieve.operators.scaling import feature_name, fit_scaling, standardize
 from chainsieve.schemas import DOUBLE, DOUBLES, INT, LONG, record
 from chainsieve.sources.scratch import store
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsieve.operators.detection.quantiles import exact_quantiles, inlier_fraction
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.membership import Watchlist
-from chainsieve.operators.quantiles import exact_quantiles, inlier_fraction
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.transactions import legs
 from chainsieve.sources.scratch import Measured, store
 

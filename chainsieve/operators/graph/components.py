@@ -10,9 +10,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.operators.graph import Vertices
+from chainsieve.operators.graph.vertices import Vertices
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.sources.scratch import Measured, store
 
 

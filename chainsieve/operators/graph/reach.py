@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.operators.graph import OutEdges, Vertices
+from chainsieve.operators.graph.vertices import OutEdges, Vertices
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.transactions import amount, succeeded
 from chainsieve.sources.scratch import Measured, store
 

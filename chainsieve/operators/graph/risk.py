@@ -7,9 +7,9 @@ average of theirs. A step then is one join and one sum, with no total to be comp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.operators.graph import OutEdges, Vertices
+from chainsieve.operators.graph.vertices import OutEdges, Vertices
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.sources.scratch import store
 
 STEPS = 20

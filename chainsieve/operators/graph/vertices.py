@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.functions.addresses import is_account
 from chainsieve.operators.joins import SALT, HotKeys, lookup, number_rows
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.transactions import PARTIES, address_universe
 from chainsieve.sources.scratch import Measured
 

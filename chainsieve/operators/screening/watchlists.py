@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from chainsieve.chains import CHAIN_IDS
 from chainsieve.functions.numbers import sum_or_zero
 from chainsieve.operators.copies import first_per_key
+from chainsieve.operators.detection.neighbours import nearest_neighbours
+from chainsieve.operators.detection.scaling import feature_name
 from chainsieve.operators.joins import lookup, number_rows
-from chainsieve.operators.membership import Watchlist, list_entries
-from chainsieve.operators.neighbours import nearest_neighbours
-from chainsieve.operators.scaling import feature_name
+from chainsieve.operators.screening.membership import Watchlist, list_entries
 from chainsieve.operators.transactions import PARTIES, amount, is_first_leg, legs, succeeded, without_copies
 from chainsieve.sources.scratch import measure, store
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import utc_date
-from chainsieve.operators.quantiles import inlier_fraction
-from chainsieve.operators.scaling import feature_name
+from chainsieve.operators.detection.quantiles import inlier_fraction
+from chainsieve.operators.detection.scaling import feature_name
 from chainsieve.operators.transactions import legs
 
 # Sketches of 2^12 and 2^14 hashes have standard errors of 1.6% and 0.8%.

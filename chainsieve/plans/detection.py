@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.operators import pca
-from chainsieve.operators.clusters import CLUSTERS, cluster_addresses
-from chainsieve.operators.density import NEIGHBOURHOOD, label_by_density, outlier_factors
-from chainsieve.operators.detector import Detection, detect
-from chainsieve.operators.drift import compare_periods
+from chainsieve.operators.detection import pca
+from chainsieve.operators.detection.clusters import CLUSTERS, cluster_addresses
+from chainsieve.operators.detection.density import NEIGHBOURHOOD, label_by_density, outlier_factors
+from chainsieve.operators.detection.detector import Detection, detect
+from chainsieve.operators.detection.drift import compare_periods
+from chainsieve.operators.detection.forest import ForestSettings, attribute_scores
+from chainsieve.operators.detection.quantiles import CONTAMINATION, OUTLIER, count_labels
+from chainsieve.operators.detection.scaling import feature_vectors, standardize
+from chainsieve.operators.detection.sweep import sweep_contamination
 from chainsieve.operators.features import address_features, fill_features, token_features
-from chainsieve.operators.forest import ForestSettings, attribute_scores
-from chainsieve.operators.membership import Watchlist
-from chainsieve.operators.quantiles import CONTAMINATION, OUTLIER, count_labels
-from chainsieve.operators.scaling import feature_vectors, standardize
-from chainsieve.operators.sweep import sweep_contamination
+from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.plans.features import feature_files
 from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record

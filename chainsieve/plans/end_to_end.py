@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.chains import EXTRACT_SINCE
-from chainsieve.operators.detector import detect
+from chainsieve.operators.detection.detector import detect
+from chainsieve.operators.detection.quantiles import CONTAMINATION
+from chainsieve.operators.detection.scaling import feature_vectors
 from chainsieve.operators.extracts import select_transactions
 from chainsieve.operators.features import address_features
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.membership import Watchlist
-from chainsieve.operators.quantiles import CONTAMINATION
-from chainsieve.operators.scaling import feature_vectors
-from chainsieve.operators.screening import judge_requests, request_warnings
+from chainsieve.operators.screening.membership import Watchlist
+from chainsieve.operators.screening.requests import judge_requests, request_warnings
 from chainsieve.plans.detection import publish_outliers
 from chainsieve.plans.screening import distinct_requests
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, DOUBLE, STRING, TRANSACTION_EXPORT, record

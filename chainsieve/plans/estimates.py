@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import sketches
-from chainsieve.operators.density import APPROXIMATE_SLACK, label_by_density, outlier_factors
+from chainsieve.operators.detection.density import APPROXIMATE_SLACK, label_by_density, outlier_factors
+from chainsieve.operators.detection.forest import fit_forests, score_vectors
+from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers
+from chainsieve.operators.detection.scaling import feature_vectors, standardize
 from chainsieve.operators.features import address_features
-from chainsieve.operators.forest import fit_forests, score_vectors
-from chainsieve.operators.quantiles import CONTAMINATION, label_outliers
-from chainsieve.operators.scaling import feature_vectors, standardize
 from chainsieve.plans.detection import chain_vectors
 from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.tables import read_table, replace_table

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.operators.components import connected_addresses
-from chainsieve.operators.reach import earliest_flagged_funds, hops_from_listed
-from chainsieve.operators.risk import PASSED_ON, STEPS, propagate_risk
+from chainsieve.operators.graph.components import connected_addresses
+from chainsieve.operators.graph.reach import earliest_flagged_funds, hops_from_listed
+from chainsieve.operators.graph.risk import PASSED_ON, STEPS, propagate_risk
 from chainsieve.plans.screening import current_watchlist
 from chainsieve.sources.tables import read_table
 

@@ -17,8 +17,8 @@ from chainsieve.functions.times import DAY, floor_to, utc_date
 from chainsieve.operators import features, wallets
 from chainsieve.operators.extracts import select_transactions
 from chainsieve.operators.joins import lookup
+from chainsieve.operators.screening.watchlists import extend_periods
 from chainsieve.operators.transactions import PARTIES, address_universe
-from chainsieve.operators.watchlists import extend_periods
 from chainsieve.schemas import (
     ADDRESS_FEATURES,
     BOOLEAN,

@@ -6,11 +6,11 @@ A stored detector is a versioned folder of three Parquet tables: ``scaling``, ``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.operators.detector import Detector, detect
+from chainsieve.operators.detection.detector import Detector, detect
+from chainsieve.operators.detection.forest import ForestSettings, forest_nodes, forests_from_nodes
+from chainsieve.operators.detection.quantiles import CONTAMINATION
+from chainsieve.operators.detection.scaling import SCALING, feature_vectors
 from chainsieve.operators.features import address_features
-from chainsieve.operators.forest import ForestSettings, forest_nodes, forests_from_nodes
-from chainsieve.operators.quantiles import CONTAMINATION
-from chainsieve.operators.scaling import SCALING, feature_vectors
 from chainsieve.schemas import CHAIN, DOUBLE, INT, STRING, record
 from chainsieve.sources.files import current_version, new_version
 from chainsieve.sources.scratch import Measured, measure, output_folder, store

@@ -2,8 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.operators import screening
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.alerts import (
+    ALERT_KEY,
+    daily_digests,
+    listed_lending_events,
+    transaction_alerts,
+    transfer_alerts,
+)
+from chainsieve.operators.screening.membership import Watchlist
+from chainsieve.operators.screening.requests import (
+    daily_report,
+    judge_requests,
+    judge_requests_as_of,
+    near_misses,
+    request_replies,
+    request_warnings,
+    verdicts,
+)
 from chainsieve.sources.outbox import Outbox
 from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.tables import read_table
@@ -31,20 +46,20 @@ def screen_requests(
     if lists_dir is None:
         lists_dir = f"{output_dir}/lists"
         replace_watchlists(read_table(spark, data_dir, "watchlist"), lists_dir)
-    judged = screening.judge_requests(distinct_requests(spark, data_dir), current_watchlist(spark, data_dir, lists_dir))
-    Outbox(spark, f"{output_dir}/outbox").post(screening.request_warnings(judged), ["request_id"])
-    return screening.verdicts(judged)
+    judged = judge_requests(distinct_requests(spark, data_dir), current_watchlist(spark, data_dir, lists_dir))
+    Outbox(spark, f"{output_dir}/outbox").post(request_warnings(judged), ["request_id"])
+    return verdicts(judged)
 
 
 def screening_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON reply to every request."""
-    return screening.request_replies(distinct_requests(spark, data_dir))
+    return request_replies(distinct_requests(spark, data_dir))
 
 
 def screen_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge past requests by the list that was in force when each arrived."""
     requests = read_table(spark, data_dir, "screening_requests")
-    return screening.judge_requests_as_of(requests, read_table(spark, data_dir, "watchlist_editions"))
+    return judge_requests_as_of(requests, read_table(spark, data_dir, "watchlist_editions"))
 
 
 def screen_transactions(
@@ -52,41 +67,41 @@ def screen_transactions(
 ) -> DataFrame:
     """Warn the other party of every transaction with a listed address, and post new alerts to ``outbox``."""
     transactions = read_table(spark, data_dir, "block_transactions")
-    alerts = store(screening.transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))).df
-    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, screening.ALERT_KEY)
+    alerts = store(transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))).df
+    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, ALERT_KEY)
     return alerts
 
 
 def daily_alert_digests(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Fold each recipient's transaction alerts into one digest per day, so that busy users are not flooded."""
     transactions = read_table(spark, data_dir, "block_transactions")
-    alerts = screening.transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))
-    return screening.daily_digests(alerts)
+    alerts = transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return daily_digests(alerts)
 
 
 def screen_token_transfers(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Warn about token transfers with listed addresses, giving the symbol and the dollar value at stake."""
     transfers, tokens = read_table(spark, data_dir, "token_transfers"), read_table(spark, data_dir, "tokens")
-    return screening.transfer_alerts(transfers, tokens, current_watchlist(spark, data_dir, lists_dir))
+    return transfer_alerts(transfers, tokens, current_watchlist(spark, data_dir, lists_dir))
 
 
 def screen_lending_events(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find the lending events made by, or on behalf of, a listed address."""
     events = read_table(spark, data_dir, "lending_events")
-    return screening.listed_lending_events(events, current_watchlist(spark, data_dir, lists_dir))
+    return listed_lending_events(events, current_watchlist(spark, data_dir, lists_dir))
 
 
 def screening_daily_report(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Report the warning service's requests, errors, fallbacks and hits per day and chain."""
     watchlist = current_watchlist(spark, data_dir, lists_dir)
-    return screening.daily_report(screening.judge_requests(distinct_requests(spark, data_dir), watchlist))
+    return daily_report(judge_requests(distinct_requests(spark, data_dir), watchlist))
 
 
 def screening_near_misses(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find the requests that went unwarned only because of spelling, or because another chain lists the address."""
     watchlist = current_watchlist(spark, data_dir, lists_dir)
-    judged = screening.judge_requests(read_table(spark, data_dir, "screening_requests"), watchlist)
-    return screening.near_misses(judged, watchlist)
+    judged = judge_requests(read_table(spark, data_dir, "screening_requests"), watchlist)
+    return near_misses(judged, watchlist)
 
 
 JOBS = [

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.operators import watchlists
-from chainsieve.operators.detector import detect
-from chainsieve.operators.membership import list_entries
-from chainsieve.operators.quantiles import CONTAMINATION
-from chainsieve.operators.scaling import standardize
+from chainsieve.operators.detection.detector import detect
+from chainsieve.operators.detection.quantiles import CONTAMINATION
+from chainsieve.operators.detection.scaling import standardize
+from chainsieve.operators.screening import watchlists
+from chainsieve.operators.screening.membership import list_entries
 from chainsieve.plans.detection import chain_vectors
 from chainsieve.plans.screening import current_watchlist
 from chainsieve.schemas import BOOLEAN, STRING, record

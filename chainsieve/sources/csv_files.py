@@ -139,7 +139,9 @@ class ChainFiles:
         return scan_chain_files(self.spark, self.paths(), schema)
 
 
-def scan_chain_files(spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType, strict: bool = True) -> DataFrame:
+def scan_chain_files(
+    spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType, strict: bool = True
+) -> DataFrame:
     """Read one CSV file per chain into one table, keeping empty text and null apart."""
     tables = [
         scan_csv_typed(spark, path, schema, keep_empty=True, strict=strict).select(F.lit(chain).alias("chain"), "*")

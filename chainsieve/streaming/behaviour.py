@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators.bursts import BURSTS, SENDER, SENDS, affected_spans, revise_bursts, timed_sends
-from chainsieve.operators.scaling import feature_vector
+from chainsieve.operators.detection.scaling import feature_vector
 from chainsieve.plans.incremental import FeatureTable
 from chainsieve.plans.saved_detectors import load_detector
 from chainsieve.schemas import BOOLEAN, DOUBLE, INT, record

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.operators import screening
 from chainsieve.operators.copies import drop_copies
-from chainsieve.operators.membership import Watchlist
+from chainsieve.operators.screening.alerts import hourly_alert_counts, transaction_alerts
+from chainsieve.operators.screening.membership import Watchlist
+from chainsieve.operators.screening.requests import ignored_warnings, judge_requests, request_warnings, verdicts
 from chainsieve.schemas import BOOLEAN, LONG, STRING, record
 from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.sources.outbox import Outbox
@@ -27,7 +28,7 @@ def stream_screen_requests(
 
     def judge(requests: DataFrame, run: Run) -> None:
         watchlist = Watchlist(load_watchlists(spark, lists_dir))
-        run.write("verdicts", screening.verdicts(screening.judge_requests(settle(requests), watchlist)))
+        run.write("verdicts", verdicts(judge_requests(settle(requests), watchlist)))
 
     first_copies = drop_copies(pace.read(spark, requests_dir, "screening_requests"), ["request_id"])
     query = pace.start(into_journal(first_copies, journal, judge), output_dir)
@@ -57,8 +58,8 @@ def stream_alert_outbox(
             notify(batch_id)
 
     requests = pace.read(spark, requests_dir, "screening_requests")
-    judged = screening.judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir)))
-    writer = drop_copies(screening.request_warnings(judged), ["request_id"]).writeStream.foreachBatch(post)
+    judged = judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir)))
+    writer = drop_copies(request_warnings(judged), ["request_id"]).writeStream.foreachBatch(post)
     return RunningJob(pace.start(writer, output_dir), lambda: outbox.read(WARNINGS))
 
 
@@ -67,7 +68,7 @@ def stream_screen_transactions(
 ) -> RunningJob:
     """Warn the other party of each transaction with a listed address, once however late a copy arrives."""
     transactions = pace.read(spark, transactions_dir, "block_transactions")
-    alerts = screening.transaction_alerts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
+    alerts = transaction_alerts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
     return keep_table(alerts.drop("short_message"), output_dir, "alerts", pace)
 
 
@@ -76,7 +77,7 @@ def stream_hourly_alerts(
 ) -> RunningJob:
     """Track how much of each chain's hourly traffic touches listed addresses; late rows correct their hour."""
     transactions = pace.read(spark, transactions_dir, "block_transactions")
-    hours = screening.hourly_alert_counts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
+    hours = hourly_alert_counts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
     return keep_table(hours, output_dir, "hours", pace, keys=("chain", "hour_start"))
 
 
@@ -84,7 +85,7 @@ def stream_ignored_warnings(
     spark: SparkSession, requests_dir: str, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Find the users who paid a flagged address within an hour of being warned, whichever stream is ahead."""
-    matches = screening.ignored_warnings(
+    matches = ignored_warnings(
         pace.read(spark, requests_dir, "screening_requests"),
         pace.read(spark, transactions_dir, "block_transactions"),
         Watchlist(load_watchlists(spark, lists_dir)),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from chainsieve.operators import components, reach
+from chainsieve.operators.graph import components, reach
 from chainsieve.plans import graph, graph_sql
 from tests.support import START, assert_matches_sql, assert_same_rows, transaction, write_tables
 

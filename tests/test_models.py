@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chainsieve.operators import clusters, pca
-from chainsieve.operators.cells import index_points
-from chainsieve.operators.density import APPROXIMATE_SLACK, outlier_factors
-from chainsieve.operators.detector import detect
-from chainsieve.operators.forest import ForestSettings, attribute_scores, expected_path, forest_nodes
-from chainsieve.operators.neighbours import nearest_neighbours
-from chainsieve.operators.quantiles import exact_quantiles, inlier_fraction, label_outliers, thresholds
-from chainsieve.operators.scaling import standardize
+from chainsieve.operators.detection import clusters, pca
+from chainsieve.operators.detection.cells import index_points
+from chainsieve.operators.detection.density import APPROXIMATE_SLACK, outlier_factors
+from chainsieve.operators.detection.detector import detect
+from chainsieve.operators.detection.forest import ForestSettings, attribute_scores, expected_path, forest_nodes
+from chainsieve.operators.detection.neighbours import nearest_neighbours
+from chainsieve.operators.detection.quantiles import exact_quantiles, inlier_fraction, label_outliers, thresholds
+from chainsieve.operators.detection.scaling import standardize
 from chainsieve.schemas import FEATURES
 from chainsieve.sources.scratch import store
 from tests import brute_force
