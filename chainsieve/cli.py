@@ -6,6 +6,7 @@ A job's options are the parameters of its function, and its help is the function
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
@@ -96,6 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("chainsieve").setLevel(logging.INFO)
     job, destination = JOBS[options.pop("job")], options.pop("result")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

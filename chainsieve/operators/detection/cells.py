@@ -32,6 +32,10 @@ DECIMALS = 9
 SAMPLED_PER_CELL = 64
 MAX_SAMPLED = 1_000_000
 
+# A side of a split is tiny if it has fewer sampled points than this, or a smaller share of the node's.
+SMALLEST_SIDE = SAMPLED_PER_CELL // 3
+SMALLEST_SHARE = 0.005
+
 # The cells nearest to a point, which even a search with slack visits. Most points need no others.
 SURE_VISITS = 4
 
@@ -51,27 +55,34 @@ def at_most(distance: np.ndarray, point_id: np.ndarray, radius: np.ndarray, last
 
 
 def _with_ids(points: pa.Table) -> np.ndarray:
+    """The coordinates by which points are sorted into cells, rounded so that noise does not reshape the tree."""
     return np.column_stack([matrix(points).round(DECIMALS + 2), points["id"].to_numpy()])
 
 
 def _choose_split(points: np.ndarray) -> tuple[int, float]:
-    """The axis and cut that best separate the points, without a tiny side if that can be avoided."""
+    """The axis and cut that leave the most variance between the two sides, if possible without a tiny side."""
     count, id_axis = len(points), points.shape[1] - 1
     ordered = np.sort(points, axis=0)
     values = ordered[:, :id_axis] - ordered[0, :id_axis]
-    if lengths(values[-1:])[0] == 0:
+    (diameter,) = lengths(values[-1:])
+    if diameter == 0:
         return id_axis, ordered[(count - 1) // 2, id_axis]
+
+    # Entry [i, axis] of these arrays is about the cut after the i-th smallest value on that axis.
     below = np.arange(1, count)[:, None]
     sums = np.cumsum(values, axis=0)
-    separation = np.square(sums[-1] * below / count - sums[:-1]) / (below * (count - below))
+    between_sides = np.square(sums[-1] * below / count - sums[:-1]) / (below * (count - below))
     possible = values[1:] > values[:-1]
-    balanced = possible & (np.minimum(below, count - below) >= max(SAMPLED_PER_CELL // 3, count // 200))
-    best = np.argmax(np.where(balanced if balanced.any() else possible, separation, -1))
-    row, axis = np.unravel_index(best, separation.shape)
-    return axis, min(ordered[row : row + 2, axis].mean(), np.nextafter(ordered[row + 1, axis], -np.inf))
+    balanced = possible & (np.minimum(below, count - below) >= max(SMALLEST_SIDE, count * SMALLEST_SHARE))
+    best = np.argmax(np.where(balanced if balanced.any() else possible, between_sides, -1))
+
+    row, axis = np.unravel_index(best, between_sides.shape)
+    last_below, first_above = ordered[row : row + 2, axis]
+    return axis, min((last_below + first_above) / 2, np.nextafter(first_above, last_below))
 
 
 def _grow_tree(sample: pa.Table) -> Model:
+    """Nodes are numbered breadth first, so children come after their parent."""
     nodes, waiting = [], deque([_with_ids(sample)])
     while waiting:
         points = waiting.popleft()
@@ -85,6 +96,7 @@ def _grow_tree(sample: pa.Table) -> Model:
 
 
 def _locate(tree: Model | None, rows: pa.Table) -> Columns:
+    """A group too small to show in the sample has no tree, and is one cell."""
     points, cell = _with_ids(rows), np.zeros(len(rows), int)
     while tree and len(moving := np.flatnonzero(tree["left"][cell])):
         node = cell[moving]
@@ -93,6 +105,7 @@ def _locate(tree: Model | None, rows: pa.Table) -> Columns:
 
 
 def _enclose(tree: Model | None, extents: pa.Table) -> Model:
+    """The boxes of all nodes, from the extents of the cells along each axis."""
     left = tree["left"] if tree else np.zeros(1, int)
     cell, axis = extents["cell"].to_numpy(), extents["axis"].to_numpy()
     shape = (len(left), axis.max() + 1)
@@ -122,34 +135,58 @@ def index_points(points: Measured, is_candidate: Column, by: str, cell_rows: int
     return located, store(refit_models(extents, trees.df, by, _enclose, BOXES))
 
 
-def cells_in_reach(
-    boxes: Model, points: np.ndarray, radius: np.ndarray, last_id: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a point's row number and a cell that may hold one of its ``k`` nearest candidates.
+class CellSearch:
+    """A descent of one group's boxes by a batch of points, each with a bound on its k-th neighbour.
 
-    ``radius`` and ``last_id`` bound each point's k-th neighbour. They are tightened in place whenever a box
-    with at least ``k`` candidates lies wholly within them. With ``slack``, a cell beyond the nearest few is
-    skipped unless it is nearer than the given radius by that share.
+    The bound is a ``radius`` and, for candidates at exactly that distance, a ``last_id``. It tightens whenever a box
+    with at least ``k`` candidates lies wholly within it. The descent works on pairs of a point's row and a node.
     """
-    lows, highs = (boxes[name].reshape(len(boxes["left"]), -1) for name in ("lows", "highs"))
-    row, node = np.arange(len(points)), np.zeros(len(points), int)
-    given, leaves = radius.copy(), []
-    while len(row):
-        before, beyond = lows[node, :-1] - points[row], points[row] - highs[node, :-1]
-        nearest, farthest = lengths(np.maximum(before, beyond).clip(0)), lengths(np.minimum(before, beyond))
-        inside = (boxes["sizes"][node] >= k) & at_most(farthest, highs[node, -1], radius[row], last_id[row])
-        best = np.flatnonzero(inside)[np.lexsort((highs[node[inside], -1], farthest[inside]))]
-        best = best[np.unique(row[best], return_index=True)[1]]
-        radius[row[best]], last_id[row[best]] = farthest[best], highs[node[best], -1]
-
-        in_reach = (boxes["sizes"][node] > 0) & at_most(nearest, lows[node, -1], radius[row], last_id[row])
-        row, node, nearest, left = row[in_reach], node[in_reach], nearest[in_reach], boxes["left"][node[in_reach]]
-        leaves.append((row[left == 0], node[left == 0], nearest[left == 0]))
-        row, node = np.repeat(row[left > 0], 2), (left[left > 0, None] + [0, 1]).ravel()
-    row, node, nearest = map(np.concatenate, zip(*leaves))
-    in_reach = np.flatnonzero(at_most(nearest, lows[node, -1], radius[row], last_id[row]))
-    order = in_reach[np.lexsort((lows[node[in_reach], -1], nearest[in_reach], row[in_reach]))]
-    row, node, nearest = row[order], node[order], nearest[order]
-    is_sure = np.arange(len(row)) - np.searchsorted(row, row) < SURE_VISITS
-    visited = is_sure | (nearest * (1 + slack) <= given[row])
-    return row[visited], node[visited]
+
+    def __init__(self, boxes: Model, points: np.ndarray, radius: np.ndarray, k: int):
+        self._left, self._sizes = boxes["left"], boxes["sizes"]
+        lows, highs = (boxes[name].reshape(len(self._left), -1) for name in ("lows", "highs"))
+        self._lows, self._first_ids = lows[:, :-1], lows[:, -1]
+        self._highs, self._last_ids = highs[:, :-1], highs[:, -1]
+        self._points, self._k = points, k
+        self.radius, self.last_id = radius.copy(), np.full(len(points), np.inf)
+
+    def _distance_range(self, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, beyond = self._lows[node] - self._points[row], self._points[row] - self._highs[node]
+        return lengths(np.maximum(before, beyond).clip(0)), lengths(np.minimum(before, beyond))
+
+    def _is_in_reach(self, row: np.ndarray, node: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+        return (self._sizes[node] > 0) & at_most(nearest, self._first_ids[node], self.radius[row], self.last_id[row])
+
+    def _tighten(self, row: np.ndarray, node: np.ndarray, farthest: np.ndarray) -> None:
+        last_id = self._last_ids[node]
+        is_inside = (self._sizes[node] >= self._k) & at_most(farthest, last_id, self.radius[row], self.last_id[row])
+        tightest_first = np.flatnonzero(is_inside)[np.lexsort((last_id[is_inside], farthest[is_inside]))]
+        tightened, first = np.unique(row[tightest_first], return_index=True)
+        self.radius[tightened] = farthest[tightest_first[first]]
+        self.last_id[tightened] = last_id[tightest_first[first]]
+
+    def visits(self, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a point's row and a cell that may hold one of its ``k`` nearest candidates.
+
+        With ``slack``, a point whose bound stayed as given skips the cells beyond its nearest few, unless they are
+        nearer than its radius by that share.
+        """
+        row, node = np.arange(len(self._points)), np.zeros(len(self._points), int)
+        reached = []
+        while len(row):
+            nearest, farthest = self._distance_range(row, node)
+            self._tighten(row, node, farthest)
+            is_cell = self._left[node] == 0
+            reached.append((row[is_cell], node[is_cell], nearest[is_cell]))
+            descends = ~is_cell & self._is_in_reach(row, node, nearest)
+            row, node = np.repeat(row[descends], 2), (self._left[node[descends], None] + [0, 1]).ravel()
+
+        row, cell, nearest = map(np.concatenate, zip(*reached))
+        nearest_first = np.lexsort((self._first_ids[cell], nearest, row))
+        kept = nearest_first[self._is_in_reach(row, cell, nearest)[nearest_first]]
+        row, cell, nearest = row[kept], cell[kept], nearest[kept]
+
+        is_among_nearest = np.arange(len(row)) - np.searchsorted(row, row) < SURE_VISITS
+        was_tightened = np.isfinite(self.last_id[row])
+        visited = is_among_nearest | was_tightened | (nearest * (1 + slack) <= self.radius[row])
+        return row[visited], cell[visited]

@@ -5,6 +5,7 @@ sample that favours distant points, which dominate the cost of heavy-tailed feat
 runs over all rows, shuffling only partial sums, until hardly any row changes its cluster.
 """
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,8 @@ from chainsieve.operators.joins import lookup
 from chainsieve.schemas import BOOLEAN, DOUBLE, DOUBLES, FEATURES, INT, LONG, record
 from chainsieve.sources.scratch import Measured, store
 
+logger = logging.getLogger(__name__)
+
 CLUSTERS = 8
 CORESET_ROWS = 4000
 RESTARTS = 10
@@ -45,36 +48,41 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
 
 
+def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++: each centre is drawn by its squared distance from those before, while any is left."""
+    picks, odds = [], weights
+    while len(picks) < k and odds.sum() > 0:
+        picks.append(random.choice(len(points), p=odds / odds.sum()))
+        to_newest = weights * _squared_distances(points, points[picks[-1]])[:, 0]
+        odds = to_newest if len(picks) == 1 else np.minimum(odds, to_newest)
+    return points[picks]
+
+
+def _refine_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cluster = None
+    for _ in range(MAX_STEPS):
+        nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
+        if np.array_equal(nearest, cluster):
+            break
+        cluster = nearest
+        members = (cluster == np.unique(cluster)[:, None]) * weights
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return centres
+
+
 def _cluster_coreset(k: int, seed: int, coreset: pa.Table) -> Model:
-    """The best of several weighted runs of k-means++ and Lloyd's algorithm."""
+    """The best of several weighted runs of k-means."""
     coreset = coreset.sort_by("user_address")
     points, weights = matrix(coreset), coreset["weight"].to_numpy()
     random = np.random.default_rng(seed)
-
-    def run() -> np.ndarray:
-        picks, odds = [], weights
-        while len(picks) < k and odds.sum() > 0:
-            picks.append(random.choice(len(points), p=odds / odds.sum()))
-            to_newest = weights * _squared_distances(points, points[picks[-1]])[:, 0]
-            odds = to_newest if len(picks) == 1 else np.minimum(odds, to_newest)
-        centres, cluster = points[picks], None
-        for _ in range(MAX_STEPS):
-            nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
-            if np.array_equal(nearest, cluster):
-                break
-            cluster = nearest
-            members = (cluster == np.unique(cluster)[:, None]) * weights
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return centres
-
-    def cost(centres: np.ndarray) -> np.float32:
-        return np.float32(weights @ _squared_distances(points, centres).min(axis=1))
-
-    best = min((run() for _ in range(RESTARTS)), key=cost)
+    runs = [_refine_centres(points, weights, _spread_centres(points, weights, k, random)) for _ in range(RESTARTS)]
+    # Costs are compared in single precision, so that noise does not choose between equally good runs.
+    best = min(runs, key=lambda centres: np.float32(weights @ _squared_distances(points, centres).min(axis=1)))
     return {"anchors": best, "means": best, "is_exact": False, "is_settled": False}
 
 
 def _partial_sums(by: str, centres: Model, rows: pa.Table) -> Columns | None:
+    """`PARTIAL_SUMS` of the clusters around the ``means``, with the rows that ``moved`` there from another anchor."""
     if centres["is_settled"]:
         return None
     points = matrix(rows)
@@ -95,6 +103,7 @@ def _partial_sums(by: str, centres: Model, rows: pa.Table) -> Columns | None:
 
 
 def _next_centres(k: int, centres: Model, totals: pa.Table) -> Model:
+    """One step of Lloyd's algorithm: the means that were tried become the anchors."""
     totals = totals.sort_by("cluster")
     cluster, size, moved, reach = (totals[name].to_numpy() for name in ("cluster", "size", "moved", "reach"))
     means = matrix(totals, "sums") / size[:, None]
@@ -103,11 +112,10 @@ def _next_centres(k: int, centres: Model, totals: pa.Table) -> Model:
         # A cluster is missing although rows differ: the row farthest from its centre founds one.
         means = np.vstack([means, matrix(totals, "farthest")[reach.argmax()]])
         return {"anchors": anchors, "means": means, "is_exact": False, "is_settled": False}
-    unmoved = np.allclose(anchors, means, rtol=0, atol=1e-12)
-    is_settled = unmoved or (centres["is_exact"] and moved.sum() <= SETTLED_SHARE * size.sum())
-    if is_settled and not unmoved:
+    if centres["is_exact"] and moved.sum() <= SETTLED_SHARE * size.sum():
         return {**centres, "is_settled": True}
-    return {"anchors": anchors, "means": means, "is_exact": True, "is_settled": is_settled}
+    is_fixed_point = np.allclose(anchors, means, rtol=0, atol=1e-12)
+    return {"anchors": anchors, "means": means, "is_exact": True, "is_settled": is_fixed_point}
 
 
 def _assign(centres: Model, rows: pa.Table) -> Columns:
@@ -163,6 +171,8 @@ def cluster_addresses(
         centres = _lloyd_step(points.select(by, "vector"), centres, by, k, width)
         if centres.df.where("NOT is_settled").isEmpty():
             break
+    else:
+        logger.warning("some clusters had not settled after %d steps", MAX_STEPS)
     schema = record(points.df.select(by, "user_address").schema, cluster=INT, distance=DOUBLE)
     members = store(map_with_model(points, centres, by, _assign, schema)).df
     return _number_clusters(members, by).select(by, "user_address", "cluster_id", "cluster_size", "distance")

@@ -8,6 +8,8 @@ A forest is a row of `FOREST`: its group's scaling, and arrays with one element
 node 1 and node i has the children 2i and 2i + 1. A leaf has feature -1.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,60 +62,81 @@ def _z_scores(scaling: Model, rows: pa.Table) -> np.ndarray:
     return (_steady(matrix(rows)) - _steady(scaling["means"])) / deviations
 
 
+def _draw_samples(pool_size: int, settings: ForestSettings, random: np.random.Generator) -> np.ndarray:
+    """For each tree, the positions in the pool of the rows that it is grown on."""
+    if pool_size <= settings.sample_rows:
+        return np.tile(np.arange(pool_size), (settings.trees, 1))
+    return np.stack([random.choice(pool_size, settings.sample_rows, replace=False) for _ in range(settings.trees)])
+
+
+def _draw_splits(points: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, given as a run of points, a feature that varies there and a cut; `LEAF` if none varies."""
+    nodes, starts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
+    lows, highs = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+    feature = np.argmax((highs > lows) * (1 + random.random(lows.shape)), axis=1)
+    low, high = lows[nodes, feature], highs[nodes, feature]
+    # Rounding must not push the cut up to the greatest value, which would leave the right child empty.
+    cut = np.minimum(low + random.random(len(sizes)) * (high - low), np.nextafter(high, low))
+    return np.where(high > low, feature, LEAF), np.where(high > low, cut, np.inf)
+
+
 def _grow(settings: ForestSettings, scaling: Model, pool: pa.Table) -> Model:
     """Grow all trees of a group together, one level at a time."""
     random = np.random.default_rng(settings.seed)
     points = _z_scores(scaling, pool.sort_by("user_address"))
-    size = min(settings.sample_rows, len(points))
-    if size < len(points):
-        members = np.concatenate([random.choice(len(points), size, replace=False) for _ in range(settings.trees)])
-    else:
-        members = np.tile(np.arange(size), settings.trees)
-    max_depth = (max(size, 2) - 1).bit_length()
-    tree, node, sizes = np.arange(settings.trees), np.ones(settings.trees, int), np.full(settings.trees, size)
-    levels = []
-    while len(node):
-        values, starts = points[members], np.cumsum(sizes) - sizes
-        lows, highs = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        feature = np.argmax((highs > lows) * (1 + random.random(lows.shape)), axis=1)
-        low, high = (extremes[np.arange(len(node)), feature] for extremes in (lows, highs))
-        cut = np.minimum(low + random.random(len(node)) * (high - low), np.nextafter(high, low))
-        splits = (high > low) & (len(levels) < max_depth)
-        levels.append((tree, node, np.where(splits, feature, LEAF), np.where(splits, cut, np.inf), sizes))
+    samples = _draw_samples(len(points), settings, random)
+    trees, sample_size = samples.shape
 
+    # The nodes of the current level, and their sampled rows one node after another.
+    tree, node, sizes = np.arange(trees), np.ones(trees, int), np.full(trees, sample_size)
+    members, levels = samples.ravel(), []
+    while len(node) and len(levels) < math.ceil(math.log2(sample_size)):
+        feature, cut = _draw_splits(points[members], sizes, random)
+        levels.append((tree, node, feature, cut, sizes))
+
+        splits = feature != LEAF
         members = members[np.repeat(splits, sizes)]
         parent = np.repeat(np.arange(splits.sum()), sizes[splits])
         child = 2 * parent + (points[members, feature[splits][parent]] > cut[splits][parent])
         members, sizes = members[np.argsort(child, kind="stable")], np.bincount(child)
         tree, node = np.repeat(tree[splits], 2), (2 * node[splits, None] + [0, 1]).ravel()
-    return {**scaling, **dict(zip(NODE_ARRAYS.names, map(np.concatenate, zip(*levels))))}
+    levels.append((tree, node, np.full(len(node), LEAF), np.full(len(node), np.inf), sizes))
+    return {**scaling, **{name: np.concatenate(parts) for name, parts in zip(NODE_ARRAYS.names, zip(*levels))}}
 
 
 class _Trees:
-    """A forest laid out as complete binary trees. Below a leaf every row goes left, to a copy of that leaf."""
+    """A forest laid out as complete binary trees, one after another, so that all rows take equally many steps.
+
+    Node i of a tree is at slot ``offset + i``. Below a leaf every row goes left, down to a slot of the bottom level
+    that holds the leaf's path length.
+    """
 
     def __init__(self, forest: Model):
         depths = np.log2(forest["node"]).astype(int)
         self.depth = depths.max()
-        self.roots = np.arange(forest["tree"].max() + 1) << (self.depth + 1)
-        slots = len(self.roots) << (self.depth + 1)
-        at = self.roots[forest["tree"]] + forest["node"]
-        self.feature, self.cut, self.rows = np.zeros(slots, int), np.full(slots, np.inf), np.zeros(slots, int)
-        self.feature[at], self.cut[at], self.rows[at] = forest["feature"].clip(0), forest["cut"], forest["sample_rows"]
-        is_leaf = forest["feature"] == LEAF
-        bottom = self.roots[forest["tree"]] + (forest["node"] << (self.depth - depths))
-        self.path = np.zeros(slots)
-        self.path[bottom[is_leaf]] = (depths + expected_path(forest["sample_rows"]))[is_leaf]
+        slots_per_tree = 2 ** (self.depth + 1)
+        self.offsets = np.arange(forest["tree"].max() + 1) * slots_per_tree
+
+        def by_slot(nodes: np.ndarray, values: np.ndarray, elsewhere: float, chosen=...) -> np.ndarray:
+            slots = np.full(len(self.offsets) * slots_per_tree, elsewhere)
+            slots[(self.offsets[forest["tree"]] + nodes)[chosen]] = values[chosen]
+            return slots
+
+        self.feature = by_slot(forest["node"], forest["feature"].clip(0), 0)
+        self.cut = by_slot(forest["node"], forest["cut"], np.inf)
+        self.rows = by_slot(forest["node"], forest["sample_rows"], 0)
+        bottom, path = forest["node"] << (self.depth - depths), depths + expected_path(forest["sample_rows"])
+        self.path = by_slot(bottom, path, 0.0, chosen=forest["feature"] == LEAF)
         self.typical_path = float(expected_path(self.rows[1]))
 
     def descend(self, points: np.ndarray) -> list[np.ndarray]:
         """For each depth, the slot that every point has reached in every tree."""
         row_starts = np.arange(0, points.size, points.shape[1])[:, None]
-        trail = [np.broadcast_to(self.roots + 1, (len(points), len(self.roots)))]
+        trail = [np.broadcast_to(self.offsets + 1, (len(points), len(self.offsets)))]
         for _ in range(self.depth):
             slot = trail[-1]
             goes_right = points.take(row_starts + self.feature.take(slot)) > self.cut.take(slot)
-            trail.append(2 * slot - self.roots + goes_right)
+            trail.append(2 * slot - self.offsets + goes_right)
         return trail
 
     def scores(self, points: np.ndarray) -> np.ndarray:
@@ -134,7 +157,7 @@ class _Trees:
         return bits / bits.sum(axis=1, keepdims=True) if self.depth else bits + 1 / points.shape[1]
 
 
-def _in_chunks(function, points: np.ndarray) -> np.ndarray:
+def _in_chunks(function: Callable[[np.ndarray], np.ndarray], points: np.ndarray) -> np.ndarray:
     starts = range(0, len(points), ROWS_PER_DESCENT)
     return np.concatenate([function(points[start : start + ROWS_PER_DESCENT]) for start in starts])
 

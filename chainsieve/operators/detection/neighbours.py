@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chainsieve.operators.detection.cells import DECIMALS, at_most, cells_in_reach, index_points, lengths
+from chainsieve.operators.detection.cells import DECIMALS, CellSearch, at_most, index_points, lengths
 from chainsieve.operators.detection.models import (
     Columns,
     Model,
@@ -39,21 +39,25 @@ CELL_ROWS = 1500
 # Distances worked out at once in a task.
 BLOCK_SIZE = 100_000
 
-# Two distances that round alike differ by less than this.
+# Two distances that are equal once rounded differ by less than this.
 ROUNDING = 2 * 10.0**-DECIMALS
 
+# The error of a squared distance from a matrix product is below this share of the two squared lengths.
+PRODUCT_ERROR = 2e-14
+
 
 def _estimates(points: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For blocks of the points: fast estimates of squared distances, and each point's greatest error in them."""
     centre = np.median(candidates, axis=0)
     points, candidates = points - centre, candidates - centre
     own, theirs = np.square(points).sum(axis=1), np.square(candidates).sum(axis=1)
+    # The product of these two matrices is |p|^2 - 2 p.c + |c|^2 for every point p and candidate c.
     left = np.column_stack([-2 * points, own, np.ones(len(points))])
     right = np.vstack([candidates.T, np.ones(len(candidates)), theirs])
     step = max(1, BLOCK_SIZE // len(candidates))
     for start in range(0, len(points), step):
         block = slice(start, start + step)
-        yield block, left[block] @ right, 2e-14 * (own[block] + theirs.max())
+        yield block, left[block] @ right, PRODUCT_ERROR * (own[block] + theirs.max())
 
 
 def _kth_at_most(estimates: np.ndarray, errors: np.ndarray, k: int) -> np.ndarray:
@@ -63,20 +67,26 @@ def _kth_at_most(estimates: np.ndarray, errors: np.ndarray, k: int) -> np.ndarra
     return np.sqrt(np.partition(estimates, k - 1, axis=1)[:, k - 1].clip(0) + errors) + ROUNDING
 
 
-def _best(row: np.ndarray, distance: np.ndarray, neighbour: np.ndarray, ids: np.ndarray, k: int) -> Columns:
-    """The first ``k`` of each point's pairs, which come grouped by its ``row`` number in ``ids``, as `NEIGHBOURS`."""
-    # One number per pair, which sorts quickly, settles all but ties and near ties.
-    counts = np.bincount(row, minlength=len(ids))
-    rough = row * (distance.max(initial=0) + 1) + distance
-    last_place = np.cumsum(counts) - counts + counts.clip(max=k) - 1
-    kept = np.flatnonzero(rough <= np.sort(rough)[last_place[row]])
+def _shortlist(row: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each row's ``k`` smallest distances and their near ties, by one quick sort of plain numbers."""
+    counts = np.bincount(row)
+    kth_place = np.cumsum(counts) - counts + counts.clip(max=k) - 1
+    sort_key = row * (distance.max(initial=0) + 1) + distance
+    return np.flatnonzero(sort_key <= np.sort(sort_key)[kth_place[row]])
+
 
+def _best(row: np.ndarray, distance: np.ndarray, neighbour: np.ndarray, ids: np.ndarray, k: int) -> Columns:
+    """The ``k`` nearest of each point's pairs, which come grouped by its ``row`` in ``ids``, as `NEIGHBOURS`."""
+    kept = _shortlist(row, distance, k)
     counts = np.bincount(row[kept], minlength=len(ids))
-    crowded = counts[row[kept]] > k
-    tied = kept[crowded]
-    kept[crowded] = tied[np.lexsort((neighbour[tied], distance[tied], row[tied]))]
-    kept = kept[np.arange(len(kept)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
-    counts = counts.clip(max=k)
+
+    # Only points with more than k pairs left need the slow, exact sort.
+    is_crowded = counts[row[kept]] > k
+    crowded = kept[is_crowded]
+    kept[is_crowded] = crowded[np.lexsort((neighbour[crowded], distance[crowded], row[crowded]))]
+    place_in_row = np.arange(len(kept)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+    kept, counts = kept[place_in_row < k], counts.clip(max=k)
     return {"id": ids, "neighbours": ragged(neighbour[kept], counts), "distances": ragged(distance[kept], counts)}
 
 
@@ -91,6 +101,7 @@ def _contenders(cell: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bound_at_home(k: int, cell: pa.Table, points: pa.Table) -> Columns:
+    """Add a ``radius`` within which each point has ``k`` candidates of its own cell; infinite if there are fewer."""
     radius = np.full(len(points), np.inf)
     if len(cell) >= k:
         for block, estimates, errors in _estimates(matrix(points), matrix(cell)):
@@ -101,9 +112,9 @@ def _bound_at_home(k: int, cell: pa.Table, points: pa.Table) -> Columns:
 def _plan_visits(k: int, slack: float, boxes: Model | None, points: pa.Table) -> Columns | None:
     if boxes is None:
         return None
-    radius, last_id = points["radius"].to_numpy().copy(), np.full(len(points), np.inf)
-    row, cell = cells_in_reach(boxes, matrix(points), radius, last_id, k, slack)
-    return {**columns_of(points.take(row)), "cell": cell, "radius": radius[row], "last_id": last_id[row]}
+    search = CellSearch(boxes, matrix(points), points["radius"].to_numpy(), k)
+    row, cell = search.visits(slack)
+    return {**columns_of(points.take(row)), "cell": cell, "radius": search.radius[row], "last_id": search.last_id[row]}
 
 
 def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:

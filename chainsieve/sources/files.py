@@ -4,6 +4,7 @@ Output is written to a hidden draft and renamed once complete, so readers never
 the only folders that this module removes.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,8 @@ from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder, existing or not, at a path or URI that Spark can read."""
@@ -85,6 +88,7 @@ class Folder:
             if name in self:
                 raise FileExistsError(f"{self / name} has already been published")
             self._rename(path, name)
+        logger.info("published %s", self / name)
 
     def _rename(self, source: str, name: str) -> None:
         if not self._system.rename(self._path_class(source), self._path_class(self / name)):
@@ -101,6 +105,7 @@ class Folder:
             options = self._hadoop("fs.Options$Rename")
             context = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._settings)
             context.rename(source, target, self._java_array(options, [options.OVERWRITE]))
+        logger.info("published %s", self / name)
 
     def concatenate(self, header: bytes) -> str:
         """Join a header and the files of this draft folder into one file, and return its path.

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, and tables whose size has been measured."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from chainsieve.session import broadcast_bytes
 from chainsieve.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -121,4 +124,6 @@ def store(df: DataFrame) -> Measured:
     observation = Observation()
     writer = df.observe(observation, *_size_aggregates(df)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return Measured(df.sparkSession.read.schema(df.schema).parquet(path), **observation.get)
+    stored = Measured(df.sparkSession.read.schema(df.schema).parquet(path), **observation.get)
+    logger.debug("stored %d rows and %d bytes of %s", stored.rows, stored.size, df.columns)
+    return stored

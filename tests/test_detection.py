@@ -58,6 +58,15 @@ def test_scores_ignore_row_order_and_execution_strategy(spark, awkward_dir, tmp_
     assert [(row.score, row.label) for row in expected if row.chain == "lone"] == [(0.5, 1)]
 
 
+def test_clusters_ignore_row_order_and_execution_strategy(spark, awkward_dir, tmp_path, request):
+    expected = detection.address_clusters(spark, awkward_dir).collect()
+    request.getfixturevalue("large_scale")
+    request.getfixturevalue("unusual_session")
+    reversed_dir = write_tables(tmp_path, block_transactions=awkward_tables()["block_transactions"][::-1])
+    assert_same_rows(detection.address_clusters(spark, reversed_dir), expected)
+    assert [row[2:] for row in expected if row.chain == "lone"] == [(0, 1, 0.0)]
+
+
 def test_stored_nodes_form_trees_that_give_the_scores(spark, sample_dir, scored):
     stored = saved_detectors.isolation_forest_fit(spark, sample_dir).collect()
     nodes = {(row.chain, row.tree, row.node): row for row in stored}
