@@ -50,6 +50,12 @@ class Detection:
         return self.labelled.where("score > threshold")
 
 
+def forest_scores(vectors: Measured, by: str = "chain", settings: ForestSettings = ForestSettings()) -> Measured:
+    """The stored ``score`` of every address as `detect` gives it, for callers that set their own thresholds."""
+    scored = score_vectors(vectors, fit_forests(vectors.df, by, settings), by)
+    return store(scored.select(by, "user_address", "score"))
+
+
 def detect(
     vectors: Measured,
     by: str = "chain",

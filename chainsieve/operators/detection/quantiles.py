@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainsieve.functions.numbers import finite
 from chainsieve.operators.joins import lookup
 from chainsieve.session import task_rows
 from chainsieve.sources.scratch import Measured, store
@@ -34,13 +35,13 @@ def _narrow(values: DataFrame, searches: Measured, by: str) -> Measured:
 
 
 def exact_quantiles(table: Measured, by: str, column: str, fractions: Sequence[float]) -> DataFrame:
-    """``by``, ``fraction`` and the linearly interpolated ``quantile`` of a column of finite numbers.
+    """``by``, ``fraction`` and the linearly interpolated ``quantile`` of the finite numbers in a column.
 
     Spark's own percentile holds a whole group in one task, so it is used only while the table is that small.
     Beyond that, the two values around each quantile are found by repeated histograms, of which only the
     bins are shuffled. Three passes separate billions of scores.
     """
-    values = table.df.select(by, F.col(column).alias("value")).where("value IS NOT NULL")
+    values = table.df.select(by, finite(F.col(column)).alias("value")).where("value IS NOT NULL")
     asked = F.lit([float(fraction) for fraction in fractions])
     if table.rows <= NUMBERS_PER_ROW * task_rows(values.sparkSession):
         found = values.groupBy(by).agg(asked.alias("fraction"), F.percentile("value", asked).alias("quantile"))

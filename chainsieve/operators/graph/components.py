@@ -25,9 +25,14 @@ def _merges(edges: DataFrame, seed: int) -> Measured:
     return store(lookup(picks.df, onward, ["pick"]).selectExpr("id", smaller))
 
 
-def _apply(rows: DataFrame, merges: Measured, column: str) -> DataFrame:
-    merged = lookup(rows, merges.select(F.col("id").alias(column), F.col("merged_into").alias("new")), [column], "left")
-    return merged.withColumn(column, F.coalesce("new", column)).drop("new")
+def _apply(rows: DataFrame, merges: Measured, *columns: str) -> DataFrame:
+    """Replace the vertices in the given columns by those that they merged into."""
+    merged = rows
+    for column in columns:
+        renamed = merges.select(F.col("id").alias(column), F.col("merged_into").alias("new"))
+        found = lookup(merged, renamed, [column], "left", like=rows)
+        merged = found.withColumn(column, F.coalesce("new", column)).drop("new")
+    return merged
 
 
 def _simple(edges: DataFrame) -> Measured:
@@ -40,7 +45,7 @@ def _representatives(edges: DataFrame) -> Measured | None:
     remaining, passes = _simple(edges), []
     while remaining.rows:
         passes.append(_merges(remaining.df, seed=len(passes)))
-        remaining = _simple(_apply(_apply(remaining.df, passes[-1], "source"), passes[-1], "target"))
+        remaining = _simple(_apply(remaining.df, passes[-1], "source", "target"))
     # Composing from the last pass backwards keeps all but the final joins small.
     composed = passes.pop() if passes else None
     for earlier in reversed(passes):

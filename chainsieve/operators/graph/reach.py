@@ -76,7 +76,7 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
     """
     targets = labels.select(F.col("id").alias("target"), "label")
     can_improve = f"label IS NULL OR {paths.can_improve.format(hops=hops)}"
-    useful = lookup(edges.df, targets, ["target"], "left").where(can_improve)
+    useful = lookup(edges.df, targets, ["target"], "left", like=edges).where(can_improve)
 
     # A fresh vertex is counted as having several feeders, so that its edges stay as they are.
     edge = ["source", *paths.columns]
@@ -86,7 +86,7 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
     sole_feeder = F.when(F.sum("feeders") == 1, F.struct(*(F.max(name).alias(name) for name in edge)))
     fed = store(feeds.groupBy("id").agg(sole_feeder.alias("feeder")).withColumnRenamed("id", "source"))
 
-    live = lookup(useful, fed, ["source"]).where(f"feeder IS NULL OR {paths.can_join}")
+    live = lookup(useful, fed, ["source"], like=edges).where(f"feeder IS NULL OR {paths.can_join}")
     moved = [
         f"if(feeder IS NULL, {name}, {joined}) AS {name}"
         for name, joined in zip(edge, ["feeder.source", *paths.joined])
@@ -96,7 +96,7 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
 
 def _settle(seeds: DataFrame, edges: DataFrame, paths: _Paths) -> DataFrame:
     """The ``id`` and smallest ``label`` of every vertex that the labelled seeds reach."""
-    live = store(edges.where("source != target").distinct())
+    live = store(edges.select("source", "target", *paths.columns).where("source != target").distinct())
     labels = store(_push(seeds.withColumn("is_fresh", F.lit(True)), live, paths))
     hops = HOPS_PER_PASS
     while not labels.df.where("is_fresh").isEmpty():
@@ -125,12 +125,10 @@ def earliest_flagged_funds(transactions: DataFrame, watchlist: Watchlist) -> Dat
     """
     payments = transactions.where(succeeded() & F.col("block_timestamp").isNotNull() & (amount() > 0))
     vertices = Vertices.of(payments, watchlist)
-    marked = watchlist.mark(payments, {"from_listed": "from_address", "to_listed": "to_address"})
-    edges = store(vertices.edges(marked.where("NOT to_listed"), "block_timestamp", "from_listed")).df
-    seeds = edges.where("from_listed").groupBy(F.col("target").alias("id")).agg(F.min("block_timestamp").alias("label"))
-    onward = edges.where("NOT from_listed").selectExpr(
-        "source", "target", "block_timestamp AS leaves_at", "block_timestamp AS arrives_at"
-    )
+    edges = vertices.edges(payments, "block_timestamp").where("NOT target_listed")
+    timed = store(edges.withColumnRenamed("block_timestamp", "arrives_at").distinct()).df
+    seeds = timed.where("source_listed").groupBy(F.col("target").alias("id")).agg(F.min("arrives_at").alias("label"))
+    onward = timed.where("NOT source_listed").withColumn("leaves_at", F.col("arrives_at"))
     labels = _settle(seeds, onward, _EARLIEST_ARRIVAL)
     return (
         labels.join(seeds.selectExpr("id", "true AS direct"), "id", "left")

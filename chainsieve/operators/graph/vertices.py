@@ -34,12 +34,13 @@ class Vertices:
         return self.table.df
 
     def edges(self, transactions: DataFrame, *columns: str) -> DataFrame:
-        """``source`` and ``target`` ids, and the given columns, of the transactions between two vertices."""
+        """The transactions between two vertices: the id of each end, whether it is listed, and the given columns."""
         rows = transactions.select("chain", *PARTIES, *columns)
         for party, end in zip(PARTIES, ("source", "target")):
-            ids = self.table.select("chain", F.col("user_address").alias(party), F.col("id").alias(end))
-            rows = lookup(rows, ids, ["chain", party])
-        return rows.select("source", "target", *columns)
+            names = {"user_address": party, "id": end, "is_listed": f"{end}_listed"}
+            ids = self.table.select("chain", *(F.col(old).alias(new) for old, new in names.items()))
+            rows = lookup(rows, ids, ["chain", party], like=transactions)
+        return rows.drop("chain", *PARTIES)
 
     def name(self, rows: DataFrame, id_column: str, address_column: str) -> DataFrame:
         """Add the address of the vertex in ``id_column``."""

@@ -65,15 +65,21 @@ class HotKeys:
         return self.with_slices(df).withColumn(SALT, salt).drop(SLICES)
 
 
-def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner", like: DataFrame | Measured | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed ``facts`` with a table that has few rows per key.
 
-    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with hot keys
-    salted; a stream needs no salt, as its trigger already bounds each batch.
+    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with hot keys salted.
+    Finding those takes a pass over the facts, or over ``like``: rows with similar keys that are cheaper to get.
+    A stream cannot be sampled, so it is salted only if they are given. The salt reads every column of the facts,
+    so select the needed ones first.
     """
-    if table.is_small or facts.isStreaming:
+    if table.is_small or (facts.isStreaming and like is None):
         return facts.join(table.joinable, list(on), how)
-    hot = HotKeys(facts, on)
+    hot = HotKeys(facts if like is None else like, on)
+    if not hot:
+        return facts.join(table.df, list(on), how)
     return hot.spread(facts).join(hot.replicate(table.df), [*on, SALT], how).drop(SALT)
 
 

@@ -11,7 +11,7 @@ from chainsieve.functions.times import HOUR, floor_to, utc_date
 from chainsieve.operators.copies import drop_copies, first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.operators.transactions import amount, legs
+from chainsieve.operators.transactions import PARTIES, amount, legs
 from chainsieve.sources.scratch import store
 
 ALERT_KEY = ["chain", "_id", "direction"]
@@ -86,7 +86,7 @@ def listed_lending_events(events: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def hourly_alert_counts(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Per chain and hour of a batch or stream, the transactions, and those that touch a listed address."""
-    timed = transactions.where(F.col("block_timestamp").isNotNull())
+    timed = transactions.select("chain", "_id", *PARTIES, "value", "block_timestamp").dropna(subset="block_timestamp")
     marked = watchlist.mark(timed, {"sender_listed": "from_address", "receiver_listed": "to_address"})
     is_flagged = F.col("sender_listed") | F.col("receiver_listed")
     rows = marked.select(

@@ -17,22 +17,28 @@ def list_entries(watchlist: DataFrame, *extra_keys: str) -> DataFrame:
 class Watchlist:
     """A snapshot of the lists of all chains, for any number of exact, case-sensitive lookups.
 
-    The entries are stored when the snapshot is taken, so lists that are replaced later do not affect it.
+    The entries are stored when the snapshot is taken, so lists that are replaced later do not affect it. Lists too
+    large to broadcast are joined with the busiest addresses salted. Those are estimated from the rows looked up, or
+    from ``traffic`` if given: two cheap columns with the chains and addresses that will be asked about.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, traffic: DataFrame | None = None):
         self._entries = store(list_entries(rows))
+        self._traffic = traffic
+
+    def _join(self, df: DataFrame, address: str, how: str, *columns: Column) -> DataFrame:
+        entries = self._entries.select("chain", F.col("user_address").alias(address), *columns)
+        like = None if self._traffic is None else self._traffic.toDF("chain", address)
+        return lookup(df, entries, ["chain", address], how, like)
 
     def keep(self, df: DataFrame, address: str) -> DataFrame:
         """The rows whose ``address`` column is on the list of their ``chain``."""
-        entries = self._entries.select("chain", F.col("user_address").alias(address))
-        return lookup(df, entries, ["chain", address], "left_semi")
+        return self._join(df, address, "left_semi")
 
     def mark(self, df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
         """Add, for each flag name and address column, whether the address is on the list of the row's ``chain``."""
         for flag, address in flags.items():
-            entries = self._entries.select("chain", F.col("user_address").alias(address), F.lit(True).alias(flag))
-            df = lookup(df, entries, ["chain", address], "left").withColumn(flag, F.col(flag).isNotNull())
+            df = self._join(df, address, "left", F.lit(True).alias(flag)).withColumn(flag, F.col(flag).isNotNull())
         return df
 
     def chains_by(self, key: Column | str) -> Measured:

@@ -25,6 +25,11 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def addresses_asked_about(requests: DataFrame) -> DataFrame:
+    """The chain and the address that each request is looked up under."""
+    return route_requests(requests).select("chain", "with_user")
+
+
 def judge_requests(requests: DataFrame, watchlist: Watchlist, wording: Wording = DEFAULT_WORDING) -> DataFrame:
     """`route_requests` with ``is_risky`` and, on a hit, a ``message`` that repeats the caller's own ``space``."""
     marked = watchlist.mark(route_requests(requests), {"is_risky": "with_user"})
@@ -69,10 +74,10 @@ def ignored_warnings(
     period = floor_to(F.col("received_at"), within)
     warnings = warned.withColumn("period", F.explode(F.array(period, F.try_add(period, F.lit(within)))))
 
-    to_listed = watchlist.keep(transactions, "to_address").selectExpr(
+    sent = transactions.selectExpr(
         "_id", "chain", "from_address AS user_address", "to_address AS with_user", "block_timestamp"
     )
-    paid = drop_copies(to_listed, ["chain", "_id"])
+    paid = drop_copies(watchlist.keep(sent, "with_user"), ["chain", "_id"])
     payments = paid.withColumn("period", floor_to(F.col("block_timestamp"), within))
 
     delay = (F.col("block_timestamp") - F.col("received_at")).alias("delay_seconds")

@@ -45,9 +45,14 @@ def is_first_leg() -> Column:
     return (F.col("direction") == "out") | ~F.col("user_address").eqNullSafe(F.col("counterparty"))
 
 
+def parties(transactions: DataFrame, *by: str) -> DataFrame:
+    """The sender and the receiver of every transaction, each as a row of ``by`` and ``user_address``."""
+    return transactions.select(*by, F.explode(F.array(*PARTIES)).alias("user_address"))
+
+
 def address_universe(transactions: DataFrame, *by: str) -> DataFrame:
     """Every distinct sender or receiver of each group, as ``user_address``; null is one of them."""
-    return transactions.select(*by, F.explode(F.array(*PARTIES)).alias("user_address")).distinct()
+    return parties(transactions, *by).distinct()
 
 
 def cast_transactions(transactions: DataFrame) -> DataFrame:

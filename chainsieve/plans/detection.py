@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from chainsieve.operators.detection import pca
 from chainsieve.operators.detection.clusters import CLUSTERS, cluster_addresses
 from chainsieve.operators.detection.density import NEIGHBOURHOOD, label_by_density, outlier_factors
-from chainsieve.operators.detection.detector import Detection, detect
+from chainsieve.operators.detection.detector import Detection, detect, forest_scores
 from chainsieve.operators.detection.drift import compare_periods
 from chainsieve.operators.detection.forest import ForestSettings, attribute_scores
 from chainsieve.operators.detection.quantiles import CONTAMINATION, OUTLIER, count_labels
 from chainsieve.operators.detection.scaling import feature_vectors, standardize
 from chainsieve.operators.detection.sweep import sweep_contamination
 from chainsieve.operators.features import address_features, fill_features, token_features
-from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.plans.features import feature_files
 from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
+from chainsieve.plans.screening import transactions_and_watchlist
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_overwrite
 from chainsieve.sources.scratch import Measured, output_folder, store
@@ -101,15 +101,11 @@ def token_transfer_outliers(spark: SparkSession, data_dir: str, contamination: f
 
 
 def contamination_sweep(
-    spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (1, 5, 10, 20, 50)
+    spark: SparkSession, data_dir: str, lists_dir: str | None = None, per_milles: Sequence[int] = (1, 5, 10, 20, 50)
 ) -> DataFrame:
     """Show how list size, overlap with the watchlist and alert volume depend on the contamination setting."""
-    return sweep_contamination(
-        detect(chain_vectors(spark, data_dir)).scores,
-        read_table(spark, data_dir, "block_transactions"),
-        Watchlist(read_table(spark, data_dir, "watchlist")),
-        per_milles,
-    )
+    scores = forest_scores(chain_vectors(spark, data_dir))
+    return sweep_contamination(scores, *transactions_and_watchlist(spark, data_dir, lists_dir), per_milles)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

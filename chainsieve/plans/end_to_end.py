@@ -10,17 +10,15 @@ from chainsieve.operators.detection.scaling import feature_vectors
 from chainsieve.operators.extracts import select_transactions
 from chainsieve.operators.features import address_features
 from chainsieve.operators.joins import lookup
-from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.operators.screening.requests import judge_requests, request_warnings
+from chainsieve.operators.screening.requests import request_warnings
 from chainsieve.plans.detection import publish_outliers
-from chainsieve.plans.screening import distinct_requests
+from chainsieve.plans.screening import judged_requests
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, DOUBLE, STRING, TRANSACTION_EXPORT, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_append
 from chainsieve.sources.files import Folder
 from chainsieve.sources.outbox import Outbox
-from chainsieve.sources.scratch import measure, output_folder
+from chainsieve.sources.scratch import measure, output_folder, store
 from chainsieve.sources.tables import read_table
-from chainsieve.sources.watchlists import load_watchlists
 
 
 def _explained_verdicts(judged: DataFrame, detection_dir: str) -> DataFrame:
@@ -65,8 +63,7 @@ def extract_detect_and_screen(
         found.detector.thresholds.df.write.parquet(f"{path}/thresholds")
 
     def screening(path: str) -> None:
-        watchlist = Watchlist(load_watchlists(spark, output / "detection/lists"))
-        judged = judge_requests(distinct_requests(spark, data_dir), watchlist)
+        judged = store(judged_requests(spark, data_dir, output / "detection/lists")).df
         _explained_verdicts(judged, output / "detection").write.parquet(f"{path}/verdicts")
         Outbox(spark, f"{path}/outbox").post(request_warnings(judged), ["request_id"])
         invalid = judged.where("error IS NOT NULL").drop("chain", "direction", "is_risky", "message")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import sketches
 from chainsieve.operators.detection.density import APPROXIMATE_SLACK, label_by_density, outlier_factors
-from chainsieve.operators.detection.forest import fit_forests, score_vectors
+from chainsieve.operators.detection.detector import forest_scores
 from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers
 from chainsieve.operators.detection.scaling import feature_vectors, standardize
 from chainsieve.operators.features import address_features
@@ -42,8 +42,7 @@ def approx_feature_quantiles(
 
 def approx_outlier_labels(spark: SparkSession, data_dir: str, contamination: float = CONTAMINATION) -> DataFrame:
     """Label the forest's scores with a threshold estimated in one pass."""
-    vectors = chain_vectors(spark, data_dir)
-    scores = store(score_vectors(vectors, fit_forests(vectors.df)).select("chain", "user_address", "score")).df
+    scores = forest_scores(chain_vectors(spark, data_dir)).df
     return label_outliers(scores, store(sketches.estimate_thresholds(scores, "chain", contamination)), "chain", "score")
 
 

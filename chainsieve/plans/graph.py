@@ -5,34 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from chainsieve.operators.graph.components import connected_addresses
 from chainsieve.operators.graph.reach import earliest_flagged_funds, hops_from_listed
 from chainsieve.operators.graph.risk import PASSED_ON, STEPS, propagate_risk
-from chainsieve.plans.screening import current_watchlist
-from chainsieve.sources.tables import read_table
+from chainsieve.plans.screening import transactions_and_watchlist
 
 
 def watchlist_hops(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find how many payments separate each address from the nearest listed address upstream."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return hops_from_listed(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return hops_from_listed(*transactions_and_watchlist(spark, data_dir, lists_dir))
 
 
 def trace_flagged_funds(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find the earliest time at which money from a listed address could have reached each other address."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return earliest_flagged_funds(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return earliest_flagged_funds(*transactions_and_watchlist(spark, data_dir, lists_dir))
 
 
 def address_components(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Split each chain's addresses into connected groups, exposing isolated rings and groups with listed members."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return connected_addresses(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return connected_addresses(*transactions_and_watchlist(spark, data_dir, lists_dir))
 
 
 def risk_propagation(
     spark: SparkSession, data_dir: str, lists_dir: str | None = None, steps: int = STEPS, passed_on: float = PASSED_ON
 ) -> DataFrame:
     """Spread risk from the listed addresses along payments, giving every address a graded score."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return propagate_risk(transactions, current_watchlist(spark, data_dir, lists_dir), steps, passed_on)
+    return propagate_risk(*transactions_and_watchlist(spark, data_dir, lists_dir), steps, passed_on)
 
 
 JOBS = [watchlist_hops, trace_flagged_funds, address_components, risk_propagation]

@@ -39,15 +39,17 @@ from chainsieve.sources.tables import empty_table, read_partitioned, read_table
 
 
 class TransactionExtract:
-    """A plain Parquet table of distinct transactions, partitioned by chain and date."""
+    """A plain Parquet table of distinct transactions, partitioned by delivery, chain and date.
+
+    A delivery's partition appears in one rename, and so is also the record that the delivery is done.
+    """
 
     SCHEMA = record(CHAIN, TRANSACTION_EXPORT, block_date=DATE)
 
     def __init__(self, spark: SparkSession, path: str, since: int = EXTRACT_SINCE):
         self.spark = spark
         self.since = since
-        self._table = Folder(spark, f"{path}/transactions")
-        self._done = Folder(spark, f"{path}/deliveries")
+        self._table = Folder(spark, path)
 
     def read(self) -> DataFrame:
         """The stored transactions."""
@@ -56,17 +58,17 @@ class TransactionExtract:
         return read_partitioned(self.spark, self._table.path, self.SCHEMA, ["chain"])
 
     def merge(self, transactions: DataFrame, name: str) -> None:
-        """Append the transactions that are not stored yet, looking only at the dates that the delivery covers."""
-        receipt = f"delivery={quote(name, safe='')}"
-        if receipt in self._done:
+        """Add the transactions that are not stored yet, looking only at the dates that the delivery covers."""
+        partition = f"delivery={quote(name, safe='')}"
+        if partition in self._table:
             return
         recent = select_transactions(transactions, self.since)
         rows = recent.withColumn("block_date", utc_date(F.col("block_timestamp")))
         first, last = rows.agg(F.min("block_date"), F.max("block_date")).first()
         known = self.read().where(F.col("block_date").between(first, last) | F.col("block_date").isNull())
         unseen = rows.distinct().join(known, ["chain", "_id"], "left_anti").hint("rebalance", "chain", "block_date")
-        with self._done.publish(receipt):
-            unseen.write.parquet(self._table.path, mode="append", partitionBy=["chain", "block_date"])
+        with self._table.publish(partition) as draft:
+            unseen.write.parquet(draft, mode="append", partitionBy=["chain", "block_date"])
 
 
 class FeatureTable:

@@ -11,6 +11,7 @@ from chainsieve.operators.screening.alerts import (
 )
 from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.screening.requests import (
+    addresses_asked_about,
     daily_report,
     judge_requests,
     judge_requests_as_of,
@@ -19,20 +20,34 @@ from chainsieve.operators.screening.requests import (
     request_warnings,
     verdicts,
 )
+from chainsieve.operators.transactions import parties
 from chainsieve.sources.outbox import Outbox
 from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.tables import read_table
 from chainsieve.sources.watchlists import load_watchlists, replace_watchlists
 
 
-def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged requests without their copies."""
-    return read_table(spark, data_dir, "screening_requests").distinct()
+def current_watchlist(
+    spark: SparkSession, data_dir: str, lists_dir: str | None = None, traffic: DataFrame | None = None
+) -> Watchlist:
+    """The lists in force: the published files in ``lists_dir`` if given, else the ``watchlist`` table."""
+    entries = load_watchlists(spark, lists_dir) if lists_dir else read_table(spark, data_dir, "watchlist")
+    return Watchlist(entries, traffic)
 
 
-def current_watchlist(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> Watchlist:
-    """The lists in force: the published files in ``lists_dir`` if given, else the ``watchlist`` table."""
-    return Watchlist(load_watchlists(spark, lists_dir) if lists_dir else read_table(spark, data_dir, "watchlist"))
+def transactions_and_watchlist(
+    spark: SparkSession, data_dir: str, lists_dir: str | None
+) -> tuple[DataFrame, Watchlist]:
+    """All transactions, and the lists in force, prepared for looking up their parties."""
+    transactions = read_table(spark, data_dir, "block_transactions")
+    return transactions, current_watchlist(spark, data_dir, lists_dir, parties(transactions, "chain"))
+
+
+def judged_requests(spark: SparkSession, data_dir: str, lists_dir: str | None) -> DataFrame:
+    """The logged requests, once each, with their verdicts by the lists in force."""
+    requests = read_table(spark, data_dir, "screening_requests")
+    watchlist = current_watchlist(spark, data_dir, lists_dir, addresses_asked_about(requests))
+    return judge_requests(requests.distinct(), watchlist)
 
 
 def screen_requests(
@@ -46,14 +61,14 @@ def screen_requests(
     if lists_dir is None:
         lists_dir = f"{output_dir}/lists"
         replace_watchlists(read_table(spark, data_dir, "watchlist"), lists_dir)
-    judged = judge_requests(distinct_requests(spark, data_dir), current_watchlist(spark, data_dir, lists_dir))
+    judged = store(judged_requests(spark, data_dir, lists_dir)).df
     Outbox(spark, f"{output_dir}/outbox").post(request_warnings(judged), ["request_id"])
     return verdicts(judged)
 
 
 def screening_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON reply to every request."""
-    return request_replies(distinct_requests(spark, data_dir))
+    return request_replies(read_table(spark, data_dir, "screening_requests").distinct())
 
 
 def screen_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +81,14 @@ def screen_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lists_dir: str | None = None
 ) -> DataFrame:
     """Warn the other party of every transaction with a listed address, and post new alerts to ``outbox``."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    alerts = store(transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))).df
+    alerts = store(transaction_alerts(*transactions_and_watchlist(spark, data_dir, lists_dir))).df
     Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, ALERT_KEY)
     return alerts
 
 
 def daily_alert_digests(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Fold each recipient's transaction alerts into one digest per day, so that busy users are not flooded."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    alerts = transaction_alerts(transactions, current_watchlist(spark, data_dir, lists_dir))
+    alerts = transaction_alerts(*transactions_and_watchlist(spark, data_dir, lists_dir))
     return daily_digests(alerts)
 
 
@@ -93,15 +106,14 @@ def screen_lending_events(spark: SparkSession, data_dir: str, lists_dir: str | N
 
 def screening_daily_report(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Report the warning service's requests, errors, fallbacks and hits per day and chain."""
-    watchlist = current_watchlist(spark, data_dir, lists_dir)
-    return daily_report(judge_requests(distinct_requests(spark, data_dir), watchlist))
+    return daily_report(judged_requests(spark, data_dir, lists_dir))
 
 
 def screening_near_misses(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find the requests that went unwarned only because of spelling, or because another chain lists the address."""
-    watchlist = current_watchlist(spark, data_dir, lists_dir)
-    judged = judge_requests(read_table(spark, data_dir, "screening_requests"), watchlist)
-    return near_misses(judged, watchlist)
+    requests = read_table(spark, data_dir, "screening_requests")
+    watchlist = current_watchlist(spark, data_dir, lists_dir, addresses_asked_about(requests))
+    return near_misses(judge_requests(requests, watchlist), watchlist)
 
 
 JOBS = [

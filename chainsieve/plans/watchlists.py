@@ -8,7 +8,7 @@ from chainsieve.operators.detection.scaling import standardize
 from chainsieve.operators.screening import watchlists
 from chainsieve.operators.screening.membership import list_entries
 from chainsieve.plans.detection import chain_vectors
-from chainsieve.plans.screening import current_watchlist
+from chainsieve.plans.screening import current_watchlist, transactions_and_watchlist
 from chainsieve.schemas import BOOLEAN, STRING, record
 from chainsieve.sources.files import Folder
 from chainsieve.sources.scratch import output_folder
@@ -62,14 +62,12 @@ def refresh_watchlist(
 
 def watchlist_exposure(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Measure how much each unlisted address has dealt directly with listed ones."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return watchlists.direct_exposure(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return watchlists.direct_exposure(*transactions_and_watchlist(spark, data_dir, lists_dir))
 
 
 def cross_chain_watchlist_gaps(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Find the addresses that are listed on one chain but transact unwarned on another."""
-    transactions = read_table(spark, data_dir, "block_transactions")
-    return watchlists.cross_chain_gaps(transactions, current_watchlist(spark, data_dir, lists_dir))
+    return watchlists.cross_chain_gaps(*transactions_and_watchlist(spark, data_dir, lists_dir))
 
 
 def watchlist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

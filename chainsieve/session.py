@@ -7,11 +7,13 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.chainsieve.broadcastBytes"
 TASK_ROWS = "spark.chainsieve.taskRows"
 
-# These affect speed only; the jobs give the same results in any session.
-RECOMMENDED_SETTINGS = {
+# None of these settings affects a result; the jobs run in any session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,9 +22,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("chainsieve").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. Streams keep their state on disk, unless ``settings`` or the cluster say otherwise."""
+    builder = SparkSession.builder.appName("chainsieve").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

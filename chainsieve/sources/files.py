@@ -26,7 +26,8 @@ class Folder:
         system = self._path_class(self.path).getFileSystem(self._settings)
         self._is_local = system.getUri().getScheme() == "file"
         # Checksum side files of the local file system cannot be renamed in one step with their data.
-        self._system = system.getRawFileSystem() if self._is_local else system
+        has_side_files = self._hadoop("fs.ChecksumFileSystem")._java_lang_class.isInstance(system)
+        self._system = system.getRawFileSystem() if has_side_files else system
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

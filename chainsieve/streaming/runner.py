@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -26,6 +27,12 @@ class Pace:
         """The Parquet files that land in a folder, with the declared schema of a source table."""
         return self.reader(spark).schema(TABLES[table]).option("recursiveFileLookup", True).parquet(landing_dir)
 
+    def typical_batch(self, spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+        """One batch's worth of the files that have landed so far, from which to learn the hot keys."""
+        reader = spark.read.schema(TABLES[table]).option("recursiveFileLookup", True)
+        files = sorted(reader.parquet(landing_dir).inputFiles())[-self.files_per_batch :]
+        return reader.parquet(*map(unquote, files))
+
     def start(self, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
         """Start a query, or resume it from the progress saved in ``output_dir``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

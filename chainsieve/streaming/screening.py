@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from chainsieve.operators.copies import drop_copies
 from chainsieve.operators.screening.alerts import hourly_alert_counts, transaction_alerts
 from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.operators.screening.requests import ignored_warnings, judge_requests, request_warnings, verdicts
+from chainsieve.operators.screening.requests import (
+    addresses_asked_about,
+    ignored_warnings,
+    judge_requests,
+    request_warnings,
+    verdicts,
+)
+from chainsieve.operators.transactions import parties
 from chainsieve.schemas import BOOLEAN, LONG, STRING, record
 from chainsieve.sources.journal import Journal, Run, Table
 from chainsieve.sources.outbox import Outbox
@@ -20,6 +27,14 @@ VERDICTS = record(
 WARNINGS = record(request_id=LONG, recipient=STRING, received_at=LONG, message=STRING)
 
 
+def _transactions_and_watchlist(
+    spark: SparkSession, transactions_dir: str, lists_dir: str, pace: Pace
+) -> tuple[DataFrame, Watchlist]:
+    traffic = parties(pace.typical_batch(spark, transactions_dir, "block_transactions"), "chain")
+    watchlist = Watchlist(load_watchlists(spark, lists_dir), traffic)
+    return pace.read(spark, transactions_dir, "block_transactions"), watchlist
+
+
 def stream_screen_requests(
     spark: SparkSession, requests_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
@@ -58,7 +73,8 @@ def stream_alert_outbox(
             notify(batch_id)
 
     requests = pace.read(spark, requests_dir, "screening_requests")
-    judged = judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir)))
+    traffic = addresses_asked_about(pace.typical_batch(spark, requests_dir, "screening_requests"))
+    judged = judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir), traffic))
     writer = drop_copies(request_warnings(judged), ["request_id"]).writeStream.foreachBatch(post)
     return RunningJob(pace.start(writer, output_dir), lambda: outbox.read(WARNINGS))
 
@@ -67,8 +83,7 @@ def stream_screen_transactions(
     spark: SparkSession, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Warn the other party of each transaction with a listed address, once however late a copy arrives."""
-    transactions = pace.read(spark, transactions_dir, "block_transactions")
-    alerts = transaction_alerts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
+    alerts = transaction_alerts(*_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
     return keep_table(alerts.drop("short_message"), output_dir, "alerts", pace)
 
 
@@ -76,8 +91,7 @@ def stream_hourly_alerts(
     spark: SparkSession, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Track how much of each chain's hourly traffic touches listed addresses; late rows correct their hour."""
-    transactions = pace.read(spark, transactions_dir, "block_transactions")
-    hours = hourly_alert_counts(transactions, Watchlist(load_watchlists(spark, lists_dir)))
+    hours = hourly_alert_counts(*_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
     return keep_table(hours, output_dir, "hours", pace, keys=("chain", "hour_start"))
 
 
@@ -85,11 +99,8 @@ def stream_ignored_warnings(
     spark: SparkSession, requests_dir: str, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Find the users who paid a flagged address within an hour of being warned, whichever stream is ahead."""
-    matches = ignored_warnings(
-        pace.read(spark, requests_dir, "screening_requests"),
-        pace.read(spark, transactions_dir, "block_transactions"),
-        Watchlist(load_watchlists(spark, lists_dir)),
-    )
+    requests = pace.read(spark, requests_dir, "screening_requests")
+    matches = ignored_warnings(requests, *_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
     return keep_table(matches, output_dir, "matches", pace)
 
 

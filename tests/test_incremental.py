@@ -27,7 +27,7 @@ def test_the_extract_takes_late_rows_and_never_doubles_one(spark, tmp_path):
     expected = [(chain, "t", "", "2023-10-11") for chain in ("ethereum", "polygon", "")]
     found = merged.selectExpr("chain", "_id", "to_address", "string(block_date)")
     assert_same_rows(found, [*expected, ("ethereum", "late", "b", "2023-10-10")])
-    assert len(Folder(spark, str(tmp_path / "out" / "deliveries")).names()) == len(deliveries)
+    assert len(Folder(spark, str(tmp_path / "out")).names()) == len(deliveries)
 
 
 @pytest.mark.parametrize("strategy", ["spark", "large_scale"])

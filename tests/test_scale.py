@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from chainsieve.operators import extracts
 from chainsieve.operators.features import address_features
 from chainsieve.operators.joins import SALT, HotKeys, lookup
+from chainsieve.operators.screening.membership import Watchlist
+from chainsieve.operators.transactions import parties
 from chainsieve.sources.scratch import measure
 from chainsieve.sources.tables import read_table
-from tests.support import assert_same_rows, plan_of
+from chainsieve.streaming.runner import Pace
+from tests.support import assert_same_rows, frame, plan_of, transaction, write_rows
 
 
 def operators(df) -> list[str]:
@@ -58,3 +61,14 @@ def test_salted_joins_equal_plain_joins(spark, skewed, large_scale, how):
 def test_hot_keys_are_spread_even_if_null_or_all_copies(skewed, large_scale):
     slices = HotKeys(skewed, ["key"]).spread(skewed).groupBy("key", SALT).count()
     assert slices.agg(F.max("count")).first()[0] < 200
+
+
+def test_a_stream_is_salted_by_the_hot_keys_of_what_has_landed(spark, tmp_path, large_scale):
+    landing_dir = tmp_path / "landed 100%"
+    rows = [transaction(f"t{number}", f"a{number}", "hub") for number in range(500)]
+    write_rows(landing_dir / "one.parquet", "block_transactions", rows)
+    source = spark, str(landing_dir), "block_transactions"
+    watchlist = Watchlist(
+        frame(spark, [("hub", "ethereum")], "watchlist"), parties(Pace().typical_batch(*source), "chain")
+    )
+    assert SALT in plan_of(watchlist.keep(Pace().read(*source), "to_address"))

@@ -92,7 +92,7 @@ def test_the_outbox_survives_a_crash_and_later_copies(spark, site):
     assert announced == [0, 1]
 
 
-def test_streamed_alerts_equal_the_batch_alerts(spark, site, awkward_dir):
+def test_streamed_alerts_equal_the_batch_alerts(spark, site, awkward_dir, large_scale):
     replace_watchlists(read_table(spark, awkward_dir, "watchlist"), site.lists)
     alerts = site.feed(screening.stream_screen_transactions, thirds(awkward_tables()["block_transactions"]), site.lists)
     assert_matches_sql(
