@@ -53,6 +53,23 @@ JOBS: dict[str, Callable] = {job.__name__: job for module in JOB_MODULES for job
 # Without these a job would write to temporary folders, which are gone when the command ends.
 LASTING_FOLDERS = ("output_dir", "model_dir")
 
+OPTION_HELP = {
+    "data_dir": "folder with the source tables",
+    "output_dir": "folder for everything that the job writes",
+    "lists_dir": "folder with one watchlist_<chain>.csv per chain",
+    "model_dir": "folder of the stored detector",
+    "csv_dir": "folder with raw transaction files in one chain=<name> folder per chain",
+    "requests_dir": "folder in which Parquet files of screening requests land",
+    "transactions_dir": "folder in which Parquet files of transactions land",
+    "name": "name of this delivery; one that has been merged before is skipped",
+    "contamination": "share of the addresses to flag",
+    "chain_ids": "hexadecimal ids of the chains to keep",
+    "since": "first epoch second to keep",
+    "until": "first epoch second to leave out",
+    "split_at": "first epoch second of the later period",
+    "limit": "most rows to export, for a trial run",
+}
+
 
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
@@ -63,10 +80,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if isinstance(kind, UnionType):
         (kind,) = set(typing.get_args(kind)) - {NoneType}
     flag = f"--{parameter.name.replace('_', '-')}"
+    explanation = OPTION_HELP.get(parameter.name, "")
     if parameter.default is inspect.Parameter.empty or parameter.name in LASTING_FOLDERS:
-        common = {"required": True}
+        common = {"required": True, "help": explanation}
     else:
-        common = {"default": parameter.default, "help": "default: %(default)s"}
+        common = {"default": parameter.default, "help": f"{explanation} (default: %(default)s)"}
     if kind is Pace:
         parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         parser.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")

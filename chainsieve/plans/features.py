@@ -13,8 +13,8 @@ from chainsieve.sources.tables import read_table, replace_table
 
 
 def feature_files(spark: SparkSession, path: str) -> ChainFiles:
-    """The ``features_<chain>.csv`` files of a folder."""
-    return ChainFiles(spark, path, "features")
+    """The ``features_<chain>.csv`` files of a folder. Their addresses come from single lines of text."""
+    return ChainFiles(spark, path, "features", line_breaks=False)
 
 
 def address_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

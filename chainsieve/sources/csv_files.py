@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 500_000,
 }
 READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+LEADING_COLUMNS = {"enforceSchema": True, "mode": "PERMISSIVE"}
 
 # Spark reads a quoted empty field as null unless some other text stands for null. This one is never written.
 UNUSED_NULL_TEXT = "\0null\0"
@@ -61,19 +63,18 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False, strict: bool = True
+    spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False, **options: str | bool
 ) -> DataFrame:
     """Read a CSV file or dataset with declared types, nested ones included, or else with inferred types.
 
     Empty text becomes null, unless ``keep_empty`` asks to tell ``""`` from a field with nothing in it. A header or a
-    row that does not fit the schema is an error; without ``strict`` the schema just describes the leading columns.
+    row that does not fit the schema is an error, unless Spark's reader ``options`` say otherwise.
     """
-    reader = spark.read.options(**READ_OPTIONS, nullValue=UNUSED_NULL_TEXT if keep_empty else "")
+    null_text = UNUSED_NULL_TEXT if keep_empty else ""
+    reader = spark.read.options(**(READ_OPTIONS | STRICT | options), nullValue=null_text)
     path = current_version(spark, path)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    if strict:
-        reader = reader.options(enforceSchema=False, mode="FAILFAST")
     flat = reader.csv(path, schema=flat_schema(schema))
     return parse_text_columns(flat, T.StructType(_nested_fields(schema))).select(schema.names)
 
@@ -110,16 +111,20 @@ def sink_single_csv(df: DataFrame, target: str) -> None:
 
 
 class ChainFiles:
-    """A folder with one named CSV file per chain: ``<prefix>_<chain>.csv``."""
+    """A folder with one named CSV file per chain: ``<prefix>_<chain>.csv``.
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str):
+    Files are split between tasks for reading only if their fields are known to hold no ``line_breaks``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str, line_breaks: bool = True):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.prefix = f"{prefix}_"
+        self.line_breaks = line_breaks
 
     def paths(self) -> dict[str, str]:
         """The published file of each chain."""
-        names = (name for name in self.folder.names() if name.startswith(self.prefix) and name.endswith(".csv"))
+        names = self.folder.names(f"{self.prefix}*.csv")
         return {unquote(name.removeprefix(self.prefix).removesuffix(".csv")): self.folder / name for name in names}
 
     def publish(self, df: DataFrame, chains: Iterable[str] = ()) -> None:
@@ -136,15 +141,15 @@ class ChainFiles:
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows of every file, after a ``chain`` column taken from its name."""
-        return scan_chain_files(self.spark, self.paths(), schema)
+        return scan_chain_files(self.spark, self.paths(), schema, multiLine=self.line_breaks)
 
 
 def scan_chain_files(
-    spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType, strict: bool = True
+    spark: SparkSession, paths_by_chain: dict[str, str], schema: T.StructType, **options: str | bool
 ) -> DataFrame:
     """Read one CSV file per chain into one table, keeping empty text and null apart."""
     tables = [
-        scan_csv_typed(spark, path, schema, keep_empty=True, strict=strict).select(F.lit(chain).alias("chain"), "*")
+        scan_csv_typed(spark, path, schema, keep_empty=True, **options).select(F.lit(chain).alias("chain"), "*")
         for chain, path in paths_by_chain.items()
     ]
     return reduce(DataFrame.union, tables) if tables else empty_table(spark, record(CHAIN, schema))

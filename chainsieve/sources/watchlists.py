@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.schemas import STRING, record
-from chainsieve.sources.csv_files import ChainFiles, scan_chain_files
+from chainsieve.sources.csv_files import LEADING_COLUMNS, ChainFiles, scan_chain_files
 
 LIST_PREFIX = "watchlist"
 
@@ -20,8 +20,11 @@ def replace_watchlists(watchlist: DataFrame, lists_dir: str) -> None:
 
 
 def scan_watchlist(spark: SparkSession, paths_by_chain: dict[str, str]) -> DataFrame:
-    """``chain`` and ``user_address`` from the first column of each chain's file, below its header."""
-    return scan_chain_files(spark, paths_by_chain, record(user_address=STRING), strict=False)
+    """``chain`` and ``user_address`` from the first column of each chain's file, below its header.
+
+    Each file is opened once and read to its end, so a list that is being replaced is never seen as a mix.
+    """
+    return scan_chain_files(spark, paths_by_chain, record(user_address=STRING), **LEADING_COLUMNS)
 
 
 def load_watchlists(spark: SparkSession, lists_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import csv
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_help_is_available(arguments, capsys):
     assert "usage: chainsieve" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)", text, re.MULTILINE) == list(JOBS)
+
+
 def test_a_batch_job_takes_typed_options_and_saves_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", block_transactions=[transaction(name, "a", "b") for name in "cab"])
     result = tmp_path / "preview.csv"
