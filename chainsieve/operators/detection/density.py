@@ -38,19 +38,16 @@ def outlier_factors(z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHO
     """
     points = number_rows(z_scores.select(by, "user_address", "vector"), by, "user_address")
     neighbourhoods = _neighbourhoods(points, by, k, slack)
+
     pairs = neighbourhoods.selectExpr("id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
     k_distances = measure(neighbourhoods.selectExpr("id AS neighbour", "k_distance"))
     density = F.expr(f"1 / (avg(greatest(distance, k_distance)) + {LEAST_REACH}) AS density")
     densities = store(lookup(pairs, k_distances, ["neighbour"]).groupBy("id").agg(density))
-    around = (
-        lookup(
-            neighbourhoods.selectExpr("id", "explode(neighbours) AS neighbour"),
-            densities.select(F.col("id").alias("neighbour"), "density"),
-            ["neighbour"],
-        )
-        .groupBy("id")
-        .agg(F.avg("density").alias("density_around"))
-    )
+
+    links = neighbourhoods.selectExpr("id", "explode(neighbours) AS neighbour")
+    their_densities = densities.select(F.col("id").alias("neighbour"), "density")
+    around = lookup(links, their_densities, ["neighbour"]).groupBy("id").agg(F.avg("density").alias("density_around"))
+
     both = points.df.join(densities.joinable, "id", "left").join(around, "id", "left")
     return both.selectExpr(by, "user_address", "coalesce(density_around / density, 1) AS lof")
 

@@ -41,6 +41,7 @@ def propagate_risk(
     """
     vertices = Vertices.of(transactions, watchlist)
     listed = vertices.df.where("is_listed").groupBy("chain")
+    # Pools get negative ids, which no vertex has.
     pools = store(listed.agg(F.expr("-1 - min(id) AS pool"), F.expr("count(*) AS listed")))
     restart = F.expr("if(is_listed, 1 / listed, 0)")
     members = lookup(vertices.df, pools, ["chain"]).withColumn("restart", restart)

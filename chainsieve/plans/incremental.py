@@ -7,7 +7,7 @@ run that stops midway can simply be repeated.
 from collections.abc import Callable
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from chainsieve.schemas import (
     record,
 )
 from chainsieve.sources.files import Folder
-from chainsieve.sources.journal import Journal, Run, Table
+from chainsieve.sources.journal import Journal, Narrowing, Run, Table
 from chainsieve.sources.scratch import Measured, measure, store
 from chainsieve.sources.tables import empty_table, read_partitioned, read_table
 
@@ -112,24 +112,23 @@ class FeatureTable:
             def of_touched(rows: DataFrame) -> DataFrame:
                 return rows.join(touched.joinable, self.ADDRESS, "left_semi")
 
-            same_days = run.read("days", of_touched).where(self._covers_days_of(transactions))
-            run.write("days", features.day_spans(transactions, same_days))
-            all_days = run.read("days", lambda days: of_touched(days).repartition(*self.ADDRESS))
-
-            degrees = (
-                features.unique_degrees(self._add_pairs(run, transactions, touched))
-                .unionByName(run.read("addresses", of_touched).select(*self.ADDRESS, *features.UNIQUE_DEGREES))
-                .groupBy(self.ADDRESS)
-                .agg(*(F.sum(column).alias(column) for column in features.UNIQUE_DEGREES))
-            )
-            changed = features.assemble_features(features.direction_totals(all_days), degrees)
+            self._update_days(run, transactions, of_touched)
+            new_pairs = self._add_pairs(run, transactions, touched)
+
+            days = run.read("days", lambda rows: of_touched(rows).repartition(*self.ADDRESS))
+            degrees = self._raise_degrees(run.read("addresses", of_touched), new_pairs)
+            changed = features.assemble_features(features.direction_totals(days), degrees)
+
+            # No join matches the null address, whose features are all 0.
             null_address = touched.df.where("user_address IS NULL")
             run.write("addresses", self._extend(changed.unionByName(null_address, allowMissingColumns=True).fillna(0)))
 
     @staticmethod
-    def _covers_days_of(transactions: DataFrame) -> Column:
+    def _update_days(run: Run, transactions: DataFrame, of_touched: Narrowing) -> None:
+        """Merge the transactions into their days, reading no stored day from before the first of them."""
         first_day = transactions.agg(floor_to(F.min("block_timestamp"), DAY)).first()[0]
-        return (F.col("period") >= first_day) | (F.col("period") == features.UNTIMED)
+        may_change = (F.col("period") >= first_day) | (F.col("period") == features.UNTIMED)
+        run.write("days", features.day_spans(transactions, run.read("days", of_touched).where(may_change)))
 
     @staticmethod
     def _add_pairs(run: Run, transactions: DataFrame, touched: Measured) -> DataFrame:
@@ -140,6 +139,12 @@ class FeatureTable:
                 known = known.join(touched.joinable.toDF("chain", party), ["chain", party], "left_semi")
         return run.write("pairs", features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti"))
 
+    @classmethod
+    def _raise_degrees(cls, stored: DataFrame, new_pairs: DataFrame) -> DataFrame:
+        """The stored numbers of counterparties plus those that the new pairs bring."""
+        counts = features.unique_degrees(new_pairs).unionByName(stored.select(*cls.ADDRESS, *features.UNIQUE_DEGREES))
+        return counts.groupBy(cls.ADDRESS).agg(*(F.sum(column).alias(column) for column in features.UNIQUE_DEGREES))
+
 
 class WalletTable:
     """The newest version of every wallet: first a full load, then dumps of changed and new documents."""

@@ -88,8 +88,7 @@ def screen_transactions(
 
 def daily_alert_digests(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Fold each recipient's transaction alerts into one digest per day, so that busy users are not flooded."""
-    alerts = transaction_alerts(*transactions_and_watchlist(spark, data_dir, lists_dir))
-    return daily_digests(alerts)
+    return daily_digests(transaction_alerts(*transactions_and_watchlist(spark, data_dir, lists_dir)))
 
 
 def screen_token_transfers(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:

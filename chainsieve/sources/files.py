@@ -57,8 +57,10 @@ class Folder:
         if not self.exists():
             return []
         matches = self._system.listStatus(self._path_class(self.path), self._hadoop("fs.GlobFilter")(pattern))
-        names = (status.getPath().getName() for status in matches)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Joining in the JVM fetches any number of paths in one call.
+        paths = self.spark._jvm.scala.Predef.genericWrapArray(self._hadoop("fs.FileUtil").stat2Paths(matches))
+        names = map(posixpath.basename, paths.mkString("\0").split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def numbers(self, label: str) -> list[int]:
         """The sorted numbers of the subfolders named ``<label>=<number>``."""
