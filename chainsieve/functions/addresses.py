@@ -11,20 +11,19 @@ NO_RECEIVER = "0"
 CLEAN_ADDRESS_PATTERN = r"\A0x[0-9a-f]{40}\z"
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _swap_letters(text: Column, old: str, new: str) -> Column:
+    # Translating is slow, and most texts need none.
+    return F.when(text.rlike(f"[{old[0]}-{old[-1]}]"), F.translate(text, old, new)).otherwise(text)
 
 
 def ascii_lower(text: Column) -> Column:
     """Text with A to Z lower-cased and all other characters unchanged."""
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
+    return _swap_letters(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def ascii_upper(text: Column) -> Column:
     """Text with a to z upper-cased and all other characters unchanged."""
-    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-    return F.when(_is_ascii(text), F.upper(text)).otherwise(letter_by_letter)
+    return _swap_letters(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def fold_address(address: Column) -> Column:

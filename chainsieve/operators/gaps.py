@@ -13,6 +13,9 @@ from chainsieve.sources.scratch import store
 
 KEYS = ["user_address", "chain", "direction"]
 
+# Nothing is replicated per salt here, so many small parts cost little and even out the tasks.
+SALTS_PER_SLICE = 10
+
 
 def _settle(rows: DataFrame, *within: Column | str) -> tuple[DataFrame, DataFrame]:
     """Order the rows within parts of a key: all but each part's first get their gap, and the firsts go on.
@@ -35,7 +38,7 @@ def _settle(rows: DataFrame, *within: Column | str) -> tuple[DataFrame, DataFram
 
 def _deal_out(busy: DataFrame) -> DataFrame:
     """Give rows their ``salt`` in turn, which parts even adjacent copies. Storing it keeps retries from changing it."""
-    return store(busy.withColumn(SALT, F.monotonically_increasing_id() % F.col(SLICES))).df
+    return store(busy.withColumn(SALT, F.monotonically_increasing_id() % (SALTS_PER_SLICE * F.col(SLICES)))).df
 
 
 def transaction_gaps(transactions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from chainsieve.chains import EXTRACT_CHAIN_IDS
+from chainsieve.functions.addresses import ascii_lower
 from chainsieve.functions.json_values import json_type, object_members, typed_value
 from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.extracts import WALLET_HISTORIES, filter_chains
@@ -70,7 +71,7 @@ def document_fields(dumps: DataFrame) -> DataFrame:
     return counts.where(F.col("field").isNotNull()).withColumns(
         {
             "share": F.col("document_count") / documents,
-            "exported": (F.col("field") == "_id") | F.lower("field").isin(exported),
+            "exported": (F.col("field") == "_id") | ascii_lower(F.col("field")).isin(exported),
         }
     )
 
