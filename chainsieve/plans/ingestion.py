@@ -1,6 +1,7 @@
 """Take in document collections, raw CSV lines and raw JSON dumps, setting aside what cannot be read."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from chainsieve.operators import ingest, wallets
 from chainsieve.operators.extracts import project_fields
 from chainsieve.schemas import TABLES, record, source_key
 from chainsieve.sources.csv_files import parse_text_columns, scan_csv
-from chainsieve.sources.files import Folder
+from chainsieve.sources.files import split_path
 from chainsieve.sources.scratch import output_folder
-from chainsieve.sources.tables import read_table, replace_table, scan_documents
+from chainsieve.sources.tables import read_table, replace_table, scan_documents, table_path
 
 
 def import_table(
@@ -23,11 +24,13 @@ def import_table(
     path: str | None = None,
     source_format: str = "json",
     options: Mapping[str, str] | None = None,
+    chain: str | None = None,
 ) -> DataFrame:
     """Add a source table to the data folder ``output_dir``, from documents that have their original field names.
 
     The source may be JSON Lines, a CSV export with nested values as JSON, or any connector that Spark has been given.
     Absent and unreadable fields become null, and unknown ones are left out; ``options`` go to Spark's reader.
+    Transactions that are kept in one source per chain are imported one ``chain`` at a time.
     """
     columns = TABLES[table]
     as_in_source = record(**{source_key(table, field.name): field.dataType for field in columns})
@@ -35,8 +38,12 @@ def import_table(
         documents = parse_text_columns(scan_csv(spark, path), as_in_source)
     else:
         documents = scan_documents(spark, path, as_in_source, source_format, **(options or {}))
-    with Folder(spark, output_dir).publish(f"{table}.parquet") as draft:
-        project_fields(documents, as_in_source).toDF(*columns.names).write.parquet(draft, mode="append")
+    rows, target = project_fields(documents, as_in_source).toDF(*columns.names), table_path(output_dir, table)
+    if chain:
+        rows, target = rows.drop("chain"), f"{target}/chain={quote(chain, safe='')}"
+    folder, name = split_path(spark, target)
+    with folder.publish(name) as draft:
+        rows.write.parquet(draft, mode="append")
     return read_table(spark, output_dir, table)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators import limits
 from chainsieve.operators.extracts import project_fields
-from chainsieve.plans import extraction, extraction_sql, ingestion
+from chainsieve.plans import extraction, extraction_sql, features, ingestion
 from chainsieve.schemas import AMOUNTS, STRING, TABLES, record
 from chainsieve.sources.csv_files import NESTED_TYPES
 from chainsieve.sources.files import current_version
@@ -85,7 +85,7 @@ def test_absent_fields_are_projected_as_typed_nulls(spark):
     assert projected.schema == schema and projected.collect() == [(None, "w")]
 
 
-@pytest.mark.parametrize("limit, probe_rank", [(1, 200), (450, 200), (5000, 200), (300, 1)])
+@pytest.mark.parametrize("limit, probe_rank", [(1, limits.PROBE_RANK), (450, 200), (5000, 200), (300, 1)])
 def test_first_rows_are_exact_even_if_the_probe_falls_short(spark, monkeypatch, limit, probe_rank):
     monkeypatch.setattr(limits, "PROBE_RANK", probe_rank)
     groups = {name: sorted([f"{name}{n:04d}" for n in range(1500)] + [f"{name}0400"] * 700) for name in "abcdef"}
@@ -133,3 +133,14 @@ def test_documents_are_imported_by_their_original_field_names(spark, tmp_path, s
     assert table.schema == TABLES["smart_contracts"]
     found = table.select("_id", "key_abi", "price_change_logs", "price", "tags")
     assert_same_rows(found, [("a", "erc20", {"7": 2.0}, None, None), ("b", None, None, None, None)])
+
+
+def test_sources_of_single_chains_become_one_table(spark, tmp_path):
+    data_dir, source = str(tmp_path / "data"), tmp_path / "export.csv"
+    source.write_text("value,to_address,_id,from_address\n5,b,t,a\n")
+    for chain in ("polygon", "fantom"):
+        ingestion.import_table(spark, "block_transactions", data_dir, str(source), "csv", chain=chain)
+    with pytest.raises(FileExistsError):
+        ingestion.import_table(spark, "block_transactions", data_dir, str(source), "csv", chain="fantom")
+    senders = features.address_features(spark, data_dir).where("user_out_degree = 1")
+    assert_same_rows(senders.select("chain", "user_mean_out"), [("polygon", 5.0), ("fantom", 5.0)])
