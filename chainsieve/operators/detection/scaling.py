@@ -61,5 +61,5 @@ def standardize(vectors: DataFrame, by: str = "chain", scaling: Measured | None
     """Replace ``vector`` by its z-scores, keeping it as ``unscaled``, and add the group's size, ``addresses``."""
     scaling = scaling or store(fit_scaling(vectors, by))
     z_scores = "transform(vector, (x, i) -> if(deviations[i] > 0, (x - means[i]) / deviations[i], 0))"
-    scaled = lookup(vectors, scaling, [by]).withColumns({"unscaled": F.col("vector"), "vector": F.expr(z_scores)})
-    return scaled.drop("means", "deviations")
+    joined = lookup(vectors.drop("addresses"), scaling, [by])
+    return joined.withColumns({"unscaled": F.col("vector"), "vector": F.expr(z_scores)}).drop("means", "deviations")

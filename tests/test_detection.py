@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chainsieve.plans import detection, estimates, saved_detectors, watchlists
+from chainsieve.plans import detection, end_to_end, estimates, saved_detectors, watchlists
 from chainsieve.plans.detection_sql import LOCAL_OUTLIER_FACTORS, POINTS
 from chainsieve.plans.features_sql import TOKEN_TRANSFER_FEATURES, known_features_of
 from chainsieve.schemas import FEATURES
@@ -67,6 +67,27 @@ def test_clusters_ignore_row_order_and_execution_strategy(spark, awkward_dir, tm
     assert [row[2:] for row in expected if row.chain == "lone"] == [(0, 1, 0.0)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        detection.detect_outliers,
+        detection.outlier_score_attribution,
+        detection.token_transfer_outliers,
+        detection.contamination_sweep,
+        detection.detector_agreement,
+        saved_detectors.score_with_saved_model,
+        estimates.approx_outlier_labels,
+        watchlists.refresh_watchlist,
+        end_to_end.extract_detect_and_screen,
+    ],
+)
+def test_large_scale_strategies_give_the_same_result(spark, awkward_dir, request, job):
+    expected = job(spark, awkward_dir).collect()
+    assert expected
+    request.getfixturevalue("large_scale")
+    assert_same_rows(job(spark, awkward_dir), expected)
+
+
 def test_stored_nodes_form_trees_that_give_the_scores(spark, sample_dir, scored):
     stored = saved_detectors.isolation_forest_fit(spark, sample_dir).collect()
     nodes = {(row.chain, row.tree, row.node): row for row in stored}
@@ -159,6 +180,26 @@ def test_agreement_lists_the_outliers_of_either_detector(spark, sample_dir, scor
     assert_same_rows(detection.detector_agreement(spark, sample_dir), [row for row in rows if any(row[-2:])])
 
 
+def test_approximate_outlier_factors_are_close_on_every_chain(spark, awkward_dir):
+    exact = run_sql(LOCAL_OUTLIER_FACTORS, awkward_dir).to_pandas()
+    for _, chain in joined(exact, estimates.approx_local_outlier_factor(spark, awkward_dir)).groupby("chain"):
+        assert (np.abs(chain.lof / chain.lof_expected - 1) < 0.1).mean() >= 0.95
+        assert (chain.label == chain.label_expected).mean() >= 0.99
+
+
+def test_projections_of_awkward_chains_are_centred_and_uncorrelated(spark, awkward_dir, large_scale, unusual_session):
+    for _, chain in detection.outlier_projection(spark, awkward_dir).toPandas().groupby("chain"):
+        np.testing.assert_allclose([chain.pc1.mean(), chain.pc2.mean(), (chain.pc1 * chain.pc2).mean()], 0, atol=1e-9)
+        assert (chain.pc1**2).sum() >= (chain.pc2**2).sum()
+
+
+def test_other_tokens_do_not_affect_a_tokens_scores(spark, awkward_dir, tmp_path):
+    own = [row for row in awkward_tables()["token_transfers"] if row["contract_address"] == "token1"]
+    alone = detection.token_transfer_outliers(spark, write_tables(tmp_path, token_transfers=own[::-1]))
+    among_all = detection.token_transfer_outliers(spark, awkward_dir).where("contract_address = 'token1'")
+    assert_same_rows(alone, among_all, tolerance=0)
+
+
 def test_sweep_counts_flagged_addresses_and_their_transactions(spark, sample_dir, scored):
     listed = run_sql("FROM watchlist", sample_dir).to_pandas()
     transactions = run_sql("FROM block_transactions", sample_dir).to_pandas()

@@ -35,6 +35,12 @@ def test_verdicts_by_hand(spark, tmp_path):
     assert_same_rows(outbox.select("request_id", "recipient"), [(0, "user"), (1, "user"), (2, "user")])
 
 
+def test_transaction_alerts_reach_the_outbox_once(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        alerts = screening.screen_transactions(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "outbox")).drop("batch_id"), alerts)
+
+
 def test_a_reply_keeps_null_parties_and_any_text(spark, tmp_path):
     data_dir = write_tables(tmp_path, screening_requests=[request(1, "recive", "x", 'zoë "\\\n', user=None)])
     assert json.loads(screening.screening_replies(spark, data_dir).first().reply) == {
