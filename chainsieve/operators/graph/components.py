@@ -2,18 +2,42 @@
 
 In each pass every vertex picks its neighbour with the smallest hash, and merges into that one or into that one's
 pick. This removes at least a quarter of the vertices on average, whatever the graph's shape, and a hub with all
-its spokes at once. Passes are therefore logarithmic in the size of the graph.
+its spokes at once. Passes are therefore logarithmic in the size of the graph. They end when the measured number of
+remaining edges is no more than one task may take.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.graph.vertices import Vertices
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.sources.scratch import Measured, store
+from chainsieve.session import task_rows
+from chainsieve.sources.scratch import Measured, short_lived_tables, store
+
+
+class DisjointSets:
+    """Union-find over the vertices that one task sees."""
+
+    def __init__(self):
+        self.parents: dict[int, int] = {}
+
+    def find(self, vertex: int) -> int:
+        """The smallest vertex that this one has been joined with."""
+        parents = self.parents
+        while (parent := parents.setdefault(vertex, vertex)) != vertex:
+            parents[vertex] = parents[parent]
+            vertex = parents[parent]
+        return vertex
+
+    def join(self, first: int, second: int) -> None:
+        """Merge the sets of two vertices."""
+        smaller, larger = sorted((self.find(first), self.find(second)))
+        self.parents[larger] = smaller
 
 
 def _merges(edges: DataFrame, seed: int) -> Measured:
@@ -40,25 +64,40 @@ def _simple(edges: DataFrame) -> Measured:
     return store(ordered.where("source != target").distinct())
 
 
-def _representatives(edges: DataFrame) -> Measured | None:
-    """For each ``id`` with an edge to another, one member of its component, as ``merged_into``."""
-    remaining, passes = _simple(edges), []
-    while remaining.rows:
-        passes.append(_merges(remaining.df, seed=len(passes)))
-        remaining = _simple(_apply(remaining.df, passes[-1], "source", "target"))
-    # Composing from the last pass backwards keeps all but the final joins small.
-    composed = passes.pop() if passes else None
-    for earlier in reversed(passes):
-        composed = replace(earlier, df=_apply(earlier.df, composed, "merged_into"))
-    return composed
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets = DisjointSets()
+    for edges in batches:
+        for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+            sets.join(source, target)
+    if ids := list(sets.parents):
+        yield pa.record_batch({"id": ids, "merged_into": [sets.find(vertex) for vertex in ids]})
+
+
+class Components:
+    """The connected components of a graph, given as edges between the long ids ``source`` and ``target``."""
+
+    def __init__(self, edges: DataFrame):
+        with short_lived_tables(edges.sparkSession) as keep:
+            remaining, passes = _simple(edges), []
+            while remaining.rows > task_rows(edges.sparkSession):
+                passes.append(_merges(remaining.df, seed=len(passes)))
+                remaining = _simple(_apply(remaining.df, passes[-1], "source", "target"))
+            composed = keep(remaining.df.coalesce(1).mapInArrow(_merge_all, "id long, merged_into long"))
+            # Composing from the last pass backwards keeps all but the final joins small.
+            for earlier in reversed(passes):
+                composed = replace(earlier, df=_apply(earlier.df, composed, "merged_into"))
+            self._merges = keep(composed.df) if passes else composed
+
+    def relabel(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each vertex in a column by one fixed member of its component."""
+        return _apply(rows, self._merges, column)
 
 
 def connected_addresses(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Each address with its component's smallest address, size and number of listed members."""
     vertices = Vertices.of(transactions, watchlist)
     members = vertices.df.withColumn("component", F.col("id")).drop("id")
-    if representatives := _representatives(vertices.edges(transactions)):
-        members = _apply(members, representatives, "component")
+    members = Components(vertices.edges(transactions)).relabel(members, "component")
     components = members.groupBy("component").agg(
         F.min("user_address").alias("component_address"),
         F.count("*").alias("component_size"),

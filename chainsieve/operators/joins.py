@@ -65,6 +65,16 @@ class HotKeys:
         return self.with_slices(df).withColumn(SALT, salt).drop(SLICES)
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | Measured | None = None
+) -> DataFrame:
+    """`lookup` without a broadcast: both sides are shuffled, with hot keys salted."""
+    hot = HotKeys(facts if like is None else like, on)
+    if not hot:
+        return facts.join(table, list(on), how)
+    return hot.spread(facts).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
+
+
 def lookup(
     facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner", like: DataFrame | Measured | None = None
 ) -> DataFrame:
@@ -77,10 +87,7 @@ def lookup(
     """
     if table.is_small or (facts.isStreaming and like is None):
         return facts.join(table.joinable, list(on), how)
-    hot = HotKeys(facts if like is None else like, on)
-    if not hot:
-        return facts.join(table.df, list(on), how)
-    return hot.spread(facts).join(hot.replicate(table.df), [*on, SALT], how).drop(SALT)
+    return salted_join(facts, table.df, on, how, like)
 
 
 def number_rows(df: DataFrame, *order: str) -> Measured:

@@ -4,10 +4,11 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -103,15 +104,14 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir) if output_dir else f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
 
 
-@contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `store` makes within the block when it ends, so that a long job leaves no pile."""
-    with Folder(spark, _intermediate_folder(spark)).draft() as folder:
-        token = _scoped_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_folder.reset(token)
+def _store_in(folder: str, df: DataFrame) -> Measured:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    observation = Observation()
+    writer = df.observe(observation, *_size_aggregates(df)).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    stored = Measured(df.sparkSession.read.schema(df.schema).parquet(path), **observation.get)
+    logger.debug("stored %d rows and %d bytes of %s", stored.rows, stored.size, df.columns)
+    return stored
 
 
 def store(df: DataFrame) -> Measured:
@@ -120,10 +120,19 @@ def store(df: DataFrame) -> Measured:
     This cuts the lineage, survives the loss of any executor and gives the optimizer true sizes. The files
     last until the application ends, or the enclosing `short_lived_tables` block does.
     """
-    path = output_folder(df.sparkSession)
-    observation = Observation()
-    writer = df.observe(observation, *_size_aggregates(df)).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    stored = Measured(df.sparkSession.read.schema(df.schema).parquet(path), **observation.get)
-    logger.debug("stored %d rows and %d bytes of %s", stored.rows, stored.size, df.columns)
-    return stored
+    return _store_in(_intermediate_folder(df.sparkSession), df)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Measured]]:
+    """Remove the tables that `store` makes within the block when it ends, so that a long job leaves no pile.
+
+    The block is given a function like `store` for the tables that must outlive it.
+    """
+    outer = _intermediate_folder(spark)
+    with Folder(spark, outer).draft() as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield partial(_store_in, outer)
+        finally:
+            _scoped_folder.reset(token)

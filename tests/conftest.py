@@ -3,9 +3,9 @@ import os
 import hypothesis
 import pytest
 
-from chainsieve.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from chainsieve.session import BROADCAST_BYTES, TASK_ROWS, build_session, changed_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 # Every example runs Spark jobs, so examples are few but each holds many rows.
 hypothesis.settings.register_profile(
@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def large_scale(spark):
     """Make small tables take the paths meant for huge ones: no broadcasts, and groups split early."""
-    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 40, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with changed_settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 40, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 
@@ -62,5 +62,5 @@ def large_scale(spark):
 def unusual_session(spark):
     """A time zone with daylight saving, and Arrow batches of a few rows."""
     zone, batch_rows = "spark.sql.session.timeZone", "spark.sql.execution.arrow.maxRecordsPerBatch"
-    with settings(spark, {zone: "America/Los_Angeles", batch_rows: 37}):
+    with changed_settings(spark, {zone: "America/Los_Angeles", batch_rows: 37}):
         yield

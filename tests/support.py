@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -57,22 +56,6 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -14,7 +14,8 @@ from chainsieve.functions import csv_lines, json_values, messages, numbers, time
 from chainsieve.functions.addresses import fold_address
 from chainsieve.functions.wide_integers import join_limbs, split_limbs
 from chainsieve.schemas import COUNTS, DOUBLE, NESTED_AMOUNTS, STRING
-from tests.support import frame, settings
+from chainsieve.session import changed_settings
+from tests.support import frame
 
 
 def evaluate(spark, function, values, kind="string") -> list:
@@ -28,7 +29,7 @@ def check(spark, function, cases: dict, kind="string") -> None:
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
 def either_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
