@@ -27,6 +27,7 @@ from chainsieve.plans import (
 )
 from chainsieve.session import build_session
 from chainsieve.sources.csv_files import sink_single_csv
+from chainsieve.sources.origins import Source
 from chainsieve.streaming import behaviour
 from chainsieve.streaming import ingestion as streaming_ingestion
 from chainsieve.streaming import screening as streaming_screening
@@ -67,6 +68,8 @@ OPTION_HELP = {
     "since": "first epoch second to keep",
     "until": "first epoch second to leave out",
     "split_at": "first epoch second of the later period",
+    "source": "the format, path and options of a source to read instead of the data folder",
+    "sources": "the format, path and options of each table's source",
     "limit": "most rows to export, for a trial run",
 }
 
@@ -75,14 +78,28 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
 
 
+def _source_file(path: str) -> Source:
+    return Source(**_json_file(path))
+
+
+def _sources_file(path: str) -> dict[str, Source]:
+    return {table: Source(**source) for table, source in _json_file(path).items()}
+
+
+# Options of these types are given as files, to keep passwords out of sight.
+FROM_FILES = {Mapping[str, str]: _json_file, Source: _source_file, Mapping[str, Source]: _sources_file}
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(typing.get_args(kind)) - {NoneType}
     flag = f"--{parameter.name.replace('_', '-')}"
     explanation = OPTION_HELP.get(parameter.name, "")
-    if parameter.default is inspect.Parameter.empty or parameter.name in LASTING_FOLDERS:
+    if parameter.name in LASTING_FOLDERS:
         common = {"required": True, "help": explanation}
+    elif parameter.default is inspect.Parameter.empty:
+        common = {"required": kind == parameter.annotation, "help": explanation}
     else:
         common = {"default": parameter.default, "help": f"{explanation} (default: %(default)s)"}
     if kind is Pace:
@@ -92,8 +109,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
     elif typing.get_origin(kind) is Sequence:
         parser.add_argument(flag, type=typing.get_args(kind)[0], nargs="+", **common)
-    elif typing.get_origin(kind) is Mapping:
-        parser.add_argument(flag, type=_json_file, metavar="JSON_FILE", help="a file, to keep passwords out of sight")
+    elif kind in FROM_FILES:
+        parser.add_argument(flag, type=FROM_FILES[kind], metavar="JSON_FILE", **common)
     elif kind in (str, int, float):
         parser.add_argument(flag, type=kind, **common)
 

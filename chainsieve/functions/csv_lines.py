@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def line_status(line: Column, header: Sequence[str]) -> Column:
-    """``blank``, ``header``, ``ok`` (well quoted, with as many fields as the header) or ``malformed``."""
-    well_formed = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(header) - 1}}}\z"
-    return (
-        F.when(line.isNull() | (F.trim(line) == ""), "blank")
-        .when(line == ",".join(header), "header")
-        .when(line.rlike(well_formed), "ok")
-        .otherwise("malformed")
-    )
+def line_status(line: Column, header: Sequence[str] | Column) -> Column:
+    """``blank``, ``header``, ``ok`` (well quoted, with as many fields as the header) or ``malformed``.
+
+    The header is given by its names, or as a line if it differs from row to row.
+    """
+    if isinstance(header, Column):
+        is_well_quoted = line.rlike(rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z")
+        is_header, fits = line == header, is_well_quoted & (F.size(raw_fields(line)) == F.size(raw_fields(header)))
+    else:
+        is_header = line == ",".join(header)
+        fits = line.rlike(rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(header) - 1}}}\z")
+    is_blank = line.isNull() | (F.trim(line) == "")
+    return F.when(is_blank, "blank").when(is_header, "header").when(fits, "ok").otherwise("malformed")
 
 
 def raw_fields(line: Column) -> Column:

@@ -1,31 +1,76 @@
 """Typed transactions, and a profile of their columns, from the raw lines of a much-appended CSV export."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.csv_lines import line_status, raw_fields, unquote
 from chainsieve.functions.numbers import finite_number, whole_number
+from chainsieve.operators.joins import lookup
 from chainsieve.schemas import STRING, TRANSACTION_EXPORT
+from chainsieve.sources.scratch import Measured
 
 FIELDS = TRANSACTION_EXPORT.names
 
+# The fields that features are built from.
+NEEDED_FIELDS = ["_id", "from_address", "to_address", "value", "block_timestamp"]
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    judged = lines.withColumn("status", line_status(F.col("line"), FIELDS))
+
+def _with_fields(judged: DataFrame) -> DataFrame:
     fields = F.when(F.col("status") == "ok", raw_fields(F.col("line")))
     # A generator keeps later filters from being rewritten into several copies of the split.
     return judged.withColumn("fields", F.explode(F.array(fields)))
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    return _with_fields(lines.withColumn("status", line_status(F.col("line"), FIELDS)))
+
+
+def typed_fields(text_of: Callable[[str], Column]) -> dict[str, Column]:
+    """The ten exported fields from their text, with null for a number that is none."""
+    return {
+        field.name: text_of(field.name) if field.dataType == STRING else whole_number(text_of(field.name), field.dataType)
+        for field in TRANSACTION_EXPORT
+    }
+
+
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the ten typed fields to each ``line``; the fields are null unless it is ``ok``."""
-    typed = {}
-    for position, field in enumerate(TRANSACTION_EXPORT):
-        text = unquote(F.get("fields", position))
-        typed[field.name] = text if field.dataType == STRING else whole_number(text, field.dataType)
+    typed = typed_fields(lambda name: unquote(F.get("fields", FIELDS.index(name))))
     return _split_lines(lines).withColumns(typed).drop("fields")
 
 
+def other_layouts(first_lines: DataFrame) -> DataFrame:
+    """The files that start with a header other than the export's own, whole or cut short.
+
+    A header is a line of distinct plain names, of which at least two are those of exported fields.
+    """
+    names = F.col("names")
+    is_header = (
+        F.forall(names, lambda name: F.coalesce(name.rlike(r"\A[A-Za-z_][\w .:-]*\z"), F.lit(True)))
+        & (F.size(F.array_distinct(names)) == F.size(names))
+        & (F.size(F.array_intersect(names, F.lit(FIELDS))) >= 2)
+    )
+    return first_lines.where(is_header & ~F.lit(",".join(FIELDS)).startswith(F.col("first_line")))
+
+
+def parse_by_layout(lines: DataFrame, layouts: Measured) -> DataFrame:
+    """`parse_transaction_lines`, except that the files among `other_layouts` are read by their own headers."""
+    if not layouts.rows:
+        return parse_transaction_lines(lines)
+    laid_out = lookup(lines, layouts, ["source_file"], "left").fillna({"first_line": ",".join(FIELDS)})
+    named = laid_out.withColumn("names", F.coalesce("names", F.lit(FIELDS)))
+    judged = named.withColumn("status", line_status(F.col("line"), F.col("first_line")))
+    typed = typed_fields(lambda name: unquote(F.get("fields", (F.array_position("names", name) - 1).cast("int"))))
+    return _with_fields(judged).withColumns(typed).select(*lines.columns, "status", *FIELDS)
+
+
+def without_sound_text(parsed: DataFrame) -> DataFrame:
+    """Keep the raw text of only the malformed lines, which halves what is stored."""
+    return parsed.withColumn("line", F.when(F.col("status") == "malformed", F.col("line")))
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The chain and fields of the well-formed lines."""
     return parsed.where(F.col("status") == "ok").select("chain", *FIELDS)

@@ -1,5 +1,7 @@
 """From raw transactions to verdicts in one restartable run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from chainsieve.plans.detection import publish_outliers
 from chainsieve.plans.screening import judged_requests
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, DOUBLE, STRING, TRANSACTION_EXPORT, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_append
-from chainsieve.sources.files import Folder
+from chainsieve.sources.origins import DataFolder
 from chainsieve.sources.outbox import Outbox
 from chainsieve.sources.scratch import measure, output_folder, store
 from chainsieve.sources.tables import read_table
+from chainsieve.sources.versions import ensure_version
 
 
 def _explained_verdicts(judged: DataFrame, detection_dir: str) -> DataFrame:
@@ -42,38 +45,41 @@ def extract_detect_and_screen(
 ) -> DataFrame:
     """Extract transactions, build features, publish each chain's outliers as its list, and screen the requests.
 
-    Each stage reads what the one before wrote and fills one folder: ``extract``, ``features``, ``detection`` (lists,
-    scores and thresholds) and ``screening`` (verdicts, outbox and invalid requests). A folder appears only when its
-    stage is complete, so a run with the same ``output_dir`` resumes after the last finished one.
+    Each stage reads what the one before wrote and fills one versioned folder: ``extract``, ``features``,
+    ``detection`` (lists, scores and thresholds) and ``screening`` (verdicts and invalid requests). A rerun skips a
+    stage only if it was finished from the same input with the same parameters. No request enters ``outbox`` twice.
     """
-    output = Folder(spark, output_folder(spark, output_dir))
+    output_dir, tables = output_folder(spark, output_dir), DataFolder(data_dir)
+
+    def stage(write: Callable[[str], None], **made_from: object) -> str:
+        return ensure_version(spark, f"{output_dir}/{write.__name__}", made_from, write)
 
     def extract(path: str) -> None:
         sink_csv_append(select_transactions(read_table(spark, data_dir, "block_transactions"), since), path, ["chain"])
 
     def features(path: str) -> None:
-        transactions = scan_csv_typed(spark, output / "extract", record(CHAIN, TRANSACTION_EXPORT))
+        transactions = scan_csv_typed(spark, extract_dir, record(CHAIN, TRANSACTION_EXPORT))
         address_features(transactions.where("chain IS NOT NULL")).write.parquet(path, mode="append")
 
     def detection(path: str) -> None:
-        table = spark.read.schema(record(CHAIN, ADDRESS_FEATURES)).parquet(output / "features")
+        table = spark.read.schema(record(CHAIN, ADDRESS_FEATURES)).parquet(features_dir)
         found = detect(measure(feature_vectors(table)), "chain", contamination)
         publish_outliers(found, f"{path}/lists")
         found.scores.df.select("chain", "user_address", "score").write.parquet(f"{path}/scores")
         found.detector.thresholds.df.write.parquet(f"{path}/thresholds")
 
     def screening(path: str) -> None:
-        judged = store(judged_requests(spark, data_dir, output / "detection/lists")).df
-        _explained_verdicts(judged, output / "detection").write.parquet(f"{path}/verdicts")
-        Outbox(spark, f"{path}/outbox").post(request_warnings(judged), ["request_id"])
+        judged = store(judged_requests(spark, data_dir, f"{detection_dir}/lists")).df
+        _explained_verdicts(judged, detection_dir).write.parquet(f"{path}/verdicts")
+        Outbox(spark, f"{output_dir}/outbox").post(request_warnings(judged), ["request_id"], "received_at")
         invalid = judged.where("error IS NOT NULL").drop("chain", "direction", "is_risky", "message")
         invalid.write.parquet(f"{path}/invalid_requests")
 
-    for stage in (extract, features, detection, screening):
-        if stage.__name__ not in output:
-            with output.publish(stage.__name__) as draft:
-                stage(draft)
-    return spark.read.parquet(output / "screening/verdicts")
+    extract_dir = stage(extract, transactions=tables.identity(spark, "block_transactions"), since=since)
+    features_dir = stage(features, extract=extract_dir)
+    detection_dir = stage(detection, features=features_dir, contamination=contamination)
+    screening_dir = stage(screening, detection=detection_dir, requests=tables.identity(spark, "screening_requests"))
+    return spark.read.parquet(f"{screening_dir}/verdicts")
 
 
 JOBS = [extract_detect_and_screen]

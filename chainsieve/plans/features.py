@@ -7,8 +7,9 @@ from chainsieve.functions.times import week_start
 from chainsieve.operators import features, flows, gaps, ingest, transactions
 from chainsieve.schemas import ADDRESS_FEATURES
 from chainsieve.sources.csv_files import ChainFiles
+from chainsieve.sources.headers import first_lines, missing_columns
 from chainsieve.sources.lines import line_chains, scan_lines
-from chainsieve.sources.scratch import output_folder
+from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.tables import read_table, replace_table
 
 
@@ -26,10 +27,16 @@ def address_features(spark: SparkSession, data_dir: str, output_dir: str | None
 def address_features_from_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw files in each ``chain=<name>`` folder of ``csv_dir`` into one ``features_<name>.csv``.
 
-    Headers and blank lines may stand anywhere; broken lines are set aside in ``malformed_lines``.
+    A file that starts with a header of its own is read by that, and refused if it lacks a needed column; all others
+    have the export's ten fields. Headers and blank lines may stand anywhere; broken lines are set aside in
+    ``malformed_lines``.
     """
     output_dir = output_folder(spark, output_dir)
-    parsed = ingest.parse_transaction_lines(scan_lines(spark.read, csv_dir))
+    layouts = store(ingest.other_layouts(first_lines(spark, csv_dir)))
+    lacking = layouts.df.select("source_file", missing_columns(ingest.NEEDED_FIELDS)).where("size(missing_columns) > 0")
+    if layouts.rows and (refused := lacking.first()):
+        raise ValueError(f"{refused.source_file} lacks the columns {refused.missing_columns}")
+    parsed = store(ingest.without_sound_text(ingest.parse_by_layout(scan_lines(spark.read, csv_dir), layouts))).df
     replace_table(ingest.malformed_lines(parsed), f"{output_dir}/malformed_lines")
     files = feature_files(spark, output_dir)
     files.publish(features.address_features(ingest.accepted_rows(parsed)), chains=line_chains(spark, csv_dir))

@@ -1,5 +1,6 @@
 """Take in document collections, raw CSV lines and raw JSON dumps, setting aside what cannot be read."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from chainsieve.chains import EXTRACT_CHAIN_IDS
 from chainsieve.functions.json_values import member_count
 from chainsieve.operators import ingest, wallets
-from chainsieve.operators.extracts import project_fields
-from chainsieve.schemas import TABLES, record, source_key
-from chainsieve.sources.csv_files import parse_text_columns, scan_csv
-from chainsieve.sources.files import split_path
+from chainsieve.schemas import CHAIN, TRANSACTION_EXPORT, record
+from chainsieve.sources.headers import HeadedFiles
+from chainsieve.sources.origins import Source
 from chainsieve.sources.scratch import output_folder
-from chainsieve.sources.tables import read_table, replace_table, scan_documents, table_path
+from chainsieve.sources.tables import CHAIN_PART, read_table, replace_table, table_path
+
+logger = logging.getLogger(__name__)
 
 
 def import_table(
@@ -26,27 +28,35 @@ def import_table(
     options: Mapping[str, str] | None = None,
     chain: str | None = None,
 ) -> DataFrame:
-    """Add a source table to the data folder ``output_dir``, from documents that have their original field names.
+    """Add a source table to the data folder ``output_dir``, in place of an earlier import of it.
 
-    The source may be JSON Lines, a CSV export with nested values as JSON, or any connector that Spark has been given.
-    Absent and unreadable fields become null, and unknown ones are left out; ``options`` go to Spark's reader.
-    Transactions that are kept in one source per chain are imported one ``chain`` at a time.
+    The source may be JSON Lines, CSV exports, a database or any connector that Spark has been given; ``options`` go to
+    its reader. Absent and mistyped fields become null, and unknown ones are left out. Broken documents go to
+    ``broken_documents/<table>``. Transactions that are kept in one source per chain are imported one ``chain`` at a
+    time.
     """
-    columns = TABLES[table]
-    as_in_source = record(**{source_key(table, field.name): field.dataType for field in columns})
-    if source_format == "csv":
-        documents = parse_text_columns(scan_csv(spark, path), as_in_source)
-    else:
-        documents = scan_documents(spark, path, as_in_source, source_format, **(options or {}))
-    rows, target = project_fields(documents, as_in_source).toDF(*columns.names), table_path(output_dir, table)
-    if chain:
-        rows, target = rows.drop("chain"), f"{target}/chain={quote(chain, safe='')}"
-    folder, name = split_path(spark, target)
-    with folder.publish(name) as draft:
-        rows.write.parquet(draft, mode="append")
+    source = Source(source_format, path, options or {}, chain)
+    part = f"/{CHAIN_PART}{quote(chain, safe='')}" if chain else ""
+    if (broken := source.broken_documents(spark, table)) is not None:
+        replace_table(broken, f"{output_dir}/broken_documents/{table}{part}")
+    replace_table(source.read(spark, table), table_path(output_dir, table) + part)
     return read_table(spark, output_dir, table)
 
 
+def load_transactions_by_header(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files in each ``chain=<name>`` folder, whatever their columns' order, by their headers' names.
+
+    The exported fields become the table ``block_transactions`` of the data folder ``output_dir``. A file without
+    one of the five columns that features need gives no rows, and is reported in ``refused_files``.
+    """
+    output_dir, files = output_folder(spark, output_dir), HeadedFiles(spark, csv_dir, ingest.NEEDED_FIELDS)
+    if refused := replace_table(files.refused(), f"{output_dir}/refused_files").count():
+        logger.warning("%d files lack needed columns; see %s/refused_files", refused, output_dir)
+    text = files.read({name: name for name in record(CHAIN, TRANSACTION_EXPORT).names})
+    rows = text.withColumns(ingest.typed_fields(F.col))
+    return replace_table(rows, table_path(output_dir, "block_transactions"), ["chain"])
+
+
 def ingest_transaction_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw transaction lines and return each with its status and fields.
 
@@ -93,6 +103,7 @@ def wallet_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = [
     import_table,
+    load_transactions_by_header,
     ingest_transaction_lines,
     infer_csv_column_types,
     extract_wallet_documents,

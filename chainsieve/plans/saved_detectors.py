@@ -12,9 +12,9 @@ from chainsieve.operators.detection.quantiles import CONTAMINATION
 from chainsieve.operators.detection.scaling import SCALING, feature_vectors
 from chainsieve.operators.features import address_features
 from chainsieve.schemas import CHAIN, DOUBLE, INT, STRING, record
-from chainsieve.sources.files import current_version, new_version
 from chainsieve.sources.scratch import Measured, measure, output_folder, store
 from chainsieve.sources.tables import read_table
+from chainsieve.sources.versions import current_version, new_version
 
 NODES = record(CHAIN, tree=INT, node=INT, depth=INT, feature=STRING, cut=DOUBLE, sample_rows=INT)
 

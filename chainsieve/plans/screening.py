@@ -62,7 +62,7 @@ def screen_requests(
         lists_dir = f"{output_dir}/lists"
         replace_watchlists(read_table(spark, data_dir, "watchlist"), lists_dir)
     judged = store(judged_requests(spark, data_dir, lists_dir)).df
-    Outbox(spark, f"{output_dir}/outbox").post(request_warnings(judged), ["request_id"])
+    Outbox(spark, f"{output_dir}/outbox").post(request_warnings(judged), ["request_id"], "received_at")
     return verdicts(judged)
 
 
@@ -82,7 +82,7 @@ def screen_transactions(
 ) -> DataFrame:
     """Warn the other party of every transaction with a listed address, and post new alerts to ``outbox``."""
     alerts = store(transaction_alerts(*transactions_and_watchlist(spark, data_dir, lists_dir))).df
-    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, ALERT_KEY)
+    Outbox(spark, f"{output_folder(spark, output_dir)}/outbox").post(alerts, ALERT_KEY, "block_timestamp")
     return alerts
 
 

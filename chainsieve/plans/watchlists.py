@@ -11,11 +11,14 @@ from chainsieve.plans.detection import chain_vectors
 from chainsieve.plans.screening import current_watchlist, transactions_and_watchlist
 from chainsieve.schemas import BOOLEAN, STRING, record
 from chainsieve.sources.files import Folder
+from chainsieve.sources.origins import DataFolder
 from chainsieve.sources.scratch import output_folder
 from chainsieve.sources.tables import read_table
+from chainsieve.sources.versions import FINISHED
 from chainsieve.sources.watchlists import load_watchlists, replace_watchlists
 
 LIST_CHANGES = record(chain=STRING, user_address=STRING, was_listed=BOOLEAN, outcome=STRING)
+INPUTS = "_INPUTS"
 
 
 def publish_watchlists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,17 +32,18 @@ def refresh_watchlist(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run: int = 1,
+    run: int | None = None,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Replace the files in ``lists`` by a fresh detection, and log what was added, kept and removed.
 
-    Refreshes are numbered by ``run``. The first starts from the ``watchlist`` table and each later one from the one
-    before. The log, ``changes/run=<run>``, is published first and the files are made from it, so repeating a stopped
-    run has the same outcome.
+    Refreshes are numbered. The first starts from the ``watchlist`` table and each later one from the one before.
+    The log, ``changes/run=<run>``, is published first and the files are made from it, so repeating a stopped run has
+    the same outcome. By default a call is the next run, unless it repeats one that stopped.
     """
     output_dir = output_folder(spark, output_dir)
     log = Folder(spark, f"{output_dir}/changes")
+    inputs = {"transactions": DataFolder(data_dir).identity(spark, "block_transactions"), "contamination": contamination}
 
     def changes(number: int) -> DataFrame:
         return spark.read.schema(LIST_CHANGES).parquet(log / f"run={number}")
@@ -47,16 +51,24 @@ def refresh_watchlist(
     def list_after(number: int) -> DataFrame:
         return changes(number).where("outcome != 'removed'")
 
-    done = log.numbers("run")
-    if run not in done:
-        if done and run < done[-1]:
-            raise ValueError(f"run {run} would come before the finished run {done[-1]}")
-        old = list_after(done[-1]) if done else read_table(spark, data_dir, "watchlist")
+    def had_these_inputs(number: int) -> bool:
+        return log.read_note(f"run={number}/{INPUTS}") == inputs
+
+    logged = log.numbers("run")
+    last = max(logged, default=0)
+    if run is None:
+        run = last if had_these_inputs(last) and f"run={last}/{FINISHED}" not in log else last + 1
+    if run > last:
+        old = list_after(last) if logged else read_table(spark, data_dir, "watchlist")
         detection = detect(chain_vectors(spark, data_dir), "chain", contamination)
         with log.publish(f"run={run}") as draft:
             found = watchlists.list_changes(old, detection.outliers, detection.detector.thresholds.df)
             found.write.parquet(draft, mode="append")
-    replace_watchlists(list_after(max([run, *done])), f"{output_dir}/lists")
+            Folder(spark, draft).write_note(INPUTS, inputs)
+    elif not had_these_inputs(run):
+        raise ValueError(f"run {run} does not come after run {last}, nor does it repeat one with the same input")
+    replace_watchlists(list_after(max(run, last)), f"{output_dir}/lists")
+    log.write_note(f"run={max(run, last)}/{FINISHED}", {})
     return changes(run)
 
 

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainsieve.schemas import CHAIN, STRING, record
-from chainsieve.sources.files import Folder, current_version, new_version, split_path
+from chainsieve.session import shuffle_partitions
+from chainsieve.sources.files import Folder, split_path
 from chainsieve.sources.tables import empty_table
+from chainsieve.sources.versions import current_version, new_version
 
 WRITE_OPTIONS = {
     "header": True,
@@ -57,11 +59,6 @@ def parse_text_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.withColumns({field.name: parsed(field) for field in schema if field.name in df.columns})
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or dataset, with the header's names and every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(current_version(spark, path))
-
-
 def scan_csv_typed(
     spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False, **options: str | bool
 ) -> DataFrame:
@@ -96,18 +93,34 @@ def _header(columns: Sequence[str]) -> bytes:
     return line.getvalue().encode()
 
 
-def _write_parts(df: DataFrame, path: str, *partition_by: str) -> None:
-    writer = serialize_nested(df).write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
-    writer.csv(path, mode="append", header=False)
+def _whole_files(df: DataFrame, key: str, draft: Folder, even_if_empty: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Write one finished file for each value of the text column ``key``, and give its value and path.
+
+    Where the file system can splice, any number of tasks write a file's parts. Elsewhere one executor writes each
+    file, all files side by side. No row passes through the application's own process.
+    """
+    # A value may be any text, even empty, which its hexadecimal form makes safe as a folder name.
+    rows = serialize_nested(df).withColumn(key, F.concat(F.lit("x"), F.hex(key)))
+    in_parts = draft.can_splice()
+    if in_parts:
+        options = WRITE_OPTIONS | {"header": False}
+    else:
+        rows, options = rows.repartition(shuffle_partitions(draft.spark), key), WRITE_OPTIONS | {"maxRecordsPerFile": 0}
+    rows.write.options(**options).partitionBy(key).csv(draft.path, mode="append")
+    written = {bytes.fromhex(name.removeprefix(f"{key}=x")).decode() for name in draft.names()}
+    for value in sorted({*even_if_empty, *written}):
+        parts = Folder(draft.spark, draft / f"{key}=x{value.encode().hex().upper()}")
+        is_whole = value in written and not in_parts
+        yield value, parts / parts.names()[0] if is_whole else parts.splice(_header(df.drop(key).columns))
 
 
 def sink_single_csv(df: DataFrame, target: str) -> None:
-    """Publish a table as one named file. Tasks write the parts in parallel; the file system joins them."""
+    """Publish a table as one named file, in place of any earlier one."""
     folder, name = split_path(df.sparkSession, target)
     with folder.draft() as draft:
-        _write_parts(df.withColumn("file_key", F.lit("all")), draft, "file_key")
-        parts = Folder(df.sparkSession, f"{draft}/file_key=all")
-        folder.replace_file(name, parts.concatenate(_header(df.columns)))
+        keyed = df.withColumn("file_key", F.lit(""))
+        ((_, file),) = _whole_files(keyed, "file_key", Folder(df.sparkSession, draft), [""])
+        folder.replace_file(name, file)
 
 
 class ChainFiles:
@@ -129,19 +142,14 @@ class ChainFiles:
 
     def publish(self, df: DataFrame, chains: Iterable[str] = ()) -> None:
         """Replace the file of every chain in ``df``; those of ``chains`` without rows get only a header."""
-        header = _header(df.drop("chain").columns)
         with self.folder.draft() as draft:
-            # A chain name may be any text, even empty, which its hexadecimal form makes safe as a folder name.
-            keyed = df.withColumn("file_key", F.concat(F.lit("x"), F.hex("chain"))).drop("chain")
-            _write_parts(keyed, draft, "file_key")
-            keys = (name.removeprefix("file_key=x") for name in Folder(self.spark, draft).names())
-            for chain in sorted({*chains, *(bytes.fromhex(key).decode() for key in keys)}):
-                parts = Folder(self.spark, f"{draft}/file_key=x{chain.encode().hex().upper()}")
-                self.folder.replace_file(f"{self.prefix}{quote(chain, safe='')}.csv", parts.concatenate(header))
+            for chain, file in _whole_files(df, "chain", Folder(self.spark, draft), chains):
+                self.folder.replace_file(f"{self.prefix}{quote(chain, safe='')}.csv", file)
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows of every file, after a ``chain`` column taken from its name."""
-        return scan_chain_files(self.spark, self.paths(), schema, multiLine=self.line_breaks)
+        options = {} if self.line_breaks else {"multiLine": False, "lineSep": "\n"}
+        return scan_chain_files(self.spark, self.paths(), schema, **options)
 
 
 def scan_chain_files(

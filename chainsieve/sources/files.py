@@ -1,14 +1,15 @@
-"""Publishing files and folders on any Hadoop file system that renames atomically.
+"""Publishing files and folders on any Hadoop file system.
 
-Output is written to a hidden draft and renamed once complete, so readers never see half of it. Drafts are
-the only folders that this module removes.
+Output is written to a hidden draft and renamed once complete, so where renames are atomic, readers never see half
+of it. Whole datasets need no rename at all: see `versions`. Only what this application has written is ever removed.
 """
 
+import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, closing, contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,55 @@ class Folder:
         """The sorted numbers of the subfolders named ``<label>=<number>``."""
         return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}=*"))
 
+    def state(self) -> dict:
+        """The location, size and last change of this folder or file, or of all that its glob matches."""
+        matches = self._system.globStatus(self._path_class(self.path)) or []
+        contents = [self._system.getContentSummary(match.getPath()) for match in matches]
+        return {
+            "path": self._system.makeQualified(self._path_class(self.path)).toString(),
+            "files": sum(content.getFileCount() for content in contents),
+            "bytes": sum(content.getLength() for content in contents),
+            "changed_at": max((match.getModificationTime() for match in matches), default=None),
+        }
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Create a small file, and return its path."""
+        with closing(self._system.create(self._path_class(self / name), True)) as stream:
+            stream.write(content)
+        return self / name
+
+    def write_note(self, name: str, note: Mapping) -> None:
+        """Keep a few values in a JSON file."""
+        self.write_file(name, json.dumps(note).encode())
+
+    def read_note(self, name: str) -> dict | None:
+        """The values that `write_note` kept; None if it was never called, or did not finish."""
+        if name not in self:
+            return None
+        with closing(self._system.open(self._path_class(self / name))) as stream:
+            try:
+                return json.loads(stream.readAllBytes())
+            except json.JSONDecodeError:
+                return None
+
+    @contextmanager
+    def attempt(self, name: str) -> Iterator[str]:
+        """The path of a new subfolder, which is removed again if the block fails."""
+        if name in self:
+            raise FileExistsError(self / name)
+        self._system.mkdirs(self._path_class(self / name))
+        try:
+            yield self / name
+        except BaseException:
+            self.remove_own([name])
+            raise
+        logger.info("wrote %s", self / name)
+
+    def remove_own(self, names: Iterable[str]) -> None:
+        """Remove subfolders that the caller has itself written in this application."""
+        for name in names:
+            self._system.delete(self._path_class(self / name), True)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """The path of a new hidden subfolder, which is removed afterwards."""
@@ -93,6 +143,14 @@ class Folder:
             self._rename(path, name)
         logger.info("published %s", self / name)
 
+    def absorb(self, draft: str) -> None:
+        """Move the files in a draft's subfolders to the subfolders of the same names here."""
+        existing = set(self.names())
+        for part in Folder(self.spark, draft).names():
+            files = Folder(self.spark, f"{draft}/{part}").names() if part in existing else None
+            for name in [part] if files is None else (f"{part}/{file}" for file in files):
+                self._rename(f"{draft}/{name}", name)
+
     def _rename(self, source: str, name: str) -> None:
         if not self._system.rename(self._path_class(source), self._path_class(self / name)):
             raise OSError(f"could not publish {self / name}")
@@ -110,23 +168,18 @@ class Folder:
             context.rename(source, target, self._java_array(options, [options.OVERWRITE]))
         logger.info("published %s", self / name)
 
-    def concatenate(self, header: bytes) -> str:
-        """Join a header and the files of this draft folder into one file, and return its path.
-
-        File systems that can splice files, such as HDFS, move no data for this.
-        """
-        header_file, target = self._path_class(self / "_header"), self._path_class(self / "_joined")
-        parts = [header_file, *(self._path_class(self / name) for name in self.names())]
-        with closing(self._system.create(header_file, False)) as stream:
-            stream.write(header)
-        if self._system.hasPathCapability(target, "fs.capability.paths.concat"):
-            self._system.create(target, False).close()
-            self._system.concat(target, self._java_array(self._path_class, parts))
-        else:
-            with closing(self._system.create(target, False)) as stream:
-                for part in parts:
-                    with closing(self._system.open(part)) as reader:
-                        reader.transferTo(stream)
+    def can_splice(self) -> bool:
+        """Whether the file system joins files without moving their data, as HDFS does."""
+        joins_files = self._system.hasPathCapability(self._path_class(self.path), "fs.capability.paths.concat")
+        return joins_files and not self._is_local
+
+    def splice(self, header: bytes) -> str:
+        """Join a header and the files of this draft folder into one file, and return its path."""
+        parts = [self._path_class(self / name) for name in self.names()]
+        if not parts:
+            return self.write_file("_joined", header)
+        parts.insert(0, self._path_class(self.write_file("_header", header)))
+        self._system.concat(self._path_class(self.write_file("_joined", b"")), self._java_array(self._path_class, parts))
         return self / "_joined"
 
 
@@ -134,19 +187,3 @@ def split_path(spark: SparkSession, path: str) -> tuple[Folder, str]:
     """The folder that holds ``path``, and its name there."""
     parent, name = posixpath.split(str(path).rstrip("/"))
     return Folder(spark, parent or "."), name
-
-
-def new_version(spark: SparkSession, dataset: str) -> AbstractContextManager[str]:
-    """A draft that replaces the dataset, as its next ``version=<number>`` subfolder, if the block succeeds.
-
-    Readers of the previous version are not disturbed; expiring old versions is left to the owner.
-    """
-    folder = Folder(spark, dataset)
-    return folder.publish(f"version={max(folder.numbers('version'), default=0) + 1}")
-
-
-def current_version(spark: SparkSession, dataset: str) -> str:
-    """The path of a dataset's newest version, or the given path if it has no versions."""
-    folder = Folder(spark, dataset)
-    versions = folder.numbers("version")
-    return folder / f"version={versions[-1]}" if versions else folder.path

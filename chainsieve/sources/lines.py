@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chainsieve.schemas import STRING, record
+from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources.files import Folder
 from chainsieve.sources.tables import empty_table
 
-LINES = record(chain=STRING, source_file=STRING, line=STRING)
+LINES = record(chain=STRING, source_file=STRING, written_at=LONG, line=STRING)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """`LINES`: every line with its chain and file, from a batch or a stream reader.
 
-    Large files are split between tasks, since no line depends on another.
+    Large files are split between tasks, since no line depends on another. A line ends with a line feed, perhaps
+    after a carriage return; any other carriage return is part of it.
     """
-    lines = reader.schema(record(value=STRING, chain=STRING)).text(path)
+    lines = reader.schema(record(value=STRING, chain=STRING)).text(path, lineSep="\n")
     if not lines.isStreaming and not lines.inputFiles():
         return empty_table(lines.sparkSession, LINES)
-    return lines.select("chain", F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+    return lines.selectExpr(
+        "chain",
+        "_metadata.file_path AS source_file",
+        "unix_seconds(_metadata.file_modification_time) AS written_at",
+        "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",
+    )
 
 
 def line_chains(spark: SparkSession, path: str) -> list[str]:

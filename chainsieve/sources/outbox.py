@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainsieve.schemas import LONG, record
@@ -28,10 +29,16 @@ class Outbox:
         with self.folder.publish(f"batch_id={batch_id}") as draft:
             alerts.write.parquet(draft, mode="append")
 
-    def post(self, alerts: DataFrame, keys: Sequence[str]) -> None:
-        """Publish, as the next batch, the alerts whose ``keys`` are in no earlier batch."""
-        unsent = alerts.join(self.read(alerts.schema), list(keys), "left_anti").select(alerts.columns)
-        self.write_batch(unsent, max(self.folder.numbers("batch_id"), default=-1) + 1)
+    def post(self, alerts: DataFrame, keys: Sequence[str], time: str) -> None:
+        """Publish, as the next batch, the alerts whose ``keys`` are in no earlier batch.
+
+        Copies of an alert have the same ``time``, which lets Parquet skip the batches of other periods.
+        """
+        if earlier := self.folder.numbers("batch_id"):
+            first, last = alerts.agg(F.min(time), F.max(time)).first()
+            sent = self.read(alerts.schema).where(F.col(time).between(first, last) | F.col(time).isNull())
+            alerts = alerts.join(sent, list(keys), "left_anti").select(alerts.columns)
+        self.write_batch(alerts, max(earlier, default=-1) + 1)
 
     def read(self, schema: StructType) -> DataFrame:
         """All alerts so far, with their ``batch_id``."""

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainsieve.schemas import TABLES
-from chainsieve.sources.files import current_version, new_version
+from chainsieve.sources.files import Folder
+from chainsieve.sources.versions import current_version, new_version
+
+# A table that is imported one chain at a time has a folder with this prefix for each.
+CHAIN_PART = "of-"
 
 
 def scan_documents(
-    spark: SparkSession, path: str | None, schema: StructType | None, source_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str | list[str] | None,
+    schema: StructType | str | None,
+    source_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Read sparse documents: declared fields that are absent become null, and undeclared ones are not read.
 
@@ -26,9 +34,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def current_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where a source table's rows lie: in a plain file or folder, or in the current versions of its imports."""
+    table = Folder(spark, table_path(data_dir, name))
+    imports = table.names(f"{{version=,{CHAIN_PART}}}*")
+    if not imports:
+        return [table.path]
+    datasets = {table / part if part.startswith(CHAIN_PART) else table.path for part in imports}
+    return [current_version(spark, dataset) for dataset in sorted(datasets)]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the source tables with its declared schema."""
-    return scan_documents(spark, table_path(data_dir, name), TABLES[name])
+    return scan_documents(spark, current_paths(spark, data_dir, name), TABLES[name])
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

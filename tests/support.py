@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -98,3 +99,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(df: DataFrame) -> str:
     """The text of the physical plan, with details."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def embedded_database(rows: DataFrame, table: str) -> str:
+    """The URL of an in-memory database, inside this process, with the rows as a table."""
+    jvm = rows.sparkSession._jvm
+    jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    rows.write.jdbc(url, table)
+    return url

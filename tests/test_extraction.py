@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsieve.operators import limits
-from chainsieve.operators.extracts import project_fields
-from chainsieve.plans import extraction, extraction_sql, features, ingestion
+from chainsieve.operators.extracts import project_fields, select_lending_events
+from chainsieve.plans import extraction, extraction_sql, features, incremental, ingestion
 from chainsieve.schemas import AMOUNTS, STRING, TABLES, record
 from chainsieve.sources.csv_files import NESTED_TYPES
-from chainsieve.sources.files import current_version
+from chainsieve.sources.origins import Source
 from chainsieve.sources.tables import read_table
+from chainsieve.sources.versions import current_version
 from tests.awkward_tables import BROKEN_BODIES
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, embedded_database, frame, plan_of, write_tables
 
 IN_CHAINS = "chain_id IN ('0x1', '0x38', '0x89')"
 
@@ -73,10 +74,51 @@ def test_a_restart_writes_only_the_missing_exports(spark, tiny_dir, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(extraction, "sink_csv_append", stop_after_writing_events)
         extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path))
-    assert len(list(tmp_path.iterdir())) == 6
+    assert len(list(tmp_path.glob("*/*/_FINISHED"))) == 6
     assert_matches_sql(
         extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path)), extraction_sql.EXPORT_SIZES, tiny_dir
     )
+    assert len(list(tmp_path.glob("*/version=*"))) == 7
+
+
+def test_exports_are_redone_if_capped_outdated_or_unmarked(spark, tiny_dir, tmp_path):
+    def exported(**options) -> dict:
+        report = extraction.extract_all_datasets(spark, tiny_dir, str(tmp_path), **options)
+        return dict(report.select("dataset", "exported_rows").collect())
+
+    assert set(exported(limit=3).values()) == {3}
+    whole = exported()
+    assert min(whole.values()) > 3
+    # What a stop leaves behind where folders do not appear in one step.
+    for file in (tmp_path / "tokens" / "version=2").iterdir():
+        file.write_text("")
+    assert exported(since=2**40) == {**whole, "block_transactions": 0, "lending_events": 0}
+    assert sorted(path.parent.name for path in tmp_path.glob("*/version=3")) == [
+        "block_transactions",
+        "lending_events",
+        "tokens",
+    ]
+
+
+@pytest.mark.parametrize("source_format", ["json", "parquet", "jdbc"])
+def test_an_export_sends_its_filter_to_its_source(spark, tiny_dir, tmp_path, source_format):
+    events = read_table(spark, tiny_dir, "lending_events").withColumnRenamed("user_address", "user")
+    if source_format == "jdbc":
+        options = {"url": embedded_database(events, "events"), "dbtable": "events", "partitionColumn": "block_timestamp"}
+        source = Source("jdbc", options=options)
+    else:
+        source = Source(source_format, str(tmp_path / "events"))
+        events.write.save(source.path, source_format)
+    plan = plan_of(select_lending_events(source.read(spark, "lending_events")))
+    assert "GreaterThanOrEqual(block_timestamp,1696896000)" in plan
+    exported = extraction.extract_lending_events(spark, None, source=source)
+    assert_matches_sql(exported, extraction_sql.EXPORTED_LENDING_EVENTS, tiny_dir)
+
+
+def test_a_large_limit_leaves_rows_in_their_partitions(spark, large_scale):
+    rows = spark.range(0, 1000, 1, 10).where("id % 2 = 0")
+    assert "Exchange" not in plan_of(limits.limit_rows(rows, 130))
+    assert [limits.limit_rows(rows, limit).count() for limit in (0, 100, 130, 999)] == [0, 100, 130, 500]
 
 
 def test_absent_fields_are_projected_as_typed_nulls(spark):
@@ -140,7 +182,35 @@ def test_sources_of_single_chains_become_one_table(spark, tmp_path):
     source.write_text("value,to_address,_id,from_address\n5,b,t,a\n")
     for chain in ("polygon", "fantom"):
         ingestion.import_table(spark, "block_transactions", data_dir, str(source), "csv", chain=chain)
-    with pytest.raises(FileExistsError):
-        ingestion.import_table(spark, "block_transactions", data_dir, str(source), "csv", chain="fantom")
+    source.write_text("value,to_address,_id,from_address\n7,b,t,a\n")
+    ingestion.import_table(spark, "block_transactions", data_dir, str(source), "csv", chain="fantom")
     senders = features.address_features(spark, data_dir).where("user_out_degree = 1")
-    assert_same_rows(senders.select("chain", "user_mean_out"), [("polygon", 5.0), ("fantom", 5.0)])
+    assert_same_rows(senders.select("chain", "user_mean_out"), [("polygon", 5.0), ("fantom", 7.0)])
+
+
+def test_broken_documents_are_quarantined_and_give_no_rows(spark, tmp_path):
+    # These lines are broken on purpose, made up for the test.
+    broken = ['{"_id": "cut", "name": "x', "not json", "[1]", '{"name": "no id"}']
+    (tmp_path / "dump").write_text("\n".join(['{"_id": "a", "price": "?"}', *broken, "", '{"_id": "b"}']))
+    for _ in range(2):
+        table = ingestion.import_table(spark, "tokens", str(tmp_path), str(tmp_path / "dump"))
+    assert_same_rows(table.select("_id"), [("a",), ("b",)])
+    assert_same_rows(stored(spark, tmp_path / "broken_documents" / "tokens").select("line"), zip(broken))
+
+
+def test_an_export_is_imported_unchanged(spark, tiny_dir, tmp_path):
+    exported = extraction.extract_wallets(spark, tiny_dir, str(tmp_path))
+    ingestion.import_table(spark, "wallets", str(tmp_path / "data"), str(tmp_path / "wallets"), "csv")
+    assert not exported.isEmpty()
+    assert_same_rows(extraction.extract_wallets(spark, str(tmp_path / "data")), exported)
+
+
+def test_a_repeated_key_does_not_break_a_document(spark, tmp_path):
+    body = """{"_id": "w", "chainId": "0x1", "dailyAllTransactions": {}, "balanceChangeLogs": {"1": 2},
+               "extra": {"a": 1, "a": 1}, "address": "first", "address": "last"}"""
+    data_dir = write_tables(tmp_path / "data", wallet_documents=[(1, 1, body)])
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    assert_same_rows(ingestion.extract_wallet_documents(spark, data_dir), [(1, "w", "0x1", "last", None, 0, 1)])
+    assert ingestion.wallet_document_fields(spark, data_dir).where("share = 1").count() == 6
+    merged = incremental.merge_wallet_dumps(spark, data_dir, str(tmp_path / "out"), "night")
+    assert_same_rows(merged, [("w", "0x1", "last", None, 1, "inserted", 1)])

@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from chainsieve.plans import detection, end_to_end, screening
+from chainsieve.plans import detection, end_to_end, screening, watchlists
 from chainsieve.plans.screening_sql import judged_requests
 from tests.support import assert_same_rows, request, run_sql, write_tables
 
@@ -82,12 +82,41 @@ def test_the_whole_run_resumes_after_a_stop_in_any_stage(spark, sample_dir, tmp_
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(end_to_end, step, stop)
             end_to_end.extract_detect_and_screen(spark, sample_dir, str(tmp_path))
-        assert len(list(tmp_path.iterdir())) == finished
+        assert len(list(tmp_path.glob("*/*/_FINISHED"))) == finished
     for step in steps[:-1]:
         monkeypatch.setattr(end_to_end, step, stop)
     assert_same_rows(end_to_end.extract_detect_and_screen(spark, sample_dir, str(tmp_path)), expected_verdicts)
 
-    warned = [row.request_id for row in spark.read.parquet(str(tmp_path / "screening" / "outbox")).collect()]
+    warned = [row.request_id for row in spark.read.parquet(str(tmp_path / "outbox")).collect()]
     named = run_sql("SELECT request_id FROM screening_requests WHERE user_address IS NOT NULL", sample_dir)
     risky = {request_id for request_id, *_, is_risky in expected_verdicts if is_risky}
     assert warned and sorted(warned) == sorted(risky & set(named["request_id"].to_pylist()))
+
+
+def test_a_rerun_redoes_just_the_stages_that_a_changed_parameter_affects(spark, tiny_dir, tmp_path):
+    def hits(**options) -> int:
+        return end_to_end.extract_detect_and_screen(spark, tiny_dir, str(tmp_path), **options).where("is_risky").count()
+
+    assert hits() == hits() < hits(contamination=0.2)
+    assert sorted(path.parent.name for path in tmp_path.glob("*/version=2")) == ["detection", "screening"]
+    assert hits(contamination=0.2, since=2**40) == 0
+    warned = spark.read.parquet(str(tmp_path / "outbox")).select("request_id")
+    assert warned.count() == warned.distinct().count()
+
+
+def test_a_stopped_refresh_is_repeated_and_a_finished_one_is_followed(spark, tiny_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def outcomes(**options) -> dict:
+        changes = watchlists.refresh_watchlist(spark, tiny_dir, str(tmp_path), **options)
+        return dict(changes.groupBy("outcome").count().collect())
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(watchlists, "replace_watchlists", stop)
+        outcomes()
+    first, second = outcomes(), outcomes(contamination=0.2)
+    assert first["removed"] > 0 and "removed" not in second
+    assert second["added"] > second["kept"] == first["added"] + first.get("kept", 0)
+    with pytest.raises(ValueError, match="same input"):
+        outcomes(run=2)
