@@ -7,6 +7,7 @@ from chainsieve.functions.times import floor_to, shifted
 from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.schemas import LONG, STRING, record
+from chainsieve.sources.daily import DailyTable, days_of
 from chainsieve.sources.scratch import Measured, store
 
 # The longest pause within a burst, in seconds, and its least number of transactions.
@@ -58,7 +59,7 @@ def affected_spans(new_sends: DataFrame) -> Measured:
     return store(new_sends.groupBy(SENDER).agg(since.alias("since"), until.alias("until")))
 
 
-def revise_bursts(spans: Measured, all_sends: DataFrame, earlier_bursts: DataFrame) -> DataFrame:
+def revise_bursts(spans: Measured, all_sends: DailyTable, earlier_bursts: DataFrame) -> DataFrame:
     """The bursts in the affected spans, worked out afresh, and with ``is_superseded`` those that no longer exist.
 
     Only one stretch of each sender's history is used: its span, the earlier bursts that overlap the span, and as
@@ -74,10 +75,10 @@ def revise_bursts(spans: Measured, all_sends: DataFrame, earlier_bursts: DataFra
     stretches = spans.df.withColumns(widened).union(outdated.select(*SENDER, "started_at", "ended_at"))
     scope = store(stretches.groupBy(SENDER).agg(F.min("since").alias("since"), F.max("until").alias("until")))
 
-    # The filter lets Parquet skip older sends.
-    recent = all_sends.where(F.col("block_timestamp") >= scope.df.agg(F.min("since")).first()[0])
-    history = lookup(recent, scope, SENDER).where("block_timestamp BETWEEN since AND until")
-    fresh = affected(find_bursts(store(history.select(SENDS.names).distinct()).df))
+    days = days_of(scope.df.select(F.explode(F.array("since", "until")).alias("edge")), "edge")
+    of_those_days = all_sends.read(range(min(days), max(days) + 1) if days else ())
+    history = lookup(of_those_days, scope, SENDER).where("block_timestamp BETWEEN since AND until")
+    fresh = affected(find_bursts(store(history.select(SENDS.names)).df))
 
     both = fresh.withColumn("is_superseded", F.lit(False)).union(outdated.withColumn("is_superseded", F.lit(True)))
     return first_per_key(both, [*SENDER, "started_at"], "is_superseded")

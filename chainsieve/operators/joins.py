@@ -82,10 +82,9 @@ def lookup(
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with hot keys salted.
     Finding those takes a pass over the facts, or over ``like``: rows with similar keys that are cheaper to get.
-    A stream cannot be sampled, so it is salted only if they are given. The salt reads every column of the facts,
-    so select the needed ones first.
+    The salt reads every column of the facts, so select the needed ones first.
     """
-    if table.is_small or (facts.isStreaming and like is None):
+    if table.is_small:
         return facts.join(table.joinable, list(on), how)
     return salted_join(facts, table.df, on, how, like)
 

@@ -8,10 +8,10 @@ from chainsieve.functions import messages
 from chainsieve.functions.messages import DEFAULT_WORDING, Wording
 from chainsieve.functions.numbers import safe_ratio, sum_or_zero
 from chainsieve.functions.times import HOUR, floor_to, utc_date
-from chainsieve.operators.copies import drop_copies, first_per_key
+from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.operators.transactions import PARTIES, amount, legs
+from chainsieve.operators.transactions import amount, legs
 from chainsieve.sources.scratch import store
 
 ALERT_KEY = ["chain", "_id", "direction"]
@@ -26,8 +26,8 @@ def _warned_parties(rows: DataFrame, watchlist: Watchlist, *columns: Column | st
 
 
 def transaction_alerts(transactions: DataFrame, watchlist: Watchlist, wording: Wording = DEFAULT_WORDING) -> DataFrame:
-    """Up to two alerts per transaction of a batch or stream. Copies are removed among the few hits only."""
-    hits = drop_copies(_warned_parties(transactions, watchlist, "_id", "block_timestamp"), ALERT_KEY)
+    """Up to two alerts per transaction. Copies are removed among the few hits only."""
+    hits = _warned_parties(transactions, watchlist, "_id", "block_timestamp").distinct()
     direction, address = F.col("direction"), F.col("flagged_address")
     return hits.select(
         "chain",
@@ -85,19 +85,11 @@ def listed_lending_events(events: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def hourly_alert_counts(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Per chain and hour of a batch or stream, the transactions, and those that touch a listed address."""
-    timed = transactions.select("chain", "_id", *PARTIES, "value", "block_timestamp").dropna(subset="block_timestamp")
-    marked = watchlist.mark(timed, {"sender_listed": "from_address", "receiver_listed": "to_address"})
+    """Per chain and hour of timed transactions without copies: all, and those that touch a listed address."""
+    marked = watchlist.mark(transactions, {"sender_listed": "from_address", "receiver_listed": "to_address"})
     is_flagged = F.col("sender_listed") | F.col("receiver_listed")
-    rows = marked.select(
-        "chain",
-        "_id",
-        floor_to(F.col("block_timestamp"), HOUR).alias("hour_start"),
-        is_flagged.alias("is_flagged"),
-        F.when(is_flagged, amount()).alias("amount"),
-    )
-    return drop_copies(rows, ["chain", "_id"]).groupBy("chain", "hour_start").agg(
+    return marked.groupBy("chain", floor_to(F.col("block_timestamp"), HOUR).alias("hour_start")).agg(
         F.count("*").alias("tx_count"),
-        F.count_if("is_flagged").alias("flagged_count"),
-        sum_or_zero(F.col("amount")).alias("flagged_amount"),
+        F.count_if(is_flagged).alias("flagged_count"),
+        sum_or_zero(F.when(is_flagged, amount())).alias("flagged_amount"),
     )

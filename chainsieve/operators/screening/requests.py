@@ -7,12 +7,17 @@ from chainsieve.functions import messages
 from chainsieve.functions.addresses import fold_address
 from chainsieve.functions.messages import DEFAULT_WORDING, Wording
 from chainsieve.functions.times import DAY, HOUR, floor_to, iso_text, utc_date
-from chainsieve.operators.copies import drop_copies
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist, list_entries
 from chainsieve.operators.transactions import PARTIES
+from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources.scratch import measure, store
 
+# Who was warned against paying whom, and who paid whom.
+_PAYING = record(chain=STRING, user_address=STRING, with_user=STRING)
+WARNED_PAYERS = record(_PAYING, request_id=LONG, received_at=LONG)
+PAYMENTS = record(_PAYING, _id=STRING, block_timestamp=LONG)
+
 
 def route_requests(requests: DataFrame) -> DataFrame:
     """Add ``error`` and, for requests without one, ``chain`` and ``direction``."""
@@ -48,6 +53,21 @@ def request_warnings(judged: DataFrame) -> DataFrame:
     return warned.select("request_id", F.col("user_address").alias("recipient"), "received_at", "message")
 
 
+def edition_warnings(requests: DataFrame, editions: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
+    """`request_warnings` by one edition per chain, each with its chain, ``flagged_address`` and ``edition_at``."""
+    entries = store(list_entries(editions, "published_at").toDF("chain", "with_user", "edition_at"))
+    hits = lookup(route_requests(requests).where("user_address IS NOT NULL"), entries, ["chain", "with_user"])
+    return hits.select(
+        "request_id",
+        F.col("user_address").alias("recipient"),
+        "chain",
+        F.col("with_user").alias("flagged_address"),
+        "received_at",
+        "edition_at",
+        messages.warning_message(F.col("direction"), F.col("with_user"), F.col("space"), wording).alias("message"),
+    )
+
+
 def request_replies(requests: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
     """The JSON reply to each request, with the two parties as sender and receiver. No list is consulted."""
     sender, receiver = messages.orient_parties(F.col("direction"), F.col("user_address"), F.col("with_user"))
@@ -60,29 +80,30 @@ def request_replies(requests: DataFrame, wording: Wording = DEFAULT_WORDING) ->
     return oriented.select("request_id", *shown, reply.alias("reply"))
 
 
-def ignored_warnings(
-    requests: DataFrame, transactions: DataFrame, watchlist: Watchlist, within: int = HOUR
-) -> DataFrame:
+def warned_payers(requests: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """`WARNED_PAYERS`: the risky requests about sending, once each."""
+    outgoing = route_requests(requests).where("direction = 'out'").select(WARNED_PAYERS.names)
+    return watchlist.keep(outgoing, "with_user").distinct()
+
+
+def listed_payments(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """`PAYMENTS`: the transactions to a listed address, once each."""
+    sent = transactions.select("chain", *PARTIES, "_id", "block_timestamp").toDF(*PAYMENTS.names)
+    return watchlist.keep(sent, "with_user").distinct()
+
+
+def ignored_warnings(warned: DataFrame, paid: DataFrame, within: int = HOUR) -> DataFrame:
     """Pairs of a warning against paying an address and such a payment up to ``within`` seconds later.
 
-    Either side may be a stream. Only rows that name a listed address reach the join, and its key includes the
-    period, so a warning meets just the payments of two periods rather than all between the same parties.
+    The join's key includes the period, so a warning meets just the payments of two periods rather than all between
+    the same parties.
     """
-    parties = ["chain", "user_address", "with_user"]
-    outgoing = watchlist.keep(route_requests(requests).where("direction = 'out'"), "with_user")
-    warned = drop_copies(outgoing.select("request_id", *parties, "received_at"), ["request_id"])
     period = floor_to(F.col("received_at"), within)
     warnings = warned.withColumn("period", F.explode(F.array(period, F.try_add(period, F.lit(within)))))
-
-    sent = transactions.selectExpr(
-        "_id", "chain", "from_address AS user_address", "to_address AS with_user", "block_timestamp"
-    )
-    paid = drop_copies(watchlist.keep(sent, "with_user"), ["chain", "_id"])
     payments = paid.withColumn("period", floor_to(F.col("block_timestamp"), within))
-
     delay = (F.col("block_timestamp") - F.col("received_at")).alias("delay_seconds")
-    pairs = warnings.join(payments, [*parties, "period"]).where(delay.between(0, within))
-    return pairs.select("request_id", "_id", *parties, delay)
+    pairs = warnings.join(payments, [*_PAYING.names, "period"]).where(delay.between(0, within))
+    return pairs.select("request_id", "_id", *_PAYING.names, delay, "block_timestamp")
 
 
 def daily_report(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ run that stops midway can simply be repeated.
 from collections.abc import Callable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from chainsieve.functions.json_values import member_count
 from chainsieve.functions.times import DAY, floor_to, utc_date
 from chainsieve.operators import features, wallets
 from chainsieve.operators.extracts import select_transactions
+from chainsieve.operators.ingest import NEEDED_FIELDS
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.watchlists import extend_periods
 from chainsieve.operators.transactions import PARTIES, address_universe
@@ -33,7 +34,7 @@ from chainsieve.schemas import (
     record,
 )
 from chainsieve.sources.files import Folder
-from chainsieve.sources.journal import Journal, Narrowing, Run, Table
+from chainsieve.sources.journal import Journal, Narrowing, Run, Table, in_buckets_of, matching
 from chainsieve.sources.scratch import Measured, measure, store
 from chainsieve.sources.tables import empty_table, read_partitioned, read_table
 
@@ -76,11 +77,13 @@ class FeatureTable:
 
     A late row can split any gap and repeat any counterparty, so exact features need more state than running totals:
     one span per address, direction and active day, and the distinct pairs. A delivery rewrites only the days on which
-    it has rows and adds only unseen pairs; transactions are not kept.
+    it has rows and adds only unseen pairs; transactions are not kept. All state is partitioned by address, and only
+    the buckets of the delivery's addresses are read.
 
     ``extend`` may add the columns ``extra`` to the changed rows before they are stored.
     """
 
+    INPUT = ["chain", *NEEDED_FIELDS]
     ADDRESS = ["user_address", "chain"]
 
     def __init__(
@@ -91,9 +94,9 @@ class FeatureTable:
         extra: StructType | None = None,
     ):
         tables = {
-            "days": Table(record(CHAIN, features.DAY_SPAN), keys=[*self.ADDRESS, "direction", "period"]),
-            "pairs": Table(record(CHAIN, from_address=STRING, to_address=STRING)),
-            "addresses": Table(record(CHAIN, ADDRESS_FEATURES, extra or record()), keys=self.ADDRESS),
+            "days": Table(record(CHAIN, features.DAY_SPAN), [*self.ADDRESS, "direction", "period"], "user_address"),
+            "pairs": Table(record(CHAIN, from_address=STRING, to_address=STRING), bucket_by="from_address"),
+            "addresses": Table(record(CHAIN, ADDRESS_FEATURES, extra or record()), self.ADDRESS, "user_address"),
         }
         self._journal = Journal(spark, path, tables)
         self._extend = extend
@@ -107,13 +110,13 @@ class FeatureTable:
         if name in self._journal:
             return
         with self._journal.run(name) as run:
-            touched = store(address_universe(transactions, "chain"))
+            delivery = store(transactions.select(self.INPUT)).df
+            touched = store(address_universe(delivery, "chain"))
+            in_buckets = in_buckets_of(touched, "user_address")
+            of_touched = matching(touched, in_buckets)
 
-            def of_touched(rows: DataFrame) -> DataFrame:
-                return rows.join(touched.joinable, self.ADDRESS, "left_semi")
-
-            self._update_days(run, transactions, of_touched)
-            new_pairs = self._add_pairs(run, transactions, touched)
+            self._update_days(run, delivery, of_touched)
+            new_pairs = self._add_pairs(run, delivery, touched, in_buckets)
 
             days = run.read("days", lambda rows: of_touched(rows).repartition(*self.ADDRESS))
             degrees = self._raise_degrees(run.read("addresses", of_touched), new_pairs)
@@ -131,13 +134,15 @@ class FeatureTable:
         run.write("days", features.day_spans(transactions, run.read("days", of_touched).where(may_change)))
 
     @staticmethod
-    def _add_pairs(run: Run, transactions: DataFrame, touched: Measured) -> DataFrame:
+    def _add_pairs(run: Run, transactions: DataFrame, touched: Measured, in_buckets: Column) -> DataFrame:
         """Add and return the unseen pairs. A small delivery shuffles only the stored pairs among its addresses."""
-        known = run.read("pairs")
+        known = run.read("pairs", lambda pairs: pairs.where(in_buckets))
         if touched.is_small:
             for party in PARTIES:
                 known = known.join(touched.joinable.toDF("chain", party), ["chain", party], "left_semi")
-        return run.write("pairs", features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti"))
+        unseen = store(features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti")).df
+        run.write("pairs", unseen)
+        return unseen
 
     @classmethod
     def _raise_degrees(cls, stored: DataFrame, new_pairs: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ class WalletTable:
 
     def __init__(self, spark: SparkSession, path: str):
         tables = {
-            "wallets": Table(record(WALLETS, dumped_at=LONG, dump_id=LONG, was_loaded=BOOLEAN), keys=["_id"]),
+            "wallets": Table(record(WALLETS, dumped_at=LONG, dump_id=LONG, was_loaded=BOOLEAN), ["_id"], "_id"),
             "quarantine": Table(WALLET_DOCUMENTS, keys=["dump_id"]),
         }
         self._journal = Journal(spark, path, tables)
@@ -187,7 +192,7 @@ class WalletTable:
         with self._journal.run(name) as run:
             newest = store(wallets.newest_versions(wallets.identified_documents(dumps))).df
             ids = measure(newest.select("_id"))
-            stored = run.read("wallets", lambda rows: rows.join(ids.joinable, "_id", "left_semi"))
+            stored = run.read("wallets", matching(ids, in_buckets_of(ids, "_id")))
             versions = stored.selectExpr("_id", "was_loaded", "struct(dumped_at, dump_id) AS version")
             changed = newest.join(versions, "_id", "left").where("version IS NULL OR (dumped_at, dump_id) > version")
             run.write("wallets", changed.fillna({"was_loaded": False}))

@@ -14,21 +14,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Streams keep their state on disk, unless ``settings`` or the cluster say otherwise."""
+    """Start a session, with any further settings."""
     builder = SparkSession.builder.appName("chainsieve").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in STATE_ON_DISK.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

@@ -1,44 +1,75 @@
-"""Parquet tables that incremental and streaming jobs change run by run.
+"""Parquet tables whose rows incremental and streaming jobs replace run by run.
 
 Each run writes only its own changes, to one new folder ``<number>-<run name>/<table>``. The folder appears
 in a single rename, so it is both the change and the record that the run is done: a stopped run leaves
 nothing behind, and a repeated one is recognised. One job writes to a journal at a time.
+
+To keep reads short, the newest folders are now and then folded into one, ``<number>@<first number folded>``.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainsieve.schemas import INT, record
 from chainsieve.sources.files import Folder
-from chainsieve.sources.scratch import short_lived_tables
+from chainsieve.sources.scratch import Measured, short_lived_tables
 from chainsieve.sources.tables import empty_table
 
 RUN_NUMBER = "run_number"
 NUMBER_DIGITS = 9
-SNAPSHOT_SUFFIX = "@snapshot"
+
+# Stored tables depend on the number of buckets, so it must never change.
+BUCKET = "bucket"
+BUCKETS = 32
+
+# A folder is folded together with newer ones only once they are half its size, so that a row is rewritten a
+# logarithmic number of times.
+FOLD_RATIO = 2
 
 # Picks rows by key. It is applied before versions are compared, so that only the picked rows are shuffled.
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# The folders that this application has written and not yet emptied. It never empties any other.
+_own_folders: set[str] = set()
+
+
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast(INT)
+
+
+def in_buckets_of(keys: Measured, bucket_by: str) -> Column:
+    """A partition filter for the buckets that the values of a column fall into."""
+    return F.col(BUCKET).isin(keys.df.agg(F.collect_set(_bucket_of(bucket_by))).first()[0])
+
+
+def matching(keys: Measured, in_buckets: Column) -> Narrowing:
+    """Picks the rows that agree with one of the given rows in all of its columns."""
+    return lambda rows: rows.where(in_buckets).join(keys.joinable, keys.df.columns, "left_semi")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a journal. With ``keys`` a row replaces earlier rows of its key; without, rows add up."""
+    """A table of a journal. With ``keys`` a row replaces earlier rows of its key; without, rows add up.
+
+    With ``bucket_by`` it is partitioned by a hash of that column, and sorted by it.
+    """
 
     schema: StructType
     keys: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def read(self, spark: SparkSession, paths: Sequence[str], narrow: Narrowing | None) -> DataFrame:
         """The table that the changes in the given folders amount to."""
         if not paths:
             return empty_table(spark, self.schema)
-        rows = spark.read.schema(record(self.schema, **{RUN_NUMBER: INT})).parquet(*paths)
+        reader = spark.read.schema(record(self.schema, **{RUN_NUMBER: INT, BUCKET: INT}))
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         if narrow:
             rows = narrow(rows)
         if self.keys and len(paths) > 1:
@@ -46,6 +77,15 @@ class Table:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(self.schema.names)
 
+    def write(self, changes: DataFrame, path: str, run_number: int) -> None:
+        """Write the changes of one run."""
+        rows = changes.select(*self.schema.names, F.lit(run_number).alias(RUN_NUMBER))
+        if self.bucket_by is None:
+            rows.write.parquet(path)
+        else:
+            bucketed = rows.withColumn(BUCKET, _bucket_of(self.bucket_by)).hint("rebalance", BUCKET)
+            bucketed.sortWithinPartitions(BUCKET, self.bucket_by).write.parquet(path, partitionBy=BUCKET)
+
 
 @dataclass
 class Run:
@@ -63,18 +103,29 @@ class Run:
         folders = [*self.earlier_folders, self.draft] if table in self.written else self.earlier_folders
         return self.tables[table].read(self.spark, [f"{folder}/{table}" for folder in folders], narrow)
 
-    def write(self, table: str, changes: DataFrame) -> DataFrame:
-        """Record all changes of this run to a table, and return them as written."""
-        path, spec = f"{self.draft}/{table}", self.tables[table]
-        changes.select(*spec.schema.names, F.lit(self.number).alias(RUN_NUMBER)).write.parquet(path)
+    def write(self, table: str, changes: DataFrame) -> None:
+        """Record all changes of this run to a table."""
+        self.tables[table].write(changes, f"{self.draft}/{table}", self.number)
         self.written.add(table)
-        return spec.read(self.spark, [path], None)
+
+
+def _number(name: str) -> int:
+    return int(name[:NUMBER_DIGITS])
+
+
+def _first_number(name: str) -> int:
+    """The first run whose changes a folder holds."""
+    return int(name[NUMBER_DIGITS + 1 :]) if name[NUMBER_DIGITS] == "@" else _number(name)
 
 
 class Journal:
-    """The tables of one job. After ``compact_after`` runs they are folded into a snapshot, to keep reads short."""
+    """The tables of one job, which are read from at most about ``compact_after`` folders.
+
+    The tables of a folder that has been folded are removed at the next folding, which gives readers time to finish,
+    if this application wrote them. Those of earlier applications are left to the owner: see `superseded`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_after: int = 64):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], compact_after: int = 16):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.tables = tables
@@ -84,10 +135,16 @@ class Journal:
         return bool(self.folder.names(f"{'[0-9]' * NUMBER_DIGITS}-{quote(name, safe='')}"))
 
     def _live(self) -> list[str]:
-        """The names of the last snapshot and the runs after it."""
-        names = self.folder.names("[0-9]*")
-        snapshots = [position for position, name in enumerate(names) if name.endswith(SNAPSHOT_SUFFIX)]
-        return names[max(snapshots, default=0) :]
+        """The names of the folders that no later one has folded in."""
+        live = []
+        for name in reversed(self.folder.names("[0-9]*")):
+            if not live or _number(name) < _first_number(live[-1]):
+                live.append(name)
+        return live[::-1]
+
+    def superseded(self) -> list[str]:
+        """The folders whose tables are never read again. The folders themselves must stay, to record their runs."""
+        return [self.folder / name for name in sorted(set(self.folder.names("[0-9]*")).difference(self._live()))]
 
     def is_empty(self) -> bool:
         """Whether no run has finished yet."""
@@ -100,21 +157,29 @@ class Journal:
     @contextmanager
     def _next_run(self, suffix: str) -> Iterator[Run]:
         live = self._live()
-        number = int(live[-1][:NUMBER_DIGITS]) + 1 if live else 1
-        with self.folder.publish(f"{number:0{NUMBER_DIGITS}d}{suffix}") as draft, short_lived_tables(self.spark):
-            run = Run(self.spark, self.tables, number, [self.folder / name for name in live], draft)
+        number = _number(live[-1]) + 1 if live else 1
+        name = f"{number:0{NUMBER_DIGITS}d}{suffix}"
+        with self.folder.publish(name) as draft, short_lived_tables(self.spark):
+            run = Run(self.spark, self.tables, number, [self.folder / earlier for earlier in live], draft)
             yield run
             for table in self.tables.keys() - run.written:
                 Folder(self.spark, f"{draft}/{table}").create()
+        _own_folders.add(self.folder / name)
 
     def run(self, name: str) -> AbstractContextManager[Run]:
         """A run that is recorded under the given name if its block succeeds."""
         if len(self._live()) > self.compact_after:
-            self.compact()
+            self._fold()
         return self._next_run(f"-{quote(name, safe='')}")
 
-    def compact(self) -> None:
-        """Write every table in full. The tables inside older folders are never read again after that."""
-        with self._next_run(SNAPSHOT_SUFFIX) as run:
+    def _fold(self) -> None:
+        for path in _own_folders.intersection(self.superseded()):
+            Folder(self.spark, path).remove_own(self.tables)
+            _own_folders.remove(path)
+        live = self._live()
+        sizes, first = [Folder(self.spark, self.folder / name).state()["bytes"] for name in live], len(live) - 2
+        first = next((i for i in range(first) if sizes[i] <= FOLD_RATIO * sum(sizes[i + 1 :])), first)
+        with self._next_run(f"@{_first_number(live[first])}") as run:
+            folded = replace(run, earlier_folders=run.earlier_folders[first:])
             for table in self.tables:
-                run.write(table, run.read(table))
+                run.write(table, folded.read(table))

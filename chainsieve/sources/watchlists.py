@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.schemas import STRING, record
+from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources.csv_files import LEADING_COLUMNS, ChainFiles, scan_chain_files
 
 LIST_PREFIX = "watchlist"
+EDITION = record(user_address=STRING, published_at=LONG)
 
 
 def list_files(spark: SparkSession, lists_dir: str) -> ChainFiles:
@@ -33,3 +34,13 @@ def load_watchlists(spark: SparkSession, lists_dir: str) -> DataFrame:
     if not files.folder.exists():
         raise FileNotFoundError(f"no watchlist folder at {lists_dir}")
     return scan_watchlist(spark, files.paths())
+
+
+def publish_editions(editions: DataFrame, lists_dir: str) -> None:
+    """Replace the lists of some chains by one edition each, whose ``published_at`` is the files' second column."""
+    list_files(editions.sparkSession, lists_dir).publish(editions.select("chain", *EDITION.names))
+
+
+def load_editions(spark: SparkSession, lists_dir: str) -> DataFrame:
+    """The entries of the lists that `publish_editions` has written so far, if any."""
+    return list_files(spark, lists_dir).read(EDITION)

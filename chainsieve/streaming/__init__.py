@@ -1,5 +1,6 @@
 """Structured Streaming jobs over files that land in a folder.
 
-Each job keeps its progress beside its results under ``output_dir`` and returns the running query. No job
-sets a watermark, because a row counts however late it is.
+Each job keeps its progress beside its results under ``output_dir`` and returns the running query. A row counts
+however late it is, so no watermark could ever expire a stream's state. The jobs therefore keep none in Spark: they
+recognise copies by looking at the stored rows of the same days.
 """

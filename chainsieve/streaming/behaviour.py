@@ -7,17 +7,18 @@ from chainsieve.operators.detection.scaling import feature_vector
 from chainsieve.plans.incremental import FeatureTable
 from chainsieve.plans.saved_detectors import load_detector
 from chainsieve.schemas import BOOLEAN, DOUBLE, INT, record
-from chainsieve.sources.journal import Journal, Run, Table
-from chainsieve.streaming.runner import Pace, RunningJob, batch_name, into_journal
+from chainsieve.sources.daily import DailyTable
+from chainsieve.sources.journal import Journal, Table, in_buckets_of, matching
+from chainsieve.sources.scratch import store
+from chainsieve.streaming.runner import Pace, RunningJob, batch_name
 
 
 def _maintain(
     spark: SparkSession, table: FeatureTable, transactions_dir: str, output_dir: str, pace: Pace
 ) -> RunningJob:
-    transactions = pace.read(spark, transactions_dir, "block_transactions")
-    needed = transactions.select("chain", "_id", "from_address", "to_address", "value", "block_timestamp")
-    writer = needed.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_name(batch_id)))
-    return RunningJob(pace.start(writer, output_dir), lambda: table.read().where("user_address IS NOT NULL"))
+    needed = pace.read(spark, transactions_dir, "block_transactions").select(FeatureTable.INPUT)
+    query = pace.start(needed, lambda batch, batch_id: table.merge(batch, batch_name(batch_id)), output_dir)
+    return RunningJob(query, lambda: table.read().where("user_address IS NOT NULL"))
 
 
 def stream_address_features(
@@ -47,19 +48,24 @@ def stream_sender_bursts(
     spark: SparkSession, transactions_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Keep a table of bursts of sending. A late transaction may prolong a burst or join two into one."""
-    tables = {"sends": Table(SENDS), "bursts": Table(record(BURSTS, is_superseded=BOOLEAN), [*SENDER, "started_at"])}
-    journal = Journal(spark, f"{output_dir}/tables", tables)
+    sends = DailyTable(spark, f"{output_dir}/sends", SENDS, "block_timestamp", ["chain", "_id"])
+    table = Table(record(BURSTS, is_superseded=BOOLEAN), [*SENDER, "started_at"], bucket_by="from_address")
+    journal = Journal(spark, f"{output_dir}/tables", {"bursts": table})
 
     def standing(bursts: DataFrame) -> DataFrame:
         return bursts.where("NOT is_superseded").drop("is_superseded")
 
-    def revise(batch: DataFrame, run: Run) -> None:
-        spans = affected_spans(run.write("sends", timed_sends(batch)))
-        of_senders = run.read("bursts", lambda bursts: bursts.join(spans.joinable, SENDER, "left_semi"))
-        run.write("bursts", revise_bursts(spans, run.read("sends"), standing(of_senders)))
-
-    sends = pace.read(spark, transactions_dir, "block_transactions").select(SENDS.names)
-    query = pace.start(into_journal(sends, journal, revise), output_dir)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        if batch_name(batch_id) in journal:
+            return
+        delivered = store(timed_sends(batch)).df
+        sends.add(delivered)
+        spans = affected_spans(delivered)
+        with journal.run(batch_name(batch_id)) as run:
+            of_senders = run.read("bursts", matching(spans.select(*SENDER), in_buckets_of(spans, "from_address")))
+            run.write("bursts", revise_bursts(spans, sends, standing(of_senders)))
+
+    query = pace.start(pace.read(spark, transactions_dir, "block_transactions").select(SENDS.names), revise, output_dir)
     return RunningJob(query, lambda: standing(journal.read("bursts")))
 
 

@@ -1,52 +1,34 @@
 """Take in raw transaction CSV files as they appear."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainsieve.operators import ingest
-from chainsieve.operators.copies import drop_copies
 from chainsieve.schemas import CHAIN, TRANSACTION_EXPORT, record
-from chainsieve.sources.journal import Journal, Run, Table
+from chainsieve.sources.daily import DailyTable
 from chainsieve.sources.lines import LINES, scan_lines
-from chainsieve.streaming.runner import Pace, RunningJob, into_journal, settle
+from chainsieve.sources.scratch import store
+from chainsieve.streaming.runner import Pace, RunningJob
 
-
-def ingested_tables(spark: SparkSession, output_dir: str) -> Journal:
-    """The tables ``transactions`` and ``malformed_lines`` that `stream_ingest_transaction_files` fills."""
-    tables = {
-        "transactions": Table(record(CHAIN, TRANSACTION_EXPORT)),
-        "malformed_lines": Table(LINES),
-    }
-    return Journal(spark, f"{output_dir}/tables", tables)
+INGESTED = record(CHAIN, TRANSACTION_EXPORT)
 
 
 def stream_ingest_transaction_files(
     spark: SparkSession, csv_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
-    """Watch the ``chain=<name>`` folders of ``csv_dir`` and keep a typed table of their rows, free of repeats.
+    """Watch the ``chain=<name>`` folders of ``csv_dir`` and keep their rows, free of repeats, in ``transactions``.
 
-    Rows repeat if all their fields are equal, however they were quoted. The stream remembers a digest of each row
-    rather than the row. A broken line is quarantined once per file.
+    Rows repeat if all their fields are equal, however they were quoted. A broken line goes to ``malformed_lines``,
+    once per file.
     """
-    journal = ingested_tables(spark, output_dir)
-    parsed = ingest.parse_transaction_lines(scan_lines(pace.reader(spark), csv_dir))
-    identity = F.when(F.col("status") == "ok", F.to_json(F.struct("chain", *ingest.FIELDS))).otherwise(
-        F.to_json(F.struct("source_file", "line"))
-    )
-    digested = parsed.where(F.col("status").isin("ok", "malformed")).withColumns(
-        {
-            "digest": F.unhex(F.sha2(identity, 256)),
-            **{raw: F.when(F.col("status") == "malformed", F.col(raw)) for raw in ("source_file", "line")},
-        }
-    )
-
-    def sort_out(batch: DataFrame, run: Run) -> None:
-        lines = settle(batch)
-        run.write("transactions", ingest.accepted_rows(lines))
-        run.write("malformed_lines", ingest.malformed_lines(lines))
-
-    query = pace.start(into_journal(drop_copies(digested, ["digest"]), journal, sort_out), output_dir)
-    return RunningJob(query, lambda: journal.read("transactions"))
+    transactions = DailyTable(spark, f"{output_dir}/transactions", INGESTED, "block_timestamp", INGESTED.names)
+    quarantine = DailyTable(spark, f"{output_dir}/malformed_lines", LINES, "written_at", ["source_file", "line"])
+
+    def sort_out(lines: DataFrame, batch_id: int) -> None:
+        parsed = store(ingest.without_sound_text(ingest.parse_transaction_lines(lines))).df
+        quarantine.add(ingest.malformed_lines(parsed))
+        transactions.add(ingest.accepted_rows(parsed))
+
+    return RunningJob(pace.start(scan_lines(pace.reader(spark), csv_dir), sort_out, output_dir), transactions.read)
 
 
 JOBS = [stream_ingest_transaction_files]

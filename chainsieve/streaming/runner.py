@@ -1,15 +1,13 @@
-"""What all streaming jobs share: reading a landing folder, starting a query and surviving a replayed batch."""
+"""What all streaming jobs share: reading a landing folder, and handling one batch after another."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from chainsieve.schemas import TABLES
-from chainsieve.sources.journal import Journal, Run, Table
-from chainsieve.sources.scratch import store
+from chainsieve.sources.scratch import short_lived_tables
 
 
 @dataclass(frozen=True)
@@ -27,16 +25,19 @@ class Pace:
         """The Parquet files that land in a folder, with the declared schema of a source table."""
         return self.reader(spark).schema(TABLES[table]).option("recursiveFileLookup", True).parquet(landing_dir)
 
-    def typical_batch(self, spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-        """One batch's worth of the files that have landed so far, from which to learn the hot keys."""
-        reader = spark.read.schema(TABLES[table]).option("recursiveFileLookup", True)
-        files = sorted(reader.parquet(landing_dir).inputFiles())[-self.files_per_batch :]
-        return reader.parquet(*map(unquote, files))
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str) -> StreamingQuery:
+        """Call ``handle`` with each batch and its number, resuming from the progress saved in ``output_dir``.
+
+        After a stop the last batch comes again, which must do no harm. What a batch stores is removed when it ends.
+        """
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_tables(stream.sparkSession):
+                handle(batch, batch_id)
 
-    def start(self, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
-        """Start a query, or resume it from the progress saved in ``output_dir``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+        writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{output_dir}/progress").start()
 
 
 @dataclass(frozen=True)
@@ -52,37 +53,6 @@ class RunningJob:
         return self.read()
 
 
-def discard(batch: DataFrame) -> None:
-    """Compute a replayed batch without writing it, so that the stream's state still advances."""
-    batch.write.format("noop").mode("append").save()
-
-
-def settle(batch: DataFrame) -> DataFrame:
-    """Compute a batch of a stateful stream once, so that using it several times does not commit its state again."""
-    return store(batch).df
-
-
 def batch_name(batch_id: int) -> str:
     """The name under which a journal records a batch."""
     return f"batch-{batch_id}"
-
-
-def into_journal(stream: DataFrame, journal: Journal, record: Callable[[DataFrame, Run], object]) -> DataStreamWriter:
-    """A writer that calls ``record(batch, run)`` as one run of the journal, exactly once per batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_name(batch_id) in journal:
-            discard(batch)
-            return
-        with journal.run(batch_name(batch_id)) as run:
-            record(batch, run)
-
-    return stream.writeStream.foreachBatch(handle)
-
-
-def keep_table(stream: DataFrame, output_dir: str, name: str, pace: Pace, keys: tuple[str, ...] = ()) -> RunningJob:
-    """Store a stream's rows in one table: appended, or with ``keys`` upserted as the stream updates them."""
-    journal = Journal(stream.sparkSession, f"{output_dir}/tables", {name: Table(stream.schema, keys)})
-    writer = into_journal(stream, journal, lambda batch, run: run.write(name, batch))
-    query = pace.start(writer.outputMode("update" if keys else "append"), output_dir)
-    return RunningJob(query, lambda: journal.read(name))

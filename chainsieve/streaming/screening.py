@@ -1,53 +1,108 @@
-"""Screen requests and transactions as they arrive."""
+"""Screen requests and transactions as they arrive.
+
+Every batch is judged by the list files as they stand when it runs, so a replaced list takes effect without a
+restart, and the busiest addresses are found anew in each batch.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chainsieve.operators.copies import drop_copies
-from chainsieve.operators.screening.alerts import hourly_alert_counts, transaction_alerts
+from chainsieve.operators.screening.alerts import ALERT_KEY, hourly_alert_counts, transaction_alerts
 from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.screening.requests import (
-    addresses_asked_about,
+    PAYMENTS,
+    WARNED_PAYERS,
+    edition_warnings,
     ignored_warnings,
     judge_requests,
+    listed_payments,
     request_warnings,
     verdicts,
+    warned_payers,
 )
-from chainsieve.operators.transactions import parties
-from chainsieve.schemas import BOOLEAN, LONG, STRING, record
-from chainsieve.sources.journal import Journal, Run, Table
+from chainsieve.operators.transactions import PARTIES
+from chainsieve.schemas import BOOLEAN, CHAIN, DOUBLE, LONG, STRING, record
+from chainsieve.sources.daily import DailyTable, days_of
+from chainsieve.sources.journal import Journal, Table
 from chainsieve.sources.outbox import Outbox
-from chainsieve.sources.watchlists import load_watchlists
-from chainsieve.streaming.runner import Pace, RunningJob, discard, into_journal, keep_table, settle
+from chainsieve.sources.scratch import store
+from chainsieve.sources.watchlists import load_editions, load_watchlists
+from chainsieve.streaming.runner import Pace, RunningJob, batch_name
 
+SEEN_REQUESTS = record(request_id=LONG, received_at=LONG)
+SEEN_TRANSACTIONS = record(CHAIN, _id=STRING, block_timestamp=LONG)
 VERDICTS = record(
-    request_id=LONG, user_address=STRING, chain=STRING, direction=STRING, is_risky=BOOLEAN, message=STRING, error=STRING
+    SEEN_REQUESTS, user_address=STRING, chain=STRING, direction=STRING, is_risky=BOOLEAN, message=STRING, error=STRING
 )
 WARNINGS = record(request_id=LONG, recipient=STRING, received_at=LONG, message=STRING)
+EDITION_WARNINGS = record(
+    request_id=LONG,
+    recipient=STRING,
+    chain=STRING,
+    flagged_address=STRING,
+    received_at=LONG,
+    edition_at=LONG,
+    message=STRING,
+)
+ALERTS = record(
+    CHAIN, _id=STRING, direction=STRING, recipient=STRING, flagged_address=STRING, block_timestamp=LONG, message=STRING
+)
+HOUR_KEY = ["chain", "hour_start"]
+HOURS = record(CHAIN, hour_start=LONG, tx_count=LONG, flagged_count=LONG, flagged_amount=DOUBLE)
+
+Notify = Callable[[int], None]
+
 
+def _lists_now(spark: SparkSession, lists_dir: str) -> Watchlist:
+    return Watchlist(load_watchlists(spark, lists_dir))
 
-def _transactions_and_watchlist(
-    spark: SparkSession, transactions_dir: str, lists_dir: str, pace: Pace
-) -> tuple[DataFrame, Watchlist]:
-    traffic = parties(pace.typical_batch(spark, transactions_dir, "block_transactions"), "chain")
-    watchlist = Watchlist(load_watchlists(spark, lists_dir), traffic)
-    return pace.read(spark, transactions_dir, "block_transactions"), watchlist
+
+def _transactions(spark: SparkSession, transactions_dir: str, pace: Pace, *columns: str) -> DataFrame:
+    transactions = pace.read(spark, transactions_dir, "block_transactions")
+    return transactions.select(*SEEN_TRANSACTIONS.names, *PARTIES, *columns)
 
 
 def stream_screen_requests(
     spark: SparkSession, requests_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
-    """Give each request one verdict, against the list files as they stand when its batch runs."""
-    journal = Journal(spark, f"{output_dir}/tables", {"verdicts": Table(VERDICTS)})
+    """Give each request one verdict, which later copies and later lists do not change."""
+    table = DailyTable(spark, f"{output_dir}/verdicts", VERDICTS, "received_at", ["request_id"])
 
-    def judge(requests: DataFrame, run: Run) -> None:
-        watchlist = Watchlist(load_watchlists(spark, lists_dir))
-        run.write("verdicts", verdicts(judge_requests(settle(requests), watchlist)))
+    def judge(requests: DataFrame, batch_id: int) -> None:
+        table.add(judge_requests(requests, _lists_now(spark, lists_dir)))
 
-    first_copies = drop_copies(pace.read(spark, requests_dir, "screening_requests"), ["request_id"])
-    query = pace.start(into_journal(first_copies, journal, judge), output_dir)
-    return RunningJob(query, lambda: journal.read("verdicts"))
+    query = pace.start(pace.read(spark, requests_dir, "screening_requests"), judge, output_dir)
+    return RunningJob(query, lambda: verdicts(table.read()))
+
+
+def _warn_once(
+    requests: DataFrame,
+    warnings_for: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    output_dir: str,
+    pace: Pace,
+    notify: Notify | None,
+) -> RunningJob:
+    """Post the warnings for the requests that arrive for the first time.
+
+    Requests are noted as seen only after their batch has been posted, so a stop in between loses no warning.
+    """
+    outbox = Outbox(requests.sparkSession, f"{output_dir}/outbox")
+    seen = DailyTable(requests.sparkSession, f"{output_dir}/seen", SEEN_REQUESTS, "received_at", ["request_id"])
+
+    def post(batch: DataFrame, batch_id: int) -> None:
+        new = store(seen.unseen(batch))
+        if batch_id not in outbox:
+            warnings = warnings_for(batch).distinct().join(new.select("request_id").joinable, "request_id", "left_semi")
+            outbox.write_batch(warnings, batch_id)
+        seen.append(new.df)
+        if notify:
+            notify(batch_id)
+
+    return RunningJob(pace.start(requests, post, output_dir), lambda: outbox.read(schema))
 
 
 def stream_alert_outbox(
@@ -56,57 +111,104 @@ def stream_alert_outbox(
     lists_dir: str,
     output_dir: str,
     pace: Pace = Pace(),
-    notify: Callable[[int], None] | None = None,
+    notify: Notify | None = None,
 ) -> RunningJob:
     """Record the warning for each risky request exactly once, in ``outbox/batch_id=<number>``.
 
     ``notify`` is called with the number of each finished batch, again if the batch is replayed, to wake a sender.
     """
-    outbox = Outbox(spark, f"{output_dir}/outbox")
 
-    def post(warnings: DataFrame, batch_id: int) -> None:
-        if batch_id in outbox:
-            discard(warnings)
-        else:
-            outbox.write_batch(warnings, batch_id)
-        if notify:
-            notify(batch_id)
+    def warnings_for(batch: DataFrame) -> DataFrame:
+        return request_warnings(judge_requests(batch, _lists_now(spark, lists_dir)))
 
     requests = pace.read(spark, requests_dir, "screening_requests")
-    traffic = addresses_asked_about(pace.typical_batch(spark, requests_dir, "screening_requests"))
-    judged = judge_requests(requests, Watchlist(load_watchlists(spark, lists_dir), traffic))
-    writer = drop_copies(request_warnings(judged), ["request_id"]).writeStream.foreachBatch(post)
-    return RunningJob(pace.start(writer, output_dir), lambda: outbox.read(WARNINGS))
+    return _warn_once(requests, warnings_for, WARNINGS, output_dir, pace, notify)
+
+
+def stream_warning_service(
+    spark: SparkSession,
+    requests_dir: str,
+    lists_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    notify: Notify | None = None,
+) -> RunningJob:
+    """Like ``stream_alert_outbox``, with each warning naming the flagged address and the edition that listed it.
+
+    The list files have the columns ``user_address`` and ``published_at``. The service may start before any list has
+    been published; a chain without one has no hits.
+    """
+
+    def warnings_for(batch: DataFrame) -> DataFrame:
+        return edition_warnings(batch, load_editions(spark, lists_dir))
+
+    requests = pace.read(spark, requests_dir, "screening_requests")
+    return _warn_once(requests, warnings_for, EDITION_WARNINGS, output_dir, pace, notify)
 
 
 def stream_screen_transactions(
     spark: SparkSession, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Warn the other party of each transaction with a listed address, once however late a copy arrives."""
-    alerts = transaction_alerts(*_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
-    return keep_table(alerts.drop("short_message"), output_dir, "alerts", pace)
+    alerts = DailyTable(spark, f"{output_dir}/alerts", ALERTS, "block_timestamp", ALERT_KEY)
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        alerts.add(transaction_alerts(batch, _lists_now(spark, lists_dir)))
+
+    return RunningJob(pace.start(_transactions(spark, transactions_dir, pace), screen, output_dir), alerts.read)
 
 
 def stream_hourly_alerts(
     spark: SparkSession, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Track how much of each chain's hourly traffic touches listed addresses; late rows correct their hour."""
-    hours = hourly_alert_counts(*_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
-    return keep_table(hours, output_dir, "hours", pace, keys=("chain", "hour_start"))
+    seen = DailyTable(spark, f"{output_dir}/seen", SEEN_TRANSACTIONS, "block_timestamp", ["chain", "_id"])
+    journal = Journal(spark, f"{output_dir}/tables", {"hours": Table(HOURS, HOUR_KEY)})
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = store(seen.unseen(batch))
+        if batch_name(batch_id) not in journal:
+            first_copies = batch.distinct().join(new.joinable, SEEN_TRANSACTIONS.names, "left_semi")
+            added = store(hourly_alert_counts(first_copies, _lists_now(spark, lists_dir)))
+            sums = [F.sum(name).alias(name) for name in HOURS.names if name not in HOUR_KEY]
+            with journal.run(batch_name(batch_id)) as run:
+                earlier = run.read("hours", lambda hours: hours.join(added.joinable, HOUR_KEY, "left_semi"))
+                run.write("hours", earlier.unionByName(added.df).groupBy(HOUR_KEY).agg(*sums))
+        seen.append(new.df)
+
+    timed = _transactions(spark, transactions_dir, pace, "value").where("block_timestamp IS NOT NULL")
+    return RunningJob(pace.start(timed, count, output_dir), lambda: journal.read("hours"))
 
 
 def stream_ignored_warnings(
     spark: SparkSession, requests_dir: str, transactions_dir: str, lists_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> RunningJob:
     """Find the users who paid a flagged address within an hour of being warned, whichever stream is ahead."""
-    requests = pace.read(spark, requests_dir, "screening_requests")
-    matches = ignored_warnings(requests, *_transactions_and_watchlist(spark, transactions_dir, lists_dir, pace))
-    return keep_table(matches, output_dir, "matches", pace)
+    warnings = DailyTable(spark, f"{output_dir}/warnings", WARNED_PAYERS, "received_at", ["request_id"])
+    payments = DailyTable(spark, f"{output_dir}/payments", PAYMENTS, "block_timestamp", ["chain", "_id"])
+    schema = ignored_warnings(warnings.read(()), payments.read(())).schema
+    matches = DailyTable(spark, f"{output_dir}/matches", schema, "block_timestamp", ["request_id", "_id"])
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        watchlist = _lists_now(spark, lists_dir)
+        warned = store(warned_payers(batch.where("is_request"), watchlist)).df
+        paid = store(listed_payments(batch.where("NOT is_request"), watchlist)).df
+        warnings.add(warned)
+        payments.add(paid)
+        paid_since = payments.read(day + later for day in days_of(warned, "received_at") for later in (0, 1))
+        warned_before = warnings.read(day - earlier for day in days_of(paid, "block_timestamp") for earlier in (0, 1))
+        matches.add(ignored_warnings(warned, paid_since).union(ignored_warnings(warned_before, paid)))
+
+    requests = pace.read(spark, requests_dir, "screening_requests").withColumn("is_request", F.lit(True))
+    transactions = _transactions(spark, transactions_dir, pace).withColumn("is_request", F.lit(False))
+    query = pace.start(requests.unionByName(transactions, allowMissingColumns=True), match, output_dir)
+    return RunningJob(query, lambda: matches.read().drop("block_timestamp"))
 
 
 JOBS = [
     stream_screen_requests,
     stream_alert_outbox,
+    stream_warning_service,
     stream_screen_transactions,
     stream_hourly_alerts,
     stream_ignored_warnings,

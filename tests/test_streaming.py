@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chainsieve.operators.bursts import find_bursts, timed_sends
+from chainsieve.operators.joins import HotKeys
 from chainsieve.plans import saved_detectors, screening_sql
 from chainsieve.plans.features_sql import known_features_of
 from chainsieve.sources.tables import read_table
@@ -92,6 +93,40 @@ def test_the_outbox_survives_a_crash_and_later_copies(spark, site):
     assert announced == [0, 1]
 
 
+def test_a_running_outbox_warns_by_the_list_of_the_moment(spark, site, large_scale):
+    def asked(number: int, address: str) -> dict:
+        return request(number, "send", "ethereum", address)
+
+    site.set_list("old")
+    finished, pace = [], Pace(interval="0 seconds")
+    job = screening.stream_alert_outbox(spark, site.requests, site.lists, site.output, pace, finished.append)
+    early = [asked(1, "old"), asked(2, "new")]
+    try:
+        for number, rows in enumerate([early, [*early, asked(3, "old"), *[asked(4, "new")] * 200]]):
+            site.land("screening_requests", rows)
+            while number not in finished:
+                job.query.processAllAvailable()
+            site.set_list("new")
+    finally:
+        job.query.stop()
+    assert_same_rows(job.read().select("request_id", "batch_id"), [(1, 0), (4, 1)])
+
+
+def test_a_stream_that_starts_empty_splits_the_hot_keys_of_later_batches(spark, site, large_scale, monkeypatch):
+    salted, spread = [], HotKeys.spread
+    monkeypatch.setattr(HotKeys, "spread", lambda hot, rows: salted.append(bool(hot)) or spread(hot, rows))
+    site.set_list("hub")
+    pace = Pace(interval="0 seconds")
+    job = screening.stream_screen_transactions(spark, site.transactions, site.lists, site.output, pace)
+    try:
+        site.land("block_transactions", [transaction(f"t{number}", f"a{number}", "hub") for number in range(500)])
+        while job.read().count() < 500:
+            job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert salted == [True]
+
+
 def test_streamed_alerts_equal_the_batch_alerts(spark, site, awkward_dir, large_scale):
     replace_watchlists(read_table(spark, awkward_dir, "watchlist"), site.lists)
     alerts = site.feed(screening.stream_screen_transactions, thirds(awkward_tables()["block_transactions"]), site.lists)
@@ -198,5 +233,5 @@ def test_csv_files_are_ingested_without_repeats(spark, site, tmp_path):
             job.query.stop()
     expected = [("polygon", "t", "10"), ("polygon", "t", "11"), ("polygon", None, None), ("fantom", "t", "10")]
     assert_same_rows(job.read().select("chain", "_id", "value"), expected)
-    quarantine = ingestion.ingested_tables(spark, site.output).read("malformed_lines")
+    quarantine = spark.read.parquet(f"{site.output}/malformed_lines")
     assert_same_rows(quarantine.select("chain", "line"), [("polygon", "t,1,5")])
