@@ -2,10 +2,11 @@
 
 Both questions ask for the smallest label that any path from a listed vertex can bring to each vertex. `_settle`
 pushes improved labels along the edges until none improves. Between passes it drops the edges that can no longer
-matter and lets edges skip over relays, so that a relay of n hops takes about log n passes.
+matter and lets edges skip over relays, so that a relay of n hops takes about log n passes, even if its hops are
+paid several times or in both directions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,10 +17,13 @@ from chainsieve.operators.graph.vertices import OutEdges, Vertices
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.transactions import amount, succeeded
-from chainsieve.sources.scratch import Measured, store
+from chainsieve.sources.scratch import Measured, iterate, store
 
 HOPS_PER_PASS = 4
 
+# A vertex with more incoming edges is never skipped, which bounds the lists of them. This affects no result.
+MOST_FEEDERS = 1000
+
 
 @dataclass(frozen=True)
 class _Paths:
@@ -34,6 +38,8 @@ class _Paths:
     # Whether an edge can be used after its feeder, and the columns of the edge that stands for both.
     can_join: str
     joined: Sequence[str]
+    # Of parallel feeders that can be used, the one with the least of this does all that the others do.
+    feeder_cost: str
 
 
 _FEWEST_HOPS = _Paths(
@@ -43,6 +49,7 @@ _FEWEST_HOPS = _Paths(
     can_improve="label.hops > {hops}",
     can_join="true",
     joined=["feeder.length + length"],
+    feeder_cost="feeder.length",
 )
 
 _EARLIEST_ARRIVAL = _Paths(
@@ -52,6 +59,7 @@ _EARLIEST_ARRIVAL = _Paths(
     can_improve="arrives_at < label",
     can_join="feeder.arrives_at <= leaves_at",
     joined=["feeder.leaves_at", "arrives_at"],
+    feeder_cost="-cast(feeder.leaves_at AS decimal(20))",
 )
 
 
@@ -72,40 +80,47 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
     """The edges that may still carry an improvement, with those behind a relay moved one step upstream.
 
     A vertex that is not fresh has passed on its label, so it matters only for what its own feeders may bring:
-    without feeders its edges are spent, and with exactly one they can start where that feeder starts.
+    without feeders its edges are spent, and if all come from one vertex its edges can start there instead. Feeders
+    from an edge's own target do not count, as a round trip improves nothing.
     """
     targets = labels.select(F.col("id").alias("target"), "label")
     can_improve = f"label IS NULL OR {paths.can_improve.format(hops=hops)}"
-    useful = lookup(edges.df, targets, ["target"], "left", like=edges).where(can_improve)
+    useful = store(lookup(edges.df, targets, ["target"], "left", like=edges).where(can_improve).drop("label"))
 
-    # A fresh vertex is counted as having several feeders, so that its edges stay as they are.
+    # The edges of a fresh or much-fed vertex stay as they are, which a null list of feeders stands for.
     edge = ["source", *paths.columns]
-    feeds = useful.selectExpr("target AS id", "1 AS feeders", *edge).unionByName(
-        labels.df.where("is_fresh").selectExpr("id", "2 AS feeders"), allowMissingColumns=True
+    much_fed = useful.df.groupBy("target").count().where(F.col("count") > MOST_FEEDERS).select("target")
+    staying = store(much_fed.union(labels.df.where("is_fresh").select("id")).distinct())
+    few = lookup(useful.df, staying, ["target"], "left_anti", like=useful)
+    lists = few.groupBy("target").agg(F.collect_list(F.struct(*edge)).alias("feeders"))
+    may_relay = F.when(F.size(F.array_distinct("feeders.source")) <= 2, F.col("feeders"))
+    fed = store(lists.withColumn("feeders", may_relay).unionByName(staying.df, allowMissingColumns=True))
+
+    usable = f"filter(feeders, feeder -> {paths.can_join})"
+    best = f"array_min(transform({usable}, feeder -> struct({paths.feeder_cost} AS cost, feeder AS edge))).edge"
+    moved = [f"if(is_relay, {joined}, {name}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])]
+    return (
+        lookup(useful.df, fed.select(F.col("target").alias("source"), "feeders"), ["source"], like=useful)
+        .withColumn("feeders", F.expr("filter(feeders, feeder -> feeder.source != target)"))
+        .withColumn("is_relay", F.expr("feeders IS NOT NULL AND size(array_distinct(feeders.source)) <= 1"))
+        .withColumn("feeder", F.expr(best))
+        .where("NOT is_relay OR feeder IS NOT NULL")
+        .selectExpr("target", *moved)
     )
-    sole_feeder = F.when(F.sum("feeders") == 1, F.struct(*(F.max(name).alias(name) for name in edge)))
-    fed = store(feeds.groupBy("id").agg(sole_feeder.alias("feeder")).withColumnRenamed("id", "source"))
 
-    live = lookup(useful, fed, ["source"], like=edges).where(f"feeder IS NULL OR {paths.can_join}")
-    moved = [
-        f"if(feeder IS NULL, {name}, {joined}) AS {name}"
-        for name, joined in zip(edge, ["feeder.source", *paths.joined])
-    ]
-    return live.selectExpr("target", *moved).where("source != target")
+
+def _passes(seeds: DataFrame, edges: DataFrame, paths: _Paths) -> Iterator[DataFrame]:
+    live = store(edges.select("source", "target", *paths.columns).where("source != target").distinct())
+    labels, hops = store(_push(seeds.withColumn("is_fresh", F.lit(True)), live, paths)), HOPS_PER_PASS
+    yield labels.df
+    while not labels.df.where("is_fresh").isEmpty() and (live := store(_shorten(live, labels, paths, hops))).rows:
+        labels, hops = store(_push(labels.df, live, paths)), hops + HOPS_PER_PASS
+        yield labels.df
 
 
 def _settle(seeds: DataFrame, edges: DataFrame, paths: _Paths) -> DataFrame:
     """The ``id`` and smallest ``label`` of every vertex that the labelled seeds reach."""
-    live = store(edges.select("source", "target", *paths.columns).where("source != target").distinct())
-    labels = store(_push(seeds.withColumn("is_fresh", F.lit(True)), live, paths))
-    hops = HOPS_PER_PASS
-    while not labels.df.where("is_fresh").isEmpty():
-        live = store(_shorten(live, labels, paths, hops))
-        if not live.rows:
-            break
-        labels = store(_push(labels.df, live, paths))
-        hops += HOPS_PER_PASS
-    return labels.df.drop("is_fresh")
+    return iterate(seeds.sparkSession, _passes(seeds, edges, paths)).df.drop("is_fresh")
 
 
 def hops_from_listed(transactions: DataFrame, watchlist: Watchlist) -> DataFrame:

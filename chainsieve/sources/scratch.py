@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import partial
@@ -136,3 +136,20 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Me
             yield partial(_store_in, outer)
         finally:
             _scoped_folder.reset(token)
+
+
+def iterate(spark: SparkSession, passes: Iterator[DataFrame]) -> Measured:
+    """Run an iteration that yields its result so far after each pass, and store the last.
+
+    What a pass stores is removed when the pass after it has ended, so a long iteration takes the disk of two passes.
+    """
+    with short_lived_tables(spark) as keep, ExitStack() as cleanup:
+        root, earlier = Folder(spark, _intermediate_folder(spark)), ExitStack()
+        while True:
+            current = cleanup.enter_context(ExitStack())
+            _scoped_folder.set(current.enter_context(root.draft()))
+            if (so_far := next(passes, None)) is None:
+                break
+            earlier.close()
+            result, earlier = so_far, current
+        return keep(result)

@@ -1,19 +1,26 @@
 """Graph jobs on shapes that are hard for them: long relays, rings, hubs and sparse tangles."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
 from chainsieve.operators.graph import components, reach
 from chainsieve.plans import graph, graph_sql
+from chainsieve.session import TASK_ROWS, changed_settings
 from tests.support import START, assert_matches_sql, assert_same_rows, transaction, write_tables
 
 RELAY = [f"{number * 7919 % 2003:04d}" for number in range(1, 2001)]
 
 
-@pytest.fixture(scope="module")
-def relay_dir(tmp_path_factory):
-    rows = [transaction(f"t{hop}", *RELAY[hop : hop + 2], offset=hop // 2) for hop in range(len(RELAY) - 1)]
+@pytest.fixture(scope="module", params=["once", "repeated", "both_ways"])
+def relay_dir(request, tmp_path_factory):
+    rows = []
+    for hop, (sender, receiver) in enumerate(pairwise(RELAY)):
+        rows.append(transaction(f"t{hop}", sender, receiver, offset=hop // 2))
+        if request.param != "once":
+            again = (sender, receiver) if request.param == "repeated" else (receiver, sender)
+            rows.append(transaction(f"u{hop}", *again, offset=hop // 2 + 1))
     return write_tables(tmp_path_factory.mktemp("relay"), block_transactions=rows, watchlist=[(RELAY[0], "ethereum")])
 
 
@@ -50,16 +57,20 @@ def test_hops_along_a_long_relay_take_few_passes(spark, relay_dir, monkeypatch):
     assert len(passes) <= 12
 
 
-def test_funds_are_traced_to_the_end_of_a_long_relay(spark, relay_dir):
+def test_funds_are_traced_to_the_end_of_a_long_relay(spark, relay_dir, monkeypatch):
+    passes = count_calls(monkeypatch, reach, "_push")
     expected = [("ethereum", address, START + hop // 2, hop == 0) for hop, address in enumerate(RELAY[1:])]
     assert_same_rows(graph.trace_flagged_funds(spark, relay_dir), expected)
+    assert len(passes) <= 12
 
 
+@pytest.mark.parametrize("relay_dir", ["once"], indirect=True)
 def test_a_long_relay_is_one_component_after_few_passes(spark, relay_dir, monkeypatch):
     passes = count_calls(monkeypatch, components, "_merges")
     expected = [("ethereum", address, min(RELAY), len(RELAY), 1) for address in RELAY]
-    assert_same_rows(graph.address_components(spark, relay_dir), expected)
-    assert len(passes) <= 20
+    with changed_settings(spark, {TASK_ROWS: 10}):
+        assert_same_rows(graph.address_components(spark, relay_dir), expected)
+    assert 0 < len(passes) <= 20
 
 
 @pytest.mark.parametrize(

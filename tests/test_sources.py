@@ -1,11 +1,13 @@
 """CSV, list files, databases, the outbox, the journal and the shared folder."""
 
 import csv
+import re
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -13,13 +15,15 @@ from pyspark.sql import functions as F
 
 from chainsieve.schemas import LONG, STRING, record
 from chainsieve.sources import csv_files
+from chainsieve.sources.daily import DailyTable
 from chainsieve.sources.files import Folder
+from chainsieve.sources.headers import HeadedFiles
 from chainsieve.sources.jdbc import scan_jdbc
-from chainsieve.sources.journal import Journal, Table
+from chainsieve.sources.journal import Journal, Table, in_buckets_of, matching
 from chainsieve.sources.outbox import Outbox
-from chainsieve.sources.scratch import shared_root, short_lived_tables, store
+from chainsieve.sources.scratch import iterate, measure, shared_root, short_lived_tables, store
 from chainsieve.sources.watchlists import load_watchlists, replace_watchlists, scan_watchlist
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, embedded_database, frame, plan_of
 
 PAIRS = record(key=STRING, number=LONG)
 TRICKY_TEXTS = st.lists(st.none() | st.text('a," \\#\t\r\n\'\0é🚀\ufeff', max_size=5), min_size=15)
@@ -50,7 +54,7 @@ def test_appending_adds_files_with_one_header_each(spark, tmp_path):
     for number in (1, 2):
         csv_files.sink_csv_append(frame(spark, [("a", number)], PAIRS).coalesce(1), str(tmp_path))
     assert sorted(file.read_text() for file in tmp_path.glob("*.csv")) == ["key,number\na,1\n", "key,number\na,2\n"]
-    assert_same_rows(csv_files.scan_csv(spark, str(tmp_path)), [("a", "1"), ("a", "2")])
+    assert_same_rows(HeadedFiles(spark, str(tmp_path)).read({"n": "number", "key": "key"}), [("1", "a"), ("2", "a")])
     assert_same_rows(csv_files.scan_csv_typed(spark, str(tmp_path)), [("a", 1), ("a", 2)])
 
 
@@ -73,7 +77,9 @@ def test_replacing_is_all_or_nothing_and_spares_other_files(spark, tmp_path, sin
     assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "result.csv"]
 
 
-def test_each_chain_has_one_list_file_even_when_it_empties(spark, tmp_path):
+@pytest.mark.parametrize("splices", [False, True])
+def test_each_chain_has_one_list_file_even_when_it_empties(spark, tmp_path, monkeypatch, splices):
+    monkeypatch.setattr(Folder, "can_splice", lambda _: splices)
     replace_watchlists(frame(spark, [("a", "ethereum"), ("b", "fantom")], "watchlist"), str(tmp_path))
     replace_watchlists(frame(spark, [("c", "ethereum"), ("d", "ethereum")], "watchlist").repartition(2), str(tmp_path))
     lists = {file.name: sorted(csv.reader(file.read_text().splitlines())) for file in tmp_path.iterdir()}
@@ -104,16 +110,8 @@ def test_a_missing_list_folder_is_an_error_rather_than_an_all_clear(spark, tmp_p
         load_watchlists(spark, str(tmp_path / "mistyped"))
 
 
-def load_database(spark, rows) -> str:
-    """The URL of an embedded, in-memory database whose table ``pairs`` holds the rows."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    frame(spark, rows, PAIRS).write.jdbc(url, "pairs")
-    return url
-
-
 def test_connections_share_bunched_rows_evenly(spark):
-    url = load_database(spark, [("a", number**3) for number in range(400)])
+    url = embedded_database(frame(spark, [("a", number**3) for number in range(400)], PAIRS), "pairs")
     sizes = scan_jdbc(spark, url, "pairs", "number", 4).groupBy(F.spark_partition_id()).count()
     assert [row["count"] for row in sizes.collect()] == pytest.approx([100] * 4, abs=5)
 
@@ -121,7 +119,7 @@ def test_connections_share_bunched_rows_evenly(spark):
 @pytest.mark.parametrize("numbers", [[], [None], [5, 5], [None, -3, 0, 1, 2, 7, 7], [-(2**63), 1, 2, 2**63 - 1]])
 def test_a_database_table_is_read_whole_over_any_number_of_connections(spark, numbers):
     rows = [(key, number) for number in numbers for key in (None, "", "9" * 78)]
-    url = load_database(spark, rows)
+    url = embedded_database(frame(spark, rows, PAIRS), "pairs")
     for connections in (1, 3):
         found = scan_jdbc(spark, url, "pairs", "number", connections)
         assert found.dtypes == [("key", "string"), ("number", "bigint")]
@@ -131,7 +129,7 @@ def test_a_database_table_is_read_whole_over_any_number_of_connections(spark, nu
 def test_the_outbox_takes_each_alert_once(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for rows in ([("a", 1)], [("a", 1), ("b", 2)], [("b", 2)]):
-        outbox.post(frame(spark, rows, PAIRS), ["key"])
+        outbox.post(frame(spark, rows, PAIRS), ["key"], "number")
     assert_same_rows(outbox.read(PAIRS), [("a", 1, 0), ("b", 2, 1)])
     with pytest.raises(FileExistsError):
         outbox.write_batch(frame(spark, [], PAIRS), 1)
@@ -152,6 +150,55 @@ def test_a_journal_upserts_appends_and_compacts(spark, tmp_path):
     assert not any("/000000001-" in file for file in journal.read("all").inputFiles())
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_long_journal_stays_near_its_live_size_and_spares_its_bulk(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), {"latest": Table(PAIRS, ["key"])}, compact_after=2)
+    for number, size in enumerate([3000] + [100] * 14):
+        with journal.run(f"run {number}") as run:
+            run.write("latest", frame(spark, [(f"key{key}", number) for key in range(size)], PAIRS).coalesce(1))
+    assert_same_rows(journal.read("latest").groupBy("number").count(), [(0, 2900), (14, 100)])
+    assert rows_on_disk(tmp_path) < 3700
+    assert any("/000000001-" in file for file in journal.read("latest").inputFiles())
+
+
+def test_one_key_is_looked_up_in_one_bucket_of_a_journal(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), {"latest": Table(PAIRS, ["key"], bucket_by="key")})
+    for number in range(2):
+        with journal.run(f"run {number}") as run:
+            run.write("latest", frame(spark, [(f"key{key}", number) for key in range(9)], PAIRS))
+    with journal.run("lookup") as run:
+        keys = measure(frame(spark, [("key7",)], "key string"))
+        found = run.read("latest", matching(keys, in_buckets_of(keys, "key")))
+        assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan_of(found))
+        assert_same_rows(found, [("key7", 1)])
+
+
+def test_a_daily_table_takes_each_row_once_and_reads_only_its_days(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), PAIRS, "number", ["key"])
+    rows = [("a", 90_000), ("b", 90_001), ("c", 900_000), (None, None), ("d", -(2**63)), ("e", 2**63 - 1)]
+    for delivery in (rows[:1] * 3, rows, rows):
+        table.add(frame(spark, delivery, PAIRS))
+    assert_same_rows(table.read(), rows)
+    assert rows_on_disk(tmp_path) == len(rows)
+    consulted = table.unseen(frame(spark, [("f", 90_002)], PAIRS)).inputFiles()
+    assert set(re.findall(r"epoch_day=(\d+)", " ".join(consulted))) == {"1"}
+
+
+def test_an_iteration_keeps_only_its_last_two_passes(spark):
+    def passes():
+        files, table = [], spark.range(1, numPartitions=1)
+        for _ in range(4):
+            table = store(table.selectExpr("id + 1 AS id")).df
+            files.append(Path(urlparse(table.inputFiles()[0]).path))
+            assert [file for file in files if file.exists()] == files[-2:]
+            yield table
+
+    assert_same_rows(iterate(spark, passes()).df, [(4,)])
+
+
 def test_a_stopped_run_leaves_no_trace_in_a_journal(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), {"all": Table(PAIRS)})
     with pytest.raises(InterruptedError), journal.run("first") as run:
