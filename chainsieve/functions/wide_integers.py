@@ -6,7 +6,6 @@ for 10^18 terms and lets Spark aggregate before the shuffle. Carries are resolve
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +20,23 @@ def split_limbs(digits: Column) -> list[Column]:
     return [padded.substr(1 + limb * LIMB_DIGITS, LIMB_DIGITS).try_cast("decimal(38,0)") for limb in range(LIMBS)]
 
 
-def _carry(*limbs: pa.Array) -> pa.Array:
-    totals = [0] * len(limbs[0])
-    for limb in limbs:
-        totals = [total * 10**LIMB_DIGITS + int(part) for total, part in zip(totals, limb.to_pylist())]
-    return pa.array([str(total) for total in totals], pa.string())
+def _carried(limbs: Column) -> Column:
+    """For limbs in rising order, their ``digits`` and the ``carry`` left over, perhaps negative."""
+    base = F.lit(str(10**LIMB_DIGITS)).cast("decimal(21,0)")
+
+    def add(so_far: Column, limb: Column) -> Column:
+        total = limb + so_far["carry"]
+        rest = F.pmod(total, base)
+        digits = F.concat(F.lpad(rest.cast("string"), LIMB_DIGITS, "0"), so_far["digits"])
+        return F.struct(F.call_function("div", total - rest, base).alias("carry"), digits.alias("digits"))
+
+    return F.aggregate(limbs, F.expr("struct(0L AS carry, '' AS digits)"), add)
 
 
 def join_limbs(limbs: Sequence[Column]) -> Column:
     """The decimal text of summed limbs, which may be negative or longer than a limb."""
-    carry = F.arrow_udf(_carry, "string")
-    return carry(*(limb.cast("string") for limb in limbs))
+    rising = F.array(*reversed(limbs))
+    is_negative = _carried(rising)["carry"] < 0
+    size = _carried(F.when(is_negative, F.transform(rising, lambda limb: -limb)).otherwise(rising))
+    digits = F.ltrim(F.concat(size["carry"].cast("string"), size["digits"]), F.lit("0"))
+    return F.concat(F.when(is_negative, "-").otherwise(""), F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")))

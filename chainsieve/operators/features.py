@@ -1,28 +1,32 @@
 """The 17 graph, value and timing features of every address.
 
-One address may take part in a third of all transactions, so its rows are never gathered in one task:
+Most addresses are gathered by one shuffle. But one may take part in a third of all transactions, so the rows of a
+hot address never meet in one task:
 
 1. `minute_spans` reduces them to one fixed-size row per address, direction and minute, mostly before the shuffle.
 2. `direction_totals` walks through an address's spans in order. Their number is bounded by the calendar, whatever
    the traffic.
-3. `unique_degrees` counts the distinct sender-receiver pairs, which are spread by both parties.
+3. Its counterparties are counted from the distinct pairs, which are spread by both parties.
 
 Incremental updates store `day_spans` instead, which are fewer and can absorb late rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsieve.functions.addresses import lacks_receiver
-from chainsieve.functions.numbers import safe_ratio
+from chainsieve.functions.numbers import finite, safe_ratio
 from chainsieve.functions.times import DAY, MINUTE, floor_to
-from chainsieve.operators.transactions import PARTIES, amount, legs
+from chainsieve.operators.joins import SLICES, HotKeys
+from chainsieve.operators.transactions import PARTIES, amount, legs, parties
 from chainsieve.schemas import ADDRESS_FEATURES, DOUBLE, FEATURES, INT, INTS, LONG, STRING, record
 
 # The transactions of one address in one direction during one period: how many have an id and how many an amount;
-# the sum of all amounts and of those without a receiver; their mean and squared deviations from it; and timing.
+# the sum of all amounts and of those without a receiver; their mean and squared deviations from it; the sum
+# and squared deviations again at a smaller scale; and timing.
 SPAN = record(
     user_address=STRING,
     direction=STRING,
@@ -33,6 +37,8 @@ SPAN = record(
     unreceived=DOUBLE,
     mean=DOUBLE,
     squared_deviations=DOUBLE,
+    shrunk_total=DOUBLE,
+    shrunk_squared_deviations=DOUBLE,
     timestamps=INT,
     first_seen=LONG,
     last_seen=LONG,
@@ -43,6 +49,11 @@ DAY_SPAN = record(SPAN, seconds=INTS)
 # A period is named by its first second, and by this for rows without a timestamp.
 UNTIMED = -(2**63) + 1
 
+# Where a sum or a square overflows, its copy at this scale, a power of two, is used instead. Amounts below
+# `NEGLIGIBLE` cannot matter then, and count as 0 there.
+SHRINK = 2.0**-560
+NEGLIGIBLE = 1e100
+
 UNIQUE_DEGREES = ["user_unique_in_degree", "user_unique_out_degree"]
 
 # For each other feature that exists in both directions, the total that it shows.
@@ -61,34 +72,43 @@ def _named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def _tally(transactions: DataFrame, by: Sequence[str], length: int, seconds: str) -> DataFrame:
-    """Aggregate per address, direction and period of the given length; ``seconds`` aggregates each row's ``second``."""
+def _or_else(number: str, after_overflow: str) -> str:
+    return f"if(abs({number}) < double('inf'), {number}, {after_overflow})"
+
+
+def _sides(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    flags = F.col("_id").isNotNull().alias("has_id"), lacks_receiver(F.col("to_address")).alias("lacks_receiver")
+    return legs(transactions, *by, amount(), "block_timestamp", *flags)
+
+
+def _tally(sides: DataFrame, by: Sequence[str], length: int, **more: str) -> DataFrame:
+    """Aggregate per address, direction and period of the given length; ``more`` may use each row's ``second``."""
     timestamp = F.col("block_timestamp")
-    sides = legs(
-        transactions,
-        *by,
-        amount(),
-        F.coalesce(floor_to(timestamp, length), F.lit(UNTIMED)).alias("period"),
-        F.pmod(timestamp, F.lit(length)).cast("int").alias("second"),
-        F.col("_id").isNotNull().alias("has_id"),
-        lacks_receiver(F.col("to_address")).alias("lacks_receiver"),
+    timed = sides.withColumns(
+        {
+            "period": F.coalesce(floor_to(timestamp, length), F.lit(UNTIMED)),
+            "second": F.pmod(timestamp, F.lit(length)).cast("int"),
+            "shrunk": F.expr(f"if(abs(amount) < {NEGLIGIBLE}, 0, amount * {SHRINK})"),
+        }
     )
     # Equal amounts are singled out so that rounding cannot give them a spread.
-    return sides.groupBy(*by, "user_address", "direction", "period").agg(
+    mean = _or_else("try_divide(sum(amount), count(amount))", f"try_divide(sum(shrunk), count(amount)) / {SHRINK}")
+    return timed.groupBy(*by, "user_address", "direction", "period").agg(
         *_named(
             degree="count_if(has_id)",
             amounts="count(amount)",
             total="sum(amount)",
             unreceived="sum(if(lacks_receiver, amount, NULL))",
-            mean="if(min(amount) = max(amount), min(amount), try_divide(sum(amount), count(amount)))",
+            mean=f"if(min(amount) = max(amount), min(amount), {mean})",
             squared_deviations="if(min(amount) = max(amount), 0, var_pop(amount) * count(amount))",
-            seconds=seconds,
+            shrunk_total="sum(shrunk)",
+            shrunk_squared_deviations="if(min(amount) = max(amount), 0, var_pop(shrunk) * count(amount))",
+            **more,
         )
     )
 
 
-def minute_spans(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """``by`` and one `SPAN` per minute. A bit mask of the active seconds keeps the aggregate's state fixed in size."""
+def _minutes(sides: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
     idle_runs = "split(trim(TRAILING '0' FROM bin(seconds)), '1')"
     timing = _named(
         timestamps="bit_count(seconds)",
@@ -96,25 +116,38 @@ def minute_spans(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> Dat
         last_seen="period + length(bin(seconds)) - 1",
         longest_gap=f"CASE WHEN bit_count(seconds) > 1 THEN length(array_max({idle_runs})) + 1L END",
     )
-    return _tally(transactions, by, MINUTE, "bit_or(shiftleft(1L, second))").select("*", *timing).drop("seconds")
+    tallied = _tally(sides, by, MINUTE, seconds="bit_or(shiftleft(1L, second))", **more)
+    return tallied.select("*", *timing).drop("seconds")
+
+
+def minute_spans(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """``by`` and one `SPAN` per minute. A bit mask of the active seconds keeps the aggregate's state fixed in size."""
+    return _minutes(_sides(transactions, by), by)
 
 
 def day_spans(transactions: DataFrame, stored: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
     """``by`` and one `DAY_SPAN` per day of the transactions, merged with the ``stored`` span of that day, if any."""
     keys = [*by, "user_address", "direction", "period"]
-    both = _tally(transactions, by, DAY, "collect_set(second)").alias("new").join(stored.alias("old"), keys, "left")
+    new = _tally(_sides(transactions, by), by, DAY, seconds="collect_set(second)")
+    both = new.alias("new").join(stored.alias("old"), keys, "left")
 
     def merged(name: str, of_both: str | None = None) -> str:
         return f"coalesce({of_both or f'new.{name} + old.{name}'}, new.{name}, old.{name}) AS {name}"
 
     # Means and deviations are combined as in Chan, Golub and LeVeque (1979).
-    step = "(new.mean - old.mean) * try_divide(new.amounts, new.amounts + old.amounts)"
-    between = f"{step} * (new.mean - old.mean) * old.amounts"
+    def step(scale: float) -> str:
+        return f"(new.mean * {scale} - old.mean * {scale})"
+
+    def deviations(name: str, scale: float) -> str:
+        return merged(name, f"new.{name} + old.{name} + {step(scale)} * {share} * {step(scale)} * old.amounts")
+
+    share = "try_divide(new.amounts, new.amounts + old.amounts)"
     days = both.selectExpr(
         *keys,
-        *map(merged, ["degree", "amounts", "total", "unreceived"]),
-        merged("mean", f"old.mean + {step}"),
-        merged("squared_deviations", f"new.squared_deviations + old.squared_deviations + {between}"),
+        *map(merged, ["degree", "amounts", "total", "shrunk_total", "unreceived"]),
+        merged("mean", _or_else(f"old.mean + {step(1)} * {share}", f"old.mean * (1 - {share}) + new.mean * {share}")),
+        deviations("squared_deviations", 1),
+        deviations("shrunk_squared_deviations", SHRINK),
         "sort_array(array_union(new.seconds, coalesce(old.seconds, array()))) AS seconds",
     )
     timing = _named(
@@ -126,45 +159,59 @@ def day_spans(transactions: DataFrame, stored: DataFrame, by: Sequence[str] = ("
     return days.select("*", *timing)
 
 
-def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",), **more: str) -> DataFrame:
     """Counts, amounts and timing per address and direction, with null where they are undefined.
 
     ``rate`` is transactions per distinct timestamp, ``velocity`` the total amount over the longest gap, and
-    ``acceleration`` the velocity over that gap again.
+    ``acceleration`` the velocity over that gap again. ``more`` names further aggregates of the spans.
     """
     keys = ["user_address", *by, "direction"]
     in_order = Window.partitionBy(keys).orderBy("period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Means are measured from the address's first one, as squaring huge amounts would lose their differences.
+    first_mean = F.first("mean", ignorenulls=True).over(so_far)
     walked = spans.withColumns(
         {
             "pause": F.try_subtract("first_seen", F.lag("last_seen").over(in_order)),
-            "shift": F.col("mean") - F.first("mean", ignorenulls=True).over(so_far),
+            "shift": F.col("mean") - first_mean,
+            "shrunk_shift": F.col("mean") * SHRINK - first_mean * SHRINK,
         }
     )
-    between_spans = "sum(amounts * shift * shift) - try_divide(pow(sum(amounts * shift), 2), sum(amounts))"
+
+    def stddev(squares: str, shift: str) -> str:
+        between_spans = f"sum(amounts * {shift} * {shift}) - try_divide(pow(sum(amounts * {shift}), 2), sum(amounts))"
+        return f"sqrt(try_divide(sum({squares}) + abs({between_spans}), sum(amounts) - 1))"
+
     zero_if_all_tie = "if(sum(if(timestamps > 0, degree, 0)) > 1, 0, NULL)"
     totals = walked.groupBy(keys).agg(
         *_named(
             tx_count="sum(degree)",
             distinct_timestamps="coalesce(sum(timestamps), 0)",
+            amounts="sum(amounts)",
             total_amount="sum(total)",
+            shrunk_total="sum(shrunk_total)",
             unreceived_amount="sum(unreceived)",
-            mean_amount="try_divide(sum(total), sum(amounts))",
-            stddev_amount=f"sqrt(try_divide(sum(squared_deviations) + abs({between_spans}), sum(amounts) - 1))",
+            stddev_amount=stddev("squared_deviations", "shift"),
+            shrunk_stddev=stddev("shrunk_squared_deviations", "shrunk_shift"),
             first_seen="min(first_seen)",
             last_seen="max(last_seen)",
             max_gap_seconds=f"coalesce(max(greatest(longest_gap, pause)), {zero_if_all_tie})",
+            **more,
         )
     )
-    velocity = safe_ratio("total_amount", "max_gap_seconds")
-    return totals.withColumns(
-        {
-            "rate": safe_ratio("tx_count", "distinct_timestamps"),
-            "velocity": velocity,
-            "acceleration": safe_ratio(velocity, "max_gap_seconds"),
-        }
-    )
+
+    def total_over(*divisors: str) -> Column:
+        plain, shrunk = (reduce(safe_ratio, divisors, total) for total in ("total_amount", "shrunk_total"))
+        return F.coalesce(finite(plain), shrunk / SHRINK)
+
+    derived = {
+        "mean_amount": total_over("amounts"),
+        "stddev_amount": F.coalesce(finite(F.col("stddev_amount")), F.col("shrunk_stddev") / SHRINK),
+        "rate": safe_ratio("tx_count", "distinct_timestamps"),
+        "velocity": total_over("max_gap_seconds"),
+        "acceleration": total_over("max_gap_seconds", "max_gap_seconds"),
+    }
+    return totals.withColumns(derived).drop("amounts", "shrunk_total", "shrunk_stddev")
 
 
 def distinct_pairs(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
@@ -173,16 +220,20 @@ def distinct_pairs(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> D
     return transactions.where(both_known).select(*by, *PARTIES).distinct()
 
 
-def unique_degrees(pairs: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """The exact number of counterparties of each address in each direction, from distinct pairs."""
+def _count_sides(distinct_sides: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = _named(
         user_unique_in_degree="count_if(direction = 'in')", user_unique_out_degree="count_if(direction = 'out')"
     )
-    return legs(pairs, *by).groupBy("user_address", *by).agg(*counts)
+    return distinct_sides.groupBy("user_address", *by).agg(*counts)
+
+
+def unique_degrees(pairs: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """The exact number of counterparties of each address in each direction, from distinct pairs."""
+    return _count_sides(legs(pairs, *by), by)
 
 
 def fill_features(features: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """The keys and the features in their fixed order, with 0 for whatever is null or has overflowed."""
+    """The keys and the features in their fixed order, with 0 for whatever is null or too large for a double."""
     filled = [
         f"if(abs({name}) < double('inf'), {name}, 0) AS {name}"
         if ADDRESS_FEATURES[name].dataType == DOUBLE
@@ -192,30 +243,50 @@ def fill_features(features: DataFrame, by: Sequence[str] = ("chain",)) -> DataFr
     return features.selectExpr(*by, "user_address", *filled)
 
 
-def assemble_features(totals: DataFrame, degrees: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
-    """Lay `direction_totals` and `unique_degrees` side by side. The null address gets a row of zeros."""
-
+def _side_by_side(totals: DataFrame, by: Sequence[str], features: Mapping[str, str]) -> DataFrame:
     def total(name: str, direction: str) -> str:
         return f"max(if(direction = '{direction}' AND user_address IS NOT NULL, {name}, NULL))"
 
     columns = {
         feature.format(direction): total(name, direction)
-        for feature, name in DIRECTED_FEATURES.items()
+        for feature, name in features.items()
         for direction in ("in", "out")
     }
-    sides = totals.groupBy("user_address", *by).agg(*_named(**columns, balance=total("unreceived_amount", "out")))
+    return totals.groupBy("user_address", *by).agg(*_named(**columns, balance=total("unreceived_amount", "out")))
+
+
+def assemble_features(totals: DataFrame, degrees: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
+    """Lay `direction_totals` and `unique_degrees` side by side. The null address gets a row of zeros."""
+    sides = _side_by_side(totals, by, DIRECTED_FEATURES)
     return fill_features(sides.join(degrees.hint("merge"), ["user_address", *by], "left"), by)
 
 
+def _features_of_ordinary(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One partitioning by address serves every step."""
+    by_counterparty = Window.partitionBy("user_address", *by, "direction").orderBy("counterparty")
+    is_new = ~F.col("counterparty").eqNullSafe(F.lag("counterparty").over(by_counterparty))
+    marked = sides.repartition("user_address", *by).withColumn("is_new", is_new)
+    totals = direction_totals(_minutes(marked, by, others="count_if(is_new)"), by, others="sum(others)")
+    return fill_features(_side_by_side(totals, by, {**DIRECTED_FEATURES, "user_unique_{}_degree": "others"}), by)
+
+
+def _features_of_hot(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    spans = _minutes(sides, by).repartition("user_address", *by)
+    pairs = sides.select("user_address", *by, "direction", "counterparty").dropna(subset="counterparty").distinct()
+    return assemble_features(direction_totals(spans, by), _count_sides(pairs, by), by)
+
+
 def address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:
     """One row of features per sender or receiver in each group; the ``by`` columns must not be null.
 
     Every row counts, also failed and repeated ones, and addresses are compared as exact text. ``balance`` is
     the amount sent to no receiver, not a net flow.
     """
-    # One partitioning by address serves the walk in each direction, the pivot and the final join.
-    spans = minute_spans(transactions, by).repartition("user_address", *by)
-    return assemble_features(direction_totals(spans, by), unique_degrees(distinct_pairs(transactions, by), by), by)
+    sides, hot = _sides(transactions, by), HotKeys(parties(transactions, *by), ["user_address", *by])
+    if not hot:
+        return _features_of_ordinary(sides, by)
+    sliced, is_hot = hot.with_slices(sides), F.col(SLICES) > 1
+    return _features_of_ordinary(sliced.where(~is_hot), by).union(_features_of_hot(sliced.where(is_hot), by))
 
 
 def known_address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) -> DataFrame:

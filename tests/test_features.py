@@ -68,10 +68,18 @@ def test_a_small_spread_of_huge_amounts_is_kept(spark):
     assert features_of(spark, rows)["a"].user_stddev_out == pytest.approx(statistics.stdev(amounts))
 
 
-def test_overflowing_features_are_zero(spark):
-    rows = [transaction("t", "a", "b", "1.7e308", 0), transaction("u", "a", "b", "1e308", 90)]
-    sender = features_of(spark, rows)["a"]
-    assert (sender.user_out_degree, sender.user_mean_out, sender.user_stddev_out, sender.out_velocity) == (2, 0, 0, 0)
+@pytest.mark.parametrize("amounts", [(1e160, 3e160), (1e308, 1e308), (1.7e308, 1e308, 5.0), (1e308, -1e308)], ids=str)
+def test_means_and_deviations_survive_overflowing_sums(spark, amounts):
+    rows = [
+        transaction(f"t{n}", f"every {gap}", "b", str(amount), gap * n)
+        for gap in (4, 100)
+        for n, amount in enumerate(amounts)
+    ]
+    found = features_of(spark, rows)
+    for gap in (4, 100):
+        sender, mean = found[f"every {gap}"], statistics.mean(amounts)
+        expected = mean, statistics.stdev(amounts), mean / gap * len(amounts)
+        assert (sender.user_mean_out, sender.user_stddev_out, sender.out_velocity) == pytest.approx(expected)
 
 
 def test_a_busy_address_is_reduced_to_one_row_per_minute(spark):

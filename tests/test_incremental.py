@@ -62,6 +62,13 @@ def test_a_late_row_shortens_the_longest_gap_even_after_a_stopped_run(spark, tmp
     assert velocity() == 1800 / 600
 
 
+def test_merged_deviations_survive_overflowing_squares(spark, tmp_path):
+    table = incremental.FeatureTable(spark, str(tmp_path))
+    for amount in ("1e308", "1.6e308"):
+        table.merge(frame(spark, [transaction("t", "a", "a", amount)], "block_transactions"), amount)
+    assert_same_rows(table.read().select("user_mean_out", "user_stddev_out"), [(1.3e308, 0.18**0.5 * 1e308)])
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_the_newest_wallet_version_wins_in_any_order(spark, tmp_path, order):
     def dump(dump_id, dumped_at, **document):

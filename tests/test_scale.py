@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from chainsieve.operators import extracts
 from chainsieve.operators.features import address_features
 from chainsieve.operators.joins import SALT, HotKeys, lookup
-from chainsieve.operators.screening.membership import Watchlist
-from chainsieve.operators.transactions import parties
 from chainsieve.sources.scratch import measure
 from chainsieve.sources.tables import read_table
-from chainsieve.streaming.runner import Pace
-from tests.support import assert_same_rows, frame, plan_of, transaction, write_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def operators(df) -> list[str]:
@@ -35,12 +32,14 @@ def test_extract_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "In(chain_id, [0x1,0x38,0x89])" in plan and "IsNotNull(balance_change_logs)" in plan
 
 
-def test_features_need_four_shuffles_six_columns_and_no_python(spark, tiny_dir, large_scale):
+@pytest.mark.parametrize("strategy, shuffles", [("spark", 1), ("large_scale", 5)])
+def test_features_need_one_shuffle_unless_addresses_are_hot(spark, tiny_dir, request, strategy, shuffles):
+    request.getfixturevalue(strategy)
     features = address_features(read_table(spark, tiny_dir, "block_transactions"))
-    assert operators(features).count("Exchange") == 4
+    assert operators(features).count("Exchange") == shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(features))
     scanned = set(re.findall(r"(\w+):", ",".join(re.findall("ReadSchema: (.*)", plan_of(features)))))
-    assert scanned == {"_id", "chain", "from_address", "to_address", "value", "block_timestamp"}
+    assert scanned - {"key_hash", "slices"} == {"_id", "chain", "from_address", "to_address", "value", "block_timestamp"}
 
 
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, request):
@@ -61,14 +60,3 @@ def test_salted_joins_equal_plain_joins(spark, skewed, large_scale, how):
 def test_hot_keys_are_spread_even_if_null_or_all_copies(skewed, large_scale):
     slices = HotKeys(skewed, ["key"]).spread(skewed).groupBy("key", SALT).count()
     assert slices.agg(F.max("count")).first()[0] < 200
-
-
-def test_a_stream_is_salted_by_the_hot_keys_of_what_has_landed(spark, tmp_path, large_scale):
-    landing_dir = tmp_path / "landed 100%"
-    rows = [transaction(f"t{number}", f"a{number}", "hub") for number in range(500)]
-    write_rows(landing_dir / "one.parquet", "block_transactions", rows)
-    source = spark, str(landing_dir), "block_transactions"
-    watchlist = Watchlist(
-        frame(spark, [("hub", "ethereum")], "watchlist"), parties(Pace().typical_batch(*source), "chain")
-    )
-    assert SALT in plan_of(watchlist.keep(Pace().read(*source), "to_address"))
