@@ -1,36 +1,41 @@
 """Cutting each group's feature space into cells of bounded size, and finding the cells near a point.
 
-The cells are the leaves of a k-d tree grown on a sample. Every node also has the bounding box and the number
+The cells are the leaves of a k-d tree grown on a fixed share of the points. A large group's tree is grown in
+layers: first its top, then the subtrees below that side by side. Every node also has the bounding box and the number
 of the points below it, which lets a search skip whole subtrees. A point's ``id`` serves as one more
 coordinate: it splits crowds of equal points, and settles ties in distance just as the search does.
 """
 
 from collections import deque
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainsieve.functions.numbers import uniform_draw
 from chainsieve.operators.detection.models import (
     Columns,
     Model,
     columns_of,
-    fit_models,
+    grouped,
     map_with_model,
     matrix,
     refit_models,
 )
+from chainsieve.operators.joins import lookup
 from chainsieve.schemas import DOUBLES, INT, INTS, LONGS, record
+from chainsieve.session import task_rows
 from chainsieve.sources.scratch import Measured, store
+from chainsieve.sources.tables import empty_table
 
 # Distances are compared at this many decimals, so that rounding noise does not break ties.
 DECIMALS = 9
 
-# A node is split while it has more sampled points than this; the whole sample is bounded too.
+# A node is split while it has more sampled points than this.
 SAMPLED_PER_CELL = 64
-MAX_SAMPLED = 1_000_000
 
 # A side of a split is tiny if it has fewer sampled points than this, or a smaller share of the node's.
 SMALLEST_SIDE = SAMPLED_PER_CELL // 3
@@ -61,19 +66,19 @@ def _with_ids(points: pa.Table) -> np.ndarray:
 
 def _choose_split(points: np.ndarray) -> tuple[int, float]:
     """The axis and cut that leave the most variance between the two sides, if possible without a tiny side."""
-    count, id_axis = len(points), points.shape[1] - 1
+    total, id_axis = len(points), points.shape[1] - 1
     ordered = np.sort(points, axis=0)
     values = ordered[:, :id_axis] - ordered[0, :id_axis]
     (diameter,) = lengths(values[-1:])
     if diameter == 0:
-        return id_axis, ordered[(count - 1) // 2, id_axis]
+        return id_axis, ordered[(total - 1) // 2, id_axis]
 
     # Entry [i, axis] of these arrays is about the cut after the i-th smallest value on that axis.
-    below = np.arange(1, count)[:, None]
+    below = np.arange(1, total)[:, None]
     sums = np.cumsum(values, axis=0)
-    between_sides = np.square(sums[-1] * below / count - sums[:-1]) / (below * (count - below))
+    between_sides = np.square(sums[-1] * below / total - sums[:-1]) / (below * (total - below))
     possible = values[1:] > values[:-1]
-    balanced = possible & (np.minimum(below, count - below) >= max(SMALLEST_SIDE, count * SMALLEST_SHARE))
+    balanced = possible & (np.minimum(below, total - below) >= max(SMALLEST_SIDE, total * SMALLEST_SHARE))
     best = np.argmax(np.where(balanced if balanced.any() else possible, between_sides, -1))
 
     row, axis = np.unravel_index(best, between_sides.shape)
@@ -81,8 +86,8 @@ def _choose_split(points: np.ndarray) -> tuple[int, float]:
     return axis, min((last_below + first_above) / 2, np.nextafter(first_above, last_below))
 
 
-def _grow_tree(sample: pa.Table) -> Model:
-    """Nodes are numbered breadth first, so children come after their parent."""
+def _grow_subtree(sample: pa.Table) -> pa.Table:
+    """The group, the ``cell`` and a `TREE` for it. Nodes are numbered breadth first, so children come after their parent."""
     nodes, waiting = [], deque([_with_ids(sample)])
     while waiting:
         points = waiting.popleft()
@@ -92,6 +97,19 @@ def _grow_tree(sample: pa.Table) -> Model:
         axis, cut = _choose_split(points)
         nodes.append((axis, cut, len(nodes) + len(waiting) + 1))
         waiting += [points[points[:, axis] <= cut], points[points[:, axis] > cut]]
+    subtree = sample.drop_columns(["id", "vector"])[:1]
+    for field, values in zip(to_arrow_schema(TREE), zip(*nodes)):
+        subtree = subtree.append_column(field, pa.array([values], field.type))
+    return subtree
+
+
+def _graft(tree: Model | None, subtrees: pa.Table) -> Model:
+    """Put each subtree's root in the place of its cell, and its other nodes after all those so far."""
+    nodes = list(zip(*(tree[name] for name in TREE.names))) if tree else [None]
+    for subtree in subtrees.sort_by("cell").to_pylist():
+        lefts = [left and left + len(nodes) - 1 for left in subtree["left"]]
+        nodes[subtree["cell"]], *others = zip(subtree["axis"], subtree["cut"], lefts)
+        nodes += others
     return dict(zip(TREE.names, zip(*nodes)))
 
 
@@ -117,14 +135,37 @@ def _enclose(tree: Model | None, extents: pa.Table) -> Model:
     return {"left": left, "sizes": sizes, "lows": lows, "highs": highs}
 
 
+def _grow_trees(sample: DataFrame, by: str, most_points: int) -> Measured:
+    """Each group's `TREE`, for a sample of at most ``most_points``. No task sees more points than it may take."""
+    per_task = max(task_rows(sample.sparkSession), 4 * SAMPLED_PER_CELL)
+    located = sample.select(by, "user_address", "id", "vector", F.lit(0).alias("cell"))
+    trees = Measured(empty_table(sample.sparkSession, record(sample.select(by).schema, TREE)), 0, 0)
+
+    def extended(points: DataFrame) -> Measured:
+        cells = grouped(points.select(by, "cell", "id", "vector"), by, "cell")
+        subtrees = cells.applyInArrow(_grow_subtree, record(points.select(by, "cell").schema, TREE))
+        finished = trees.df.join(points.select(by).distinct(), by, "left_anti")
+        return store(refit_models(subtrees, trees.df, by, _graft, TREE).unionByName(finished))
+
+    if most_points <= per_task:
+        return extended(located)
+    for layer in count(1):
+        sizes = store(located.groupBy(by, "cell").count())
+        sized = lookup(located, sizes, [by, "cell"])
+        trees = extended(sized.where(uniform_draw("user_address", layer) * F.col("count") < per_task))
+        if sizes.df.where(F.col("count") > per_task).isEmpty():
+            return trees
+        thinned = sized.where(F.col("count") > per_task).select(located.columns)
+        located = store(map_with_model(thinned, trees, by, _locate, record(located.schema))).df
+
+
 def index_points(points: Measured, is_candidate: Column, by: str, cell_rows: int) -> tuple[Measured, Measured]:
     """The points with their ``cell``, and each group's `BOXES` around the candidates among them.
 
-    A cell holds about ``cell_rows`` candidates or fewer, unless the bound on the sample demands larger cells.
+    A cell holds about ``cell_rows`` candidates or fewer, however large its group or any other is.
     """
-    fraction = min(SAMPLED_PER_CELL / cell_rows, MAX_SAMPLED / max(points.rows, 1))
-    sample = points.df.where(is_candidate & (uniform_draw("user_address", 0) < fraction))
-    trees = store(fit_models(sample.select(by, "id", "vector"), by, _grow_tree, TREE))
+    sample = points.df.where(is_candidate & (uniform_draw("user_address", 0) < SAMPLED_PER_CELL / cell_rows))
+    trees = _grow_trees(sample, by, points.rows)
     located = store(map_with_model(points, trees, by, _locate, record(points.df.schema, cell=INT)))
     coordinates = located.df.where(is_candidate).selectExpr(
         by, "cell", "posexplode(array_append(vector, double(id))) AS (axis, x)"

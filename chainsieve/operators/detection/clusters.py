@@ -5,7 +5,6 @@ sample that favours distant points, which dominate the cost of heavy-tailed feat
 runs over all rows, shuffling only partial sums, until hardly any row changes its cluster.
 """
 
-import logging
 from functools import partial
 
 import numpy as np
@@ -27,8 +26,6 @@ from chainsieve.operators.joins import lookup
 from chainsieve.schemas import BOOLEAN, DOUBLE, DOUBLES, FEATURES, INT, LONG, record
 from chainsieve.sources.scratch import Measured, store
 
-logger = logging.getLogger(__name__)
-
 CLUSTERS = 8
 CORESET_ROWS = 4000
 RESTARTS = 10
@@ -172,7 +169,7 @@ def cluster_addresses(
         if centres.df.where("NOT is_settled").isEmpty():
             break
     else:
-        logger.warning("some clusters had not settled after %d steps", MAX_STEPS)
+        raise RuntimeError(f"the clusters had not settled after {MAX_STEPS} steps")
     schema = record(points.df.select(by, "user_address").schema, cluster=INT, distance=DOUBLE)
     members = store(map_with_model(points, centres, by, _assign, schema)).df
     return _number_clusters(members, by).select(by, "user_address", "cluster_id", "cluster_size", "distance")

@@ -1,8 +1,8 @@
 """Isolation forests (Liu, Ting and Zhou, ICDM 2008), one per group of feature vectors.
 
 A tree needs only a few hundred rows however large its group is. A hash filter therefore draws one bounded
-pool per group, from which all its trees take their samples; only the pools are shuffled. Scoring then is a
-map over all rows. Every draw depends on the seed and the addresses alone, not on order or partitioning.
+pool per group, large enough for all its trees' independent samples; only the pools are shuffled.
+Scoring then is a map over all rows. Every draw depends on the seed and the addresses alone, not on order or partitioning.
 
 A forest is a row of `FOREST`: its group's scaling, and arrays with one element per node. The root of a tree is
 node 1 and node i has the children 2i and 2i + 1. A leaf has feature -1.
@@ -62,11 +62,14 @@ def _z_scores(scaling: Model, rows: pa.Table) -> np.ndarray:
     return (_steady(matrix(rows)) - _steady(scaling["means"])) / deviations
 
 
-def _draw_samples(pool_size: int, settings: ForestSettings, random: np.random.Generator) -> np.ndarray:
-    """For each tree, the positions in the pool of the rows that it is grown on."""
-    if pool_size <= settings.sample_rows:
-        return np.tile(np.arange(pool_size), (settings.trees, 1))
-    return np.stack([random.choice(pool_size, settings.sample_rows, replace=False) for _ in range(settings.trees)])
+def draw_samples(group_size: int, settings: ForestSettings, random: np.random.Generator) -> np.ndarray:
+    """For each tree, the places in the pool of the rows that it is grown on.
+
+    Each tree draws from the whole group. The pool is in random order, so its first rows can stand for those drawn.
+    """
+    rows = min(group_size, settings.sample_rows)
+    drawn = np.stack([random.choice(group_size, rows, replace=False) for _ in range(settings.trees)])
+    return np.searchsorted(np.unique(drawn), drawn)
 
 
 def _draw_splits(points: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +86,8 @@ def _draw_splits(points: np.ndarray, sizes: np.ndarray, random: np.random.Genera
 def _grow(settings: ForestSettings, scaling: Model, pool: pa.Table) -> Model:
     """Grow all trees of a group together, one level at a time."""
     random = np.random.default_rng(settings.seed)
-    points = _z_scores(scaling, pool.sort_by("user_address"))
-    samples = _draw_samples(len(points), settings, random)
+    points = _z_scores(scaling, pool.sort_by([("draw", "ascending"), ("user_address", "ascending")]))
+    samples = draw_samples(scaling["addresses"], settings, random)
     trees, sample_size = samples.shape
 
     # The nodes of the current level, and their sampled rows one node after another.
@@ -162,10 +165,14 @@ def _in_chunks(function: Callable[[np.ndarray], np.ndarray], points: np.ndarray)
     return np.concatenate([function(points[start : start + ROWS_PER_DESCENT]) for start in starts])
 
 
+def _laid_out(forest: Model) -> Model:
+    return {**forest, "trees": _Trees(forest)}
+
+
 def _score(forest: Model | None, rows: pa.Table) -> Columns:
     if forest is None:
         return {**columns_of(rows), "addresses": pa.nulls(len(rows)), "score": pa.nulls(len(rows))}
-    scores = _in_chunks(_Trees(forest).scores, _z_scores(forest, rows))
+    scores = _in_chunks(forest["trees"].scores, _z_scores(forest, rows))
     return {**columns_of(rows), "addresses": np.full(len(rows), forest["addresses"]), "score": scores}
 
 
@@ -173,16 +180,18 @@ def _attribute(forest: Model | None, rows: pa.Table) -> Columns | None:
     if forest is None:
         return None
     points = _z_scores(forest, rows)
-    return {**columns_of(rows), "z_scores": points, "shares": _in_chunks(_Trees(forest).shares, points)}
+    return {**columns_of(rows), "z_scores": points, "shares": _in_chunks(forest["trees"].shares, points)}
 
 
 def fit_forests(vectors: DataFrame, by: str = "chain", settings: ForestSettings = ForestSettings()) -> Measured:
     """One forest per group, grown on its standardised vectors."""
     scaling = store(fit_scaling(vectors, by))
-    # Twice what one tree needs, and more, leaves no real chance of a pool too small for a full sample.
-    pool_rows = max(settings.trees * settings.sample_rows, 2 * settings.sample_rows + 100)
+    # Ten standard deviations beyond the most that the trees can draw leave no real chance of a pool too small.
+    most_drawn = settings.trees * settings.sample_rows
+    pool_rows = most_drawn + 10 * math.sqrt(most_drawn) + 100
     sized = lookup(vectors, scaling.select(by, "addresses"), [by])
-    pools = sized.where(uniform_draw("user_address", settings.seed) * F.col("addresses") < pool_rows)
+    drawn = sized.withColumn("draw", uniform_draw("user_address", settings.seed))
+    pools = drawn.where(F.col("draw") * F.col("addresses") < pool_rows)
     return store(refit_models(pools, scaling.df, by, partial(_grow, settings), FOREST))
 
 
@@ -191,7 +200,8 @@ def score_vectors(vectors: DataFrame | Measured, forests: Measured, by: str = "c
 
     Scores lie between 0 and 1, and above 0.5 for rows that are easy to isolate. Without a forest both are null.
     """
-    return map_with_model(vectors, forests, by, _score, record(rows_of(vectors).schema, addresses=LONG, score=DOUBLE))
+    schema = record(rows_of(vectors).schema, addresses=LONG, score=DOUBLE)
+    return map_with_model(vectors, forests, by, _score, schema, _laid_out)
 
 
 def attribute_scores(scored: DataFrame, forests: Measured, by: str = "chain") -> DataFrame:
@@ -202,7 +212,7 @@ def attribute_scores(scored: DataFrame, forests: Measured, by: str = "chain") ->
     """
     schema = record(scored.schema, z_scores=DOUBLES, shares=DOUBLES)
     parts = "transform(shares, (s, i) -> struct(-s AS rank_key, i, vector[i] AS value, z_scores[i] AS z, s AS share))"
-    ranked = map_with_model(scored, forests, by, _attribute, schema).selectExpr(
+    ranked = map_with_model(scored, forests, by, _attribute, schema, _laid_out).selectExpr(
         by, "user_address", "score", f"posexplode(sort_array({parts})) AS (position, part)"
     )
     return ranked.select(

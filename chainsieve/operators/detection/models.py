@@ -5,6 +5,7 @@ Arrow table, and answers with a dict of columns. Fitting takes bounded input onl
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -24,6 +25,9 @@ Columns = Mapping[str, Any]
 # Once the models are this many times larger than their rows, shuffling both beats broadcasting the models.
 MODELS_OVER_ROWS = 4
 
+# A task keeps this many prepared models. With more groups than that, it sorts its rows by group first.
+PREPARED_MODELS = 8
+
 
 def flat(table: pa.Table, column: str) -> np.ndarray:
     """The elements of an array column, row after row."""
@@ -75,7 +79,7 @@ def _model_row(model: Model, key: pa.ChunkedArray, schema: pa.Schema) -> pa.Tabl
     return to_table({**cells, schema.names[0]: key[:1]}, schema)
 
 
-def _grouped(df: DataFrame, *keys: str) -> GroupedData:
+def grouped(df: DataFrame, *keys: str) -> GroupedData:
     """Group rows for Python code.
 
     The number of partitions is fixed, because Spark would merge small ones however much computing they stand for.
@@ -88,7 +92,7 @@ def fit_models(rows: DataFrame, by: str, fit: Callable[[pa.Table], Model], field
     """One model with the given fields per group. The caller must have bounded the rows of a group."""
     schema = record(rows.select(by).schema, fields)
     arrow_schema = to_arrow_schema(schema)
-    return _grouped(rows, by).applyInArrow(lambda group: _model_row(fit(group), group[by], arrow_schema), schema)
+    return grouped(rows, by).applyInArrow(lambda group: _model_row(fit(group), group[by], arrow_schema), schema)
 
 
 def refit_models(
@@ -103,7 +107,7 @@ def refit_models(
             return arrow_schema.empty_table()
         return _model_row(refit(_sole_model(earlier), group), group[by], arrow_schema)
 
-    return _grouped(rows, by).cogroup(_grouped(models, by)).applyInArrow(refit_group, schema)
+    return grouped(rows, by).cogroup(grouped(models, by)).applyInArrow(refit_group, schema)
 
 
 def map_with_partners(
@@ -120,8 +124,8 @@ def map_with_partners(
         return to_table(apply(their_partners, some_rows) if len(some_rows) else None, arrow_schema)
 
     hot = HotKeys(rows, keys)
-    slices = _grouped(hot.spread(rows_of(rows)), *keys, SALT)
-    copies = _grouped(hot.replicate(partners), *keys, SALT)
+    slices = grouped(hot.spread(rows_of(rows)), *keys, SALT)
+    copies = grouped(hot.replicate(partners), *keys, SALT)
     return slices.cogroup(copies).applyInArrow(apply_to_slice, schema)
 
 
@@ -129,10 +133,10 @@ def split_groups(batch: pa.RecordBatch, by: str) -> Iterator[tuple[Any, pa.Table
     """The key and the rows of each group in a batch."""
     keys = batch[by].dictionary_encode()
     codes = keys.indices.to_numpy()
-    grouped = pa.table(batch).take(np.argsort(codes, kind="stable"))
+    by_group = pa.table(batch).take(np.argsort(codes, kind="stable"))
     sizes = np.bincount(codes)
     for key, end, size in zip(keys.dictionary.to_pylist(), np.cumsum(sizes), sizes):
-        yield key, grouped.slice(end - size, size)
+        yield key, by_group.slice(end - size, size)
 
 
 def map_with_model(
@@ -141,23 +145,30 @@ def map_with_model(
     by: str,
     apply: Callable[[Model | None, pa.Table], Columns | None],
     schema: StructType,
+    prepare: Callable[[Model], Model] = dict,
 ) -> DataFrame:
-    """Call ``apply(model, rows)`` on batches of each group's rows; a group without a model gets None.
+    """Call ``apply(prepare(model), rows)`` on batches of each group's rows; a group without a model gets None.
 
-    Models of small measured size are broadcast and the rows stay in place. Otherwise each model is shuffled
-    to the slices of its group.
+    Models of small measured size are broadcast, each prepared once per task, and the rows stay in place. Otherwise
+    each model is shuffled to the slices of its group.
     """
+
+    def prepared(model: Model | None) -> Model | None:
+        return model and prepare(model)
+
     outweigh_rows = isinstance(rows, Measured) and models.size > MODELS_OVER_ROWS * rows.size
     if outweigh_rows or not models.is_small:
-        return map_with_partners(rows, models.df, [by], lambda model, some: apply(_sole_model(model), some), schema)
+        return map_with_partners(rows, models.df, [by], lambda own, some: apply(prepared(_sole_model(own)), some), schema)
     collected = models.df.toArrow()
     by_key = {key: _model_at(collected, row) for row, key in enumerate(collected[by].to_pylist())}
     shared = models.df.sparkSession.sparkContext.broadcast(by_key)
     arrow_schema = to_arrow_schema(schema)
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model_of = lru_cache(PREPARED_MODELS)(lambda key: prepared(shared.value.get(key)))
         for batch in batches:
             for key, group in split_groups(batch, by):
-                yield from to_table(apply(shared.value.get(key), group), arrow_schema).to_batches()
+                yield from to_table(apply(model_of(key), group), arrow_schema).to_batches()
 
-    return rows_of(rows).mapInArrow(apply_to_batches, schema)
+    ordered = rows_of(rows).sortWithinPartitions(by) if models.rows > PREPARED_MODELS else rows_of(rows)
+    return ordered.mapInArrow(apply_to_batches, schema)

@@ -8,11 +8,18 @@ from chainsieve.operators.detection import clusters, pca
 from chainsieve.operators.detection.cells import index_points
 from chainsieve.operators.detection.density import APPROXIMATE_SLACK, outlier_factors
 from chainsieve.operators.detection.detector import detect
-from chainsieve.operators.detection.forest import ForestSettings, attribute_scores, expected_path, forest_nodes
+from chainsieve.operators.detection.forest import (
+    ForestSettings,
+    attribute_scores,
+    draw_samples,
+    expected_path,
+    forest_nodes,
+)
 from chainsieve.operators.detection.neighbours import nearest_neighbours
 from chainsieve.operators.detection.quantiles import exact_quantiles, inlier_fraction, label_outliers, thresholds
 from chainsieve.operators.detection.scaling import standardize
 from chainsieve.schemas import FEATURES
+from chainsieve.session import TASK_ROWS, changed_settings
 from chainsieve.sources.scratch import store
 from tests import brute_force
 from tests.support import assert_same_rows, frame
@@ -60,6 +67,14 @@ def test_a_forest_grown_on_a_pool_scores_like_one_grown_on_the_whole_group(spark
     assert errors.mean() < 0.02 and errors.max() < 0.1
 
 
+@pytest.mark.parametrize("size", [10, 300, 30_000, 10**10])
+def test_trees_draw_independently_from_a_group_of_any_size(size):
+    samples = draw_samples(size, ForestSettings(), np.random.default_rng(0))
+    rows = min(size, 256)
+    assert all(len(set(sample)) == rows for sample in samples)
+    assert samples.max() + 1 == len(np.unique(samples)) == pytest.approx(size * (1 - (1 - rows / size) ** 100), rel=0.01)
+
+
 def test_a_planted_outlier_is_found_and_blamed_on_its_feature(spark):
     points = np.vstack([np.random.default_rng(0).normal(size=(200, 3)), [0, 40, 0]])
     detection = detect(store(vectors(spark, a=points)))
@@ -125,9 +140,12 @@ def test_neighbours_across_many_cells_equal_brute_force(spark, request, unusual_
     assert nearest_first == brute_force.nearest(points, k)
 
 
-def test_a_crowd_of_equal_points_is_split_over_cells(spark):
-    located, _ = index_points(store(vectors(spark, a=crowded_points())), F.lit(True), "chain", cell_rows=100)
-    assert located.df.groupBy("cell").count().agg(F.max("count")).first()[0] < 200
+@pytest.mark.parametrize("strategy", ["spark", "large_scale"])
+def test_cells_stay_small_however_few_points_a_task_may_take(spark, request, strategy):
+    request.getfixturevalue(strategy)
+    points = store(vectors(spark, a=crowded_points(), b=heavy_tailed(300)))
+    located, _ = index_points(points, F.lit(True), "chain", cell_rows=100)
+    assert located.df.groupBy("chain", "cell").count().agg(F.max("count")).first()[0] < 200
 
 
 def test_the_default_slack_keeps_most_outlier_factors_close(spark):
@@ -137,6 +155,22 @@ def test_the_default_slack_keeps_most_outlier_factors_close(spark):
     assert np.mean(loose[exact > np.quantile(exact, 0.99)] > np.quantile(loose, 0.99)) > 0.8
 
 
+def test_another_chain_changes_no_approximate_neighbours(spark):
+    def neighbours(**others):
+        points = store(vectors(spark, a=heavy_tailed(900), **others))
+        found = nearest_neighbours(points, "chain", 20, slack=APPROXIMATE_SLACK, cell_rows=64)
+        return found.where("id < 900").select("id", F.sort_array("neighbours")).collect()
+
+    with changed_settings(spark, {TASK_ROWS: 1000}):
+        assert_same_rows(neighbours(), neighbours(b=heavy_tailed(3000)))
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="settled"):
+        clusters.cluster_addresses(standardize(vectors(spark, a=heavy_tailed(200))), k=4, width=4)
+
+
 def test_clusters_recover_from_a_poor_coreset(spark, monkeypatch):
     monkeypatch.setattr(clusters, "CORESET_ROWS", 30)
     few = [[0, 0, 0, 0]] * 50 + [[1, 0, 0, 0]] * 3
