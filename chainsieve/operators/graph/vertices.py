@@ -23,10 +23,12 @@ class Vertices:
     table: Measured
 
     @classmethod
-    def of(cls, transactions: DataFrame, watchlist: Watchlist) -> "Vertices":
-        """All senders and receivers that are accounts."""
+    def of(cls, transactions: DataFrame, watchlist: Watchlist | None = None) -> "Vertices":
+        """All senders and receivers that are accounts. Without a watchlist none is listed."""
         accounts = address_universe(transactions, "chain").where(is_account(F.col("user_address")))
-        return cls(number_rows(watchlist.mark(accounts, {"is_listed": "user_address"}), "chain", "user_address"))
+        unlisted = accounts.withColumn("is_listed", F.lit(False))
+        marked = watchlist.mark(accounts, {"is_listed": "user_address"}) if watchlist else unlisted
+        return cls(number_rows(marked, "chain", "user_address"))
 
     @property
     def df(self) -> DataFrame:

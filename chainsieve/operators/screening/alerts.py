@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from chainsieve.chains import MAIN_CHAIN
 from chainsieve.functions import messages
 from chainsieve.functions.messages import DEFAULT_WORDING, Wording
-from chainsieve.functions.numbers import safe_ratio, sum_or_zero
+from chainsieve.functions.numbers import sum_or_zero
 from chainsieve.functions.times import HOUR, floor_to, utc_date
-from chainsieve.operators.copies import first_per_key
+from chainsieve.operators.enrichment import token_markets, transfer_worth
 from chainsieve.operators.joins import lookup
 from chainsieve.operators.screening.membership import Watchlist
 from chainsieve.operators.transactions import amount, legs
-from chainsieve.sources.scratch import store
 
 ALERT_KEY = ["chain", "_id", "direction"]
 
@@ -62,9 +61,7 @@ def transfer_alerts(transfers: DataFrame, tokens: DataFrame, watchlist: Watchlis
     """Up to two alerts per token transfer, with the token's symbol and the dollar value where those are known."""
     on_chain = transfers.withColumn("chain", F.lit(MAIN_CHAIN))
     hits = _warned_parties(on_chain, watchlist, "transaction_hash", "log_index", "contract_address", "value").distinct()
-    one_per_address = first_per_key(tokens, ["address"], "_id")
-    markets = one_per_address.selectExpr("address AS contract_address", "symbol", "decimals", "price")
-    return lookup(hits, store(markets), ["contract_address"], "left").select(
+    return lookup(hits, token_markets(tokens), ["contract_address"], "left").select(
         "transaction_hash",
         "log_index",
         "direction",
@@ -72,7 +69,7 @@ def transfer_alerts(transfers: DataFrame, tokens: DataFrame, watchlist: Watchlis
         "flagged_address",
         "contract_address",
         "symbol",
-        (safe_ratio(amount(), F.pow(F.lit(10.0), "decimals")) * F.col("price")).alias("amount_usd"),
+        transfer_worth().alias("amount_usd"),
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsieve.chains import CHAIN_IDS
 from chainsieve.functions.numbers import sum_or_zero
 from chainsieve.operators.copies import first_per_key
 from chainsieve.operators.detection.neighbours import nearest_neighbours
 from chainsieve.operators.detection.scaling import feature_name
+from chainsieve.operators.enrichment import chain_id
 from chainsieve.operators.joins import lookup, number_rows
 from chainsieve.operators.screening.membership import Watchlist, list_entries
 from chainsieve.operators.transactions import PARTIES, amount, is_first_leg, legs, succeeded, without_copies
@@ -53,9 +53,8 @@ def listed_profiles(
     watchlist: DataFrame, wallets: DataFrame, multichain_wallets: DataFrame, contracts: DataFrame
 ) -> DataFrame:
     """Each list entry with its wallet's balances and its contract's name, where documents have them."""
-    chain_ids = F.create_map(*(F.lit(text) for pair in CHAIN_IDS.items() for text in pair))
     addresses = list_entries(watchlist).withColumnRenamed("user_address", "address")
-    entries = store(addresses.withColumn("chain_id", chain_ids[F.col("chain")]))
+    entries = store(addresses.withColumn("chain_id", chain_id()))
 
     def details(documents: DataFrame, keys: list[str], *columns: str) -> DataFrame:
         of_listed = lookup(documents.selectExpr("_id", *keys, *columns), entries.select(*keys), keys, "left_semi")

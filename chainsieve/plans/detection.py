@@ -1,6 +1,7 @@
 """Find the unusual addresses of every chain, and help an analyst to judge the findings."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from chainsieve.operators.detection.clusters import CLUSTERS, cluster_addresses
 from chainsieve.operators.detection.density import NEIGHBOURHOOD, label_by_density, outlier_factors
 from chainsieve.operators.detection.detector import Detection, detect, forest_scores
 from chainsieve.operators.detection.drift import compare_periods
+from chainsieve.operators.detection.evaluation import detection_quality
 from chainsieve.operators.detection.forest import ForestSettings, attribute_scores
-from chainsieve.operators.detection.quantiles import CONTAMINATION, OUTLIER, count_labels
+from chainsieve.operators.detection.quantiles import CONTAMINATION, OUTLIER, count_labels, label_outliers, thresholds
 from chainsieve.operators.detection.scaling import feature_vectors, standardize
 from chainsieve.operators.detection.sweep import sweep_contamination
 from chainsieve.operators.features import address_features, fill_features, token_features
 from chainsieve.plans.features import feature_files
 from chainsieve.plans.saved_detectors import TRAINING_UNTIL, address_vectors
-from chainsieve.plans.screening import transactions_and_watchlist
+from chainsieve.plans.screening import current_watchlist, transactions_and_watchlist
 from chainsieve.schemas import ADDRESS_FEATURES, CHAIN, FEATURES, record
 from chainsieve.sources.csv_files import scan_csv_typed, sink_csv_overwrite
 from chainsieve.sources.scratch import Measured, output_folder, store
@@ -150,6 +152,23 @@ def detector_agreement(spark: SparkSession, data_dir: str, contamination: float
     return flagged.select(*keys, "score", "lof", "by_forest", "by_lof")
 
 
+def evaluate_detectors(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
+    """Measure how well the forest, the local outlier factor and a mere count of traffic find the listed addresses."""
+    vectors, keys = chain_vectors(spark, data_dir), ["chain", "user_address"]
+    detection = detect(vectors)
+    factors = outlier_factors(standardize(vectors.df, scaling=detection.detector.scaling))
+    degree = sum(F.col("vector")[FEATURES.index(name)] for name in ("user_in_degree", "user_out_degree"))
+    degrees = vectors.select(*keys, degree.alias("score"))
+    labelled = {
+        "forest": detection.labelled,
+        "lof": label_by_density(factors).withColumnRenamed("lof", "score"),
+        "degree": label_outliers(degrees.df, thresholds(degrees, "chain", "score"), "chain", "score"),
+    }
+    judged = [rows.select(*keys, F.lit(name).alias("detector"), "score", "label") for name, rows in labelled.items()]
+    watchlist = current_watchlist(spark, data_dir, lists_dir)
+    return detection_quality(watchlist.mark(reduce(DataFrame.union, judged), {"is_listed": "user_address"}))
+
+
 def address_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 42) -> DataFrame:
     """Group each chain's addresses into ``k`` types of behaviour, so that tiny or distant groups stand out."""
     return cluster_addresses(standardize(chain_vectors(spark, data_dir).df), k=k, seed=seed)
@@ -177,6 +196,7 @@ JOBS = [
     outlier_projection,
     local_outlier_factor,
     detector_agreement,
+    evaluate_detectors,
     address_clusters,
     feature_drift,
 ]

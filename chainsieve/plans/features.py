@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import week_start
-from chainsieve.operators import features, flows, gaps, ingest, transactions
+from chainsieve.operators import enrichment, features, flows, gaps, ingest, transactions
 from chainsieve.schemas import ADDRESS_FEATURES
 from chainsieve.sources.csv_files import ChainFiles
 from chainsieve.sources.headers import first_lines, missing_columns
@@ -104,6 +104,21 @@ def lending_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.lending_activity(read_table(spark, data_dir, "lending_events"))
 
 
+def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every transaction its called contract, and the token transfers and lending events it caused, in dollars.
+
+    The result replaces ``enriched_transactions``. Transfers and events that belong to no transaction are set aside
+    in ``unmatched_transfers`` and ``unmatched_events``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    names = ("block_transactions", "token_transfers", "lending_events", "tokens", "smart_contracts")
+    rows, transfers, events, tokens, contracts = (read_table(spark, data_dir, name) for name in names)
+    replace_table(enrichment.without_transaction(transfers, rows), f"{output_dir}/unmatched_transfers")
+    replace_table(enrichment.without_transaction(events, rows), f"{output_dir}/unmatched_events")
+    enriched = enrichment.enriched(rows, transfers, events, tokens, contracts)
+    return replace_table(enriched, f"{output_dir}/enriched_transactions", ["chain"])
+
+
 JOBS = [
     address_features,
     address_features_from_csv,
@@ -118,4 +133,5 @@ JOBS = [
     address_net_flow,
     token_exact_balances,
     lending_wallet_activity,
+    enrich_transactions,
 ]

@@ -126,3 +126,23 @@ SELECT wallet, reserve,
        sum(amount) FILTER (isfinite(amount)) AS total_amount, max(amount) FILTER (isfinite(amount)) AS max_amount,
        min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen
 FROM (SELECT DISTINCT * FROM lending_events) WHERE wallet IS NOT NULL GROUP BY 1, 2, 3"""
+
+ENRICHED_TRANSACTIONS = f"""
+WITH markets AS (SELECT address, decimals, price FROM tokens QUALIFY _id = min(_id) OVER (PARTITION BY address)),
+contracts AS (SELECT * FROM smart_contracts QUALIFY _id = min(_id) OVER (PARTITION BY chain_id, address)),
+effects AS (
+    SELECT transaction_hash, kind, CASE WHEN isfinite(usd) THEN usd END AS worth FROM (
+        SELECT transaction_hash, 'transfer' AS kind, {AMOUNT} / pow(10, decimals) * price AS usd
+        FROM (SELECT DISTINCT * FROM token_transfers) LEFT JOIN markets ON address = contract_address
+        UNION ALL
+        SELECT transaction_hash, 'lending', amount * price
+        FROM (SELECT DISTINCT * FROM lending_events) LEFT JOIN markets ON address = reserve))
+SELECT chain, t._id, hash, c._id IS NOT NULL AS is_contract, c.name AS contract_name,
+       count(*) FILTER (kind = 'transfer') AS transfer_count, sum(worth) FILTER (kind = 'transfer') AS transfer_usd,
+       count(*) FILTER (kind = 'lending') AS lending_count, sum(worth) FILTER (kind = 'lending') AS lending_usd,
+       count(kind) - count(worth) AS unpriced_count
+FROM {DISTINCT_TRANSACTIONS} t
+LEFT JOIN contracts c ON c.address = to_address AND c.chain_id = CASE chain
+    WHEN 'ethereum' THEN '0x1' WHEN 'polygon' THEN '0x89' WHEN 'arbitrum' THEN '0xa4b1' WHEN 'fantom' THEN '0xfa' END
+LEFT JOIN effects ON transaction_hash = CASE chain WHEN 'ethereum' THEN hash END
+GROUP BY ALL"""

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chainsieve.operators.graph.components import connected_addresses
 from chainsieve.operators.graph.reach import earliest_flagged_funds, hops_from_listed
 from chainsieve.operators.graph.risk import PASSED_ON, STEPS, propagate_risk
+from chainsieve.operators.graph.triangles import count_triangles
 from chainsieve.plans.screening import transactions_and_watchlist
+from chainsieve.sources.tables import read_table
 
 
 def watchlist_hops(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
@@ -30,4 +32,9 @@ def risk_propagation(
     return propagate_risk(*transactions_and_watchlist(spark, data_dir, lists_dir), steps, passed_on)
 
 
-JOBS = [watchlist_hops, trace_flagged_funds, address_components, risk_propagation]
+def address_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how tightly each address's counterparties deal with each other, and count circles of three payments."""
+    return count_triangles(read_table(spark, data_dir, "block_transactions"))
+
+
+JOBS = [watchlist_hops, trace_flagged_funds, address_components, risk_propagation, address_triangles]

@@ -67,3 +67,21 @@ steps(step, chain, user_address, risk) AS (
          USING (chain, user_address)
     WHERE step < 20)
 SELECT chain, user_address, risk FROM steps WHERE step = 20"""
+
+ADDRESS_TRIANGLES = f"""
+WITH {_GRAPH},
+paid AS (SELECT DISTINCT chain, from_address AS a, to_address AS b FROM links WHERE from_address != to_address),
+near AS (
+    SELECT chain, a, b, bool_or(pays) AS pays
+    FROM (SELECT *, true AS pays FROM paid UNION ALL SELECT chain, b, a, false FROM paid) GROUP BY ALL),
+closed AS (
+    SELECT x.chain, x.a, least(y.a, y.b), greatest(y.a, y.b), bool_or(x.pays AND y.pays AND z.pays) AS is_circular
+    FROM near x JOIN near y ON y.chain = x.chain AND y.a = x.b
+    JOIN near z ON z.chain = x.chain AND z.a = y.b AND z.b = x.a GROUP BY ALL)
+SELECT chain, user_address,
+       (SELECT count(*) FROM near n WHERE n.chain = v.chain AND a = user_address) AS neighbours,
+       count(a) AS triangles, count(*) FILTER (is_circular) AS circular_triangles,
+       if(triangles = 0, 0, 2 * triangles / (SELECT count(*) * (count(*) - 1) FROM near n
+                                             WHERE n.chain = v.chain AND n.a = user_address)) AS clustering
+FROM vertices v LEFT JOIN (SELECT *, a AS user_address FROM closed) USING (chain, user_address)
+GROUP BY chain, user_address"""

@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 
+from chainsieve.operators.detection.evaluation import detection_quality
 from chainsieve.plans import detection, extraction, features, graph, ingestion, screening, watchlists
-from tests.support import START, assert_same_rows, request, transaction, write_tables
+from chainsieve.session import changed_settings
+from chainsieve.sources.versions import current_version
+from tests.support import START, assert_same_rows, frame, request, transaction, write_tables
 
 FIRST_DAY, SECOND_DAY = date(2023, 10, 10), date(2023, 10, 11)
 CLEAN = "0x" + "a" * 40
@@ -267,3 +270,35 @@ def test_reloaded_wallet_entries(run):
     found = run(extraction.reload_wallet_extract, wallets=[kept, {**kept, "_id": "v", "chain_id": "0xfa"}])
     expected = [("balance_change_logs", 'a,"b"\n', None, 1.5), ("balance_change_logs", "null", None, None)]
     assert_same_rows(found, [("w", *entry) for entry in [*expected, ("lendings", "pool", "x", 2.0)]])
+
+
+def test_enriched_transactions(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        block_transactions=[transaction("t", "a", "pool", chain=chain, hash="hash") for chain in ("ethereum", "fantom")] * 2,
+        token_transfers=[*[transfer(0, "coin", value="500")] * 2, transfer(1, "unknown"), ("lost", 0, 1, 1, "coin")],
+        lending_events=[{"_id": "e", "transaction_hash": "hash", "reserve": "coin", "amount": 2.0}, {"_id": "no hash"}],
+        tokens=[{"_id": _id, "address": "coin", "decimals": 2, "price": price} for _id, price in (("1", 3.0), ("2", 9.0))],
+        smart_contracts=[{"_id": _id, "chain_id": "0x1", "address": "pool", "name": f"Pool {_id}"} for _id in "12"],
+    )
+    expected = [("ethereum", True, "Pool 1", 2, 15.0, 1, 6.0, 1), ("fantom", False, None, 0, None, 0, None, 0)]
+    assert_same_rows(features.enrich_transactions(spark, data_dir, data_dir).drop("_id", "hash"), expected)
+    for table, first_field in [("unmatched_transfers", "lost"), ("unmatched_events", "no hash")]:
+        assert [row[0] for row in spark.read.parquet(current_version(spark, f"{data_dir}/{table}")).collect()] == [first_field]
+
+
+def test_triangles(run):
+    # Payments circle a, b and c both ways. The triangle of a, b and d has no circle, and e pays only itself.
+    payments = ["ab", "ab", "bc", "ca", "ba", "cb", "ac", "ad", "bd", "ee", "e0"]
+    found = run(graph.address_triangles, block_transactions=[transaction(pair, *pair) for pair in payments])
+    expected = [("a", 3, 2, 1, 2 / 3), ("b", 3, 2, 1, 2 / 3), ("c", 2, 1, 1, 1.0), ("d", 2, 1, 0, 1.0)]
+    assert_same_rows(found.drop("chain"), [*expected, ("e", 0, 0, 0, 0.0)])
+
+
+def test_detection_quality(spark):
+    # The listed address with score 2 beats two unlisted ones and ties with one; that with score 4 beats all four.
+    judged = [(0.0, 1, False), (1.0, 1, False), (2.0, 1, False), (2.0, 1, True), (3.0, -1, False), (4.0, -1, True)]
+    rows = [("a", "forest", *row) for row in judged] + [("b", "forest", 1.0, 1, False)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = detection_quality(frame(spark, rows, "chain string, detector string, score double, label int, is_listed boolean"))
+    assert_same_rows(found.drop("detector"), [("a", 6, 2, 2, 1, 0.5, 0.5, 6.5 / 8), ("b", 1, 0, 0, 0, None, None, None)])

@@ -167,8 +167,9 @@ def test_another_chain_changes_no_approximate_neighbours(spark):
 
 def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_STEPS", 1)
+    monkeypatch.setattr(clusters, "CORESET_ROWS", 20)
     with pytest.raises(RuntimeError, match="settled"):
-        clusters.cluster_addresses(standardize(vectors(spark, a=heavy_tailed(200))), k=4, width=4)
+        clusters.cluster_addresses(standardize(vectors(spark, a=heavy_tailed(2000))), k=4, width=4)
 
 
 def test_clusters_recover_from_a_poor_coreset(spark, monkeypatch):
