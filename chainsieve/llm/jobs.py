@@ -119,3 +119,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = [
+    page_texts,
+    document_languages,
+    exact_copies,
+    near_copies,
+    repeated_byte_spans,
+    repeated_word_spans,
+    token_counts,
+    sentence_pieces,
+    packed_sequences,
+    nearest_embeddings,
+]

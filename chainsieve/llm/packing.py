@@ -52,7 +52,7 @@ def _encoder(vocabulary: BytePairVocabulary) -> WordMemo:
             edges, packed = 4 * np.searchsorted(offsets_of(vocabulary.token_bytes[ids]), word_edges), ids.tobytes()
             yield from (packed[first:last] for first, last in pairwise(edges.tolist()))
 
-    return WordMemo(vocabulary.cuts, encode_words if vocabulary.splits_before_blanks else encode_texts)
+    return WordMemo(vocabulary.cuts, encode_words if vocabulary.has_standard_splitter else encode_texts)
 
 
 def _cut(docs: DataFrame, vocabulary: BytePairVocabulary, max_length: int, end_id: int) -> DataFrame:

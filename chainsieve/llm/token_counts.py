@@ -34,7 +34,7 @@ class MergeCounter:
             raise ValueError("only plain byte-level merging can be counted")
         tokenizer, self._symbols = Tokenizer.from_str(vocabulary.json), model["vocab"]
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._word_end = model.get("end_of_word_suffix")
+        self._plain_word, self._word_end = vocabulary.plain_word, model.get("end_of_word_suffix")
         added = sorted(vocabulary.added_tokens, key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._symbols.values()) + 2)]
@@ -71,6 +71,8 @@ class MergeCounter:
 
     def count(self, text: bytes) -> int:
         """The number of tokens, of which each added token that is spelt out in the text is one."""
+        if word := self._plain_word(text):
+            return self._count_word(word)
         parts = self._added_token.split(text.decode(errors="replace"))
         total = len(parts) - 1
         for part in parts:

@@ -1,7 +1,9 @@
 """Finding and reading tokenizer files. They are read where the application starts and travel with the tasks."""
 
+import codecs
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,10 @@ from chainsieve.llm.words import is_blank
 BYTE_PAIRS = "byte_bpe_50k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others in order from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte).isspace()]
+_BYTE_SPELLINGS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the given folder, or else in the one that the environment variable ``TOKENIZER_DIR`` names."""
@@ -33,20 +39,28 @@ class BytePairVocabulary:
         sizes |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
         self.token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         splitter = spec["pre_tokenizer"] or {}
-        self.splits_before_blanks = (
+        self.has_standard_splitter = (
             splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and spec["normalizer"] is None
-            and all(token.split() == [token] for token in self.added_tokens)
+            and not any(token.isalpha() or re.search(r"[\s.,]", token) for token in self.added_tokens)
         )
 
+    def plain_word(self, text: bytes) -> str | None:
+        """The model's spelling of letters after at most one space, which need no splitter; None for other text."""
+        if self.has_standard_splitter and text.decode(errors="replace").removeprefix(" ").isalpha():
+            return codecs.charmap_decode(text, "strict", _BYTE_SPELLINGS)[0]
+        return None
+
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        """Between which bytes no token can reach across: before a blank that follows anything but white space.
+        """Between which bytes no token can reach across.
 
-        This holds for the standard byte-level splitter. Texts are left whole for any other.
+        For the standard byte-level splitter, that is before a blank that follows anything but white space, and between
+        a letter and a full stop or comma. Texts are left whole for any other.
         """
         blank = is_blank(data)
         may_end_space = blank.copy()
         # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
         may_end_space[1:] |= data[:-1] == 0xC2
         may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
-        return blank[1:] & ~may_end_space[:-1] & self.splits_before_blanks
+        is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+        return ((~may_end_space[:-1] & blank[1:]) | (is_letter[:-1] & is_stop[1:])) & self.has_standard_splitter

@@ -14,7 +14,7 @@ from chainsieve.llm.near_dedup import drop_near_duplicates
 from chainsieve.llm.packing import pack_documents
 from chainsieve.llm.suffix_dedup import drop_repeated_passages
 from chainsieve.llm.vocabularies import BYTE_PAIRS, BytePairVocabulary, tokenizer_file
-from chainsieve.sources.scratch import short_lived_tables, store
+from chainsieve.sources.scratch import short_lived_tables
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
-    *cleaning, (_, last_stage) = STAGES
-    docs = read_corpus_table(spark, sf_dir)
-    with short_lived_tables(spark) as keep:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir)).df
-        return keep(last_stage(spark, docs, sf_dir)).df
+    """Apply all stages to the ``documents`` of a data folder.
+
+    Each stage's result is written as Parquet to the shared folder and read again, and removed once the next one is
+    complete. The last stage writes its own.
+    """
+    *cleaning, (_, packing) = STAGES
+
+    def cleaned(docs: DataFrame, stages: list) -> DataFrame:
+        if not stages:
+            return docs
+        *earlier, (_, stage) = stages
+        with short_lived_tables(spark) as keep:
+            return keep(stage(spark, cleaned(docs, earlier), sf_dir)).df
+
+    return packing(spark, cleaned(read_corpus_table(spark, sf_dir), cleaning), sf_dir)

@@ -89,6 +89,12 @@ def test_counts_equal_those_of_the_library(spark, name, texts):
     assert counts == dict(enumerate(map(len, byte_pair_ids(texts, name))))
 
 
+def test_every_letter_is_a_letter_to_the_library_too():
+    letters, path = " " + "".join(filter(str.isalpha, map(chr, range(0x110000)))), tokenizer_file(BYTE_PAIRS)
+    ((word, _),) = Tokenizer.from_file(str(path)).pre_tokenizer.pre_tokenize_str(letters)
+    assert BytePairVocabulary(path).plain_word(letters.encode()) == word
+
+
 def test_counting_job_is_one_pass_without_a_shuffle(spark, tiny_dir):
     ids, texts = zip(*jobs.read_corpus_table(spark, tiny_dir).select("doc_id", "text").collect())
     counts = map(len, byte_pair_ids(texts))
