@@ -29,7 +29,8 @@ class Role(IntEnum):
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set("audio button canvas datalist label object select svg template video".split())
 _PROSE = set(
-    "blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr
+    ul""".split()
 )
 _BOXES = set("address center details div fieldset hgroup section summary".split())
 _LANDMARKS = {"article": Role.ARTICLE, "form": Role.SUSPECT, "h1": Role.TITLE, "header": Role.HEADER, "main": Role.MAIN}
@@ -118,7 +119,7 @@ class Outline:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._described: dict[tuple[str, str], tuple[str, Role, bool]] = {}
         self._pending: list[str] = []
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, name, markup, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:

@@ -152,7 +152,8 @@ def fit_languages(
                         yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
     with short_lived_tables(docs.sparkSession):
-        partial = _sample(docs, sample_documents, sample_bytes).mapInArrow(count_grams, "lang string, gram long, n long")
+        sample = _sample(docs, sample_documents, sample_bytes)
+        partial = sample.mapInArrow(count_grams, "lang string, gram long, n long")
         counted = store(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         if counted.rows > MAX_GRAMS:
             raise ValueError(f"{counted.rows} grams are too many for one model; lower the order or the sample")

@@ -208,7 +208,7 @@ class PieceTransducer:
             try:
                 text = joined.decode()
             except UnicodeDecodeError:
-                text = _STRAY_BYTE.sub("�", joined.decode(errors="surrogateescape"))
+                text = _STRAY_BYTE.sub("\ufffd", joined.decode(errors="surrogateescape"))
             texts.append(text.removeprefix(self._prefix))
         return pa.array(texts, pa.string())
 

@@ -77,7 +77,8 @@ class Segments:
             opens = np.concatenate([[True], (anchors[1:] ^ anchors[:-1]) > position_mask])
             opens[text_edges[(text_edges >= low) & (text_edges < low + len(opens))] - low] = True
             firsts = np.flatnonzero(opens)
-            windows, rows = np.diff(firsts, append=len(opens)), np.searchsorted(texts.offsets, low + firsts, "right") - 1
+            windows = np.diff(firsts, append=len(opens))
+            rows = np.searchsorted(texts.offsets, low + firsts, "right") - 1
             inside = low + firsts + width <= texts.offsets[rows + 1]
             firsts, windows, rows = firsts[inside], windows[inside], rows[inside]
             starts, anchor_at = low + firsts - texts.offsets[rows], (anchors[firsts] & position_mask).astype(np.int64)

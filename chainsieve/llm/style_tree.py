@@ -143,7 +143,8 @@ class PageTree:
             own.append(prior * content * node.unlinked)
         cut = set()
         for number, (node, importance) in enumerate(zip(nodes, self._composite(own))):
-            if node.parent in cut or (importance < pruning.threshold and number not in spine and number not in authored):
+            is_spared = number in spine or number in authored
+            if node.parent in cut or (importance < pruning.threshold and not is_spared):
                 cut.add(number)
         return [i for i, node in enumerate(nodes) if node.chars and (i in cut or own[i] < pruning.threshold)]
 

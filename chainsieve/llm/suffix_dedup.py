@@ -138,7 +138,9 @@ class _Dealer:
         return pa.RecordBatch.from_pylist(packets, schema)
 
     def _unpack(self, packets: pa.Table) -> Segments:
-        return Segments.unpacked(sorted(zip(byte_strings(packets["places"]), byte_strings(packets["text"]))), self.width)
+        """Sorting makes the output independent of the order in which the shuffle delivers."""
+        in_order = sorted(zip(byte_strings(packets["places"]), byte_strings(packets["text"])))
+        return Segments.unpacked(in_order, self.width)
 
     def first_pass(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in _gathered(part.split(self.hot_keys) for part in _cut(batches, self.width)):

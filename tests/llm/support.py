@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "  two  spaces   and more    ",
     "line\n\nbreaks\r\n\ttabs \n end\n",
     "it's they'll 'quoted' 12345 3.14 $%&",
-    "no  break  　wide\u0085 next  ",
-    "日本語のテキスト 🙂👩‍👩‍👧 ﬁ é \x00\x1c\x7f",
+    "no\u00a0 break\u2003 \u3000wide\u0085 next \u2028",
+    "日本語のテキスト 🙂👩\u200d👩\u200d👧 ﬁ e\u0301 \x00\x1c\x7f",
     "a <|endoftext|> b  <|endoftext|><|endoftext|> <s> </s> <unk> <0x41>",
     "word▁mark ▁ ▁▁x",
     "a" * 5000,
@@ -51,7 +51,9 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of ``doc_id``, ``text`` and perhaps ``lang``, spread over partitions."""
-    return frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(partitions)
+    return frame(
+        spark, rows, "doc_id long, text string, lang string, source string, n_chars long"
+    ).repartition(partitions)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

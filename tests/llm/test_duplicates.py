@@ -22,7 +22,7 @@ LONG = " ".join(f"w{number}" for number in range(350_000))
 
 @pytest.mark.parametrize("digest", [sha256, lambda content: F.length(content) % 2], ids=["sha256", "colliding"])
 def test_exact_groups(spark, large_scale, digest):
-    rows = [(1, "a b"), (2, "a\t\nb"), (3, " a b"), (4, "a b"), (5, "A b"), (6, None), (7, ""), (8, " \x0b")]
+    rows = [(1, "a b"), (2, "a\t\nb"), (3, " a b"), (4, "a\u00a0b"), (5, "A b"), (6, None), (7, ""), (8, " \x0b")]
     rows += [(None, "tie"), (9, "tie"), (10, "twice"), (10, "twice"), (10, "other"), (11, LONG), (12, f"{LONG}.")]
     rows += [(100 + number, "popular") for number in range(200)]
     found = exact_duplicates(with_clashing_columns(documents(spark, rows, 7)), salts=3, digest=digest).drop("digest")

@@ -50,7 +50,9 @@ def test_code_lengths_are_exact(spark, order):
     texts = [*filter(None, ODD_TEXTS), "", "k", prose(50, 40, "south")]
     (bits,) = fitted.code_lengths(iter([Texts.of(pa.array(texts))]))
     known = {language: [text for _, text, own in TRAINING if own == language] for language in fitted.trees}
-    np.testing.assert_allclose(bits, [[plain_code_length(own, text, order) for own in known.values()] for text in texts])
+    np.testing.assert_allclose(
+        bits, [[plain_code_length(own, text, order) for own in known.values()] for text in texts]
+    )
 
 
 def test_whole_text_decides(spark, model):
@@ -61,7 +63,9 @@ def test_whole_text_decides(spark, model):
 
 def test_odd_rows(spark, model):
     south = prose(70, 20, "south")
-    docs = with_clashing_columns(documents(spark, [(1, None), (2, ""), (3, "12 + 3"), (None, south), (5, south), (5, south)]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, None), (2, ""), (3, "12 + 3"), (None, south), (5, south), (5, south)])
+    )
     judged = identify_languages(docs, model)
     assert judged.columns == [*docs.drop("score").columns, "lang_pred", "score", "bits_per_byte"]
     expected = [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (None, "south", 1.0), *[(5, "south", 1.0)] * 2]

@@ -56,7 +56,9 @@ def plain_word_spans(rows, width):
     texts = [(key, tuple((text or "").encode().split())) for key, text in rows]
     seen = Counter(words[start : start + width] for _, words in texts for start in range(len(words) - width + 1))
     for key, words in texts:
-        removed = covered(len(words), width, [i for i in range(len(words) - width + 1) if seen[words[i : i + width]] > 1])
+        removed = covered(
+            len(words), width, [i for i in range(len(words) - width + 1) if seen[words[i : i + width]] > 1]
+        )
         yield key, runs(removed), [word for word, goes in zip(words, removed) if not goes]
 
 
@@ -68,7 +70,9 @@ def byte_spans(docs, **options):
 @pytest.mark.parametrize("width", [7, 50])
 def test_repeated_bytes(spark, width):
     rows = overlapping_rows()
-    assert byte_spans(with_clashing_columns(documents(spark, rows)), width=width) == unordered(plain_byte_spans(rows, width))
+    assert byte_spans(
+        with_clashing_columns(documents(spark, rows)), width=width
+    ) == unordered(plain_byte_spans(rows, width))
 
 
 def test_repeated_bytes_with_several_passes_and_hot_anchors(spark, large_scale, unusual_session):
@@ -79,7 +83,13 @@ def test_repeated_bytes_with_several_passes_and_hot_anchors(spark, large_scale,
 
 def test_fifty_bytes_are_the_least_that_goes(spark):
     passage = prose(5, 30).encode("ascii", "ignore").decode()
-    rows = [(1, passage), (2, f"<{passage[:49]}>"), (3, f"[{passage[60:110]}]"), (4, passage[120:150]), (5, passage[150:180])]
+    rows = [
+        (1, passage),
+        (2, f"<{passage[:49]}>"),
+        (3, f"[{passage[60:110]}]"),
+        (4, passage[120:150]),
+        (5, passage[150:180]),
+    ]
     assert [spans for _, spans, _ in byte_spans(documents(spark, rows, 1))] == [[], [], [(1, 51)], [], []]
 
 
@@ -121,7 +131,9 @@ def test_repeated_words(spark, large_scale, unusual_session, width):
 
 def test_kept_words_keep_their_layout(spark):
     docs = documents(spark, [(1, " one\ttwo\na b  c three\n"), (2, "a\nb c")])
-    assert unordered(remove_repeated_words(docs, 3).select("doc_id", "kept_text")) == [(1, " one\ttwo\nthree\n"), (2, "")]
+    assert unordered(
+        remove_repeated_words(docs, 3).select("doc_id", "kept_text")
+    ) == [(1, " one\ttwo\nthree\n"), (2, "")]
 
 
 def test_passage_at_the_end_of_a_very_long_text(spark):

@@ -17,13 +17,17 @@ def best_by_sorting(query_id, query, ids, matrix, k):
     return [(int(query_id), rank, own, -score) for rank, (score, own) in enumerate(ranked[:k], start=1)]
 
 
-@pytest.mark.parametrize("rows, dimensions, largest", [(1, 1, 5), (64, 3, 0), (65, 4, 1), (300, 17, 600), (90, 2, 2**30)])
+@pytest.mark.parametrize(
+    "rows, dimensions, largest", [(1, 1, 5), (64, 3, 0), (65, 4, 1), (300, 17, 600), (90, 2, 2**30)]
+)
 def test_index_equals_sorting(rows, dimensions, largest):
     chance = np.random.default_rng(rows)
     ids, matrix = chance.permutation(rows), chance.integers(-largest, largest + 1, (rows, dimensions))
     found = zip(*SlicedIndex(ids, matrix).search(ids[:20], matrix[:20], 7))
     expected = [row for key, query in zip(ids[:20], matrix) for row in best_by_sorting(key, query, ids, matrix, 7)]
-    assert sorted((ids[query], own, score) for query, own, score in found) == sorted((q, i, s) for q, _, i, s in expected)
+    assert sorted(
+        (ids[query], own, score) for query, own, score in found
+    ) == sorted((q, i, s) for q, _, i, s in expected)
 
 
 def test_many_blocks_and_a_third_of_equal_vectors(spark):

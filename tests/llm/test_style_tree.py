@@ -19,7 +19,9 @@ def pages(spark, rows):
 
 def extracted(spark, markups, host=lambda number: "site.example", **options) -> list[str]:
     rows = [(number, f"https://{host(number)}/{number}", markup) for number, markup in enumerate(markups)]
-    return [text for _, text in sorted(extract_main_text(pages(spark, rows), **options).select("page_id", "text").collect())]
+    return [
+        text for _, text in sorted(extract_main_text(pages(spark, rows), **options).select("page_id", "text").collect())
+    ]
 
 
 @pytest.mark.parametrize(
@@ -96,7 +98,9 @@ def test_odd_pages(spark):
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(markup: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     rows = jobs.read_corpus_table(spark, sample_dir, "pages").collect()
     expected = [(key, url, article(markup), len(article(markup))) for key, url, markup in rows]

@@ -22,7 +22,7 @@ from tests.support import frame, plan_of
 
 def jumble(seed: int) -> str:
     chance = random.Random(seed)
-    return "".join(chance.choices([*"aeinst'.,1 é\n\t 語▁", "  ", "the", "<|endoftext|>"], k=chance.randint(1, 40)))
+    return "".join(chance.choices([*"aeinst'.,1 é\n\t\u00a0語▁", "  ", "the", "<|endoftext|>"], k=chance.randint(1, 40)))
 
 
 TEXTS = [*ODD_TEXTS, *map(jumble, range(1500)), prose(1, 300), prose(1, 300), prose(2, 2000, "east") * 100]
@@ -82,7 +82,9 @@ def test_sample_documents_survive_the_round_trip(spark, tiny_dir):
     assert unordered(jobs.sentence_pieces(spark, tiny_dir)) == unordered(expected)
 
 
-@pytest.mark.parametrize("name, texts", [(BYTE_PAIRS, TEXTS), ("word_bpe_49k.json", TEXTS[:-1])], ids=["bytes", "words"])
+@pytest.mark.parametrize(
+    "name, texts", [(BYTE_PAIRS, TEXTS), ("word_bpe_49k.json", TEXTS[:-1])], ids=["bytes", "words"]
+)
 def test_counts_equal_those_of_the_library(spark, name, texts):
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     counts = dict(docs.select("doc_id", token_count("text", BytePairVocabulary(tokenizer_file(name)))).collect())
