@@ -1,7 +1,7 @@
 """A page as a tree of styled boxes and a list of text blocks, read leniently and in linear time.
 
 Siblings with the same tag, classes and id are one node, so that all paragraphs of an article are judged together
-and pages of different lengths have the same shape.
+and pages of different lengths have the same shape. One ``<br>`` is white space, and two in a row end a block.
 """
 
 import re
@@ -68,12 +68,13 @@ _DIGITS = re.compile(r"\d+")
 
 @dataclass
 class Node:
-    """All elements of a page that are reached by the same path of labels. The counts are of their own text."""
+    """The ``elements`` of a page that are reached by the same path of labels, with the size of their own text."""
 
     parent: int
     label: str
     role: Role
     children: dict[str, int] = field(default_factory=dict)
+    elements: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -113,12 +114,13 @@ class Outline:
     """The ``nodes`` of a page, parents before children, and its text ``blocks`` in page order, each with its node."""
 
     def __init__(self, html: str):
-        self.nodes = [Node(0, "", Role.BOX)]
+        self.nodes = [Node(0, "", Role.BOX, elements=1)]
         self.blocks: list[tuple[int, str]] = []
         self._open = [_Open("", "", 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._described: dict[tuple[str, str], tuple[str, Role, bool]] = {}
         self._pending: list[str] = []
+        self._after_break = False
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, name, markup, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -134,6 +136,7 @@ class Outline:
         inside = self._open[-1]
         if not inside.is_hidden:
             self._pending.append(unescape(text))
+            self._after_break &= text.isspace()
             if inside.is_link:
                 self.nodes[inside.node].link_chars += len("".join(self._pending[-1].split()))
 
@@ -149,10 +152,11 @@ class Outline:
         self._open.append(element)
 
     def _start(self, tag: str, markup: str) -> None:
-        if tag == "br":
-            self._add_text(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
+        elif tag == "br":
+            self._add_text(" ")
+            self._after_break = True
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             if (tag, markup) not in self._described:
                 self._described[tag, markup] = _describe(tag, markup)
@@ -178,6 +182,7 @@ class Outline:
         node = self.nodes[outer.node].children.setdefault(label, len(self.nodes))
         if node == len(self.nodes):
             self.nodes.append(Node(outer.node, label, role))
+        self.nodes[node].elements += 1
         self._push(_Open(tag, tag, node, outer.is_hidden or is_hidden, outer.is_link))
 
     def _end(self, tag: str) -> None:

@@ -3,15 +3,9 @@
 The pages of a host are merged into one tree, which is held as a table with one row per node, so a host may have any
 number of pages. A node is important if its *presentation* (which children it has) or its *content* (its text
 blocks) differs from page to page; both are measured by entropy. Branches of low importance are a site's template.
-
-Entropy needs many pages, and cannot see through rotating adverts or readers' comments, which differ as articles do.
-So markup sets a prior, which lowers the importance of branches that declare themselves navigation or the like, and
-of all that lies outside the article's own box.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,133 +15,15 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from chainsieve.llm.documents import attach, unwrap
-from chainsieve.llm.html_outline import Outline, Role
+from chainsieve.llm.html_outline import Outline
+from chainsieve.llm.page_tree import PageTree, Pruning, StyledNode
 from chainsieve.llm.texts import Texts, byte_strings, chunks, map_texts, utf8
 from chainsieve.operators.joins import lookup
 from chainsieve.sources.scratch import short_lived_tables, store
 
-_NODE = "path: long, style: long, parent: int, role: int, chars: int, link_chars: int"
+_NODE = "path: long, style: long, parent: int, role: int, elements: int, chars: int, link_chars: int"
 _SUMMARY = f"struct<nodes: array<struct<{_NODE}>>, blocks: array<struct<path: long, block: long, chars: int>>>"
 
-# With l styles, a node's importance rests on its children to the share ATTENUATION ** l, as in the paper.
-ATTENUATION = 0.9
-
-# Keeps a ratio or a ranking meaningful where all importances are zero, as among copies of one article.
-_FLOOR = 0.01
-
-
-class StyledNode(NamedTuple):
-    """A node of one page, with what the site's tree knows about it."""
-
-    parent: int
-    role: int
-    chars: int
-    link_chars: int
-    styles: int
-    presentation: float
-    content: float
-
-    @property
-    def unlinked(self) -> float:
-        """The share of its text outside links. A title may well be a link."""
-        return 1.0 if self.role == Role.TITLE else 1 - self.link_chars / max(self.chars, 1)
-
-
-@dataclass(frozen=True)
-class Pruning:
-    """How pages are cleaned.
-
-    A branch goes if its importance, from 0 to 1, is below ``threshold``. Markup that speaks against a branch
-    multiplies its importance by ``markup_prior``; with 1, entropy and links decide alone. A block that is spread
-    over ``template_pages`` pages has the highest entropy, even on a site with many more.
-    """
-
-    threshold: float = 0.3
-    markup_prior: float = 0.1
-    template_pages: int = 20
-
-
-class PageTree:
-    """One page mapped onto its site's tree. Parents come before their children, and node 0 is the root."""
-
-    def __init__(self, nodes: Sequence[StyledNode]):
-        self._nodes = nodes
-        self._chars, titled = [node.chars for node in nodes], [node.role in (Role.TITLE, Role.MAIN) for node in nodes]
-        for number in range(len(nodes) - 1, 0, -1):
-            self._chars[nodes[number].parent] += self._chars[number]
-            titled[nodes[number].parent] |= titled[number]
-        self._landmarks, self._is_chrome = [0] * len(nodes), [False] * len(nodes)
-        for number, node in enumerate(nodes):
-            landmark = self._landmarks[node.parent]
-            opens = node.role in (Role.ARTICLE, Role.MAIN) and nodes[landmark].role != Role.ARTICLE
-            self._landmarks[number] = number if opens else landmark
-            wraps_page = titled[number] and 2 * self._chars[number] >= self._chars[0]
-            self._is_chrome[number] = (
-                self._is_chrome[node.parent]
-                or node.role == Role.CHROME
-                or (node.role == Role.HEADER and not landmark)
-                or (node.role == Role.SUSPECT and not wraps_page)
-            )
-        self._core = max(range(len(nodes)), key=self._claim_to_be_article)
-
-    def _claim_to_be_article(self, number: int) -> tuple:
-        node, landmark = self._nodes[number], self._landmarks[number]
-        mass = node.chars * (node.content + _FLOOR) * (node.unlinked + _FLOOR)
-        return not self._is_chrome[number], mass / _FLOOR if landmark else mass
-
-    def _lineage(self, number: int) -> Iterator[int]:
-        while number:
-            yield number
-            number = self._nodes[number].parent
-        yield 0
-
-    def _title(self) -> int | None:
-        titles = [i for i, node in enumerate(self._nodes) if node.role == Role.TITLE and not self._is_chrome[i]]
-        return max((title for title in titles if title <= self._core), default=None)
-
-    def _frame(self, body: int, title: int | None) -> int:
-        """The article's own box: as declared, or else the smallest that holds both its title and its body."""
-        landmark = self._landmarks[body]
-        if title is None or self._nodes[landmark].role == Role.ARTICLE:
-            return landmark
-        return max(landmark, *set(self._lineage(title)) & set(self._lineage(body)))
-
-    def _composite(self, own: Sequence[float]) -> list[float]:
-        """Each branch's importance: that of its presentation, mixed with the mean over its text and its children."""
-        totals, composite = [node.chars * weight for node, weight in zip(self._nodes, own)], [1.0] * len(own)
-        for number in range(len(own) - 1, 0, -1):
-            node, chars = self._nodes[number], self._chars[number]
-            inherited = ATTENUATION**node.styles if node.styles > 1 else 1.0
-            composite[number] = (1 - inherited) * node.presentation + inherited * totals[number] / max(chars, 1)
-            totals[node.parent] += chars * composite[number]
-        return composite
-
-    def noise(self, pruning: Pruning) -> list[int]:
-        """The nodes whose text is unimportant, or lies in an unimportant branch.
-
-        Content is measured against the node that holds most of the article. Plain paragraphs, lists and headings
-        beside that node belong to the article even if other articles have the same.
-        """
-        nodes, title = self._nodes, self._title()
-        body = next(i for i in self._lineage(self._core) if nodes[i].role not in (Role.PROSE, Role.TITLE))
-        frame, spine = self._frame(body, title), {*self._lineage(self._core), *self._lineage(title or 0)}
-        framed, authored, own = {frame, title}, {body}, []
-        for number, node in enumerate(nodes):
-            if node.parent in framed:
-                framed.add(number)
-            if node.parent in authored and node.role in (Role.PROSE, Role.TITLE):
-                authored.add(number)
-            is_prose = number in authored and number != body
-            content = 1.0 if is_prose else min(1.0, (node.content + _FLOOR) / (nodes[self._core].content + _FLOOR))
-            prior = 1.0 if number in framed and not self._is_chrome[number] else pruning.markup_prior
-            own.append(prior * content * node.unlinked)
-        cut = set()
-        for number, (node, importance) in enumerate(zip(nodes, self._composite(own))):
-            is_spared = number in spine or number in authored
-            if node.parent in cut or (importance < pruning.threshold and not is_spared):
-                cut.add(number)
-        return [i for i, node in enumerate(nodes) if node.chars and (i in cut or own[i] < pruning.threshold)]
-
 
 def _hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
@@ -157,7 +33,8 @@ def _summarise(html: bytes) -> dict:
     outline, nodes = Outline(html.decode(errors="replace")), []
     for node in outline.nodes:
         path = _hash(node.label, seed=nodes[node.parent][0] if nodes else 0)
-        nodes.append((path, _hash("/".join(node.children)), node.parent, node.role, node.chars, node.link_chars))
+        style = _hash("/".join(node.children))
+        nodes.append((path, style, node.parent, node.role, node.elements, node.chars, node.link_chars))
     blocks = [(nodes[node][0], _hash(text), len(text)) for node, text in dict.fromkeys(outline.blocks)]
     return {"nodes": nodes, "blocks": blocks}
 
@@ -188,9 +65,11 @@ def site_style_tree(summaries: DataFrame, template_pages: int = Pruning.template
     For a node on m pages, ``presentation`` is the entropy of its styles to the base m. ``content`` is one less the
     mean entropy of its blocks over the pages, weighted by their lengths; a block on n pages has log(n) / log(m).
     """
-    styles = summaries.select("site", F.inline("nodes")).groupBy("site", "path", "style").count()
+    by_style = summaries.select("site", F.inline("nodes")).groupBy("site", "path", "style")
+    styles = by_style.agg(F.count("*").alias("count"), F.max("elements").alias("elements"))
     presentations = styles.groupBy("site", "path").agg(
         F.sum("count").alias("pages"),
+        F.max("elements").alias("most_elements"),
         F.count("*").alias("styles"),
         F.expr("1 - try_divide(sum(count * ln(count)), sum(count) * ln(sum(count)))").alias("presentation"),
     )
@@ -206,13 +85,15 @@ def _noise(summaries: DataFrame, pruning: Pruning) -> DataFrame:
     """For each ``page``, the nodes whose text goes. A node that no other page has is fully important."""
 
     def prune(pages: pa.Array) -> pa.Array:
-        nodes = map(StyledNode._make, zip(*(pages.flatten().field(name).to_numpy() for name in StyledNode._fields)))
+        columns = (pages.flatten().field(name).to_numpy().tolist() for name in StyledNode._fields)
+        nodes = map(StyledNode._make, zip(*columns))
         trees = (PageTree([next(nodes) for _ in range(size)]) for size in pages.value_lengths().to_numpy())
         return pa.array([tree.noise(pruning) for tree in trees], pa.list_(pa.int32()))
 
     nodes = summaries.select("page", "site", F.posexplode("nodes")).select("page", "site", "pos", "col.*").drop("style")
     tree = store(site_style_tree(summaries, pruning.template_pages))
     styled = lookup(nodes, tree, ["site", "path"], "left").fillna(1, ["styles", "presentation", "content"])
+    styled = styled.withColumn("most_elements", F.coalesce("most_elements", "elements"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", *StyledNode._fields))).alias("nodes")
     return styled.groupBy("page").agg(in_order).select("page", F.arrow_udf(prune, "array<int>")("nodes").alias("noise"))
 

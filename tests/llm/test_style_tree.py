@@ -3,6 +3,7 @@
 import html
 import math
 import re
+from itertools import count, islice
 
 import pytest
 
@@ -27,7 +28,7 @@ def extracted(spark, markups, host=lambda number: "site.example", **options) ->
 @pytest.mark.parametrize(
     "markup, blocks",
     [
-        ("<p>a <b>b</b>c\n &amp;&nbsp;&#233;&lt;p&gt;<p>d<br>e", ["a bc & é<p>", "d e"]),
+        ("<p>a <b>b</b>c\n &amp;&nbsp;&#233;&lt;p&gt;<p>d<br>e<br> <br>f", ["a bc & é<p>", "d e", "f"]),
         ('<title>t</title><script>x="</p><p>y"</script><!-- <p>z --><STYLE>p{}</STYLE>a', ["a"]),
         ('<div title="1 > 0">a<p>b</div>c < d', ["a", "b", "c < d"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", ["a", "b", "c", "d", "e"]),
@@ -80,6 +81,33 @@ def test_markup_decides_on_single_pages(spark):
     assert found == ["Title\nFirst link and more.\nPoint"] * len(layouts)
 
 
+def crowded_page(layout: str, number: int) -> tuple[str, str]:
+    """A page whose adverts, teasers and long comments all vary and have meaningless names, and its article."""
+    texts = (prose(1000 * number + part, 25) for part in count())
+    blocks = [prose(number, 4), *islice(texts, 2 + number % 3)]
+    comments = "".join(f"<div class='k'><b>Reader</b><p>{next(texts)}</p></div>" for _ in range(number % 5 * 2))
+    parts = {
+        "title": f"<h1>{blocks[0]}</h1>",
+        "body": "".join(f"<p>{paragraph}</p>" for paragraph in blocks[1:]),
+        "comments": f"<div class='j'><h3>{number} voices</h3>{comments}</div>" if comments else "",
+        "advert": f"<div class='m'>{next(texts)}</div>",
+        "teasers": "".join(f"<div class='n'><a href='/'>More</a><p>{text}</p></div>" for text in islice(texts, 6)),
+    }
+    return layout.format(**parts), "\n".join(blocks)
+
+
+@pytest.mark.parametrize("hosts_per_layout", [1, 10])
+def test_anonymous_comments_teasers_and_adverts_go(spark, hosts_per_layout):
+    layouts = [
+        "{advert}<div class='a'>{title}{body}</div>{comments}<div class='b'>{teasers}</div>",
+        "<div class='b'>{teasers}</div><div class='a'>{title}<div class='c'>{body}</div>{comments}</div>{advert}",
+        "<div class='d'><h1><a href='/'>Site</a></h1></div><main><div>{title}{body}</div>{comments}</main>{advert}",
+        "<table><tr><td class='e'>{teasers}{advert}<td class='f'>{title}{body}</table>{comments}",
+    ]
+    markups, articles = zip(*(crowded_page(layout, number) for layout in layouts for number in range(10)))
+    assert extracted(spark, markups, lambda number: f"{number * hosts_per_layout // 10}.example") == list(articles)
+
+
 def test_copies_of_an_article_keep_it(spark):
     markups = [f"<nav>{number}</nav><article><h1>Title</h1><p class='lead'>Text</p></article>" for number in range(5)]
     assert extracted(spark, markups * 2) == ["Title\nText"] * 10
