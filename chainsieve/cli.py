@@ -129,7 +129,9 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "chainsieve
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "chainsieve") -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "chainsieve"
+) -> None:
     """Run one job, and save its result or show the first rows of it."""
     options = vars(build_parser(jobs, program).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -87,7 +87,7 @@ def _choose_split(points: np.ndarray) -> tuple[int, float]:
 
 
 def _grow_subtree(sample: pa.Table) -> pa.Table:
-    """The group, the ``cell`` and a `TREE` for it. Nodes are numbered breadth first, so children come after their parent."""
+    """The group, the ``cell`` and a `TREE` for it. Children are numbered after their parent."""
     nodes, waiting = [], deque([_with_ids(sample)])
     while waiting:
         points = waiting.popleft()

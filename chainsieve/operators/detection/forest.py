@@ -2,7 +2,8 @@
 
 A tree needs only a few hundred rows however large its group is. A hash filter therefore draws one bounded
 pool per group, large enough for all its trees' independent samples; only the pools are shuffled.
-Scoring then is a map over all rows. Every draw depends on the seed and the addresses alone, not on order or partitioning.
+Scoring then is a map over all rows. Every draw depends on the seed and the addresses alone, not on order or
+partitioning.
 
 A forest is a row of `FOREST`: its group's scaling, and arrays with one element per node. The root of a tree is
 node 1 and node i has the children 2i and 2i + 1. A leaf has feature -1.

@@ -158,7 +158,9 @@ def map_with_model(
 
     outweigh_rows = isinstance(rows, Measured) and models.size > MODELS_OVER_ROWS * rows.size
     if outweigh_rows or not models.is_small:
-        return map_with_partners(rows, models.df, [by], lambda own, some: apply(prepared(_sole_model(own)), some), schema)
+        return map_with_partners(
+            rows, models.df, [by], lambda own, some: apply(prepared(_sole_model(own)), some), schema
+        )
     collected = models.df.toArrow()
     by_key = {key: _model_at(collected, row) for row, key in enumerate(collected[by].to_pylist())}
     shared = models.df.sparkSession.sparkContext.broadcast(by_key)

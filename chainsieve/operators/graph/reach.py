@@ -98,7 +98,9 @@ def _shorten(edges: Measured, labels: Measured, paths: _Paths, hops: int) -> Dat
 
     usable = f"filter(feeders, feeder -> {paths.can_join})"
     best = f"array_min(transform({usable}, feeder -> struct({paths.feeder_cost} AS cost, feeder AS edge))).edge"
-    moved = [f"if(is_relay, {joined}, {name}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])]
+    moved = [
+        f"if(is_relay, {joined}, {name}) AS {name}" for name, joined in zip(edge, ["feeder.source", *paths.joined])
+    ]
     return (
         lookup(useful.df, fed.select(F.col("target").alias("source"), "feeders"), ["source"], like=useful)
         .withColumn("feeders", F.expr("filter(feeders, feeder -> feeder.source != target)"))

@@ -31,7 +31,8 @@ def _triangles(links: Measured, degrees: Measured) -> DataFrame:
     paired = lookup(lookup(upward.df, lists, ["id"], like=upward), their_lists, ["other"], like=upward)
 
     def third_corners(own_way: str, their_way: str) -> str:
-        return f"array_intersect(filter(own, e -> e.ways.{own_way}).other, filter(theirs, e -> e.ways.{their_way}).other)"
+        own, theirs = f"filter(own, e -> e.ways.{own_way})", f"filter(theirs, e -> e.ways.{their_way})"
+        return f"array_intersect({own}.other, {theirs}.other)"
 
     onward, backward = third_corners("is_paid", "pays"), third_corners("pays", "is_paid")
     closed = paired.selectExpr(

@@ -29,10 +29,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 
 def typed_fields(text_of: Callable[[str], Column]) -> dict[str, Column]:
     """The ten exported fields from their text, with null for a number that is none."""
-    return {
-        field.name: text_of(field.name) if field.dataType == STRING else whole_number(text_of(field.name), field.dataType)
-        for field in TRANSACTION_EXPORT
-    }
+    numbers = {field.name: field.dataType for field in TRANSACTION_EXPORT if field.dataType != STRING}
+    return {name: whole_number(text_of(name), numbers[name]) if name in numbers else text_of(name) for name in FIELDS}
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def refresh_watchlist(
     """
     output_dir = output_folder(spark, output_dir)
     log = Folder(spark, f"{output_dir}/changes")
-    inputs = {"transactions": DataFolder(data_dir).identity(spark, "block_transactions"), "contamination": contamination}
+    inputs = {
+        "transactions": DataFolder(data_dir).identity(spark, "block_transactions"), "contamination": contamination
+    }
 
     def changes(number: int) -> DataFrame:
         return spark.read.schema(LIST_CHANGES).parquet(log / f"run={number}")

@@ -179,7 +179,9 @@ class Folder:
         if not parts:
             return self.write_file("_joined", header)
         parts.insert(0, self._path_class(self.write_file("_header", header)))
-        self._system.concat(self._path_class(self.write_file("_joined", b"")), self._java_array(self._path_class, parts))
+        self._system.concat(
+            self._path_class(self.write_file("_joined", b"")), self._java_array(self._path_class, parts)
+        )
         return self / "_joined"
 
 

@@ -73,7 +73,9 @@ def test_lending_activity(run):
         fields = {"event_type": kind, "amount": amount, "contract_address": pool, "block_timestamp": time}
         return {"_id": _id, "wallet": wallet, **fields}
 
-    rows = [*[event("1", "Borrow", 2.0, "p", 5)] * 2, event("2", "BORROW", 3.0, "q", 4), event("3", None, None, None, None)]
+    rows = [
+        *[event("1", "Borrow", 2.0, "p", 5)] * 2, event("2", "BORROW", 3.0, "q", 4), event("3", None, None, None, None)
+    ]
     rows += [event("4", "borrow", math.inf, None, None), event("5", "BORROW", 9.0, "p", 1, wallet=None)]
     expected = [("w", None, "BORROW", 3, 2, 5.0, 3.0, 4, 5), ("w", None, None, 1, 0, None, None, None, None)]
     assert_same_rows(run(features.lending_wallet_activity, lending_events=rows), expected)
@@ -97,7 +99,11 @@ def test_requests_as_of_their_arrival(run):
     editions = [("old", "ethereum", START + 10), ("new", "ethereum", START + 200_000), ("old", "polygon", START)]
     asked = [("old", 9), ("old", 10), ("new", 199_999), ("old", 199_999), ("old", 200_000), ("new", 200_000)]
     rows = [request(number, "send", "bsc", address, offset=offset) for number, (address, offset) in enumerate(asked)]
-    found = run(screening.screen_requests_as_of, screening_requests=[*rows, *rows, request(9, None, "bsc", "old")], watchlist_editions=editions)
+    found = run(
+        screening.screen_requests_as_of,
+        screening_requests=[*rows, *rows, request(9, None, "bsc", "old")],
+        watchlist_editions=editions,
+    )
     expected = [(None, False), (10, True), (10, False), (10, True), (200_000, False), (200_000, True)]
     assert_same_rows(found, [(n, "ethereum", at and START + at, hit) for n, (at, hit) in enumerate(expected)])
 
@@ -121,7 +127,9 @@ def test_token_transfer_alerts(run):
 
 def test_listed_lending_events(run):
     parties = {"both": ("bad", "worse"), "wallet": ("bad", None), "user": ("a", "bad"), "neither": ("alien", "")}
-    rows = [{"_id": _id, "wallet": wallet, "user_address": user, "amount": 2.0} for _id, (wallet, user) in parties.items()]
+    rows = [
+        {"_id": _id, "wallet": wallet, "user_address": user, "amount": 2.0} for _id, (wallet, user) in parties.items()
+    ]
     found = run(screening.screen_lending_events, lending_events=rows * 2)
     expected = [("both", 2.0, True, True), ("wallet", 2.0, True, False), ("user", 2.0, False, True)]
     assert_same_rows(found.select("_id", "amount", "wallet_listed", "user_listed"), expected)
@@ -185,7 +193,9 @@ def test_explanations(run):
     # Of four addresses only one receives, so in all that it receives it lies sqrt(3) deviations from the mean.
     rows = [transaction(sender, sender, "bad", "0", None) for sender in "abc"]
     found = run(watchlists.watchlist_explanations, block_transactions=rows).drop("chain")
-    ranked = [("user_in_degree", 3.0, 3**0.5), ("user_out_degree", 0.0, -(3**0.5)), ("user_unique_in_degree", 3.0, 3**0.5)]
+    ranked = [
+        ("user_in_degree", 3.0, 3**0.5), ("user_out_degree", 0.0, -(3**0.5)), ("user_unique_in_degree", 3.0, 3**0.5)
+    ]
     assert_same_rows(found, [("bad", rank, *row) for rank, row in enumerate(ranked, start=1)])
 
 
@@ -203,7 +213,9 @@ def test_cross_chain_gaps(run):
 
 def test_risk_returns_from_addresses_that_pay_nobody(run):
     rows = [*[transaction("t", "bad", "a")] * 5, *(transaction(_id, "bad", "b", receipt_status=0) for _id in "uvw")]
-    rows += [transaction("x", "upstream", "bad"), transaction("y", "bad", "0"), transaction("z", "a", "a", chain="fantom")]
+    rows += [
+        transaction("x", "upstream", "bad"), transaction("y", "bad", "0"), transaction("z", "a", "a", chain="fantom")
+    ]
     # The listed address's risk r becomes 1 - 0.85 r in each round, starting from 1.
     listed = (1 + 0.85**21) / 1.85
     risks = {"bad": listed, "a": (1 - listed) / 4, "b": (1 - listed) * 3 / 4, "upstream": 0.0}
@@ -221,15 +233,23 @@ def test_correlations(run):
 
 
 def test_drift(spark, tmp_path):
-    rows = [transaction("t", "a", "b", "8", -1), transaction("u", "a", "b", "9", 0), transaction("v", "c", "d", "99", 0)]
+    rows = [
+        transaction("t", "a", "b", "8", -1), transaction("u", "a", "b", "9", 0), transaction("v", "c", "d", "99", 0)
+    ]
     data_dir = write_tables(tmp_path, block_transactions=[*rows, transaction("w", "a", "b", chain="fantom")])
-    found = detection.feature_drift(spark, data_dir, split_at=START).where("feature IN ('user_mean_in', 'user_in_degree')")
+    found = detection.feature_drift(spark, data_dir, split_at=START).where(
+        "feature IN ('user_mean_in', 'user_in_degree')"
+    )
     expected = [("ethereum", "user_in_degree", 2, 4, 0.0), ("ethereum", "user_mean_in", 2, 4, 0.25)]
     assert_same_rows(found, expected + [("fantom", name, 0, 2, None) for name in ("user_in_degree", "user_mean_in")])
 
 
 def test_daily_digests(run):
-    rows = [*[transaction("t", "bad", "a")] * 3, transaction("u", "worse", "a"), transaction("v", "a", "worse", offset=86399)]
+    rows = [
+        *[transaction("t", "bad", "a")] * 3,
+        transaction("u", "worse", "a"),
+        transaction("v", "a", "worse", offset=86399),
+    ]
     rows += [transaction("w", "a", "worse", offset=86400), transaction("x", "a", "bad", offset=86400)]
     found = run(screening.daily_alert_digests, block_transactions=rows).drop("chain")
     assert_same_rows(found, [("a", FIRST_DAY, 2, 1, 2, "worse"), ("a", SECOND_DAY, 0, 2, 2, "bad")])
@@ -237,7 +257,9 @@ def test_daily_digests(run):
 
 def test_inferred_column_types(run):
     lines = ['1," +2 ",1.5,,0x1f,9223372036854775808,a,,,', "2,-3,4,,5,6,,,,", "too,short"]
-    found = run(ingestion.infer_csv_column_types, transaction_lines=[(n, "fantom", line) for n, line in enumerate(lines)])
+    found = run(
+        ingestion.infer_csv_column_types, transaction_lines=[(n, "fantom", line) for n, line in enumerate(lines)]
+    )
     expected = [
         ("_id", 1, 2, 2, 2, "bigint"),
         ("block_number", 2, 2, 2, 2, "bigint"),
@@ -259,9 +281,13 @@ def test_document_fields(run):
 
 def test_transfers_of_extracted_contracts(run):
     known = [("0x1", "twice"), ("0x38", "twice"), ("0xfa", "elsewhere"), ("0x1", None)]
-    contracts = [{"_id": str(n), "chain_id": chain_id, "address": address} for n, (chain_id, address) in enumerate(known)]
+    contracts = [
+        {"_id": str(n), "chain_id": chain_id, "address": address} for n, (chain_id, address) in enumerate(known)
+    ]
     rows = [transfer(0, "twice"), transfer(0, "twice"), transfer(1, "TWICE"), transfer(2, "elsewhere")]
-    assert_same_rows(run(extraction.listed_contract_transfers, token_transfers=rows, smart_contracts=contracts), rows[:2])
+    assert_same_rows(
+        run(extraction.listed_contract_transfers, token_transfers=rows, smart_contracts=contracts), rows[:2]
+    )
 
 
 def test_reloaded_wallet_entries(run):
@@ -275,16 +301,22 @@ def test_reloaded_wallet_entries(run):
 def test_enriched_transactions(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        block_transactions=[transaction("t", "a", "pool", chain=chain, hash="hash") for chain in ("ethereum", "fantom")] * 2,
+        block_transactions=[
+            transaction("t", "a", "pool", chain=chain, hash="hash") for chain in ("ethereum", "fantom")
+        ] * 2,
         token_transfers=[*[transfer(0, "coin", value="500")] * 2, transfer(1, "unknown"), ("lost", 0, 1, 1, "coin")],
         lending_events=[{"_id": "e", "transaction_hash": "hash", "reserve": "coin", "amount": 2.0}, {"_id": "no hash"}],
-        tokens=[{"_id": _id, "address": "coin", "decimals": 2, "price": price} for _id, price in (("1", 3.0), ("2", 9.0))],
+        tokens=[
+            {"_id": _id, "address": "coin", "decimals": 2, "price": price} for _id, price in (("1", 3.0), ("2", 9.0))
+        ],
         smart_contracts=[{"_id": _id, "chain_id": "0x1", "address": "pool", "name": f"Pool {_id}"} for _id in "12"],
     )
     expected = [("ethereum", True, "Pool 1", 2, 15.0, 1, 6.0, 1), ("fantom", False, None, 0, None, 0, None, 0)]
     assert_same_rows(features.enrich_transactions(spark, data_dir, data_dir).drop("_id", "hash"), expected)
     for table, first_field in [("unmatched_transfers", "lost"), ("unmatched_events", "no hash")]:
-        assert [row[0] for row in spark.read.parquet(current_version(spark, f"{data_dir}/{table}")).collect()] == [first_field]
+        assert [
+            row[0] for row in spark.read.parquet(current_version(spark, f"{data_dir}/{table}")).collect()
+        ] == [first_field]
 
 
 def test_triangles(run):
@@ -300,5 +332,9 @@ def test_detection_quality(spark):
     judged = [(0.0, 1, False), (1.0, 1, False), (2.0, 1, False), (2.0, 1, True), (3.0, -1, False), (4.0, -1, True)]
     rows = [("a", "forest", *row) for row in judged] + [("b", "forest", 1.0, 1, False)]
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        found = detection_quality(frame(spark, rows, "chain string, detector string, score double, label int, is_listed boolean"))
-    assert_same_rows(found.drop("detector"), [("a", 6, 2, 2, 1, 0.5, 0.5, 6.5 / 8), ("b", 1, 0, 0, 0, None, None, None)])
+        found = detection_quality(
+            frame(spark, rows, "chain string, detector string, score double, label int, is_listed boolean")
+        )
+    assert_same_rows(
+        found.drop("detector"), [("a", 6, 2, 2, 1, 0.5, 0.5, 6.5 / 8), ("b", 1, 0, 0, 0, None, None, None)]
+    )

@@ -11,7 +11,9 @@ from chainsieve.sources.versions import current_version
 from chainsieve.streaming.ingestion import stream_ingest_transaction_files
 from tests.support import assert_same_rows, transaction, write_tables
 
-ROWS = [transaction("t", "a", 'b,"c"', "10", 0), transaction("u", "a", None, "30", 5), transaction("v", "d", "a", "2", 9)]
+ROWS = [
+    transaction("t", "a", 'b,"c"', "10", 0), transaction("u", "a", None, "30", 5), transaction("v", "d", "a", "2", 9)
+]
 LAYOUTS = {
     "usual": FIELDS,
     "reversed": FIELDS[::-1],
@@ -54,6 +56,8 @@ def test_a_carriage_return_inside_a_line_belongs_to_it(spark, tmp_path):
     (tmp_path / "raw" / "chain=polygon").mkdir(parents=True)
     (tmp_path / "raw" / "chain=polygon" / "export.csv").write_bytes(b'1,1,10,A,1,1,"h\rx",B\rC,5,1\r\n')
     found = features.address_features_from_csv(spark, str(tmp_path / "raw"))
-    assert_same_rows(found.select("user_address", "user_mean_in", "user_mean_out"), [("A", 0.0, 5.0), ("B\rC", 5.0, 0.0)])
+    assert_same_rows(
+        found.select("user_address", "user_mean_in", "user_mean_out"), [("A", 0.0, 5.0), ("B\rC", 5.0, 0.0)]
+    )
     streamed = stream_ingest_transaction_files(spark, str(tmp_path / "raw"), str(tmp_path / "out")).result()
     assert_same_rows(streamed.select("hash", "to_address", "receipt_status"), [("h\rx", "B\rC", 1)])

@@ -104,7 +104,9 @@ def test_exports_are_redone_if_capped_outdated_or_unmarked(spark, tiny_dir, tmp_
 def test_an_export_sends_its_filter_to_its_source(spark, tiny_dir, tmp_path, source_format):
     events = read_table(spark, tiny_dir, "lending_events").withColumnRenamed("user_address", "user")
     if source_format == "jdbc":
-        options = {"url": embedded_database(events, "events"), "dbtable": "events", "partitionColumn": "block_timestamp"}
+        options = {
+            "url": embedded_database(events, "events"), "dbtable": "events", "partitionColumn": "block_timestamp"
+        }
         source = Source("jdbc", options=options)
     else:
         source = Source(source_format, str(tmp_path / "events"))

@@ -72,7 +72,9 @@ def test_trees_draw_independently_from_a_group_of_any_size(size):
     samples = draw_samples(size, ForestSettings(), np.random.default_rng(0))
     rows = min(size, 256)
     assert all(len(set(sample)) == rows for sample in samples)
-    assert samples.max() + 1 == len(np.unique(samples)) == pytest.approx(size * (1 - (1 - rows / size) ** 100), rel=0.01)
+    assert samples.max() + 1 == len(np.unique(samples)) == pytest.approx(
+        size * (1 - (1 - rows / size) ** 100), rel=0.01
+    )
 
 
 def test_a_planted_outlier_is_found_and_blamed_on_its_feature(spark):

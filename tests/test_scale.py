@@ -39,7 +39,9 @@ def test_features_need_one_shuffle_unless_addresses_are_hot(spark, tiny_dir, req
     assert operators(features).count("Exchange") == shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(features))
     scanned = set(re.findall(r"(\w+):", ",".join(re.findall("ReadSchema: (.*)", plan_of(features)))))
-    assert scanned - {"key_hash", "slices"} == {"_id", "chain", "from_address", "to_address", "value", "block_timestamp"}
+    assert scanned - {"key_hash", "slices"} == {
+        "_id", "chain", "from_address", "to_address", "value", "block_timestamp"
+    }
 
 
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, request):
