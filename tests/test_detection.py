@@ -259,8 +259,8 @@ def test_refresh_logs_changes_and_replaces_the_lists(spark, tmp_path):
         ("ethereum", "hub", False, "added"),
         ("fantom", "idle", True, "kept"),
     ]
-    for _ in range(2):
-        assert_same_rows(watchlists.refresh_watchlist(spark, data_dir, output_dir), changes)
+    for run in (None, 1):
+        assert_same_rows(watchlists.refresh_watchlist(spark, data_dir, output_dir, run), changes)
         assert_same_rows(load_watchlists(spark, f"{output_dir}/lists"), [("ethereum", "hub"), ("fantom", "idle")])
     unchanged = [("ethereum", "hub", True, "kept"), ("fantom", "idle", True, "kept")]
-    assert_same_rows(watchlists.refresh_watchlist(spark, data_dir, output_dir, run=2), unchanged)
+    assert_same_rows(watchlists.refresh_watchlist(spark, data_dir, output_dir), unchanged)
