@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from chainsieve.llm.documents import Corpus, attach
 from chainsieve.llm.texts import byte_strings, utf8
 from chainsieve.session import changed_settings
-from chainsieve.sources.scratch import store
+from chainsieve.sources.scratch import Measured, store
 
 RANGES = "id long, variant long, start int, end int"
 
-# Finding the ranges takes the job's one large shuffle, whose files can go as soon as they are stored.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Locate = Callable[[bytes, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def store_and_free(df: DataFrame) -> Measured:
+    """`store` a small result, and at once remove the files of the large shuffles that led to it."""
+    with changed_settings(df.sparkSession, _FREE_SHUFFLES):
+        return store(df)
+
+
 def with_maximal_spans(corpus: Corpus, ranges: DataFrame) -> DataFrame:
     """Attach to each document the ``starts`` and ``ends`` of the union of its half-open ranges.
 
@@ -37,10 +42,8 @@ def with_maximal_spans(corpus: Corpus, ranges: DataFrame) -> DataFrame:
         "filter(all_starts, (start, i) -> nvl(start > get(all_ends, i - 1), true)) AS starts",
         "filter(all_ends, (stop, i) -> nvl(get(all_starts, i + 1) > stop, true)) AS ends",
     )
-    with changed_settings(ranges.sparkSession, _FREE_SHUFFLES):
-        spans = store(merged)
     filled = {edges: F.coalesce(edges, F.array().cast("array<int>")) for edges in ("starts", "ends")}
-    return attach(corpus.docs, spans, corpus.key).withColumns(filled)
+    return attach(corpus.docs, store_and_free(merged), corpus.key).withColumns(filled)
 
 
 def span_list() -> Column:

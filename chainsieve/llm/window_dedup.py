@@ -6,7 +6,7 @@ that any two different ones share a fingerprint is below one percent.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsieve.llm.documents import Corpus, unwrap
-from chainsieve.llm.spans import span_list, with_maximal_spans, without_spans
+from chainsieve.llm.spans import span_list, store_and_free, with_maximal_spans, without_spans
 from chainsieve.llm.texts import Texts, chunks, ranges
 from chainsieve.llm.words import Words, is_blank, rabin_karp
 from chainsieve.session import shuffle_partitions
@@ -45,8 +45,10 @@ def _count_locally(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray,
     return seen, occurrence
 
 
-def _packets(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Deal all windows by fingerprint.
+def _packets(
+    width: int, buckets: int, passes: int, this_pass: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal by fingerprint all windows whose fingerprints are counted in this pass.
 
     Only one occurrence per chunk has to meet those of other chunks. The others are known to be repeated, and are
     salted over the following buckets, so that a passage in every third document swamps none.
@@ -54,6 +56,8 @@ def _packets(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
     for batch in batches:
         for chunk, texts in chunks(batch["text"]):
             rows, windows = _fingerprints(texts, width)
+            own = np.flatnonzero(windows["check"] % passes == this_pass)
+            rows, windows = rows[own], {name: values[own] for name, values in windows.items()}
             windows |= {name: batch[name].to_numpy()[chunk][rows] for name in ("id", "variant")}
             windows["seen"], salts = _count_locally(windows["hash"], windows["check"])
             targets = (((windows["hash"] >> 16) + salts) % buckets).astype(np.min_scalar_type(buckets))
@@ -64,12 +68,13 @@ def _packets(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch({"bucket": targets[edges[:-1]], **lists})
 
 
-def _repeats(corpus: Corpus, width: int, bucket_bytes: int) -> DataFrame:
-    buckets = max(math.ceil(corpus.size / bucket_bytes), shuffle_partitions(corpus.docs.sparkSession))
-    packets = corpus.ordered_texts.mapInArrow(partial(_packets, width, buckets), _PACKETS)
+def _repeats(corpus: Corpus, width: int, bucket_bytes: int, passes: int, this_pass: int) -> DataFrame:
+    buckets = max(math.ceil(corpus.size / passes / bucket_bytes), shuffle_partitions(corpus.docs.sparkSession))
+    packets = corpus.ordered_texts.mapInArrow(partial(_packets, width, buckets, passes, this_pass), _PACKETS)
     windows = packets.repartitionById(buckets, "bucket").select("bucket", F.inline(F.arrays_zip(*_WINDOW)))
     counted = windows.withColumn("seen", F.sum("seen").over(Window.partitionBy("hash", "check", "bucket")))
-    return counted.where("seen > 1").select("id", "variant", "start", (F.col("start") + width).alias("end"))
+    repeated = store_and_free(counted.where("seen > 1").select("id", "variant", "start"))
+    return repeated.df.withColumn("end", F.col("start") + width)
 
 
 def _bytes_of_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,19 +84,21 @@ def _bytes_of_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return edges[starts], edges[ends]
 
 
-def remove_repeated_words(docs: DataFrame, width: int = 35, bucket_bytes: int = 2**24) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, width: int = 35, bucket_bytes: int = 2**24, passes: int = 2) -> DataFrame:
     """Remove each word covered by a window of ``width`` words that also starts anywhere else, in any document.
 
     Every occurrence goes, the first one too. Words are compared unchanged, whatever blanks lie between them, and
     windows are judged on the input. Adds ``spans``, the maximal removed ranges of word numbers, and ``kept_text``,
     which keeps its own spaces and line breaks. These replace columns of the same names. One task counts the windows
-    of about ``bucket_bytes`` of text.
+    of about ``bucket_bytes`` of text. The fingerprints are counted in ``passes`` parts, one after another: each takes
+    another scan, and the shuffle files of only one, 17 bytes per window, are on disk at a time.
 
     A null text counts as empty, and texts may have any length. Every row is a document with its own result, even if
     its id is null or shared, so repeated rows remove each other. An empty table gives no rows.
     """
-    if width < 1:
-        raise ValueError("width must be positive")
+    if width < 1 or passes < 1:
+        raise ValueError("width and passes must be positive")
     corpus = Corpus.of(docs)
-    rows = with_maximal_spans(corpus, _repeats(corpus, width, bucket_bytes))
+    found = [_repeats(corpus, width, bucket_bytes, passes, this_pass) for this_pass in range(passes)]
+    rows = with_maximal_spans(corpus, reduce(DataFrame.union, found))
     return unwrap(rows, spans=span_list(), kept_text=without_spans(_bytes_of_words).cast("string"))
