@@ -23,6 +23,8 @@ from chainsieve.functions.times import DAY, MINUTE, floor_to
 from chainsieve.operators.joins import SLICES, HotKeys
 from chainsieve.operators.transactions import PARTIES, amount, legs, parties
 from chainsieve.schemas import ADDRESS_FEATURES, DOUBLE, FEATURES, INT, INTS, LONG, STRING, record
+from chainsieve.session import task_rows
+from chainsieve.sources.scratch import estimated_bytes
 
 # The transactions of one address in one direction during one period: how many have an id and how many an amount;
 # the sum of all amounts and of those without a receiver; their mean and squared deviations from it; the sum
@@ -54,6 +56,9 @@ UNTIMED = -(2**63) + 1
 SHRINK = 2.0**-560
 NEGLIGIBLE = 1e100
 
+# A generous size of one row's addresses. Input that one task could take whole is not searched for hot ones.
+ADDRESS_BYTES = 128
+
 UNIQUE_DEGREES = ["user_unique_in_degree", "user_unique_out_degree"]
 
 # For each other feature that exists in both directions, the total that it shows.
@@ -282,8 +287,9 @@ def address_features(transactions: DataFrame, by: Sequence[str] = ("chain",)) ->
     Every row counts, also failed and repeated ones, and addresses are compared as exact text. ``balance`` is
     the amount sent to no receiver, not a net flow.
     """
-    sides, hot = _sides(transactions, by), HotKeys(parties(transactions, *by), ["user_address", *by])
-    if not hot:
+    sides, addresses = _sides(transactions, by), parties(transactions, *by)
+    is_small = estimated_bytes(addresses) <= ADDRESS_BYTES * task_rows(transactions.sparkSession)
+    if is_small or not (hot := HotKeys(addresses, ["user_address", *by])):
         return _features_of_ordinary(sides, by)
     sliced, is_hot = hot.with_slices(sides), F.col(SLICES) > 1
     return _features_of_ordinary(sliced.where(~is_hot), by).union(_features_of_hot(sliced.where(is_hot), by))

@@ -91,6 +91,11 @@ def measure(df: DataFrame) -> Measured:
     return Measured(df, *df.agg(*_size_aggregates(df)).first())
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's rough idea of a table's size, which costs no job. It may steer a plan, but proves no bound."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _intermediate_folder(spark: SparkSession) -> str:
     if scoped := _scoped_folder.get():
         return scoped
