@@ -5,8 +5,9 @@ become 1024 + 1024 + 512 + 128 + 8 + 4. Pieces of one length form a bucket, from
 need no padding. Every sequence is one piece, so none crosses documents. Tokens are never shuffled.
 """
 
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, batched, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from chainsieve.sources.scratch import output_folder, store
 from chainsieve.sources.versions import current_version, new_version
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_WORDS_PER_CALL = 1024
 
 
 def binary_pieces(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,23 +36,17 @@ def binary_pieces(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
 
 def _encoder(vocabulary: BytePairVocabulary) -> WordMemo:
     tokenizer = Tokenizer.from_str(vocabulary.json)
+    model = tokenizer.model
 
-    def encode(inputs: list, **options: bool) -> list[np.ndarray]:
-        encodings = tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
-        return [np.array(encoding.ids, np.int32) for encoding in encodings]
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        for word in words:
+            if spelling := vocabulary.plain_word(word):
+                ids = [token.id for token in model.tokenize(spelling)]
+            else:
+                ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            yield array("i", ids).tobytes()
 
-    def encode_texts(texts: list[bytes]) -> list[bytes]:
-        return [ids.tobytes() for ids in encode([text.decode(errors="replace") for text in texts])]
-
-    def encode_words(words: list[bytes]) -> Iterator[bytes]:
-        """Many words per call. Their tokens spell them byte for byte, which tells where each word's ids end."""
-        for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
-            (ids,) = encode([some], is_pretokenized=True)
-            word_edges = offsets_of([len(word.encode()) for word in some])
-            edges, packed = 4 * np.searchsorted(offsets_of(vocabulary.token_bytes[ids]), word_edges), ids.tobytes()
-            yield from (packed[first:last] for first, last in pairwise(edges.tolist()))
-
-    return WordMemo(vocabulary.cuts, encode_words if vocabulary.has_standard_splitter else encode_texts)
+    return WordMemo(vocabulary.cuts, encode)
 
 
 def _cut(docs: DataFrame, vocabulary: BytePairVocabulary, max_length: int, end_id: int) -> DataFrame:

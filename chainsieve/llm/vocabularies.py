@@ -34,10 +34,6 @@ class BytePairVocabulary:
             raise ValueError(f"{path} has added tokens that depend on their surroundings")
         self.json = json.dumps({**spec, "truncation": None, "padding": None})
         self.added_tokens = [token["content"] for token in spec["added_tokens"]]
-        # A byte-level vocabulary spells each byte as one character.
-        sizes = {number: len(token) for token, number in spec["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
-        self.token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         splitter = spec["pre_tokenizer"] or {}
         self.has_standard_splitter = (
             splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
