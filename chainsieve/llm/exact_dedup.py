@@ -16,6 +16,7 @@ from chainsieve.llm.words import BLANKS
 from chainsieve.operators.joins import lookup
 from chainsieve.sources.scratch import Measured, short_lived_tables, store
 
+# The input partitions' winners of one text are merged in this many groups before they meet.
 SALTS = 256
 
 Digest = Callable[[Column], Column]

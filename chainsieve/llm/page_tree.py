@@ -137,14 +137,15 @@ class PageTree:
         allowed = self._branches([frame, *titles]) - self._branches(lists)
         return {number for number in allowed if not self._is_chrome[number]}
 
-    def _composite(self, own: Sequence[float]) -> list[float]:
+    def _composite(self, own: Sequence[float], sizes: list[int]) -> list[float]:
         """Each branch's importance: that of its presentation, mixed with the mean over its text and its children."""
-        totals, composite = [node.chars * weight for node, weight in zip(self._nodes, own)], [1.0] * len(own)
+        totals, composite = [size * importance for size, importance in zip(sizes, own)], [1.0] * len(own)
         for number in range(len(own) - 1, 0, -1):
-            node, chars = self._nodes[number], self._chars[number]
+            node, size = self._nodes[number], sizes[number]
             inherited = ATTENUATION**node.styles if node.styles > 1 else 1.0
-            composite[number] = (1 - inherited) * node.presentation + inherited * totals[number] / max(chars, 1)
-            totals[node.parent] += chars * composite[number]
+            composite[number] = (1 - inherited) * node.presentation + inherited * totals[number] / max(size, 1)
+            totals[node.parent] += size * composite[number]
+            sizes[node.parent] += size
         return composite
 
     def noise(self, pruning: Pruning) -> list[int]:
@@ -156,7 +157,7 @@ class PageTree:
         nodes = self._nodes
         body = next(i for i in self._lineage(self._core) if nodes[i].role not in (Role.PROSE, Role.TITLE))
         article, spine = self._article(body), {*self._lineage(self._core), *self._lineage(self._title or 0)}
-        authored, own = {body}, []
+        authored, own, sizes = {body}, [], []
         for number, node in enumerate(nodes):
             if node.parent in authored and node.role in (Role.PROSE, Role.TITLE):
                 authored.add(number)
@@ -164,8 +165,10 @@ class PageTree:
             content = 1.0 if is_prose else min(1.0, (node.content + _FLOOR) / (nodes[self._core].content + _FLOOR))
             prior = 1.0 if number in article else pruning.markup_prior
             own.append(prior * content * node.unlinked)
+            # An advert that markup already rules out must not drag down the section around it.
+            sizes.append(node.chars if prior >= pruning.threshold else 0)
         cut = set()
-        for number, (node, importance) in enumerate(zip(nodes, self._composite(own))):
+        for number, (node, importance) in enumerate(zip(nodes, self._composite(own, sizes))):
             is_spared = number in spine or number in authored
             if node.parent in cut or (importance < pruning.threshold and not is_spared):
                 cut.add(number)

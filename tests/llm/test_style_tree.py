@@ -81,6 +81,12 @@ def test_markup_decides_on_single_pages(spark):
     assert found == ["Title\nFirst link and more.\nPoint"] * len(layouts)
 
 
+def test_an_advert_does_not_take_its_section_with_it(spark):
+    section = f"<div class='b'><p>Last words.</p><aside>{prose(2, 99)}</aside></div>"
+    markup = f"<article><div class='a'><p>{prose(1, 50)}</p></div>{section}</article>"
+    assert extracted(spark, [markup]) == [f"{prose(1, 50)}\nLast words."]
+
+
 def crowded_page(layout: str, number: int) -> tuple[str, str]:
     """A page whose adverts, teasers and long comments all vary and have meaningless names, and its article."""
     texts = (prose(1000 * number + part, 25) for part in count())
