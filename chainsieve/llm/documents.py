@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.texts import utf8
+from chainsieve.llm.texts import keep_batches_small, utf8
 from chainsieve.operators.joins import lookup
 from chainsieve.sources.scratch import Measured
 
@@ -40,6 +40,7 @@ class Corpus:
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
         """Count the bytes of all texts. Where ids are unique the variant is constant, and costs a shuffle nothing."""
+        keep_batches_small(docs.sparkSession)
         per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
         most_rows, size = per_id.agg(F.max("rows"), F.sum("size")).first()
         return cls(docs, document_key(ids_are_unique=most_rows == 1), size or 0)

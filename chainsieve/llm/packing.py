@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainsieve.llm.texts import Texts, chunks, offsets_of, utf8
+from chainsieve.llm.texts import Texts, chunks, keep_batches_small, offsets_of, utf8
 from chainsieve.llm.vocabularies import BytePairVocabulary
 from chainsieve.llm.words import WordMemo
 from chainsieve.operators.joins import lookup
@@ -66,7 +66,9 @@ def _cut(docs: DataFrame, vocabulary: BytePairVocabulary, max_length: int, end_i
                     "ids": Texts(ids.view(np.uint8), 4 * edges).to_arrow().cast(pa.binary()),
                 }
                 yield pa.record_batch(pieces)
+            pa.default_memory_pool().release_unused()
 
+    keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
 from chainsieve.llm.texts import Texts, offsets_of, scramble
@@ -25,16 +24,21 @@ PLACE = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("windows
 WHOLE_WINDOW = -1
 SETTLED = -2
 
-# Windows are cut into segments this many at a time, which keeps the arrays in cache.
+# Windows are cut, and segments keyed, this many at a time, which keeps the arrays in cache.
 _BLOCK_WINDOWS = 2**16
+_BLOCK_SEGMENTS = 2**14
 
 
 class Digits:
     """Reads up to eight bytes at any positions as numbers that sort as the bytes do."""
 
-    def __init__(self, data: np.ndarray):
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self._eights = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
+    def __init__(self, texts: pa.Array):
+        """Positions count from the first text. Its buffer is read in place if it has eight bytes to spare."""
+        _, offsets, data = texts.buffers()
+        first, last = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+        data = memoryview(data or b"")
+        padded = data[first:] if len(data) >= last + 8 else b"".join([data[first:last], bytes(8)])
+        self._eights = np.ndarray(last - first + 1, ">u8", padded, strides=(1,))
 
     def at(self, positions: np.ndarray | slice, depth: int, size: int) -> np.ndarray:
         """The ``size`` bytes that lie ``depth`` bytes after each position."""
@@ -71,7 +75,10 @@ class Segments:
         text_edges = np.concatenate([texts.offsets, texts.offsets - width + 1])
         for low in range(0, len(texts.data) - width + 1, _BLOCK_WINDOWS):
             block = texts.data[low : low + _BLOCK_WINDOWS + width - 1]
-            hashes = Digits(block).hashes(slice(len(block) - anchor_bytes + 1), anchor_bytes)
+            raw = block.tobytes()
+            hashes = Digits(pa.array([raw], pa.large_binary())).hashes(
+                slice(len(block) - anchor_bytes + 1), anchor_bytes
+            )
             tagged = (hashes & ~position_mask) | np.arange(len(hashes), dtype=np.uint64)
             anchors = _sliding_minimum(tagged, width - anchor_bytes + 1)
             opens = np.concatenate([[True], (anchors[1:] ^ anchors[:-1]) > position_mask])
@@ -83,7 +90,7 @@ class Segments:
             firsts, windows, rows = firsts[inside], windows[inside], rows[inside]
             starts, anchor_at = low + firsts - texts.offsets[rows], (anchors[firsts] & position_mask).astype(np.int64)
             places = np.rec.fromarrays([ids[rows], variants[rows], starts, windows, anchor_at - firsts], dtype=PLACE)
-            raw, lasts = block.tobytes(), firsts + windows + width - 1
+            lasts = firsts + windows + width - 1
             parts = [raw[first:last] for first, last in zip(firsts.tolist(), lasts.tolist())]
             yield cls(np.asarray(places), pa.array(parts, pa.large_binary()), width)
 
@@ -99,8 +106,11 @@ class Segments:
 
     def keys(self) -> np.ndarray:
         """What the segments are dealt by, which is the same wherever they share a window."""
-        texts, anchors = Texts.of(self.texts), self.places["anchor"]
-        digits, starts, anchored, whole = Digits(texts.data), texts.offsets[:-1], anchors >= 0, anchors == WHOLE_WINDOW
+        if len(self.places) > _BLOCK_SEGMENTS:
+            blocks = (slice(first, first + _BLOCK_SEGMENTS) for first in range(0, len(self.places), _BLOCK_SEGMENTS))
+            return np.concatenate([Segments(self.places[rows], self.texts[rows], self.width).keys() for rows in blocks])
+        digits, starts, anchors = Digits(self.texts), Texts.of(self.texts).offsets[:-1], self.places["anchor"]
+        anchored, whole = anchors >= 0, anchors == WHOLE_WINDOW
         keys = scramble(self.places["id"].astype(np.uint64)) + self.places["start"].astype(np.uint64)
         anchor_hashes = digits.hashes(starts[anchored] + anchors[anchored], min(ANCHOR_BYTES, self.width))
         keys[anchored] = anchor_hashes >> (_BLOCK_WINDOWS + self.width).bit_length()
@@ -123,29 +133,33 @@ class Segments:
 
     def combined(self) -> "Segments":
         """Settle each segment that equals one of an earlier document, so that a popular passage is sent only once."""
-        equal, ids = self.texts.dictionary_encode().indices.to_numpy(), self.places["id"].copy()
-        first_ids = np.full(len(ids), np.iinfo(np.int64).max)
+        _, key_of, sharers = np.unique(self.keys(), return_inverse=True, return_counts=True)
+        rows = np.flatnonzero((sharers[key_of] > 1) & (self.places["anchor"] != SETTLED))
+        equal, ids = self.texts.take(rows).dictionary_encode().indices.to_numpy(), self.places["id"][rows]
+        first_ids, places = np.full(len(ids), np.iinfo(np.int64).max), self.places.copy()
         np.minimum.at(first_ids, equal, ids)
-        is_later, places = ids > first_ids[equal], self.places.copy()
-        places["anchor"][is_later] = SETTLED
-        return Segments(places, pc.if_else(is_later, pa.scalar(b"", pa.large_binary()), self.texts), self.width)
+        places["anchor"][rows[ids > first_ids[equal]]] = SETTLED
+        return Segments(places, self.texts, self.width)
 
     def packets(self, groups: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
         """The number, compressed places and compressed text of each group of the segments."""
         compress, order = zstandard.ZstdCompressor(level=1).compress, np.argsort(groups, kind="stable")
         numbers, firsts = np.unique(groups[order], return_index=True)
         for number, rows in zip(numbers.tolist(), np.split(order, firsts[1:])):
-            group = self.take(rows)
-            byte_planes = group.places.view(np.uint8).reshape(-1, PLACE.itemsize).T
-            yield number, compress(byte_planes.tobytes()), compress(Texts.of(group.texts).data)
+            places = self.places.take(rows)
+            byte_planes = places.view(np.uint8).reshape(-1, PLACE.itemsize).T
+            unsettled = Texts.of(self.texts.take(rows[places["anchor"] != SETTLED]))
+            yield number, compress(byte_planes.tobytes()), compress(unsettled.data)
 
     @classmethod
     def unpacked(cls, packets: Iterable[tuple[bytes, bytes]], width: int) -> "Segments":
         """The segments in the compressed places and texts of some `packets`."""
-        decompress, planes, data = zstandard.ZstdDecompressor().decompress, [], bytearray()
-        for places, text in packets:
-            planes.append(np.frombuffer(decompress(places), np.uint8).reshape(PLACE.itemsize, -1).T)
-            data += decompress(text)
-        places = np.ascontiguousarray(np.concatenate(planes)).view(PLACE).ravel()
-        sizes = np.where(places["anchor"] == SETTLED, 0, places["windows"] + width - 1)
-        return cls(places, Texts(np.frombuffer(data, np.uint8), offsets_of(sizes)).to_arrow(), width)
+        decompress, (all_places, texts) = zstandard.ZstdDecompressor().decompress, zip(*packets)
+        planes = (np.frombuffer(decompress(places), np.uint8).reshape(PLACE.itemsize, -1) for places in all_places)
+        places = np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), PLACE)
+        offsets = offsets_of(np.where(places["anchor"] == SETTLED, 0, places["windows"] + width - 1))
+        data, filled = np.empty(offsets[-1] + 8, np.uint8), 0
+        for text in map(decompress, texts):
+            data[filled : filled + len(text)] = memoryview(text)
+            filled += len(text)
+        return cls(places, Texts(data, offsets).to_arrow(), width)

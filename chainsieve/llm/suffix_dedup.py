@@ -7,7 +7,7 @@ themselves, so that no result depends on a hash. A group leaves the sort once it
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
@@ -66,24 +66,30 @@ def _later_copies(digits: Digits, width: int, suffixes: np.ndarray, ids: np.ndar
     return suffixes[ids > np.repeat(np.minimum.reduceat(ids, firsts), np.diff(firsts, append=len(ids)))]
 
 
+def _runs(segments: Segments, offsets: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The places of the runs of consecutive suffixes. No window starts at a segment's end, so no run leaves one."""
+    suffixes = np.sort(suffixes)
+    firsts = np.flatnonzero(np.diff(suffixes, prepend=-2) > 1)
+    sources = np.searchsorted(offsets, suffixes[firsts], "right") - 1
+    runs = segments.places.take(sources)
+    runs["start"] += suffixes[firsts] - offsets[sources]
+    runs["windows"] = np.diff(firsts, append=len(suffixes))
+    return runs
+
+
 def _repeated_ranges(segments: Segments) -> pa.Table:
     """The ranges of bytes that the repeated windows of one bucket cover."""
-    places, texts = segments.places, Texts.of(segments.texts)
+    places, texts, is_settled = segments.places, Texts.of(segments.texts), segments.places["anchor"] == SETTLED
     rows, groups = _shared_groups(segments.keys(), places["id"])
-    windows = np.where(places["anchor"] == SETTLED, 0, places["windows"])[rows]
+    windows = np.where(is_settled, 0, places["windows"])[rows]
     group_edges = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(rows))
-    digits, is_repeated = Digits(texts.data), np.zeros(len(texts.data) + 1, bool)
+    digits, found = Digits(segments.texts), [places[is_settled]]
     for portion in portions(offsets_of(windows)[group_edges], _SORTED_SUFFIXES):
         own = slice(group_edges[portion.start], group_edges[portion.stop])
         suffixes, ids = ranges(texts.offsets[rows[own]], windows[own]), places["id"][rows[own]].repeat(windows[own])
         first_digits = (groups[own] - groups[own.start]).repeat(windows[own])
-        is_repeated[_later_copies(digits, segments.width, suffixes, ids, first_digits)] = True
-    # No window starts in the last bytes of a segment, so a run never reaches into the next.
-    firsts, lasts = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    sources = np.searchsorted(texts.offsets, firsts, "right") - 1
-    runs = places.take(sources)
-    runs["start"], runs["windows"] = runs["start"] + firsts - texts.offsets[sources], lasts - firsts
-    runs = np.concatenate([runs, places[places["anchor"] == SETTLED]])
+        found.append(_runs(segments, texts.offsets, _later_copies(digits, segments.width, suffixes, ids, first_digits)))
+    runs = np.concatenate(found)
     columns = {name: runs[name].copy() for name in ("id", "variant", "start")}
     return pa.table({**columns, "end": runs["start"] + runs["windows"] + (segments.width - 1)})
 
@@ -94,15 +100,13 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Segments]:
             yield from Segments.cut(texts, batch["id"].to_numpy()[rows], batch["variant"].to_numpy()[rows], width)
 
 
-def _gathered(parts: Iterable[Segments]) -> Iterator[Segments]:
+def _gather(parts: Iterator[Segments]) -> Segments | None:
+    """The next parts, joined, until they are enough to deal; None after the last."""
     waiting, size = [], 0
-    for part in parts:
+    while size < _GATHERED_BYTES and (part := next(parts, None)):
         waiting.append(part)
-        if (size := size + part.texts.nbytes) >= _GATHERED_BYTES:
-            joined, waiting, size = Segments.joined(waiting), [], 0
-            yield joined
-    if waiting:
-        yield Segments.joined(waiting)
+        size += part.texts.nbytes
+    return Segments.joined(waiting) if waiting else None
 
 
 def _hot_keys(corpus: Corpus, width: int, bucket_windows: int) -> np.ndarray:
@@ -143,14 +147,18 @@ class _Dealer:
         return Segments.unpacked(in_order, self.width)
 
     def first_pass(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in _gathered(part.split(self.hot_keys) for part in _cut(batches, self.width)):
-            yield self._deal(segments, span)
+        parts = (part.split(self.hot_keys) for part in _cut(batches, self.width))
+        for packets in map(partial(self._deal, span=span), iter(partial(_gather, parts), None)):
+            yield packets
+            pa.default_memory_pool().release_unused()
 
     def next_pass(self, span: int, packets: pa.Table) -> pa.Table:
         return pa.Table.from_batches([self._deal(self._unpack(packets), span)])
 
     def sort_bucket(self, packets: pa.Table) -> pa.Table:
-        return _repeated_ranges(self._unpack(packets))
+        found = _repeated_ranges(self._unpack(packets))
+        pa.default_memory_pool().release_unused()
+        return found
 
 
 def _with_repeats(docs: DataFrame, width: int, bucket_windows: int, fan_out: int) -> DataFrame:

@@ -5,12 +5,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are handled in chunks of about this size, which bounds a task's temporary arrays.
 CHUNK_BYTES = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python a few chunks at a time, unless the session has chosen a size itself.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the executor's heap.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or 8_000_000)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
@@ -83,7 +93,9 @@ def map_texts(text: Column, function: Callable[[Iterator[Texts]], Iterator[pa.Ar
     """A column computed from non-null bytes by a function that is called once per task and answers chunk by chunk."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(texts for batch in batches for _, texts in chunks(batch))
+        yield from function(texts for batch in batches for _, texts in chunks(batch))
+        pa.default_memory_pool().release_unused()
 
+    keep_batches_small(SparkSession.active())
     # The mark only keeps the optimizer from repeating the costly call in every filter that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)

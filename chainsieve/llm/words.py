@@ -15,8 +15,8 @@ BLANKS = r"\x20\x09-\x0D"
 # An odd base of the polynomial hash, which therefore has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C13
 
-# A task forgets its remembered words when there are more than this many, which take about 100 MB.
-MEMO_WORDS = 700_000
+# A task forgets its remembered words when there are more than this many, which take about 50 MB.
+MEMO_WORDS = 300_000
 _LONGEST_REMEMBERED = 64
 
 
