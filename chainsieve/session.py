@@ -40,7 +40,7 @@ def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size, uncompressed, at which a table or model is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def task_rows(spark: SparkSession) -> int:
