@@ -146,23 +146,28 @@ def _pivot_links(members: Measured, texts: DataFrame, near: Nearness) -> Measure
     return store(with_texts.where(near.holds("text", "pivot_text")).selectExpr("node AS source", "pivot AS target"))
 
 
-def _across_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key also occurs in another ``class``, each with the key's ``first_class``."""
+def _shared_keys(rows: DataFrame, key: str) -> Measured:
+    """The keys that occur in more than one ``class``, each with its ``first_class``."""
     extremes = rows.groupBy(key).agg(F.min("class").alias("first_class"), F.max("class").alias("last_class"))
-    return lookup(rows, store(extremes.where("first_class != last_class").drop("last_class")), [key])
+    return store(extremes.where("first_class != last_class").drop("last_class"))
+
+
+def _in_contested_buckets(members: DataFrame) -> DataFrame:
+    return lookup(members, _shared_keys(members, "bucket"), ["bucket"])
 
 
 def _unsettled(members: DataFrame, texts: DataFrame, near: Nearness) -> Measured | None:
     """The ``node``, ``class`` and ``text`` of all that may yet link classes, by ``cluster`` of contested buckets."""
-    contested = store(_across_classes(members, "bucket").drop("first_class"))
+    contested = store(_in_contested_buckets(members).drop("first_class"))
     if not contested.rows:
         return None
     suspects = store(contested.df.select("node", "class").distinct().join(texts, "node")).df
-    shingles = suspects.select("node", "class", near.shingles(F.col("text")).alias("shingles"))
-    in_common = _across_classes(shingles.select("node", "class", F.inline("shingles")), "shingle")
+    lists = suspects.select("node", "class", near.shingles(F.col("text")).alias("shingles"))
+    shingles = lists.select("node", "class", F.inline("shingles"))
+    in_common = salted_join(shingles, _shared_keys(shingles, "shingle").df, ["shingle"])
     hopeful = in_common.groupBy("node").agg(F.sum("share").alias("share"))
     hopeful = store(hopeful.where(F.col("share") >= near.threshold - _ROUNDING).select("node"))
-    remaining = store(_across_classes(lookup(contested.df, hopeful, ["node"]), "bucket"))
+    remaining = store(_in_contested_buckets(lookup(contested.df, hopeful, ["node"])))
     if not remaining.rows:
         return None
     clusters = Components(remaining.df.selectExpr("class AS source", "first_class AS target"))
