@@ -2,7 +2,8 @@
 
 A model is compiled into three machines over the tropical semiring, which are composed with an input on the fly:
 
-- the *normaliser* adds the leading word mark, marks spaces and perhaps drops extra ones;
+- the *normaliser* applies the model's character rules, if any, adds the leading word mark, marks spaces and perhaps
+  drops extra ones;
 - the *lexicon* spells pieces along a prefix tree, and returns to its root by an arc that emits the piece. A
   character that is no piece takes a fallback arc, which emits its UTF-8 bytes;
 - the *junctions* weigh each piece after its predecessor.
@@ -26,6 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from chainsieve.llm.character_map import CharacterMap
 from chainsieve.llm.texts import Texts, byte_strings, map_texts, utf8
 from chainsieve.llm.words import WordMemo
 
@@ -100,10 +102,13 @@ class PieceTransducer:
         kinds, trainer, rules = model.SentencePiece, model.trainer_spec, model.normalizer_spec
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or not trainer.byte_fallback:
             raise ValueError(f"{model_file} is no unigram or byte-pair model with byte fallback")
-        if rules.precompiled_charsmap or trainer.treat_whitespace_as_suffix or not rules.escape_whitespaces:
-            raise ValueError(f"{model_file} maps characters or does not mark the starts of words")
+        if trainer.treat_whitespace_as_suffix or not rules.escape_whitespaces:
+            raise ValueError(f"{model_file} does not mark the starts of words")
+        if model.denormalizer_spec.precompiled_charsmap:
+            raise ValueError(f"{model_file} maps characters after decoding")
         if any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces):
             raise ValueError(f"{model_file} has user-defined or unused pieces")
+        self._character_map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self._normaliser = Normaliser(rules.add_dummy_prefix, rules.remove_extra_whitespaces)
         self._prefix = " " if rules.add_dummy_prefix else ""
         self._pieces = {i: entry.piece for i, entry in enumerate(model.pieces) if entry.type == kinds.NORMAL}
@@ -193,10 +198,18 @@ class PieceTransducer:
             outputs[word], last = self._output(lattice, word), word
         return [outputs[word] for word in normalised]
 
+    def _rewritten(self, texts: Texts) -> Texts:
+        """Apply the character rules. A text that they delete entirely still has its leading word mark."""
+        rewritten, bare = self._character_map.rewrite(texts), len(_TEXT_START)
+        is_emptied = (pc.binary_length(rewritten).to_numpy() == bare) & (np.diff(texts.offsets) > bare)
+        return Texts.of(pc.if_else(is_emptied, pa.scalar(self._prefix.encode(), rewritten.type), rewritten))
+
     def encode(self, all_texts: Iterator[Texts]) -> Iterator[pa.Array]:
         """The lists of ids of each chunk of texts, which carry the mark of their start."""
         junctions = {number: Junctions(piece, self._pieces, self._ranks) for number, piece in self._pieces.items()}
         memo = WordMemo(self._cuts, lambda words: self._shortest_paths(words, junctions))
+        if self._character_map:
+            all_texts = map(self._rewritten, all_texts)
         for ids, offsets in map(memo.ids, all_texts):
             yield pa.ListArray.from_arrays(offsets, ids)
 

@@ -61,6 +61,20 @@ def test_shortest_path_has_the_ids_of_the_library(spark, tmp_path, changes):
         assert decoded == library.decode(ids), repr(text)
 
 
+@pytest.mark.parametrize("rules, drop_spaces", [("nmt_nfkc", True), ("nmt_nfkc_cf", False), ("nfkc", False)])
+def test_character_rules_are_applied_as_by_the_library(spark, tmp_path, rules, drop_spaces):
+    stored = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    character_map = model_format.ModelProto.FromString(stored).normalizer_spec.precompiled_charsmap
+    path = changed_model(tmp_path, precompiled_charsmap=character_map, remove_extra_whitespaces=drop_spaces)
+    blocks = ["".join(map(chr, range(first, first + 128))) for first in [*range(0, 0x3400, 128), 0xFB00, 0xFD80]]
+    # An accent must not join the letter that ends the text before it.
+    texts = ["e", "\u0301", "\x01", "\x01 a \x02", "Ａ\u0302\u0301 ㍿ ½", "\u1100\u1161\u11a8", *blocks, *TEXTS[:200]]
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    docs = frame(spark, [(text,) for text in texts], "text string")
+    encoded = [ids for (ids,) in docs.select(encode_pieces("text", PieceTransducer(path))).collect()]
+    assert encoded == [library.encode(text or "") for text in texts]
+
+
 def test_decoding_of_ids_that_no_text_gives(spark):
     transducer = PieceTransducer(tokenizer_file(SENTENCE_PIECES))
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(SENTENCE_PIECES)))
@@ -70,9 +84,13 @@ def test_decoding_of_ids_that_no_text_gives(spark):
     assert decoded == [*library.decode([framed, unknown, cut_character]), "", "the"]
 
 
-def test_model_that_cannot_be_compiled_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="maps characters"):
-        PieceTransducer(changed_model(tmp_path, precompiled_charsmap=b"made up"))
+@pytest.mark.parametrize(
+    "changes, reason",
+    [({"precompiled_charsmap": b"made up"}, "cut short"), ({"escape_whitespaces": False}, "starts of words")],
+)
+def test_model_that_cannot_be_compiled_is_refused(tmp_path, changes, reason):
+    with pytest.raises(ValueError, match=reason):
+        PieceTransducer(changed_model(tmp_path, **changes))
 
 
 def test_sample_documents_survive_the_round_trip(spark, tiny_dir):
