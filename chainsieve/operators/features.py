@@ -55,6 +55,7 @@ UNTIMED = -(2**63) + 1
 # `NEGLIGIBLE` cannot matter then, and count as 0 there.
 SHRINK = 2.0**-560
 NEGLIGIBLE = 1e100
+_SHRUNK = f"if(abs(amount) < {NEGLIGIBLE}, 0, amount * {SHRINK})"
 
 # A generous size of one row's addresses. Input that one task could take whole is not searched for hot ones.
 ADDRESS_BYTES = 128
@@ -93,7 +94,7 @@ def _tally(sides: DataFrame, by: Sequence[str], length: int, **more: str) -> Dat
         {
             "period": F.coalesce(floor_to(timestamp, length), F.lit(UNTIMED)),
             "second": F.pmod(timestamp, F.lit(length)).cast("int"),
-            "shrunk": F.expr(f"if(abs(amount) < {NEGLIGIBLE}, 0, amount * {SHRINK})"),
+            "shrunk": F.expr(_SHRUNK),
         }
     )
     # Equal amounts are singled out so that rounding cannot give them a spread.
@@ -113,7 +114,28 @@ def _tally(sides: DataFrame, by: Sequence[str], length: int, **more: str) -> Dat
     )
 
 
-def _minutes(sides: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+def _moments(sides: DataFrame) -> DataFrame:
+    """Each row as a `SPAN` of its own, which takes no aggregation."""
+    spread = "if(amount IS NULL, NULL, 0D)"
+    span = _named(
+        period=f"coalesce(block_timestamp, {UNTIMED})",
+        degree="bigint(has_id)",
+        amounts="bigint(amount IS NOT NULL)",
+        total="amount",
+        unreceived="if(lacks_receiver, amount, NULL)",
+        mean="amount",
+        squared_deviations=spread,
+        shrunk_total=_SHRUNK,
+        shrunk_squared_deviations=spread,
+        timestamps="int(block_timestamp IS NOT NULL)",
+        first_seen="block_timestamp",
+        last_seen="block_timestamp",
+        longest_gap="bigint(NULL)",
+    )
+    return sides.select("*", *span)
+
+
+def _minutes(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     idle_runs = "split(trim(TRAILING '0' FROM bin(seconds)), '1')"
     timing = _named(
         timestamps="bit_count(seconds)",
@@ -121,7 +143,7 @@ def _minutes(sides: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
         last_seen="period + length(bin(seconds)) - 1",
         longest_gap=f"CASE WHEN bit_count(seconds) > 1 THEN length(array_max({idle_runs})) + 1L END",
     )
-    tallied = _tally(sides, by, MINUTE, seconds="bit_or(shiftleft(1L, second))", **more)
+    tallied = _tally(sides, by, MINUTE, seconds="bit_or(shiftleft(1L, second))")
     return tallied.select("*", *timing).drop("seconds")
 
 
@@ -172,7 +194,8 @@ def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",), **more: s
     ``acceleration`` the velocity over that gap again. ``more`` names further aggregates of the spans.
     """
     keys = ["user_address", *by, "direction"]
-    in_order = Window.partitionBy(keys).orderBy("period")
+    # Spans of one second are ordered by their amounts, so that rounding does not depend on the order of the input.
+    in_order = Window.partitionBy(keys).orderBy("period", "mean")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Means are measured from the address's first one, as squaring huge amounts would lose their differences.
     first_mean = F.first("mean", ignorenulls=True).over(so_far)
@@ -192,7 +215,7 @@ def direction_totals(spans: DataFrame, by: Sequence[str] = ("chain",), **more: s
     totals = walked.groupBy(keys).agg(
         *_named(
             tx_count="sum(degree)",
-            distinct_timestamps="coalesce(sum(timestamps), 0)",
+            distinct_timestamps="coalesce(sum(timestamps), 0) - count_if(pause = 0)",
             amounts="sum(amounts)",
             total_amount="sum(total)",
             shrunk_total="sum(shrunk_total)",
@@ -272,7 +295,7 @@ def _features_of_ordinary(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     by_counterparty = Window.partitionBy("user_address", *by, "direction").orderBy("counterparty")
     is_new = ~F.col("counterparty").eqNullSafe(F.lag("counterparty").over(by_counterparty))
     marked = sides.repartition("user_address", *by).withColumn("is_new", is_new)
-    totals = direction_totals(_minutes(marked, by, others="count_if(is_new)"), by, others="sum(others)")
+    totals = direction_totals(_moments(marked), by, others="count_if(is_new)")
     return fill_features(_side_by_side(totals, by, {**DIRECTED_FEATURES, "user_unique_{}_degree": "others"}), by)
 
 
