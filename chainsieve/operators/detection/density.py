@@ -12,41 +12,61 @@ from chainsieve.sources.scratch import Measured, measure, store
 NEIGHBOURHOOD = 100
 LEAST_REACH = 1e-10
 
-# The slack of the approximate factor, which leaves about 99% of the factors within 10% of their exact value.
+# The settings of the approximate factor, which leave about 97% of the factors within 10% of their exact value.
 APPROXIMATE_SLACK = 0.5
+APPROXIMATE_STRIDE = 4
 
 # Factors within rounding noise of the threshold are not outliers.
 THRESHOLD_MARGIN = 1.000001
 
 
-def _neighbourhoods(points: Measured, by: str, k: int, slack: float) -> DataFrame:
-    """Per ``id``, the ``k`` nearest other points and the distance to the last of them."""
-    # A point may be missing from its own list, pushed out by equal points with smaller ids; then the last goes.
-    surplus = "int(array_position(neighbours, least(id, array_max(neighbours))))"
-    with_self = nearest_neighbours(points, by, k + 1, slack=slack).withColumn("surplus", F.expr(surplus))
-    others = [
-        f"concat(slice({name}, 1, surplus - 1), slice({name}, surplus + 1, {k})) AS {name}"
-        for name in ("neighbours", "distances")
-    ]
-    return store(with_self.selectExpr("id", *others).withColumn("k_distance", F.array_max("distances"))).df
+def weighted_neighbourhoods(points: Measured, by: str, k: int, slack: float = 0.0, stride: int = 1) -> DataFrame:
+    """Per ``id``, the ``k_distance`` to its k-th nearest other point, and ``neighbours`` that stand for all ``k``.
+
+    In the order of their ``distances``, each run of ``stride`` neighbours is represented by its middle one, and the
+    runs' lengths are the ``weights``. Those tied for last are one run, for that is where a crowd of equal points
+    lies, whose density dwarfs all others. Every neighbour stands for itself if ``stride`` is 1, or if the
+    neighbourhood is all the rest of its group, so that factors differ by less than a sample could show.
+    """
+    # Beside the point itself, one more than needed shows whether its group has any others.
+    ranked = nearest_neighbours(points, by, k + 2, slack=slack).selectExpr(
+        "id", "filter(sort_array(arrays_zip(distances, neighbours)), other -> other.neighbours != id) AS others"
+    )
+    bounded = ranked.withColumn("k_distance", F.array_max(F.slice("others.distances", 1, k)))
+    first_tied = "int(array_position(others.distances, k_distance)) - 1"
+    of_runs = f"array_union(sequence(0, {first_tied}, {stride}), array({first_tied}, {k}))"
+    edges = f"if({stride} > 1 AND size(others) > {k}, {of_runs}, sequence(0, least(size(others), {k})))"
+    sampled = bounded.withColumn("edges", F.expr(edges)).selectExpr(
+        "id",
+        "k_distance",
+        f"transform(slice(edges, 2, {k}), (stop, i) -> others[int((edges[i] + stop) div 2)]) AS members",
+        f"transform(slice(edges, 2, {k}), (stop, i) -> stop - edges[i]) AS weights",
+    )
+    return sampled.select("id", "k_distance", "members.neighbours", "members.distances", "weights")
 
 
-def outlier_factors(z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHOOD, slack: float = 0.0) -> DataFrame:
+def outlier_factors(
+    z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHOOD, slack: float = 0.0, stride: int = 1
+) -> DataFrame:
     """Each address's ``lof``: the mean density of its ``k`` nearest others over its own; 1 if it is alone.
 
-    ``slack`` above 0 trades exactness of the neighbours for speed, as in `nearest_neighbours`.
+    Two settings trade exactness for speed. ``slack`` above 0 shortens the search, as in `nearest_neighbours`.
+    ``stride`` above 1 divides the rows of the two joins that follow it, as in `weighted_neighbourhoods`.
     """
     points = number_rows(z_scores.select(by, "user_address", "vector"), by, "user_address")
-    neighbourhoods = _neighbourhoods(points, by, k, slack)
+    neighbourhoods = store(weighted_neighbourhoods(points, by, k, slack, stride)).df
 
-    pairs = neighbourhoods.selectExpr("id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
+    pairs = neighbourhoods.selectExpr(
+        "id", "inline(arrays_zip(neighbours, distances, weights)) AS (neighbour, distance, weight)"
+    )
     k_distances = measure(neighbourhoods.selectExpr("id AS neighbour", "k_distance"))
-    density = F.expr(f"1 / (avg(greatest(distance, k_distance)) + {LEAST_REACH}) AS density")
+    density = F.expr(f"1 / (sum(weight * greatest(distance, k_distance)) / sum(weight) + {LEAST_REACH}) AS density")
     densities = store(lookup(pairs, k_distances, ["neighbour"]).groupBy("id").agg(density))
 
-    links = neighbourhoods.selectExpr("id", "explode(neighbours) AS neighbour")
+    links = neighbourhoods.selectExpr("id", "inline(arrays_zip(neighbours, weights)) AS (neighbour, weight)")
     their_densities = densities.select(F.col("id").alias("neighbour"), "density")
-    around = lookup(links, their_densities, ["neighbour"]).groupBy("id").agg(F.avg("density").alias("density_around"))
+    density_around = F.expr("sum(weight * density) / sum(weight) AS density_around")
+    around = lookup(links, their_densities, ["neighbour"]).groupBy("id").agg(density_around)
 
     both = points.df.join(densities.joinable, "id", "left").join(around, "id", "left")
     return both.selectExpr(by, "user_address", "coalesce(density_around / density, 1) AS lof")

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.operators import sketches
-from chainsieve.operators.detection.density import APPROXIMATE_SLACK, label_by_density, outlier_factors
+from chainsieve.operators.detection.density import (
+    APPROXIMATE_SLACK,
+    APPROXIMATE_STRIDE,
+    label_by_density,
+    outlier_factors,
+)
 from chainsieve.operators.detection.detector import forest_scores
 from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers
 from chainsieve.operators.detection.scaling import feature_vectors, standardize
@@ -47,10 +52,17 @@ def approx_outlier_labels(spark: SparkSession, data_dir: str, contamination: flo
 
 
 def approx_local_outlier_factor(
-    spark: SparkSession, data_dir: str, slack: float = APPROXIMATE_SLACK, contamination: float = CONTAMINATION
+    spark: SparkSession,
+    data_dir: str,
+    slack: float = APPROXIMATE_SLACK,
+    contamination: float = CONTAMINATION,
+    stride: int = APPROXIMATE_STRIDE,
 ) -> DataFrame:
-    """Compute the local outlier factor from neighbours that are at most ``1 + slack`` times as far as the true ones."""
-    factors = outlier_factors(standardize(chain_vectors(spark, data_dir).df), slack=slack)
+    """Estimate the local outlier factor from one in every ``stride`` neighbours.
+
+    The neighbours may be up to ``1 + slack`` times as far as the true ones.
+    """
+    factors = outlier_factors(standardize(chain_vectors(spark, data_dir).df), slack=slack, stride=stride)
     return label_by_density(factors, contamination=contamination)
 
 

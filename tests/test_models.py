@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.detection import clusters, pca
 from chainsieve.operators.detection.cells import index_points
-from chainsieve.operators.detection.density import APPROXIMATE_SLACK, outlier_factors
+from chainsieve.operators.detection.density import (
+    APPROXIMATE_SLACK,
+    APPROXIMATE_STRIDE,
+    outlier_factors,
+    weighted_neighbourhoods,
+)
 from chainsieve.operators.detection.detector import detect
 from chainsieve.operators.detection.forest import (
     ForestSettings,
@@ -126,6 +131,12 @@ def test_local_outlier_factor_by_hand(spark):
     np.testing.assert_allclose(column(factors, "lof"), [0.916667, 1.2, 0.916667, 1.833333, 4.5] + [1] * 7, atol=1e-6)
 
 
+def test_runs_of_neighbours_are_represented_by_their_middle_one(spark):
+    points = store(vectors(spark, a=[0, 1, 2, 3, 4, 9, 9, 9, 9, 9, 9], b=[0, 1, 2]))
+    found = weighted_neighbourhoods(points, "chain", k=8, stride=3).where("id IN (0, 11)")
+    assert_same_rows(found, [(0, 9.0, [2, 4, 7], [2.0, 4.0, 9.0], [3, 1, 4]), (11, 2.0, [12, 13], [1.0, 2.0], [1, 1])])
+
+
 def crowded_points():
     """A third equal, a sixth equal but for noise, one very far away, and the rest heavy-tailed."""
     random = np.random.default_rng(0)
@@ -150,9 +161,10 @@ def test_cells_stay_small_however_few_points_a_task_may_take(spark, request, str
     assert located.df.groupBy("chain", "cell").count().agg(F.max("count")).first()[0] < 200
 
 
-def test_the_default_slack_keeps_most_outlier_factors_close(spark):
+def test_the_default_approximation_keeps_most_outlier_factors_close(spark):
     z_scores = standardize(vectors(spark, a=heavy_tailed(12000, width=8)))
-    exact, loose = (column(outlier_factors(z_scores, slack=slack), "lof") for slack in (0, APPROXIMATE_SLACK))
+    exact = column(outlier_factors(z_scores), "lof")
+    loose = column(outlier_factors(z_scores, slack=APPROXIMATE_SLACK, stride=APPROXIMATE_STRIDE), "lof")
     assert 0.95 < np.mean(np.abs(loose / exact - 1) < 0.1) and not np.array_equal(exact, loose)
     assert np.mean(loose[exact > np.quantile(exact, 0.99)] > np.quantile(loose, 0.99)) > 0.8
 
