@@ -1,12 +1,27 @@
-"""The local outlier factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000)."""
+"""The local outlier factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000).
 
+Points near each other share most of their neighbours. So neighbourhoods are handled in blocks of nearby points, and
+a block fetches what it needs to know about a neighbour once, instead of once for every point that it is near.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
+from chainsieve.operators.detection.cells import lengths
+from chainsieve.operators.detection.models import Columns, columns_of, flat, grouped, matrix, ragged, to_table
 from chainsieve.operators.detection.neighbours import nearest_neighbours
 from chainsieve.operators.detection.quantiles import CONTAMINATION, label_outliers, thresholds
-from chainsieve.operators.joins import lookup, number_rows
-from chainsieve.sources.scratch import Measured, measure, store
+from chainsieve.operators.joins import number_rows, salted_join
+from chainsieve.schemas import DOUBLE, LONG, LONGS, record
+from chainsieve.sources.scratch import Measured, store
 
 # The size of a neighbourhood, and the least mean reach, which keeps a crowd of equal points at finite density.
 NEIGHBOURHOOD = 100
@@ -19,6 +34,14 @@ APPROXIMATE_STRIDE = 4
 # Factors within rounding noise of the threshold are not outliers.
 THRESHOLD_MARGIN = 1.000001
 
+# The most pairs of a point and a neighbour in one block, and the number whose distances are worked out at once.
+BLOCK_PAIRS = 1_000_000
+PAIRS_AT_ONCE = 20_000
+
+# A block's members are its points and their neighbours, and each of its rows lists a share of them. A point's
+# neighbours are given as ``places`` among all members in the order of their ids, which typically takes two bytes each.
+BLOCKS = record(block=LONG, id=LONG, k_distance=DOUBLE, members=LONGS, places=BinaryType(), weights=BinaryType())
+
 
 def weighted_neighbourhoods(points: Measured, by: str, k: int, slack: float = 0.0, stride: int = 1) -> DataFrame:
     """Per ``id``, the ``k_distance`` to its k-th nearest other point, and ``neighbours`` that stand for all ``k``.
@@ -45,31 +68,97 @@ def weighted_neighbourhoods(points: Measured, by: str, k: int, slack: float = 0.
     return sampled.select("id", "k_distance", "members.neighbours", "members.distances", "weights")
 
 
+def _packed(numbers: np.ndarray, counts: np.ndarray, largest: int) -> pa.Array:
+    """A binary column with so many of the numbers in each row, in the narrowest type that holds ``largest``."""
+    rows = np.split(numbers.astype(np.min_scalar_type(largest)), np.cumsum(counts)[:-1])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and counts that `_packed` was given."""
+    kind = np.min_scalar_type(largest)
+    return np.frombuffer(b"".join(column.to_pylist()), kind), pc.binary_length(column).to_numpy() // kind.itemsize
+
+
+def _as_block(k: int, neighbourhoods: pa.Table) -> Columns:
+    ids, counts = neighbourhoods["id"].to_numpy(), pc.list_value_length(neighbourhoods["neighbours"]).to_numpy()
+    members, places = np.unique(np.concatenate([ids, flat(neighbourhoods, "neighbours")]), return_inverse=True)
+    return {
+        **columns_of(neighbourhoods),
+        "block": np.full(len(ids), ids[0]),
+        "members": ragged(members, np.bincount(np.arange(len(members)) % len(ids))),
+        "places": _packed(places[len(ids) :], counts, len(members)),
+        "weights": _packed(flat(neighbourhoods, "weights"), counts, k),
+    }
+
+
+def _cut_into_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`BLOCKS` of consecutive neighbourhoods, which the search returns cell by cell. Lone points are left out."""
+    schema, step = to_arrow_schema(BLOCKS), max(1, BLOCK_PAIRS // max(k, 1))
+    for batch in batches:
+        rows = pa.table(batch).filter(batch["k_distance"].is_valid())
+        for start in range(0, len(rows), step):
+            yield from to_table(_as_block(k, rows.slice(start, step)), schema).to_batches()
+
+
+class _Block:
+    """The neighbourhoods of one block as pairs of a point's ``row`` and a ``neighbour``'s place in ``members``."""
+
+    def __init__(self, k: int, rows: pa.Table, members: pa.Table):
+        self.members = members.sort_by("id")
+        self.own_place = np.searchsorted(self.members["id"].to_numpy(), rows["id"].to_numpy())
+        self.neighbour, counts = _unpacked(rows["places"], len(members))
+        self.weight, _ = _unpacked(rows["weights"], k)
+        self.row = np.repeat(np.arange(len(rows)), counts)
+
+    def _means(self, of_pairs: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.weight * of_pairs) / np.bincount(self.row, self.weight)
+
+    def densities(self) -> np.ndarray:
+        """From the members' ``vector`` and ``k_distance``. Distances cost less to work out again than to shuffle."""
+        vectors, reach = matrix(self.members), self.members["k_distance"].to_numpy()[self.neighbour]
+        for start in range(0, len(reach), PAIRS_AT_ONCE):
+            pairs = slice(start, start + PAIRS_AT_ONCE)
+            differences = vectors.take(self.own_place[self.row[pairs]], axis=0)
+            differences -= vectors.take(self.neighbour[pairs], axis=0)
+            reach[pairs] = np.maximum(reach[pairs], lengths(differences))
+        return 1 / (self._means(reach) + LEAST_REACH)
+
+    def factors(self) -> np.ndarray:
+        """From the members' ``density``."""
+        density = self.members["density"].to_numpy()
+        return self._means(density[self.neighbour]) / density[self.own_place]
+
+
+def _per_point(
+    blocks: DataFrame, facts: DataFrame, k: int, name: str, compute: Callable[[_Block], np.ndarray]
+) -> DataFrame:
+    """Each point's ``id`` and a number, computed from its block and the ``facts`` about that block's members."""
+
+    def of_block(rows: pa.Table, members: pa.Table) -> pa.Table:
+        return pa.table({"id": rows["id"], name: compute(_Block(k, rows, members))})
+
+    fetched = salted_join(blocks.select("block", F.explode("members").alias("id")), facts, ["id"])
+    neighbourhoods = grouped(blocks.select("block", "id", "places", "weights"), "block")
+    return neighbourhoods.cogroup(grouped(fetched, "block")).applyInArrow(of_block, record(id=LONG, **{name: DOUBLE}))
+
+
 def outlier_factors(
     z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHOOD, slack: float = 0.0, stride: int = 1
 ) -> DataFrame:
     """Each address's ``lof``: the mean density of its ``k`` nearest others over its own; 1 if it is alone.
 
     Two settings trade exactness for speed. ``slack`` above 0 shortens the search, as in `nearest_neighbours`.
-    ``stride`` above 1 divides the rows of the two joins that follow it, as in `weighted_neighbourhoods`.
+    ``stride`` above 1 divides the pairs of the two passes that follow it, as in `weighted_neighbourhoods`.
     """
     points = number_rows(z_scores.select(by, "user_address", "vector"), by, "user_address")
-    neighbourhoods = store(weighted_neighbourhoods(points, by, k, slack, stride)).df
-
-    pairs = neighbourhoods.selectExpr(
-        "id", "inline(arrays_zip(neighbours, distances, weights)) AS (neighbour, distance, weight)"
-    )
-    k_distances = measure(neighbourhoods.selectExpr("id AS neighbour", "k_distance"))
-    density = F.expr(f"1 / (sum(weight * greatest(distance, k_distance)) / sum(weight) + {LEAST_REACH}) AS density")
-    densities = store(lookup(pairs, k_distances, ["neighbour"]).groupBy("id").agg(density))
-
-    links = neighbourhoods.selectExpr("id", "inline(arrays_zip(neighbours, weights)) AS (neighbour, weight)")
-    their_densities = densities.select(F.col("id").alias("neighbour"), "density")
-    density_around = F.expr("sum(weight * density) / sum(weight) AS density_around")
-    around = lookup(links, their_densities, ["neighbour"]).groupBy("id").agg(density_around)
+    neighbourhoods = weighted_neighbourhoods(points, by, k, slack, stride).drop("distances")
+    blocks = store(neighbourhoods.mapInArrow(partial(_cut_into_blocks, k), BLOCKS)).df
 
-    both = points.df.join(densities.joinable, "id", "left").join(around, "id", "left")
-    return both.selectExpr(by, "user_address", "coalesce(density_around / density, 1) AS lof")
+    located = points.df.select("id", "vector").join(blocks.select("id", "k_distance"), "id")
+    densities = store(_per_point(blocks, located, k, "density", _Block.densities)).df
+    factors = _per_point(blocks, densities, k, "lof", _Block.factors)
+    return points.df.join(factors, "id", "left").selectExpr(by, "user_address", "coalesce(lof, 1) AS lof")
 
 
 def label_by_density(factors: DataFrame, by: str = "chain", contamination: float = CONTAMINATION) -> DataFrame:

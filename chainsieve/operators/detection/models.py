@@ -11,10 +11,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chainsieve.operators.joins import SALT, HotKeys
+from chainsieve.operators.joins import SALT, SLICES, HotKeys
 from chainsieve.schemas import record
 from chainsieve.session import shuffle_partitions
 from chainsieve.sources.scratch import Measured, rows_of
@@ -116,15 +117,25 @@ def map_with_partners(
     keys: Sequence[str],
     apply: Callable[[pa.Table, pa.Table], Columns | None],
     schema: StructType,
+    like: DataFrame | Measured | None = None,
+    together: str | None = None,
 ) -> DataFrame:
-    """Call ``apply(partners, rows)`` with the few partners of a key and a bounded slice of its many rows."""
+    """Call ``apply(partners, rows)`` with the few partners of a key and a bounded slice of its many rows.
+
+    Finding the hot keys takes a pass over the rows, or over ``like``: rows with similar keys that are cheaper to get.
+    The rows of a key that agree in the column ``together`` come in the same slice.
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def apply_to_slice(some_rows: pa.Table, their_partners: pa.Table) -> pa.Table:
         return to_table(apply(their_partners, some_rows) if len(some_rows) else None, arrow_schema)
 
-    hot = HotKeys(rows, keys)
-    slices = grouped(hot.spread(rows_of(rows)), *keys, SALT)
+    hot = HotKeys(rows if like is None else like, keys)
+    if together:
+        salted = hot.with_slices(rows_of(rows)).withColumn(SALT, F.pmod(F.hash(together), SLICES)).drop(SLICES)
+    else:
+        salted = hot.spread(rows_of(rows))
+    slices = grouped(salted, *keys, SALT)
     copies = grouped(hot.replicate(partners), *keys, SALT)
     return slices.cogroup(copies).applyInArrow(apply_to_slice, schema)
 

@@ -3,7 +3,7 @@
 1. The feature space is cut into cells of bounded size.
 2. Each point's own cell gives an upper bound on the distance to its k-th neighbour.
 3. The point visits only the cells that reach within that bound, typically three or four.
-4. The best candidates of its visits are merged.
+4. What it finds in other cells is brought home and merged there, so most of its neighbours are never shuffled.
 
 Nearness is rounded Euclidean distance, with ties going to the smaller ``id``.
 """
@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainsieve.operators.detection.cells import DECIMALS, CellSearch, at_most, index_points, lengths
 from chainsieve.operators.detection.models import (
@@ -28,9 +27,8 @@ from chainsieve.operators.detection.models import (
     map_with_partners,
     matrix,
     ragged,
-    to_table,
 )
-from chainsieve.schemas import DOUBLE, DOUBLES, LONG, LONGS, record
+from chainsieve.schemas import DOUBLE, DOUBLES, INT, LONG, LONGS, record
 from chainsieve.sources.scratch import Measured, store
 
 NEIGHBOURS = record(id=LONG, neighbours=LONGS, distances=DOUBLES)
@@ -114,7 +112,9 @@ def _plan_visits(k: int, slack: float, boxes: Model | None, points: pa.Table) ->
         return None
     search = CellSearch(boxes, matrix(points), points["radius"].to_numpy(), k)
     row, cell = search.visits(slack)
-    return {**columns_of(points.take(row)), "cell": cell, "radius": search.radius[row], "last_id": search.last_id[row]}
+    visitors = columns_of(points.take(row))
+    bounds = {"radius": search.radius[row], "last_id": search.last_id[row]}
+    return {**visitors, **bounds, "home": visitors["cell"], "cell": cell}
 
 
 def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
@@ -133,18 +133,21 @@ def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
     return columns_of(pa.concat_tables(found))
 
 
-def _merge_visits(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge lists that arrive sorted by ``id``, holding back the last one, which the next batch may continue."""
-    schema = to_arrow_schema(NEIGHBOURS)
-    held = schema.empty_table()
-    for batch in batches:
-        lists = pa.concat_tables([held, pa.table(batch).cast(schema)])
-        ids, owner = np.unique(lists["id"].to_numpy(), return_inverse=True)
-        row = np.repeat(owner, pc.list_value_length(lists["neighbours"]).to_numpy())
-        merged = to_table(_best(row, flat(lists, "distances"), flat(lists, "neighbours"), ids, k), schema)
-        yield from merged[:-1].to_batches()
-        held = merged[-1:]
-    yield from held.to_batches()
+def _search_away(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
+    """The lists of visitors from other cells, each addressed to its visitor's own ``cell``."""
+    return {**columns_of(visitors), **_search_cell(k, cell, visitors), "cell": visitors["home"]}
+
+
+def _merge_at_home(k: int, cell: pa.Table, rows: pa.Table) -> Columns:
+    """Search a cell for its own points, and merge in the other rows: the lists that those found elsewhere."""
+    is_list = rows["neighbours"].is_valid()
+    lists, residents = rows.select(NEIGHBOURS.names).filter(is_list), rows.filter(pc.invert(is_list))
+    if len(residents):
+        lists = pa.concat_tables([lists, pa.table(_search_cell(k, cell, residents)).cast(lists.schema)])
+    lists = lists.sort_by("id")
+    ids, owner = np.unique(lists["id"].to_numpy(), return_inverse=True)
+    row = np.repeat(owner, pc.list_value_length(lists["neighbours"]).to_numpy())
+    return _best(row, flat(lists, "distances"), flat(lists, "neighbours"), ids, k)
 
 
 def nearest_neighbours(
@@ -167,7 +170,13 @@ def nearest_neighbours(
     queries, cells = (located.where(test).select(by, "cell", "id", "vector") for test in (is_query, is_candidate))
     bounded_schema = record(queries.df.schema, radius=DOUBLE)
     bounded = map_with_partners(queries, cells.df, [by, "cell"], partial(_bound_at_home, k), bounded_schema)
-    visits = map_with_model(bounded, boxes, by, partial(_plan_visits, k, slack), record(bounded_schema, last_id=DOUBLE))
-    found = map_with_partners(store(visits), cells.df, [by, "cell"], partial(_search_cell, k), NEIGHBOURS)
-    by_point = found.where(F.size("neighbours") > 0).repartition("id").sortWithinPartitions("id")
-    return by_point.mapInArrow(partial(_merge_visits, k), NEIGHBOURS)
+    visit_schema = record(bounded_schema, last_id=DOUBLE, home=INT)
+    visits = store(map_with_model(bounded, boxes, by, partial(_plan_visits, k, slack), visit_schema))
+
+    keys, is_home, has_any = [by, "cell"], F.col("cell") == F.col("home"), F.size("neighbours") > 0
+    found_schema = record(cells.df.select(keys).schema, NEIGHBOURS)
+    found = map_with_partners(visits.where(~is_home), cells.df, keys, partial(_search_away, k), found_schema)
+    at_home = visits.df.where(is_home).drop("home").unionByName(found.where(has_any), allowMissingColumns=True)
+    homes = visits.select(by, F.col("home").alias("cell"))
+    merged = map_with_partners(at_home, cells.df, keys, partial(_merge_at_home, k), NEIGHBOURS, homes, together="id")
+    return merged.where(has_any)
