@@ -43,6 +43,7 @@ def payments(step: int = 1) -> list[dict]:
     [
         detection.local_outlier_factor,
         detection.detector_agreement,
+        detection.evaluate_detectors,
     ],
 )
 def test_outlier_factors_shuffle_no_row_per_neighbour(spark, tmp_path, shuffles, job):
