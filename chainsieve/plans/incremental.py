@@ -34,7 +34,7 @@ from chainsieve.schemas import (
     record,
 )
 from chainsieve.sources.files import Folder
-from chainsieve.sources.journal import Journal, Narrowing, Run, Table, in_buckets_of, matching
+from chainsieve.sources.journal import Journal, Run, Table, in_buckets_of, matching
 from chainsieve.sources.scratch import Measured, measure, store
 from chainsieve.sources.tables import empty_table, read_partitioned, read_table
 
@@ -80,11 +80,17 @@ class FeatureTable:
     it has rows and adds only unseen pairs; transactions are not kept. All state is partitioned by address, and only
     the buckets of the delivery's addresses are read.
 
+    A delivery is small if its addresses can be broadcast. Then they narrow the state before it is shuffled, and the
+    changes are gathered into few files. The changes of a large delivery are written by the tasks that make them.
+
     ``extend`` may add the columns ``extra`` to the changed rows before they are stored.
     """
 
     INPUT = ["chain", *NEEDED_FIELDS]
+
+    # In the order in which the feature operators group by them, as only then does one shuffle serve all steps.
     ADDRESS = ["user_address", "chain"]
+    DAY_KEY = ["chain", "user_address", "direction", "period"]
 
     def __init__(
         self,
@@ -94,7 +100,7 @@ class FeatureTable:
         extra: StructType | None = None,
     ):
         tables = {
-            "days": Table(record(CHAIN, features.DAY_SPAN), [*self.ADDRESS, "direction", "period"], "user_address"),
+            "days": Table(record(CHAIN, features.DAY_SPAN), self.DAY_KEY, "user_address"),
             "pairs": Table(record(CHAIN, from_address=STRING, to_address=STRING), bucket_by="from_address"),
             "addresses": Table(record(CHAIN, ADDRESS_FEATURES, extra or record()), self.ADDRESS, "user_address"),
         }
@@ -113,25 +119,31 @@ class FeatureTable:
             delivery = store(transactions.select(self.INPUT)).df
             touched = store(address_universe(delivery, "chain"))
             in_buckets = in_buckets_of(touched, "user_address")
-            of_touched = matching(touched, in_buckets)
+            of_touched = matching(touched.select(*self.ADDRESS), in_buckets)
 
-            self._update_days(run, delivery, of_touched)
+            self._update_days(run, delivery, touched, in_buckets)
             new_pairs = self._add_pairs(run, delivery, touched, in_buckets)
 
-            days = run.read("days", lambda rows: of_touched(rows).repartition(*self.ADDRESS))
-            degrees = self._raise_degrees(run.read("addresses", of_touched), new_pairs)
-            changed = features.assemble_features(features.direction_totals(days), degrees)
+            def by_address(rows: DataFrame) -> DataFrame:
+                return of_touched(rows).repartition(*self.ADDRESS)
+
+            totals = features.direction_totals(run.read("days", by_address))
+            fresh = features.assemble_features(totals, features.unique_degrees(new_pairs))
+            changed = self._raise_degrees(fresh, run.read("addresses", by_address))
 
             # No join matches the null address, whose features are all 0.
             null_address = touched.df.where("user_address IS NULL")
-            run.write("addresses", self._extend(changed.unionByName(null_address, allowMissingColumns=True).fillna(0)))
+            complete = changed.unionByName(null_address, allowMissingColumns=True).fillna(0)
+            run.write("addresses", self._extend(complete), gather=touched.is_small)
 
     @staticmethod
-    def _update_days(run: Run, transactions: DataFrame, of_touched: Narrowing) -> None:
+    def _update_days(run: Run, transactions: DataFrame, touched: Measured, in_buckets: Column) -> None:
         """Merge the transactions into their days, reading no stored day from before the first of them."""
         first_day = transactions.agg(floor_to(F.min("block_timestamp"), DAY)).first()[0]
         may_change = (F.col("period") >= first_day) | (F.col("period") == features.UNTIMED)
-        run.write("days", features.day_spans(transactions, run.read("days", of_touched).where(may_change)))
+        narrow = matching(touched, in_buckets) if touched.is_small else lambda days: days.where(in_buckets)
+        merged = features.day_spans(transactions, run.read("days", narrow).where(may_change))
+        run.write("days", merged, gather=touched.is_small)
 
     @staticmethod
     def _add_pairs(run: Run, transactions: DataFrame, touched: Measured, in_buckets: Column) -> DataFrame:
@@ -140,15 +152,16 @@ class FeatureTable:
         if touched.is_small:
             for party in PARTIES:
                 known = known.join(touched.joinable.toDF("chain", party), ["chain", party], "left_semi")
-        unseen = store(features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti")).df
-        run.write("pairs", unseen)
-        return unseen
+        unseen = features.distinct_pairs(transactions).join(known, ["chain", *PARTIES], "left_anti")
+        run.write("pairs", unseen, gather=touched.is_small)
+        return run.changes("pairs")
 
     @classmethod
-    def _raise_degrees(cls, stored: DataFrame, new_pairs: DataFrame) -> DataFrame:
-        """The stored numbers of counterparties plus those that the new pairs bring."""
-        counts = features.unique_degrees(new_pairs).unionByName(stored.select(*cls.ADDRESS, *features.UNIQUE_DEGREES))
-        return counts.groupBy(cls.ADDRESS).agg(*(F.sum(column).alias(column) for column in features.UNIQUE_DEGREES))
+    def _raise_degrees(cls, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add the stored numbers of counterparties to features that count only those of the new pairs."""
+        before = stored.select(*cls.ADDRESS, F.struct(*features.UNIQUE_DEGREES).alias("before"))
+        sums = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in features.UNIQUE_DEGREES}
+        return fresh.join(before.hint("merge"), cls.ADDRESS, "left").withColumns(sums).select(fresh.columns)
 
 
 class WalletTable:

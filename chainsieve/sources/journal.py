@@ -32,6 +32,9 @@ BUCKETS = 32
 # logarithmic number of times.
 FOLD_RATIO = 2
 
+# Spark's default codec cannot shrink hexadecimal text, such as addresses.
+COMPRESSION = "zstd"
+
 # Picks rows by key. It is applied before versions are compared, so that only the picked rows are shuffled.
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -77,14 +80,17 @@ class Table:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(self.schema.names)
 
-    def write(self, changes: DataFrame, path: str, run_number: int) -> None:
-        """Write the changes of one run."""
+    def write(self, changes: DataFrame, path: str, run_number: int, gather: bool = True) -> None:
+        """Write the changes of one run; with ``gather``, after a shuffle that brings each bucket's rows together."""
         rows = changes.select(*self.schema.names, F.lit(run_number).alias(RUN_NUMBER))
         if self.bucket_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
         else:
-            bucketed = rows.withColumn(BUCKET, _bucket_of(self.bucket_by)).hint("rebalance", BUCKET)
-            bucketed.sortWithinPartitions(BUCKET, self.bucket_by).write.parquet(path, partitionBy=BUCKET)
+            bucketed = rows.withColumn(BUCKET, _bucket_of(self.bucket_by))
+            if gather:
+                bucketed = bucketed.hint("rebalance", BUCKET)
+            ordered = bucketed.sortWithinPartitions(BUCKET, self.bucket_by)
+            ordered.write.parquet(path, partitionBy=BUCKET, compression=COMPRESSION)
 
 
 @dataclass
@@ -103,9 +109,16 @@ class Run:
         folders = [*self.earlier_folders, self.draft] if table in self.written else self.earlier_folders
         return self.tables[table].read(self.spark, [f"{folder}/{table}" for folder in folders], narrow)
 
-    def write(self, table: str, changes: DataFrame) -> None:
-        """Record all changes of this run to a table."""
-        self.tables[table].write(changes, f"{self.draft}/{table}", self.number)
+    def changes(self, table: str) -> DataFrame:
+        """The rows that this run has written to a table."""
+        return replace(self, earlier_folders=[]).read(table)
+
+    def write(self, table: str, changes: DataFrame, gather: bool = True) -> None:
+        """Record all changes of this run to a table.
+
+        Without ``gather`` they are not shuffled, and each task writes a file per bucket, which suits large changes.
+        """
+        self.tables[table].write(changes, f"{self.draft}/{table}", self.number, gather)
         self.written.add(table)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from chainsieve.plans import detection
 from chainsieve.session import BROADCAST_BYTES, changed_settings
+from chainsieve.streaming.behaviour import stream_address_features
+from chainsieve.streaming.runner import Pace
 from tests import support
 
 ADDRESSES = 400
@@ -49,3 +51,11 @@ def payments(step: int = 1) -> list[dict]:
 def test_outlier_factors_shuffle_no_row_per_neighbour(spark, tmp_path, shuffles, job):
     assert job(spark, support.write_tables(tmp_path, block_transactions=payments())).collect()
     assert ADDRESSES <= max(shuffles) <= 5 * ADDRESSES
+
+
+def test_streamed_features_reuse_their_shuffles(spark, tmp_path, shuffles):
+    for step in (1, 2, 3):
+        support.write_rows(tmp_path / "landed" / f"{step}.parquet", "block_transactions", payments(step))
+    job = stream_address_features(spark, str(tmp_path / "landed"), str(tmp_path / "out"), Pace(1))
+    support.assert_same_rows(job.result().select("user_in_degree", "user_unique_out_degree"), [(3, 3)] * ADDRESSES)
+    assert 1 <= sum(shuffles) / (3 * ADDRESSES) <= 18
