@@ -32,7 +32,7 @@ BUCKETS = 32
 # logarithmic number of times.
 FOLD_RATIO = 2
 
-# Spark's default codec cannot shrink hexadecimal text, such as addresses.
+# The codec of bucketed tables. Spark's default cannot shrink hexadecimal text, such as addresses.
 COMPRESSION = "zstd"
 
 # Picks rows by key. It is applied before versions are compared, so that only the picked rows are shuffled.
@@ -84,7 +84,7 @@ class Table:
         """Write the changes of one run; with ``gather``, after a shuffle that brings each bucket's rows together."""
         rows = changes.select(*self.schema.names, F.lit(run_number).alias(RUN_NUMBER))
         if self.bucket_by is None:
-            rows.write.parquet(path, compression=COMPRESSION)
+            rows.write.parquet(path)
         else:
             bucketed = rows.withColumn(BUCKET, _bucket_of(self.bucket_by))
             if gather:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from chainsieve.plans import detection
+from chainsieve.plans.incremental import FeatureTable
 from chainsieve.session import BROADCAST_BYTES, changed_settings
 from chainsieve.streaming.behaviour import stream_address_features
 from chainsieve.streaming.runner import Pace
@@ -59,3 +60,18 @@ def test_streamed_features_reuse_their_shuffles(spark, tmp_path, shuffles):
     job = stream_address_features(spark, str(tmp_path / "landed"), str(tmp_path / "out"), Pace(1))
     support.assert_same_rows(job.result().select("user_in_degree", "user_unique_out_degree"), [(3, 3)] * ADDRESSES)
     assert 1 <= sum(shuffles) / (3 * ADDRESSES) <= 18
+
+
+def test_a_large_delivery_shuffles_stored_days_only_to_merge_and_to_sum_them(spark, tmp_path, shuffles):
+    days = 20
+    history = [
+        {**row, "block_timestamp": row["block_timestamp"] + 86400 * day} for row in payments() for day in range(days)
+    ]
+    table = FeatureTable(spark, str(tmp_path))
+    for name in ("first", "second"):
+        shuffles.clear()
+        table.merge(support.frame(spark, history, "block_transactions"), name)
+    # The third shuffle of this size makes the delivery's own days.
+    assert sum(size >= ADDRESSES * days for size in shuffles) == 3
+    degrees = table.read().select("user_in_degree", "user_unique_out_degree")
+    support.assert_same_rows(degrees, [(2 * days, 1)] * ADDRESSES)
