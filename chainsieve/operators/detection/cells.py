@@ -4,9 +4,11 @@ The cells are the leaves of a k-d tree grown on a fixed share of the points. A l
 layers: first its top, then the subtrees below that side by side. Every node also has the bounding box and the number
 of the points below it, which lets a search skip whole subtrees. A point's ``id`` serves as one more
 coordinate: it splits crowds of equal points, and settles ties in distance just as the search does.
+A region is a subtree whose cells one task can search together.
 """
 
 from collections import deque
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -27,7 +29,7 @@ from chainsieve.operators.detection.models import (
 )
 from chainsieve.operators.joins import lookup
 from chainsieve.schemas import DOUBLES, INT, INTS, LONGS, record
-from chainsieve.session import task_rows
+from chainsieve.session import shuffle_partitions, task_rows
 from chainsieve.sources.scratch import Measured, store
 from chainsieve.sources.tables import empty_table
 
@@ -46,7 +48,7 @@ SURE_VISITS = 4
 
 # A node's children are ``left`` and ``left + 1``; a leaf has left 0.
 TREE = record(axis=INTS, cut=DOUBLES, left=INTS)
-BOXES = record(left=INTS, sizes=LONGS, lows=DOUBLES, highs=DOUBLES)
+BOXES = record(left=INTS, sizes=LONGS, lows=DOUBLES, highs=DOUBLES, regions=INTS)
 
 
 def lengths(differences: np.ndarray) -> np.ndarray:
@@ -122,7 +124,15 @@ def _locate(tree: Model | None, rows: pa.Table) -> Columns:
     return {**columns_of(rows), "cell": cell}
 
 
-def _enclose(tree: Model | None, extents: pa.Table) -> Model:
+def _regions(left: np.ndarray, sizes: np.ndarray, region_rows: int) -> np.ndarray:
+    """For each node, the highest one above it that has at most ``region_rows`` points, or else itself."""
+    regions = np.arange(len(left))
+    for node in np.flatnonzero((left > 0) & (sizes <= region_rows)):
+        regions[left[node] : left[node] + 2] = regions[node]
+    return regions
+
+
+def _enclose(region_rows: int, tree: Model | None, extents: pa.Table) -> Model:
     """The boxes of all nodes, from the extents of the cells along each axis."""
     left = tree["left"] if tree else np.zeros(1, int)
     cell, axis = extents["cell"].to_numpy(), extents["axis"].to_numpy()
@@ -132,7 +142,7 @@ def _enclose(tree: Model | None, extents: pa.Table) -> Model:
     for node in np.flatnonzero(left)[::-1]:
         children = slice(left[node], left[node] + 2)
         sizes[node], lows[node], highs[node] = sizes[children].sum(), lows[children].min(0), highs[children].max(0)
-    return {"left": left, "sizes": sizes, "lows": lows, "highs": highs}
+    return {"left": left, "sizes": sizes, "lows": lows, "highs": highs, "regions": _regions(left, sizes, region_rows)}
 
 
 def _grow_trees(sample: DataFrame, by: str, most_points: int) -> Measured:
@@ -173,7 +183,10 @@ def index_points(points: Measured, is_candidate: Column, by: str, cell_rows: int
     extents = coordinates.groupBy(by, "cell", "axis").agg(
         F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high")
     )
-    return located, store(refit_models(extents, trees.df, by, _enclose, BOXES))
+    # Every partition should get a region, and a task needs room for what its region borrows from others.
+    spark = points.df.sparkSession
+    region_rows = min(points.rows // shuffle_partitions(spark), task_rows(spark) // 2)
+    return located, store(refit_models(extents, trees.df, by, partial(_enclose, region_rows), BOXES))
 
 
 class CellSearch:

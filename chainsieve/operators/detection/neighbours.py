@@ -1,9 +1,10 @@
 """Exact nearest neighbours within each group, without comparing all pairs.
 
-1. The feature space is cut into cells of bounded size.
+1. The feature space is cut into cells of bounded size, and adjoining cells form regions that fit one task.
 2. Each point's own cell gives an upper bound on the distance to its k-th neighbour.
 3. The point visits only the cells that reach within that bound, typically three or four.
-4. What it finds in other cells is brought home and merged there, so most of its neighbours are never shuffled.
+4. It travels only to other regions, which lend what it finds to its own: each candidate once, however many want it.
+5. Each region finishes the search among its own and its borrowed candidates, so no list of neighbours is shuffled.
 
 Nearness is rounded Euclidean distance, with ties going to the smaller ``id``.
 """
@@ -27,9 +28,11 @@ from chainsieve.operators.detection.models import (
     map_with_partners,
     matrix,
     ragged,
+    split_groups,
 )
-from chainsieve.schemas import DOUBLE, DOUBLES, INT, LONG, LONGS, record
-from chainsieve.sources.scratch import Measured, store
+from chainsieve.operators.joins import HotKeys, lookup
+from chainsieve.schemas import DOUBLE, DOUBLES, INT, INTS, LONG, LONGS, record
+from chainsieve.sources.scratch import Measured, measure, store
 
 NEIGHBOURS = record(id=LONG, neighbours=LONGS, distances=DOUBLES)
 CELL_ROWS = 1500
@@ -37,6 +40,9 @@ CELL_ROWS = 1500
 # Distances worked out at once in a task.
 BLOCK_SIZE = 100_000
 
+# About the most pairs of a point and a candidate that a task gathers from cells before it picks the nearest.
+GATHERED_PAIRS = 1_000_000
+
 # Two distances that are equal once rounded differ by less than this.
 ROUNDING = 2 * 10.0**-DECIMALS
 
@@ -108,18 +114,27 @@ def _bound_at_home(k: int, cell: pa.Table, points: pa.Table) -> Columns:
 
 
 def _plan_visits(k: int, slack: float, boxes: Model | None, points: pa.Table) -> Columns | None:
+    """Add each point's ``region``, the ``cells`` that it must search, and the ``other_regions`` that those lie in."""
     if boxes is None:
         return None
-    search = CellSearch(boxes, matrix(points), points["radius"].to_numpy(), k)
+    search, regions = CellSearch(boxes, matrix(points), points["radius"].to_numpy(), k), boxes["regions"]
     row, cell = search.visits(slack)
-    visitors = columns_of(points.take(row))
-    bounds = {"radius": search.radius[row], "last_id": search.last_id[row]}
-    return {**visitors, **bounds, "home": visitors["cell"], "cell": cell}
-
-
-def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
+    home = regions[points["cell"].to_numpy()]
+    visitor, region = np.divmod(np.unique(row * len(regions) + regions[cell]), len(regions))
+    is_away = region != home[visitor]
+    return {
+        **columns_of(points),
+        "radius": search.radius,
+        "last_id": search.last_id,
+        "region": home,
+        "cells": ragged(cell, np.bincount(row, minlength=len(points))),
+        "other_regions": ragged(region[is_away], np.bincount(visitor[is_away], minlength=len(points))),
+    }
+
+
+def _search_cell(k: int, contenders: tuple[np.ndarray, np.ndarray], visitors: pa.Table) -> pa.Table:
     """Estimates rule out most candidates; exact distances decide among the rest."""
-    points, (candidates, candidate_ids) = matrix(visitors), _contenders(cell, k)
+    points, (candidates, candidate_ids) = matrix(visitors), contenders
     ids, radius, last_id = (visitors[name].to_numpy() for name in ("id", "radius", "last_id"))
     found = []
     for block, estimates, errors in _estimates(points, candidates):
@@ -130,24 +145,49 @@ def _search_cell(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
         distance, neighbour = lengths(differences), candidate_ids[column]
         near = at_most(distance, neighbour, radius[block][row], last_id[block][row])
         found.append(pa.table(_best(row[near], distance[near], neighbour[near], ids[block], k)))
-    return columns_of(pa.concat_tables(found))
-
-
-def _search_away(k: int, cell: pa.Table, visitors: pa.Table) -> Columns:
-    """The lists of visitors from other cells, each addressed to its visitor's own ``cell``."""
-    return {**columns_of(visitors), **_search_cell(k, cell, visitors), "cell": visitors["home"]}
+    return pa.concat_tables(found)
 
 
-def _merge_at_home(k: int, cell: pa.Table, rows: pa.Table) -> Columns:
-    """Search a cell for its own points, and merge in the other rows: the lists that those found elsewhere."""
-    is_list = rows["neighbours"].is_valid()
-    lists, residents = rows.select(NEIGHBOURS.names).filter(is_list), rows.filter(pc.invert(is_list))
-    if len(residents):
-        lists = pa.concat_tables([lists, pa.table(_search_cell(k, cell, residents)).cast(lists.schema)])
+def _merge(k: int, lists: pa.Table) -> pa.Table:
+    """The ``k`` nearest in all the lists of each point."""
     lists = lists.sort_by("id")
     ids, owner = np.unique(lists["id"].to_numpy(), return_inverse=True)
     row = np.repeat(owner, pc.list_value_length(lists["neighbours"]).to_numpy())
-    return _best(row, flat(lists, "distances"), flat(lists, "neighbours"), ids, k)
+    return pa.table(_best(row, flat(lists, "distances"), flat(lists, "neighbours"), ids, k))
+
+
+def _search_region(k: int, candidates: pa.Table, visitors: pa.Table) -> Iterator[pa.Table]:
+    """`NEIGHBOURS` among the candidates in each visitor's ``cells``, for some nearby visitors at a time."""
+    batches = candidates.combine_chunks().to_batches()
+    cells = {cell: _contenders(rows, k) for batch in batches for cell, rows in split_groups(batch, "cell")}
+    visitors = visitors.sort_by("cell").combine_chunks()
+    points = visitors.select(["id", "vector", "radius", "last_id"])
+    counts = pc.list_value_length(visitors["cells"]).to_numpy()
+    row, turn = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) * k // GATHERED_PAIRS
+    visits = pa.record_batch({"turn": turn[row], "cell": flat(visitors, "cells"), "row": row})
+    at_hand = visits.filter(np.isin(visits["cell"].to_numpy(), list(cells)))
+    for _, of_turn in split_groups(at_hand, "turn"):
+        (batch,) = of_turn.to_batches()
+        lists = [_search_cell(k, cells[cell], points.take(some["row"])) for cell, some in split_groups(batch, "cell")]
+        yield _merge(k, pa.concat_tables(lists))
+
+
+def _lend(k: int, candidates: pa.Table, visitors: pa.Table) -> Columns:
+    """The candidates that visitors find here, each addressed once to every ``region`` that is such a one's ``home``."""
+    candidates, visitors = candidates.sort_by("id"), visitors.sort_by("id")
+    homes, loans = visitors["home"].to_numpy().astype(int), np.empty(0, int)
+    for found in _search_region(k, candidates, visitors):
+        home = homes[np.searchsorted(visitors["id"].to_numpy(), found["id"].to_numpy())]
+        borrower = np.repeat(home, pc.list_value_length(found["neighbours"]).to_numpy())
+        place = np.searchsorted(candidates["id"].to_numpy(), flat(found, "neighbours"))
+        loans = np.union1d(loans, borrower * len(candidates) + place)
+    borrower, place = np.divmod(loans, len(candidates))
+    return {**columns_of(candidates.take(place)), "region": borrower}
+
+
+def _search_at_home(k: int, candidates: pa.Table, residents: pa.Table) -> Columns | None:
+    found = list(_search_region(k, candidates, residents))
+    return columns_of(pa.concat_tables(found)) if found else None
 
 
 def nearest_neighbours(
@@ -170,13 +210,17 @@ def nearest_neighbours(
     queries, cells = (located.where(test).select(by, "cell", "id", "vector") for test in (is_query, is_candidate))
     bounded_schema = record(queries.df.schema, radius=DOUBLE)
     bounded = map_with_partners(queries, cells.df, [by, "cell"], partial(_bound_at_home, k), bounded_schema)
-    visit_schema = record(bounded_schema, last_id=DOUBLE, home=INT)
-    visits = store(map_with_model(bounded, boxes, by, partial(_plan_visits, k, slack), visit_schema))
-
-    keys, is_home, has_any = [by, "cell"], F.col("cell") == F.col("home"), F.size("neighbours") > 0
-    found_schema = record(cells.df.select(keys).schema, NEIGHBOURS)
-    found = map_with_partners(visits.where(~is_home), cells.df, keys, partial(_search_away, k), found_schema)
-    at_home = visits.df.where(is_home).drop("home").unionByName(found.where(has_any), allowMissingColumns=True)
-    homes = visits.select(by, F.col("home").alias("cell"))
-    merged = map_with_partners(at_home, cells.df, keys, partial(_merge_at_home, k), NEIGHBOURS, homes, together="id")
-    return merged.where(has_any)
+    plan_schema = record(bounded_schema, last_id=DOUBLE, region=INT, cells=INTS, other_regions=INTS)
+    plans = store(map_with_model(bounded, boxes, by, partial(_plan_visits, k, slack), plan_schema))
+
+    keys, carried = [by, "region"], [*bounded_schema.names, "last_id", "cells"]
+    regions = measure(boxes.df.select(by, F.posexplode("regions").alias("cell", "region")))
+    own, residents = lookup(cells.df, regions, [by, "cell"]), plans.select(*carried, "region")
+    visitors = plans.df.select(*carried, F.col("region").alias("home"), F.explode("other_regions").alias("region"))
+    if HotKeys(residents, keys):
+        # One region may send more visitors than a task can take, and their slices ask for the same candidates.
+        borrowed = map_with_partners(visitors, own, keys, partial(_lend, k), record(own.schema)).distinct()
+    else:
+        borrowed = map_with_partners(visitors, own, keys, partial(_lend, k), record(own.schema), together="home")
+    found = map_with_partners(residents, own.union(borrowed), keys, partial(_search_at_home, k), NEIGHBOURS)
+    return found.where(F.size("neighbours") > 0)

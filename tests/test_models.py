@@ -153,6 +153,18 @@ def test_neighbours_across_many_cells_equal_brute_force(spark, request, unusual_
     assert nearest_first == brute_force.nearest(points, k)
 
 
+@pytest.mark.parametrize("slack", [0.0, APPROXIMATE_SLACK])
+def test_the_size_of_regions_changes_no_neighbours(spark, slack):
+    points = store(vectors(spark, a=crowded_points()))
+
+    def neighbours(partitions):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            found = nearest_neighbours(points, "chain", 20, slack=slack, cell_rows=100)
+            return found.select("id", F.sort_array("neighbours")).collect()
+
+    assert_same_rows(neighbours(1), neighbours(12))
+
+
 @pytest.mark.parametrize("strategy", ["spark", "large_scale"])
 def test_cells_stay_small_however_few_points_a_task_may_take(spark, request, strategy):
     request.getfixturevalue(strategy)

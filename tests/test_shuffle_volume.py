@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from chainsieve.operators.detection.neighbours import nearest_neighbours
 from chainsieve.plans import detection
 from chainsieve.plans.incremental import FeatureTable
 from chainsieve.session import BROADCAST_BYTES, changed_settings
+from chainsieve.sources.scratch import store
 from chainsieve.streaming.behaviour import stream_address_features
 from chainsieve.streaming.runner import Pace
-from tests import support
+from tests import brute_force, support
 
 ADDRESSES = 400
 
@@ -54,6 +56,18 @@ def test_outlier_factors_shuffle_no_row_per_neighbour(spark, tmp_path, shuffles,
     assert ADDRESSES <= max(shuffles) <= 5 * ADDRESSES
 
 
+def test_the_neighbour_search_shuffles_less_than_the_lists_that_it_returns(spark):
+    k, points = 200, np.random.default_rng(0).normal(size=(4000, 4))
+    rows = [("a", f"a{n}", n, point) for n, point in enumerate(points.tolist())]
+    table = store(spark.createDataFrame(rows, "chain string, user_address string, id long, vector array<double>"))
+    found = nearest_neighbours(table, "chain", k, cell_rows=500)
+    nearest_first = [[n for _, n in sorted(zip(row.distances, row.neighbours))] for row in sorted(found.collect())]
+    assert nearest_first == brute_force.nearest(points, k)
+    stages = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w)", support.plan_of(found))
+    shuffled = sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in stages)
+    assert table.size < shuffled < 16 * k * len(points)
+
+
 def test_streamed_features_reuse_their_shuffles(spark, tmp_path, shuffles):
     for step in (1, 2, 3):
         support.write_rows(tmp_path / "landed" / f"{step}.parquet", "block_transactions", payments(step))
