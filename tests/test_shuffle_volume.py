@@ -68,6 +68,21 @@ def test_the_neighbour_search_shuffles_less_than_the_lists_that_it_returns(spark
     assert table.size < shuffled < 16 * k * len(points)
 
 
+def test_evaluating_detectors_shuffles_no_distances(spark, tmp_path, monkeypatch):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        shuffled.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", support.plan_of(writer._df)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    quality = detection.evaluate_detectors(spark, support.write_tables(tmp_path, block_transactions=payments()))
+    expected = [(detector, ADDRESSES) for detector in ("degree", "forest", "lof")]
+    support.assert_same_rows(quality.select("detector", "addresses"), expected)
+    columns = set(re.findall(r"(\w+)#", " ".join(shuffled)))
+    assert "vector" in columns and "distances" not in columns
+
+
 def test_streamed_features_reuse_their_shuffles(spark, tmp_path, shuffles):
     for step in (1, 2, 3):
         support.write_rows(tmp_path / "landed" / f"{step}.parquet", "block_transactions", payments(step))
