@@ -4,7 +4,7 @@ Points near each other share most of their neighbours. So neighbourhoods are han
 a block fetches what it needs to know about a neighbour once, instead of once for every point that it is near.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -144,21 +144,29 @@ def _per_point(
 
 
 def outlier_factors(
-    z_scores: DataFrame, by: str = "chain", k: int = NEIGHBOURHOOD, slack: float = 0.0, stride: int = 1
+    z_scores: DataFrame,
+    by: str = "chain",
+    k: int = NEIGHBOURHOOD,
+    slack: float = 0.0,
+    stride: int = 1,
+    keep: Sequence[str] = ("user_address",),
 ) -> DataFrame:
     """Each address's ``lof``: the mean density of its ``k`` nearest others over its own; 1 if it is alone.
 
     Two settings trade exactness for speed. ``slack`` above 0 shortens the search, as in `nearest_neighbours`.
     ``stride`` above 1 divides the pairs of the two passes that follow it, as in `weighted_neighbourhoods`.
+    Beside ``by`` and ``lof``, the result has the input's columns that ``keep`` names.
     """
-    points = number_rows(z_scores.select(by, "user_address", "vector"), by, "user_address")
-    neighbourhoods = weighted_neighbourhoods(points, by, k, slack, stride).drop("distances")
+    points = number_rows(z_scores.select(*dict.fromkeys([by, "user_address", "vector", *keep])), by, "user_address")
+    searched = points.select(by, "user_address", "vector", "id")
+    neighbourhoods = weighted_neighbourhoods(searched, by, k, slack, stride).drop("distances")
     blocks = store(neighbourhoods.mapInArrow(partial(_cut_into_blocks, k), BLOCKS)).df
 
     located = points.df.select("id", "vector").join(blocks.select("id", "k_distance"), "id")
-    densities = store(_per_point(blocks, located, k, "density", _Block.densities)).df
+    # The densities are not stored: within one plan, both passes read the same shuffle of the blocks.
+    densities = _per_point(blocks, located, k, "density", _Block.densities)
     factors = _per_point(blocks, densities, k, "lof", _Block.factors)
-    return points.df.join(factors, "id", "left").selectExpr(by, "user_address", "coalesce(lof, 1) AS lof")
+    return points.df.join(factors, "id", "left").select(by, *keep, F.expr("coalesce(lof, 1) AS lof"))
 
 
 def label_by_density(factors: DataFrame, by: str = "chain", contamination: float = CONTAMINATION) -> DataFrame:

@@ -154,19 +154,20 @@ def detector_agreement(spark: SparkSession, data_dir: str, contamination: float
 
 def evaluate_detectors(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
     """Measure how well the forest, the local outlier factor and a mere count of traffic find the listed addresses."""
-    vectors, keys = chain_vectors(spark, data_dir), ["chain", "user_address"]
-    detection = detect(vectors)
-    factors = outlier_factors(standardize(vectors.df, scaling=detection.detector.scaling))
+    detection = detect(chain_vectors(spark, data_dir))
     degree = sum(F.col("vector")[FEATURES.index(name)] for name in ("user_in_degree", "user_out_degree"))
-    degrees = vectors.select(*keys, degree.alias("score"))
+    degree_limits = thresholds(detection.scores.select("chain", degree.alias("score")), "chain", "score")
+    # An address is looked up once for all detectors, and its mark and scores then travel without it.
+    marked = current_watchlist(spark, data_dir, lists_dir).mark(detection.scores.df, {"is_listed": "user_address"})
+    z_scores = standardize(marked.withColumn("degree", degree), scaling=detection.detector.scaling)
+    scores = label_by_density(outlier_factors(z_scores, keep=["is_listed", "score", "degree"]))
     labelled = {
-        "forest": detection.labelled,
-        "lof": label_by_density(factors).withColumnRenamed("lof", "score"),
-        "degree": label_outliers(degrees.df, thresholds(degrees, "chain", "score"), "chain", "score"),
+        "forest": detection.detector.label(scores),
+        "lof": scores.withColumn("score", F.col("lof")),
+        "degree": label_outliers(scores.withColumn("score", F.col("degree")), degree_limits, "chain", "score"),
     }
-    judged = [rows.select(*keys, F.lit(name).alias("detector"), "score", "label") for name, rows in labelled.items()]
-    watchlist = current_watchlist(spark, data_dir, lists_dir)
-    return detection_quality(watchlist.mark(reduce(DataFrame.union, judged), {"is_listed": "user_address"}))
+    judged = [rows.withColumn("detector", F.lit(name)).drop("threshold") for name, rows in labelled.items()]
+    return detection_quality(reduce(DataFrame.unionByName, judged))
 
 
 def address_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 42) -> DataFrame:

@@ -34,6 +34,22 @@ def shuffles(spark, monkeypatch):
         yield sizes
 
 
+@pytest.fixture
+def shuffled_columns(spark, monkeypatch):
+    """The columns of each shuffle that is run for the Parquet tables that a test writes, with broadcasts off."""
+    columns, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        writer._df.collect()
+        run = r"\) Exchange\nInput \[\d+\]: (.*)\n.*\n\n\(\d+\) ShuffleQueryStage"
+        columns.extend(set(re.findall(r"(\w+)#", names)) for names in re.findall(run, support.plan_of(writer._df)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with changed_settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield columns
+
+
 def payments(step: int = 1) -> list[dict]:
     """Every address of a ring pays the one ``step`` places further on."""
     amounts = np.random.default_rng(step).lognormal(5, 2, ADDRESSES)
@@ -83,6 +99,19 @@ def test_evaluating_detectors_shuffles_no_distances(spark, tmp_path, monkeypatch
     assert "vector" in columns and "distances" not in columns
 
 
+def test_evaluating_detectors_shuffles_neighbourhoods_once_and_no_address_per_detector(
+    spark, tmp_path, shuffled_columns
+):
+    listed = [{"chain": "ethereum", "user_address": address} for address in ("a1", "a2", "a2", "absent", "", None)]
+    data_dir = support.write_tables(tmp_path, block_transactions=payments(), watchlist=listed)
+    quality = detection.evaluate_detectors(spark, data_dir)
+    expected = [(detector, ADDRESSES, 2) for detector in ("degree", "forest", "lof")]
+    support.assert_same_rows(quality.select("detector", "addresses", "listed"), expected)
+    assert sum("places" in columns for columns in shuffled_columns) == 1
+    per_detector = [columns for columns in shuffled_columns if "detector" in columns]
+    assert per_detector and not any("user_address" in columns for columns in per_detector)
+
+
 def test_streamed_features_reuse_their_shuffles(spark, tmp_path, shuffles):
     for step in (1, 2, 3):
         support.write_rows(tmp_path / "landed" / f"{step}.parquet", "block_transactions", payments(step))
